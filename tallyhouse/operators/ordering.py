@@ -145,3 +145,12 @@ def exact_median(rows: DataFrame, column: str) -> DataFrame:
     # One value covers the halfway point, unless that point falls exactly between two.
     middle = positions.where(half.between(F.expr("last - copies"), F.col("last")))
     return middle.selectExpr("avg(value) AS median")
+
+
+def rank_in_small_groups(measure: str, partition_by: str, decimals: int) -> Column:
+    """A plain window rank, largest first, for groups that a catalog or the calendar keeps small.
+
+    Values are compared at ``decimals`` places, so that the order of additions cannot break a tie.
+    """
+    largest_first = Window.partitionBy(partition_by).orderBy(F.desc(F.round(measure, decimals)))
+    return F.rank().over(largest_first)
