@@ -39,7 +39,7 @@ def number_copies(rows: DataFrame, by: Sequence[str], name: str) -> DataFrame:
 
 
 def keep_first(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Keep each key's first row in ``order``, which must not tie within a key."""
+    """Keep each key's first row in ``order``. Rows that tie in it should be identical."""
     values = [name for name in rows.columns if name not in key]
     first = F.min_by(F.struct(*values), F.struct(*order)).alias("_first")
     return rows.groupBy(*key).agg(first).select(*key, "_first.*")

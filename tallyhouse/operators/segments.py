@@ -1,12 +1,16 @@
 """Sorting rows into named segments that may overlap, in one pass."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from functools import reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.joins import lookup, measured
+
+_EVERYTHING = "*"
+
 
 def label_matches(rows: DataFrame, rules: Mapping[str, Column], name: str) -> DataFrame:
     """Each row once per rule that it satisfies, led by the rule's label."""
@@ -17,12 +21,24 @@ def label_matches(rows: DataFrame, rules: Mapping[str, Column], name: str) -> Da
 
 
 def eligible_pools(items: DataFrame, rules: Mapping[str, Column], minimum: int) -> DataFrame:
-    """Each item once per ``pool`` whose rule allows it.
+    """Each item once per ``pool`` whose rule allows it, and once in the pool of everything.
 
-    A rule that allows fewer than ``minimum`` items gets all of them, marked ``used_fallback``.
+    A pool that would have fewer than ``minimum`` items gets all of them, marked ``used_fallback``.
     """
+    rules = {**rules, _EVERYTHING: F.lit(True)}
     too_few = items.agg(*((F.count_if(rule) < minimum) for rule in rules.values())).first()
     short_pools = [pool for pool, is_short in zip(rules, too_few) if is_short]
     widened = {**rules, **dict.fromkeys(short_pools, F.lit(True))}
     pools = label_matches(items, widened, "pool")
     return pools.withColumn("used_fallback", F.col("pool").isin(short_pools))
+
+
+def with_pool(groups: DataFrame, label: str, ruled_labels: Iterable[str]) -> DataFrame:
+    """Add each row's ``pool``: the one named by its label, or else the pool of everything."""
+    value = F.col(label)
+    return groups.withColumn("pool", F.when(value.isin(*ruled_labels), value).otherwise(_EVERYTHING))
+
+
+def pool_members(groups: DataFrame, pools: DataFrame) -> DataFrame:
+    """Each group with every item of its pool."""
+    return lookup(pools, measured(groups), ["pool"], "inner")

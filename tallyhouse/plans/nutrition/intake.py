@@ -8,7 +8,7 @@ exact amount is true intake; the balance, category and scorecard reports use the
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import calendar_fields
@@ -64,15 +64,16 @@ def meal_view(meals: DataFrame, users: DataFrame, foods: DataFrame) -> DataFrame
     return with_foods.withColumns(calendar_fields("meal_date")).selectExpr("*", *eaten)
 
 
+def exact_amounts() -> list[Column]:
+    """Aggregates for a group of meal rows with densities: ``meal_rows`` and the exact amounts."""
+    sums = [f"sum({nutrient.eaten}) AS {nutrient.amount}" for nutrient in METRICS.values()]
+    return [F.expr("count(*) AS meal_rows"), *map(F.expr, sums)]
+
+
 def daily_intake(eaten: DataFrame) -> DataFrame:
-    """Per user and date, from meal rows with densities: ``meal_rows``, exact and pooled amounts.
-
-    A user's undated rows form one row with a null date.
-    """
-    figures = ["count(*) AS meal_rows"]
-    figures += [f"sum({nutrient.eaten}) AS {nutrient.amount}" for nutrient in METRICS.values()]
-    figures += [f"{nutrient.pooled} AS pooled_{nutrient.amount}" for nutrient in METRICS.values()]
-    return eaten.groupBy("user_id", "meal_date").agg(*map(F.expr, figures))
+    """``exact_amounts`` and pooled amounts per user and date. Undated rows form one null date."""
+    pooled = [f"{nutrient.pooled} AS pooled_{nutrient.amount}" for nutrient in METRICS.values()]
+    return eaten.groupBy("user_id", "meal_date").agg(*exact_amounts(), *map(F.expr, pooled))
 
 
 def recent_intake(eaten: DataFrame, days: int) -> DataFrame:

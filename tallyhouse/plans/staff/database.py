@@ -70,13 +70,17 @@ def load_database(
 
 
 def working_demographics(spark: SparkSession, source: str, folder: str) -> StoredTable:
-    """The demographics table that hiring and purging change; at first a copy of the source's."""
+    """The demographics table that hiring and purging change; at first a copy of the source's.
+
+    Its extra column ``is_new`` marks the employees added since.
+    """
     table = StoredTable(spark, folder, "employee_demographics")
     if not table.exists():
-        table.replace(read_table(spark, source, "employee_demographics"))
+        employees = read_table(spark, source, "employee_demographics")
+        table.replace(employees.selectExpr("*", "false AS is_new"))
     return table
 
 
-def without_retirees(employees: DataFrame, retirement_age: int = RETIREMENT_AGE) -> DataFrame:
-    """The employees who are not known to have reached the retirement age."""
-    return employees.where(F.isnull("age") | (F.col("age") < retirement_age))
+def purge_retirees(table: StoredTable, retirement_age: int) -> None:
+    """Store a new version of the table without those known to have reached the retirement age."""
+    table.replace(table.read().where(F.isnull("age") | (F.col("age") < retirement_age)))

@@ -7,7 +7,6 @@ from tallyhouse.plans.staff.departments import department_table
 from tallyhouse.plans.staff.routines import register_salary_routines
 from tallyhouse.sources.namespaces import snapshot
 from tallyhouse.sources.scratch import output_folder
-from tallyhouse.sources.stored import StoredTable
 from tallyhouse.sources.tables import read_table
 
 
@@ -43,10 +42,9 @@ def hr_retiree_purge(
     The first run starts from the source's table and later runs from the stored one, so the job can
     be scheduled as often as needed.
     """
-    table = StoredTable(spark, output_folder(spark, output), "employee_demographics")
-    employees = table.read() if table.exists() else _employees(spark, source)
-    table.replace(database.without_retirees(employees, retirement_age))
-    return table.read()
+    table = database.working_demographics(spark, source, output_folder(spark, output))
+    database.purge_retirees(table, retirement_age)
+    return table.read().drop("is_new")
 
 
 def hr_employee_search(

@@ -60,7 +60,7 @@ class StoredTable:
 
     def has_batch(self, batch_id: int) -> bool:
         """Whether this streaming batch has been added."""
-        return any(commit.kind == f"change-{batch_id}" for commit in self._commits())
+        return self._folder.matches(f"{_COMMITS}/*.change-{batch_id}")
 
     def replace(self, rows: DataFrame, layout: Layout = Layout()) -> None:
         """Make ``rows``, which may derive from the table itself, its new content."""
