@@ -46,9 +46,9 @@ def fold(text: Column | str) -> Column:
     at binary speed, works with ``LIKE`` and can key streaming state.
     """
     is_ascii = F.octet_length(text) == F.length(text)
-    # Going through upper case expands letters such as 'ß' the way their capitals are spelt.
-    unaccented = F.translate(F.lower(F.upper(text)), *_accent_translation())
-    return F.when(is_ascii, F.lower(text)).otherwise(unaccented)
+    lower = F.lower(text)
+    unaccented = F.translate(F.replace(lower, F.lit("ß"), F.lit("ss")), *_accent_translation())
+    return F.when(is_ascii, lower).otherwise(unaccented)
 
 
 def equals_loosely(text: Column | str, value: str) -> Column:

@@ -44,7 +44,7 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
     try:
         yield
     finally:
-        for name, value in previous.items():
+        for name, value in reversed(previous.items()):
             if value is None:
                 spark.conf.unset(name)
             else:

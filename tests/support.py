@@ -1,6 +1,9 @@
 """Building input tables and comparing results."""
 
+import io
 from collections.abc import Iterable, Mapping, Sequence
+from contextlib import redirect_stdout
+from datetime import date, timedelta
 from pathlib import Path
 
 import duckdb
@@ -11,11 +14,35 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from tallyhouse.operators.joins import HOT_KEY_ROWS_SETTING
 from tallyhouse.plain_sql import statement
 from tallyhouse.sources.schemas import SCHEMAS
+from tallyhouse.sources.stored import StoredTable
 
 Rows = Iterable[Mapping[str, object]]
 
+# Nothing is small enough to broadcast, a few rows make a key hot, and partitions stay apart.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    HOT_KEY_ROWS_SETTING: "5",
+}
+
+
+def day(offset: int) -> date:
+    """The date that many days after Wednesday, 1 January 2025."""
+    return date(2025, 1, 1) + timedelta(days=offset)
+
+
+def records(columns: str, *rows: Sequence) -> list[dict]:
+    """Rows given as tuples under a line of space-separated column names."""
+    return [dict(zip(columns.split(), row, strict=True)) for row in rows]
+
+
+def numbered(id_column: str, rows: Rows) -> list[dict]:
+    """The rows with ids from 1."""
+    return [{id_column: number, **row} for number, row in enumerate(rows, start=1)]
+
 
 def arrow_table(name: str, rows: Rows) -> pa.Table:
     """Rows of an input table; the columns that a row leaves out are null."""
@@ -51,6 +78,24 @@ def source_rows(source: str, name: str) -> list[dict]:
     return pq.read_table(f"{source}/{name}.parquet").to_pylist()
 
 
+def stored(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A table that a job has stored."""
+    return StoredTable(spark, folder, name).read()
+
+
+def physical_plan(rows: DataFrame) -> str:
+    """The formatted plan of a DataFrame."""
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
+def assert_count_is_likely(count: int, chances: Iterable[float]) -> None:
+    """Assert that independent events with these chances could well have happened this often."""
+    chances = np.fromiter(chances, float)
+    assert abs(count - chances.sum()) <= 5 * np.sqrt((chances * (1 - chances)).sum()) + 1
+
+
 def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     """The rows as sorted tuples, nulls first."""
     chosen = rows.select(*columns) if columns else rows
