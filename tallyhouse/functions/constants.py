@@ -1,15 +1,21 @@
-"""Small fixed lists and mappings as column expressions, so that using them needs no join."""
+"""Fixed values in plans. A small list or mapping becomes a literal, so using it needs no join."""
 
 import json
+import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def sql_text(text: str) -> str:
+    """The text as a SQL string literal. Escaping braces keeps Spark from expanding variables."""
+    return "'" + re.sub(r"([\\'{])", r"\\\1", text) + "'"
+
+
 def constant(value: Mapping | Sequence, data_type: str) -> Column:
     """A list or text-keyed mapping as one literal of the given SQL type."""
-    return F.from_json(F.lit(json.dumps(value)), data_type)
+    return F.expr(f"from_json({sql_text(json.dumps(value))}, {sql_text(data_type)})")
 
 
 def look_up(key: Column | str, values: Mapping[str, object], value_type: str) -> Column:

@@ -7,14 +7,13 @@ from tallyhouse.functions.constants import constant
 
 DAY_NAMES = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
 
-_MONTH_DAY_YEAR = r"^\d{1,2}/\d{1,2}/(?!0000)\d{4}\z"
+_MONTH_DAY_YEAR = r"^(\d{1,2})/(\d{1,2})/(?!0000)(\d{4})\z"
 
 
 def parse_month_day_year(text: Column | str) -> Column:
     """Read '3/6/2023' or '03/06/2023'. Other forms and impossible dates give null."""
-    month, day, year = (F.split_part(text, F.lit("/"), F.lit(part)) for part in (1, 2, 3))
-    iso_date = F.concat_ws("-", year, month, day).try_cast("date")
-    return F.when(F.rlike(text, F.lit(_MONTH_DAY_YEAR)), iso_date)
+    in_form = F.regexp_extract(text, _MONTH_DAY_YEAR, 0)
+    return F.regexp_replace(in_form, _MONTH_DAY_YEAR, "$3-$1-$2").try_cast("date")
 
 
 def week_start(date: Column | str) -> Column:

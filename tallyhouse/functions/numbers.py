@@ -1,21 +1,23 @@
 """Parsing, limiting, scoring and formatting numbers."""
 
-import math
 from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.constants import sql_text
+
 _DECIMAL_NUMBER = r"^ *+[+-]?(?:\d++(?:\.\d*+)?|\.\d++)(?:[eE][+-]?\d++)? *+\z"
 
 
-def parse_decimal(text: Column) -> Column:
+def parse_decimal(column: str) -> Column:
     """Read a finite decimal number, with optional sign, exponent and outer spaces; else null.
 
     A bare cast would also accept 'NaN', 'Infinity' and '1d'.
     """
-    value = text.try_cast("double")
-    return F.when(text.rlike(_DECIMAL_NUMBER) & (F.abs(value) < math.inf), value)
+    value = f"try_cast(`{column}` AS double)"
+    is_decimal = f"`{column}` RLIKE {sql_text(_DECIMAL_NUMBER)}"
+    return F.expr(f"if({is_decimal} AND abs({value}) < double('inf'), {value}, NULL)")
 
 
 def clamp(value: Column, low: Column | float, high: Column | float) -> Column:

@@ -8,6 +8,8 @@ from functools import cache
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.constants import sql_text
+
 # The characters with Unicode's White_Space property.
 WHITE_SPACE = (
     "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
@@ -39,26 +41,30 @@ def _accent_translation() -> tuple[str, str]:
     return "".join(bases) + _COMBINING_ACCENTS, "".join(bases.values())
 
 
-def fold(text: Column | str) -> Column:
+def _folded(text: str) -> str:
+    accented, plain = _accent_translation()
+    unaccented = f"translate(replace(lower({text}), 'ß', 'ss'), '{accented}', '{plain}')"
+    return f"if(octet_length({text}) = length({text}), lower({text}), {unaccented})"
+
+
+def fold(text: str) -> Column:
     """A key under which texts that differ only in case or accents are equal.
 
-    White space counts. The key is a plain string, so unlike a collated column it hashes and sorts
-    at binary speed, works with ``LIKE`` and can key streaming state.
+    ``text`` is a column name or SQL expression. White space counts. The key is a plain string, so
+    unlike a collated column it hashes and sorts at binary speed, works with ``LIKE`` and can key
+    streaming state.
     """
-    is_ascii = F.octet_length(text) == F.length(text)
-    lower = F.lower(text)
-    unaccented = F.translate(F.replace(lower, F.lit("ß"), F.lit("ss")), *_accent_translation())
-    return F.when(is_ascii, lower).otherwise(unaccented)
+    return F.expr(_folded(text))
 
 
-def equals_loosely(text: Column | str, value: str) -> Column:
+def equals_loosely(text: str, value: str) -> Column:
     """Whether the text equals ``value``, ignoring case and accents."""
-    return fold(text) == fold(F.lit(value))
+    return F.expr(f"{_folded(text)} = {_folded(sql_text(value))}")
 
 
-def like_loosely(text: Column | str, pattern: str) -> Column:
+def like_loosely(text: str, pattern: str) -> Column:
     """Whether the text matches a SQL ``LIKE`` pattern, ignoring case and accents."""
-    return F.like(fold(text), fold(F.lit(pattern)))
+    return F.expr(f"{_folded(text)} LIKE {_folded(sql_text(pattern))}")
 
 
 def strip_white_space(text: Column | str) -> Column:

@@ -13,10 +13,8 @@ from tallyhouse.operators.ordering import number_rows
 
 def loose_keys(rows: DataFrame, columns: Sequence[str]) -> dict[str, Column]:
     """Named keys under which the columns compare ignoring case and accents."""
-    types = dict(rows.dtypes)
-    return {
-        f"_{name}_key": fold(name) if types[name] == "string" else F.col(name) for name in columns
-    }
+    texts = {name for name, data_type in rows.dtypes if data_type == "string"}
+    return {f"_{name}_key": fold(f"`{name}`") if name in texts else F.col(name) for name in columns}
 
 
 def group_loosely(rows: DataFrame, by: Sequence[str], *aggregates: Column) -> DataFrame:
@@ -45,27 +43,18 @@ def keep_first(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> Dat
     return rows.groupBy(*key).agg(first).select(*key, "_first.*")
 
 
-def fill_from_peers(
-    rows: DataFrame, column: str, by: Sequence[str], peers: DataFrame | None = None
-) -> DataFrame:
+def fill_from_peers(rows: DataFrame, column: str, by: Sequence[str]) -> DataFrame:
     """Fill a column's nulls with its smallest value among rows that are loosely equal in ``by``.
 
-    Rows with a null in ``by`` borrow nothing. Values come from ``peers``, by default the rows
-    themselves. Only the rows with a gap go through the join.
+    Rows with a null in ``by`` borrow nothing. Only the rows with a gap go through the join, at the
+    price of reading ``rows`` several times, so apply this before any shuffle.
     """
     keys = loose_keys(rows, by)
-    peers = (rows if peers is None else peers).withColumns(keys)
-    is_gap = F.isnull(column)
-    donors = (
-        peers.where(~is_gap).dropna(subset=list(by)).groupBy(*keys).agg(F.min(column).alias(column))
-    )
-    filled = lookup(
-        rows.where(is_gap).drop(column).withColumns(keys),
-        measured(donors),
-        list(keys),
-        count_keys_in=peers.where(is_gap),
-    )
-    return rows.where(~is_gap).unionByName(filled.drop(*keys))
+    keyed = rows.withColumns(keys)
+    complete, gaps = keyed.where(F.isnotnull(column)), keyed.where(F.isnull(column))
+    donors = complete.dropna(subset=list(by)).groupBy(*keys).agg(F.min(column).alias(column))
+    filled = lookup(gaps.drop(column), measured(donors), list(keys))
+    return complete.unionByName(filled).drop(*keys)
 
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:

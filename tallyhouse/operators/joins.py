@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.partitioning import estimated_bytes
 from tallyhouse.sources.scratch import stage
 
 HOT_KEY_ROWS_SETTING = "spark.tallyhouse.hotKeyRows"
@@ -25,9 +26,7 @@ _STREAM_SALTS = 16
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the optimizer's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    threshold = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(estimate)) <= threshold
+    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def join_matching_nulls(
@@ -113,6 +112,8 @@ def measured(summary: DataFrame) -> DataFrame:
 
 def join_many_to_many(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
     """Inner join in which a key may be hot on either side, or on both."""
+    if fits_broadcast(right):
+        return left.join(F.broadcast(right), list(on))
     hot_left, hot_right = _hot_keys(left, on), _hot_keys(right, on)
     left, right = _salt(left, right, on, hot_left, "_left_salt")
     right, left = _salt(right, left, on, hot_right, "_right_salt")

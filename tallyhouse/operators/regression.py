@@ -28,27 +28,30 @@ def ridge_by_group(
 
     def total(row: int, column: int) -> str:
         ridge = f" + double('{penalty}')" if row == column else ""
-        return f"sum(({weight}) * ({terms[row]}) * ({terms[column]})){ridge} AS a{row}_{column}"
+        return f"sum(({weight}) * ({terms[row]}) * ({terms[column]})){ridge} AS a0_{row}_{column}"
+
+    # Gaussian elimination, where a{n}_{row}_{column} is a cell after n steps. The penalty makes the
+    # system positive definite, so no pivot is zero.
+    elimination = [
+        f"a{n}_{row}_{column} - a{n}_{n}_{row} * a{n}_{n}_{column} / a{n}_{n}_{n}"
+        f" AS a{n + 1}_{row}_{column}"
+        for n in range(size)
+        for row, column in cells
+        if row > n
+    ]
+
+    def unknown(n: int) -> str:
+        known = "".join(f" - a{n}_{n}_{column} * x{column}" for column in range(n + 1, size))
+        return f"(a{n}_{n}_{size}{known}) / a{n}_{n}_{n} AS x{n}"
 
     sums = F.expr(f"struct({', '.join(total(*cell) for cell in cells)}) AS equations")
-    system = rows.groupBy(key).agg(sums).select(key, "equations.*")
-    # Gaussian elimination. The penalty makes the system positive definite, so no pivot is zero.
-    for pivot in range(size - 1):
-        system = system.selectExpr(
-            key,
-            *(
-                f"a{row}_{column} - a{pivot}_{row} * a{pivot}_{column} / a{pivot}_{pivot}"
-                f" AS a{row}_{column}"
-                if row > pivot
-                else f"a{row}_{column}"
-                for row, column in cells
-            ),
-        )
-    for row in reversed(range(size)):
-        known = "".join(f" - a{row}_{column} * x{column}" for column in range(row + 1, size))
-        system = system.selectExpr("*", f"(a{row}_{size}{known}) / a{row}_{row} AS x{row}")
-    solution = ", ".join(f"x{row}" for row in range(size))
-    return system.selectExpr(key, f"array({solution}) AS coefficients")
+    return (
+        rows.groupBy(key)
+        .agg(sums)
+        .selectExpr(key, "equations.*")
+        .selectExpr(key, *elimination, *map(unknown, reversed(range(size))))
+        .selectExpr(key, f"array({', '.join(f'x{n}' for n in range(size))}) AS coefficients")
+    )
 
 
 class Factors(NamedTuple):

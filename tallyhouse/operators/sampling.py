@@ -77,9 +77,8 @@ def draw_by_weight(
         F.expr("sum(_width) AS _length"),
         F.expr("count(*) AS pool_size"),
     )
-    owns_point = F.expr(
-        f"_cell = _point div {cell_width} AND _point - _owner._start BETWEEN 0 AND _owner._width - 1"
-    )
+    is_inside = "_point >= _owner._start AND _point < _owner._start + _owner._width"
+    owns_point = F.expr(f"_cell = _point div {cell_width} AND {is_inside}")
     none_drawn = F.array().cast(f"array<{dict(cells.dtypes)['_owner']}>")
     state = lookup(groups, extents, ["pool"], "inner").withColumns(
         {"_bits": random_bits(seed, item, key), "_drawn": none_drawn}

@@ -7,7 +7,8 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import lookup, measured
+from tallyhouse.operators.joins import join_many_to_many
+from tallyhouse.operators.partitioning import spread_for_expansion
 
 _EVERYTHING = "*"
 
@@ -36,9 +37,10 @@ def eligible_pools(items: DataFrame, rules: Mapping[str, Column], minimum: int)
 def with_pool(groups: DataFrame, label: str, ruled_labels: Iterable[str]) -> DataFrame:
     """Add each row's ``pool``: the one named by its label, or else the pool of everything."""
     value = F.col(label)
-    return groups.withColumn("pool", F.when(value.isin(*ruled_labels), value).otherwise(_EVERYTHING))
+    pool = F.when(value.isin(*ruled_labels), value).otherwise(_EVERYTHING)
+    return groups.withColumn("pool", pool)
 
 
 def pool_members(groups: DataFrame, pools: DataFrame) -> DataFrame:
     """Each group with every item of its pool."""
-    return lookup(pools, measured(groups), ["pool"], "inner")
+    return join_many_to_many(spread_for_expansion(groups, *groups.columns), pools, ["pool"])

@@ -37,8 +37,8 @@ def trailing_rows(
 ) -> DataFrame:
     """Like ``trailing_days`` for unaggregated facts, of which one key may hold any number.
 
-    If ``facts`` has been filtered, pass the unfiltered rows as ``dates_from`` so that the filter
-    does not move the window.
+    If ``facts`` comes from a join or a filter, pass the plain table as ``dates_from``. That spares
+    repeating the join, and keeps the filter from moving the window.
     """
     dated = facts if dates_from is None else dates_from
     latest = measured(dated.groupBy(key).agg(F.max(date).alias("latest_date")))
@@ -97,8 +97,8 @@ def limited_running_totals(
     A null step changes nothing and a null start gives null throughout.
 
     No window function can do this, but any run of limited steps acts like one step with tighter
-    limits. Each block of days is reduced to such a step, the blocks before it give a block's opening
-    value, and only then are its own few days walked through.
+    limits. Each block of days is reduced to such a step. The blocks before it give a block's
+    opening value, and only then are its own few days walked through.
     """
 
     def limited(value: str, low: str, high: str) -> str:

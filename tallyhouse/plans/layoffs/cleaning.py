@@ -3,9 +3,7 @@
 Throughout the layoff jobs text compares ignoring case and accents, while white space counts.
 """
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import parse_month_day_year
@@ -22,44 +20,44 @@ def deduplicate(raw: DataFrame) -> DataFrame:
     return group_loosely(raw, raw.columns)
 
 
+def _industry() -> Column:
+    return F.when(like_loosely("industry", "crypto%"), "Crypto").otherwise(F.col("industry"))
+
+
 def standardize(reports: DataFrame) -> DataFrame:
     """Trim companies, unify the crypto and United States labels, and parse the date."""
-    country = F.col("country")
-    undotted = F.trim(F.replace(country, F.lit(".")))
-    is_united_states = like_loosely(F.ltrim(country), "United State%")
-    is_crypto = like_loosely("industry", "crypto%")
+    undotted = F.expr("trim(replace(country, '.', ''))")
+    is_united_states = like_loosely("ltrim(country)", "United State%")
     return reports.withColumns(
         {
             "company": F.trim("company"),
-            "industry": F.when(is_crypto, "Crypto").otherwise(F.col("industry")),
-            "country": F.when(is_united_states, undotted).otherwise(country),
+            "industry": _industry(),
+            "country": F.when(is_united_states, undotted).otherwise(F.col("country")),
             "layoff_date": parse_month_day_year("layoff_date"),
         }
     )
 
 
-def usable_reports(raw: DataFrame, keep_duplicates: bool = False) -> DataFrame:
-    """The standardized reports that have a measure; clean except for their industries.
-
-    Duplicates are judged on the raw values, so rows that only standardizing makes equal all stay.
-    """
-    # Copies share their measures, so reports without any can go before the shuffle.
-    usable = raw.where(f"NOT ({NO_MEASURES})")
-    return standardize(usable if keep_duplicates else deduplicate(usable))
+def usable_reports(raw: DataFrame) -> DataFrame:
+    """The rows of ``clean`` without their industries filled, which spares a join."""
+    return standardize(deduplicate(raw.where(f"NOT ({NO_MEASURES})")))
 
 
 def clean(
-    raw: DataFrame, keep_duplicates: bool = False, fill_by: Sequence[str] = ("company",)
+    raw: DataFrame, keep_duplicates: bool = False, fill_by_location: bool = False
 ) -> DataFrame:
-    """The usable reports with their missing industries filled where possible.
+    """Deduplicate, standardize, fill missing industries and drop reports without measures.
 
-    A null or empty industry becomes the smallest one among the reports that agree in ``fill_by``.
-    Dropped reports may lend theirs too, so donors come from a narrow scan of the raw table.
+    Duplicates are judged on the raw values, so rows that only cleaning makes equal all stay. A null
+    or empty industry becomes the smallest one among the company's reports, dropped ones included,
+    or only among those at the same location.
     """
-    industry = blank_to_null("industry")
-    return fill_from_peers(
-        usable_reports(raw, keep_duplicates).withColumn("industry", industry),
-        "industry",
-        fill_by,
-        peers=standardize(raw).withColumn("industry", industry),
-    )
+    # Copies agree on what they borrow and on whether they are dropped. Both steps can therefore run
+    # on the scan, which leaves merging the copies as the only shuffle of the whole table.
+    helpers = {"_company": F.trim("company"), "_industry": blank_to_null(_industry())}
+    peers = ["_company", "location"] if fill_by_location else ["_company"]
+    reports = fill_from_peers(raw.withColumns(helpers), "_industry", peers)
+    reports = reports.where(f"NOT ({NO_MEASURES})")
+    if not keep_duplicates:
+        reports = group_loosely(reports, raw.columns, F.expr("min(_industry) AS _industry"))
+    return standardize(reports).withColumn("industry", F.col("_industry")).drop(*helpers)

@@ -3,7 +3,7 @@
 A day's amount of a nutrient comes in two forms. The *exact* amount adds up each row's grams times
 its food's density. The *pooled* amount multiplies the day's grams by the plain mean density of its
 rows, so 100 g at 400 kcal per 100 g and 300 g at 50 give 900 kcal where 550 were eaten. Only the
-exact amount is true intake; the balance, category and scorecard reports use the pooled one.
+exact amount is true intake; the balance, category and scorecard reports default to pooled.
 """
 
 from typing import NamedTuple
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import calendar_fields
 from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.partitioning import use_idle_cores
 from tallyhouse.operators.timeseries import trailing_days
 
 
@@ -27,10 +28,13 @@ class Nutrient(NamedTuple):
         """SQL for the amount in one meal row."""
         return f"grams * {self.density} / 100"
 
-    @property
-    def pooled(self) -> str:
-        """SQL for the pooled amount in a group of meal rows."""
-        return f"sum(grams) * avg({self.density}) / 100"
+    def total(self, pooled: bool) -> str:
+        """SQL for the pooled or exact amount in a group of meal rows."""
+        return f"sum(grams) * avg({self.density}) / 100" if pooled else f"sum({self.eaten})"
+
+    def daily(self, pooled: bool) -> str:
+        """The column of ``daily_intake`` that holds the pooled or exact amount."""
+        return f"pooled_{self.amount}" if pooled else self.amount
 
 
 CALORIES = Nutrient("calories", "calories_per_100g")
@@ -58,24 +62,28 @@ def with_densities(meals: DataFrame, foods: DataFrame) -> DataFrame:
 
 def meal_view(meals: DataFrame, users: DataFrame, foods: DataFrame) -> DataFrame:
     """Every meal row with all its user, food and calendar columns and the nutrients eaten."""
-    with_users = lookup(meals, users, ["user_id"])
+    spread = use_idle_cores(meals, "meal_date", "meal_log_id")
+    with_users = lookup(spread, users, ["user_id"], count_keys_in=meals)
     with_foods = lookup(with_users, foods, ["food_id"], count_keys_in=meals)
     eaten = [f"{nutrient.eaten} AS {nutrient.amount}" for nutrient in (*METRICS.values(), FIBER)]
     return with_foods.withColumns(calendar_fields("meal_date")).selectExpr("*", *eaten)
 
 
+def _amounts(pooled: bool) -> list[Column]:
+    return [F.expr(f"{each.total(pooled)} AS {each.daily(pooled)}") for each in METRICS.values()]
+
+
 def exact_amounts() -> list[Column]:
     """Aggregates for a group of meal rows with densities: ``meal_rows`` and the exact amounts."""
-    sums = [f"sum({nutrient.eaten}) AS {nutrient.amount}" for nutrient in METRICS.values()]
-    return [F.expr("count(*) AS meal_rows"), *map(F.expr, sums)]
+    return [F.expr("count(*) AS meal_rows"), *_amounts(pooled=False)]
 
 
-def daily_intake(eaten: DataFrame) -> DataFrame:
+def daily_intake(eaten: DataFrame, *user_columns: str) -> DataFrame:
     """``exact_amounts`` and pooled amounts per user and date. Undated rows form one null date."""
-    pooled = [f"{nutrient.pooled} AS pooled_{nutrient.amount}" for nutrient in METRICS.values()]
-    return eaten.groupBy("user_id", "meal_date").agg(*exact_amounts(), *map(F.expr, pooled))
+    days = eaten.groupBy("user_id", "meal_date", *user_columns)
+    return days.agg(*exact_amounts(), *_amounts(pooled=True))
 
 
-def recent_intake(eaten: DataFrame, days: int) -> DataFrame:
+def recent_intake(eaten: DataFrame, days: int, *user_columns: str) -> DataFrame:
     """``daily_intake`` in the window that ends on each user's own latest meal date."""
-    return trailing_days(daily_intake(eaten), "user_id", "meal_date", days)
+    return trailing_days(daily_intake(eaten, *user_columns), "user_id", "meal_date", days)

@@ -51,7 +51,7 @@ def prescribe_workouts(training_days: DataFrame, exercises: DataFrame, seed: int
     sets = F.when(is_big_day, F.col("big_day_sets")).otherwise(F.col("base_sets"))
     workouts = training_days.select(*day, "session_type", sets.alias("sets"), "rep_low", "rep_high")
     # The first few of a sequence of draws are themselves a fair sample.
-    drawn = draw_exercises(workouts, day, exercises, sizes[-1], seed).where(F.col("draw_no") <= size)
-    return drawn.selectExpr(
+    drawn = draw_exercises(workouts, day, exercises, sizes[-1], seed)
+    return drawn.where(F.col("draw_no") <= size).selectExpr(
         *day, "session_type", "draw_no AS exercise_no", "exercise_id", "sets", "rep_low", "rep_high"
     )

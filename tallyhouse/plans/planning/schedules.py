@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.constants import look_up
 from tallyhouse.functions.randomness import uniform
+from tallyhouse.operators.partitioning import spread_for_expansion
 from tallyhouse.plans.programme import SESSION_MUSCLES, SPLIT_CYCLES, training_probability
 
 PLAN_START = date(2025, 1, 1)
@@ -17,7 +18,8 @@ def user_days(users: DataFrame, start: date, days: int) -> DataFrame:
     """Each user once per ``plan_date``, with the date's ``day_index`` from 0."""
     if days < 1:
         raise ValueError(f"A plan cannot be {days} days long")
-    indexed = users.selectExpr("*", f"explode(sequence(0, {days - 1:d})) AS day_index")
+    spread = spread_for_expansion(users, "user_id")
+    indexed = spread.selectExpr("*", f"explode(sequence(0, {days - 1:d})) AS day_index")
     return indexed.selectExpr("*", f"DATE '{start}' + day_index AS plan_date")
 
 

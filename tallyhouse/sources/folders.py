@@ -1,6 +1,7 @@
 """Metadata access to a folder on any file system that Spark can reach."""
 
 import re
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -11,7 +12,7 @@ def escape_glob(path: str) -> str:
 
 
 class Folder:
-    """Lists a folder and reads and adds small text files. It cannot delete anything."""
+    """Lists a folder, and reads and adds small text files."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
@@ -59,5 +60,12 @@ class Folder:
         if not self._file_system.rename(draft, self._entry(name)):
             raise OSError(f"Could not create {self.path}/{name}")
 
+    def temporary_path(self, label: str) -> str:
+        """A new path in the folder. What this run writes there is removed when Spark exits."""
+        name = f"{label}-{uuid.uuid4().hex}"
+        self._file_system.mkdirs(self._entry(name))
+        self._file_system.deleteOnExit(self._entry(name))
+        return f"{self.path}/{name}/data"
+
     def _entry(self, name: str):
         return self._path_class(f"{self.path}/{name}")

@@ -12,6 +12,7 @@ CSV = "csv"
 _CSV_DIALECT = {
     "header": "true",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
@@ -26,7 +27,7 @@ def write_options(file_format: str) -> dict[str, str]:
 
 
 def read_options(file_format: str, schema: StructType) -> dict[str, str]:
-    """Options for reading a table in this format. A value of the wrong type fails the read."""
+    """Options for reading a table in this format. A wrong header or value fails the read."""
     if file_format != CSV:
         return {}
     # Files with line breaks inside fields cannot be split, so expect them only where text occurs.
@@ -35,5 +36,6 @@ def read_options(file_format: str, schema: StructType) -> dict[str, str]:
         **_CSV_DIALECT,
         "multiLine": str(has_text).lower(),
         "nullValue": _UNUSED_NULL_MARKER,
+        "enforceSchema": "false",
         "mode": "FAILFAST",
     }

@@ -4,6 +4,7 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.functions.constants import sql_text
 from tallyhouse.sources.scratch import pin
 
 
@@ -13,10 +14,6 @@ def _identifier(name: str) -> str:
     return f"`{name}`"
 
 
-def _text_literal(text: str) -> str:
-    return "'" + re.sub(r"([\\'])", r"\\\1", text) + "'"
-
-
 def recreate_namespace(spark: SparkSession, namespace: str, location: str) -> None:
     """Make a namespace exist and be empty, without deleting any file.
 
@@ -24,7 +21,7 @@ def recreate_namespace(spark: SparkSession, namespace: str, location: str) -> No
     data, so a namespace that holds anything but external tables is refused.
     """
     name = _identifier(namespace)
-    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {name} LOCATION {_text_literal(location)}")
+    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {name} LOCATION {sql_text(location)}")
     tables = [table for table in spark.catalog.listTables(namespace) if not table.isTemporary]
     protected = [table.name for table in tables if table.tableType != "EXTERNAL"]
     if protected:
@@ -39,7 +36,7 @@ def declare_table(
     """Declare a folder of Parquet files as the external table ``namespace.table``."""
     spark.sql(
         f"CREATE TABLE {_identifier(namespace)}.{_identifier(table)} ({column_definitions}) "
-        f"USING parquet LOCATION {_text_literal(location)}"
+        f"USING parquet LOCATION {sql_text(location)}"
     )
 
 

@@ -8,7 +8,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.sources.folders import escape_glob
+from tallyhouse.sources.folders import Folder, escape_glob
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -27,14 +27,9 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
-def new_folder(spark: SparkSession, label: str) -> str:
-    """An unused path in the shared folder."""
-    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
-
-
 def output_folder(spark: SparkSession, requested: str | None) -> str:
     """Where a job writes: the folder asked for, or else a new one in the shared folder."""
-    return requested or new_folder(spark, "run")
+    return requested or f"{shared_folder(spark)}/run-{uuid.uuid4().hex}"
 
 
 def pin(rows: DataFrame) -> DataFrame:
@@ -46,6 +41,6 @@ def pin(rows: DataFrame) -> DataFrame:
 def stage(rows: DataFrame) -> DataFrame:
     """Compute the rows once into Parquet, so that later plans know their true size."""
     spark = rows.sparkSession
-    path = new_folder(spark, "stage")
+    path = Folder(spark, shared_folder(spark)).temporary_path("stage")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(escape_glob(path))

@@ -25,6 +25,8 @@ from tallyhouse.session import run_together
 from tallyhouse.sources.folders import Folder, escape_glob
 from tallyhouse.sources.formats import PARQUET, read_options, write_options
 
+MAX_UPSERTS_BEFORE_COMPACTION = 50
+
 _VERSION = "table_version"
 _COMMITS = "_commits"
 _COMMIT_NAME = re.compile(r"(\d+)\.(full|change(?:-\d+)?)")
@@ -72,6 +74,8 @@ class StoredTable:
             self._write(rows, layout, "change")
         elif not self.has_batch(batch_id):
             self._write(rows, layout, f"change-{batch_id}")
+        if layout.key and len(self._live_commits()) > MAX_UPSERTS_BEFORE_COMPACTION:
+            self.compact()
 
     def read(self) -> DataFrame:
         """The table's rows as of now. Later writes do not affect the returned frame."""

@@ -17,6 +17,14 @@ from tallyhouse.sources.stored import StoredTable
 
 CATALOG_PREFIX = "catalog:"
 
+# Layoff reports come from outside, with their own header names and NULL spelt out.
+_CSV_EXCEPTIONS = {"layoffs": {"enforceSchema": "true", "nullValue": "NULL"}}
+
+
+def _options(name: str, file_format: str) -> dict[str, str]:
+    exceptions = _CSV_EXCEPTIONS.get(name, {}) if file_format == CSV else {}
+    return {**read_options(file_format, SCHEMAS[name]), **exceptions}
+
 
 def _find_files(folder: Folder, name: str) -> tuple[str, str] | None:
     """The folder's entry that holds the table as plain files, and their format."""
@@ -40,7 +48,7 @@ def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
         return StoredTable(spark, source, name).read().to(schema)
     entry, file_format = found
     path = escape_glob(f"{folder.path}/{entry}")
-    return spark.read.load(path, file_format, schema, **read_options(file_format, schema))
+    return spark.read.load(path, file_format, schema, **_options(name, file_format))
 
 
 def read_tables(spark: SparkSession, source: str, *names: str) -> list[DataFrame]:
@@ -58,7 +66,7 @@ def read_stream(
     if found is None:
         raise FileNotFoundError(f"{source} holds no files of {name}")
     entry, file_format = found
-    options = read_options(file_format, schema)
+    options = _options(name, file_format)
     if files_per_batch:
         options["maxFilesPerTrigger"] = str(files_per_batch)
     # A file stream takes a folder or a pattern, so a lone file is named by a pattern.

@@ -1,7 +1,8 @@
 """Entry points for the streaming jobs.
 
 Each call handles the files that have arrived since the last call with the same ``output``, at most
-``files_per_batch`` at a time, and returns the stored table as it then stands.
+``files_per_batch`` at a time, and returns the stored table as it then stands. With
+``poll_seconds`` it keeps looking for new files until the stream is stopped.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,19 +13,17 @@ from tallyhouse.streaming import body, layoffs, meals, staff, training
 from tallyhouse.streaming.runner import StreamRun
 
 
-def _run(spark: SparkSession, source: str, output: str | None, files: int | None) -> StreamRun:
-    return StreamRun(spark, source, output_folder(spark, output), files)
-
-
 def hr_new_hire_stream(
     spark: SparkSession,
     source: str,
     *,
     output: str | None = None,
     files_per_batch: int | None = None,
+    poll_seconds: int | None = None,
 ) -> DataFrame:
     """Add an employee to demographics whenever payroll gains a row for an unknown id."""
-    return staff.add_new_hires(_run(spark, source, output, files_per_batch)).read()
+    run = StreamRun(spark, source, output_folder(spark, output), files_per_batch, poll_seconds)
+    return staff.add_new_hires(run).read()
 
 
 def hr_hire_and_purge(
@@ -40,7 +39,7 @@ def hr_hire_and_purge(
 
     Each cycle restarts the stream, so it picks up only what arrived during the one before.
     """
-    run = _run(spark, source, output, files_per_batch)
+    run = StreamRun(spark, source, output_folder(spark, output), files_per_batch)
     for _ in range(cycles):
         purge_retirees(staff.add_new_hires(run), retirement_age)
     return run.table("employee_demographics").read().drop("is_new")
@@ -52,9 +51,11 @@ def stream_layoffs_monthly(
     *,
     output: str | None = None,
     files_per_batch: int | None = None,
+    poll_seconds: int | None = None,
 ) -> DataFrame:
     """Keep monthly layoff totals current, counting a report once however often it is sent."""
-    return layoffs.monthly_totals(_run(spark, source, output, files_per_batch))
+    run = StreamRun(spark, source, output_folder(spark, output), files_per_batch, poll_seconds)
+    return layoffs.monthly_totals(run)
 
 
 def stream_meal_ingest(
@@ -63,9 +64,11 @@ def stream_meal_ingest(
     *,
     output: str | None = None,
     files_per_batch: int | None = None,
+    poll_seconds: int | None = None,
 ) -> DataFrame:
     """Take in meal logs once each, storing the valid by month and quarantining the rest."""
-    stored = meals.ingest(_run(spark, source, output, files_per_batch))
+    run = StreamRun(spark, source, output_folder(spark, output), files_per_batch, poll_seconds)
+    stored = meals.ingest(run)
     return stored.select("meal_log_id", "user_id", "meal_date", "status", "calories")
 
 
@@ -75,9 +78,11 @@ def stream_daily_macros(
     *,
     output: str | None = None,
     files_per_batch: int | None = None,
+    poll_seconds: int | None = None,
 ) -> DataFrame:
     """Keep each user's daily nutrient totals current, however late a meal is logged."""
-    return meals.daily_totals(_run(spark, source, output, files_per_batch))
+    run = StreamRun(spark, source, output_folder(spark, output), files_per_batch, poll_seconds)
+    return meals.daily_totals(run)
 
 
 def stream_latest_body_metrics(
@@ -86,9 +91,11 @@ def stream_latest_body_metrics(
     *,
     output: str | None = None,
     files_per_batch: int | None = None,
+    poll_seconds: int | None = None,
 ) -> DataFrame:
     """Keep each user's latest weight, waist and body fat current, in any order of arrival."""
-    return body.latest_measurements(_run(spark, source, output, files_per_batch))
+    run = StreamRun(spark, source, output_folder(spark, output), files_per_batch, poll_seconds)
+    return body.latest_measurements(run)
 
 
 def stream_weekly_training(
@@ -97,6 +104,8 @@ def stream_weekly_training(
     *,
     output: str | None = None,
     files_per_batch: int | None = None,
+    poll_seconds: int | None = None,
 ) -> DataFrame:
     """Keep each user's weekly sessions, sets and volume current, whichever of them comes first."""
-    return training.weekly_totals(_run(spark, source, output, files_per_batch))
+    run = StreamRun(spark, source, output_folder(spark, output), files_per_batch, poll_seconds)
+    return training.weekly_totals(run)

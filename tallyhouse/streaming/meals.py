@@ -37,7 +37,7 @@ def ingest(run: StreamRun) -> DataFrame:
     users, foods = run.static("dim_users"), run.static("dim_foods")
     accepted, quarantined = run.table("accepted_meals"), run.table("quarantined_meals")
 
-    def store(new_meals: DataFrame, batch_id: int) -> None:
+    def store(new_meals: DataFrame, batch_id: int | None) -> None:
         checked = validate_meals(pin(new_meals), users, foods)
         dated = checked.withColumn("year_month", year_month("meal_date"))
         accepted.add(dated.where("status = 'accepted'"), BY_MONTH, batch_id)

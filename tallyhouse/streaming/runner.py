@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.session import session_settings
+from tallyhouse.session import default_settings
 from tallyhouse.sources.stored import Layout, StoredTable
 from tallyhouse.sources.tables import read_stream, read_table
 
@@ -14,13 +14,15 @@ _STATE_ON_DISK = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
 @dataclass(frozen=True)
 class StreamRun:
-    """One run of a streaming job: it handles the files that have arrived since the last, and stops.
+    """One run of a streaming job, which begins where the last run into ``folder`` ended.
 
+    It stops once it has caught up, unless ``poll_seconds`` tells it to keep looking for new files.
     Progress and state are kept in ``folder``, beside the tables that they belong to.
     """
 
@@ -28,6 +30,7 @@ class StreamRun:
     source: str
     folder: str
     files_per_batch: int | None = None
+    poll_seconds: int | None = None
 
     def stream(self, name: str) -> DataFrame:
         """An input table as a stream."""
@@ -42,12 +45,13 @@ class StreamRun:
         return StoredTable(self.spark, self.folder, name)
 
     def drain(
-        self, changes: DataFrame, last_table: str, store: Callable[[DataFrame, int], None]
+        self, changes: DataFrame, last_table: str, store: Callable[[DataFrame, int | None], None]
     ) -> None:
         """Pass each batch of new or changed rows, with its id, to ``store``.
 
         ``store`` must add to its tables under that id, ending with ``last_table``. If Spark repeats
-        a batch after a failure, the tables that already have it ignore it.
+        a batch after a failure, the tables that already have it ignore it. If no file has arrived
+        yet, an empty batch without an id creates the tables.
         """
 
         def store_once(batch: DataFrame, batch_id: int) -> None:
@@ -57,16 +61,15 @@ class StreamRun:
             else:
                 store(batch, batch_id)
 
-        unset = {
-            name: value
-            for name, value in _STATE_ON_DISK.items()
-            if self.spark.conf.get(name, None) is None
-        }
-        with session_settings(self.spark, unset):
+        if self.poll_seconds is None:
+            trigger = {"availableNow": True}
+        else:
+            trigger = {"processingTime": f"{self.poll_seconds} seconds"}
+        with default_settings(self.spark, _STATE_ON_DISK):
             query = (
                 changes.writeStream.outputMode("update")
                 .option("checkpointLocation", f"{self.folder}/_progress/{last_table}")
-                .trigger(availableNow=True)
+                .trigger(**trigger)
                 .foreachBatch(store_once)
                 .start()
             )
@@ -74,6 +77,8 @@ class StreamRun:
             query.awaitTermination()
         finally:
             query.stop()
+        if not self.table(last_table).exists():
+            store(self.spark.createDataFrame([], changes.schema), None)
 
     def upsert(
         self,

@@ -26,7 +26,7 @@ def add_new_hires(run: StreamRun) -> StoredTable:
     """
     table = working_demographics(run.spark, run.source, run.folder)
 
-    def store(inserted_jobs: DataFrame, batch_id: int) -> None:
+    def store(inserted_jobs: DataFrame, batch_id: int | None) -> None:
         table.add(new_hires(inserted_jobs, table.read()), batch_id=batch_id)
 
     run.drain(run.stream("employee_salary"), "employee_demographics", store)

@@ -38,7 +38,7 @@ def weekly_totals(run: StreamRun) -> DataFrame:
     """Keep ``weekly_training`` current, by way of the per-session totals in ``session_ledger``."""
     ledger, weeks = run.table("session_ledger"), run.table("weekly_training")
 
-    def store(batch: DataFrame, batch_id: int) -> None:
+    def store(batch: DataFrame, batch_id: int | None) -> None:
         changed = pin(batch)
         ledger.add(changed, _LEDGER_LAYOUT, batch_id)
         months = changed.selectExpr("collect_set(year_month)").first()[0]

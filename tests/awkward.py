@@ -32,7 +32,10 @@ def _layoffs() -> list[dict]:
         location=["Oslin", "ÖSLIN", "Brae", None],
         industry=["Retail", "retail", "Crypto Mint", "CRÝPTO", " Crypto", "", " ", None, None],
         total_laid_off=[None, None, 0, 10, 10, 25, _LARGEST_INT],
-        percentage_laid_off=[None, None, "1", " 1.0 ", "+1e0", ".5", "25%", "", "1d", "NaN", "9e999"],
+        percentage_laid_off=[
+            *(None, None, "1", " 1.0 ", "+1e0", ".5"),
+            *("25%", "", "1d", "NaN", "9e999"),
+        ],
         layoff_date=[
             *("3/6/2023", "03/06/2023", "12/31/2022", "2/29/2024", "1/1/2024", "2/30/2023"),
             *("3/6/23", "2023-03-06", " 3/6/2023", "3/6/2023\n", "1/1/0000", "", None),

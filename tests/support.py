@@ -70,7 +70,9 @@ def deliver(folder: Path, name: str, rows: Rows) -> None:
     table_folder = folder / f"{name}.parquet"
     table_folder.mkdir(parents=True, exist_ok=True)
     number = len(list(table_folder.iterdir()))
-    pq.write_table(arrow_table(name, rows), table_folder / f"part-{number}.parquet")
+    # A running stream must never see a half-written file.
+    pq.write_table(arrow_table(name, rows), folder / "arriving")
+    (folder / "arriving").rename(table_folder / f"part-{number}.parquet")
 
 
 def source_rows(source: str, name: str) -> list[dict]:

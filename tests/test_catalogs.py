@@ -31,19 +31,23 @@ ALIASES = {
 }
 
 # These files, and their garbled and ragged lines, are made up for the tests.
-AWKWARD_FILES = [
-    ("foods", b""),
-    ("foods", b"\xef\xbb\xbf\r\n\n"),
-    ("foods", b"name_food,category"),
-    ("foods", "\n\r\nname_food;Vitamin_D_µg\r\nPâté – light;1,5\r\n\r\n \r\nOat;2".encode("cp1252")),
-    ("foods", "food_name\tVitamin_B12_Âµg\tcategory\nOat\t9\tX\noat\t1e1\t MEAT\n".encode("utf-8-sig")),
-    ("foods", b"name_food,Calories_per_100g\nA\x81\x96,-1\n\xa0B\t,NaN\nC,1,2\nC\n,5\nname_food,7\n"),
-    ("foods", b'"name_food","notes"\n"Say ""hi"", twice","' + b'a,"" ' * 20_000 + b'"\n"",x\n""""\n'),
-    ("foods", b"category,notes\nfruit,no name column\n"),
-    ("exercises", b"exercise_name\nA,B\nA;B\n"),
-    ("exercises", b'rating_exercise;"a,b";name_exercise\n7.5;;"Row; wide"\n8 g;;Curl\n9;;Curl\r'),
-    ("exercises", b"exercise_name,base_rating\n" + b"".join(b"E%d,%d\n" % (n % 700, n) for n in range(900))),
-]
+AWKWARD_FILES = {
+    "foods": [
+        b"",
+        b"\xef\xbb\xbf\r\n\n",
+        b"name_food,category",
+        "\n\r\nname_food;Vitamin_D_µg\r\nPâté – light;1,5\r\n\r\n \r\nOat;2".encode("cp1252"),
+        "food_name\tVitamin_B12_Âµg\tcategory\nOat\t9\tX\noat\t1e1\t MEAT\n".encode("utf-8-sig"),
+        b"name_food,Calories_per_100g\nA\x81\x96,-1\n\xa0B\t,NaN\nC,1,2\nC\n,5\nname_food,7\n",
+        b'"name_food","notes"\n"Say ""hi"", twice","' + b'a,"" ' * 20_000 + b'"\n"",x\n""""\n',
+        b"category,notes\nfruit,no name column\n",
+    ],
+    "exercises": [
+        b"exercise_name\nA,B\nA;B\n",
+        b'rating_exercise;"a,b";name_exercise\n7.5;;"Row; wide"\n8 g;;Curl\n9;;Curl\r',
+        b"exercise_name,base_rating\n" + b"".join(b"E%d,%d\n" % (n % 700, n) for n in range(900)),
+    ],
+}
 
 
 class Reading(NamedTuple):
@@ -104,7 +108,8 @@ def source(request, sample, tmp_path_factory) -> str:
         return sample
     files = [
         {"file_name": f"{kind}.csv", "catalog_kind": kind, "file_bytes": content}
-        for kind, content in AWKWARD_FILES
+        for kind, contents in AWKWARD_FILES.items()
+        for content in contents
     ]
     foods = records("food_id food_name zinc_mg", (4, "Oat", 1.0), (9, "Oat", 2.0), (7, "Oat ", 3.0))
     folder = tmp_path_factory.mktemp("delivery")
@@ -173,7 +178,8 @@ def test_an_unusable_median_gives_way_to_a_fixed_density(spark, calories):
 
 
 def test_sampling_weights(spark, source):
-    ratings = [5 if entry[3] is None else entry[3] for entry in read_catalog(source, "exercises")[0]]
+    entries, _ = read_catalog(source, "exercises")
+    ratings = [5 if rating is None else rating for *_, rating in entries]
     raw = [sorted([0.1, rating + 0.5, 10])[1] ** 1.3 for rating in ratings]
     ids, raw_weights, weights = zip(*tuples(jobs.exercise_sampling_weights(spark, source)))
     assert ids == tuple(range(1, len(raw) + 1))

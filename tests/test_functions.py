@@ -37,7 +37,7 @@ def test_fold_groups_like_the_case_and_accent_blind_collation(spark):
 
 def test_like_loosely_ignores_case_and_accents(apply):
     names = ["Ábel", "anne", "Ann", "Anne ", "bann", None]
-    matches = apply(lambda name: text.like_loosely(name, "A___"), names)
+    matches = apply(lambda _: text.like_loosely("value", "A___"), names)
     assert matches == [True, True, False, False, False, None]
 
 
@@ -49,8 +49,8 @@ def test_strip_white_space_knows_unicode_spaces(apply):
 def test_parse_decimal_takes_only_finite_decimals(apply):
     valid = {"1": 1.0, " -1.50 ": -1.5, "+.5": 0.5, "5.": 5.0, "2E3": 2000.0, "1e-2": 0.01}
     invalid = ["", ".", "1,5", "25%", "12 g", "NaN", "Infinity", "1e999", "1d", "0x10", "1\n", None]
-    assert apply(numbers.parse_decimal, valid) == list(valid.values())
-    assert apply(numbers.parse_decimal, invalid) == [None] * len(invalid)
+    parsed = apply(lambda _: numbers.parse_decimal("value"), [*valid, *invalid])
+    assert parsed == [*valid.values(), *[None] * len(invalid)]
 
 
 def test_clamp_keeps_null(apply):

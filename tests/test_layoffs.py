@@ -57,7 +57,7 @@ def test_a_dropped_report_still_lends_its_industry(clean):
 
 def test_industries_can_be_filled_within_a_location(clean):
     reports = [("Acme", "Brae", None), ("Acme", "Brae", "Travel"), ("Acme", "Oslin", "Retail")]
-    filled = clean("company location industry", *reports, fill_by=["company", "location"])
+    filled = clean("company location industry", *reports, fill_by_location=True)
     assert [industry for _, _, industry in filled] == ["Travel", "Travel", "Retail"]
 
 
@@ -82,7 +82,7 @@ def test_the_analysis_stores_every_summary_and_a_rerun_replaces_them(
 def test_raw_reports_can_come_as_csv(spark, tmp_path):
     (tmp_path / "layoffs.csv").write_text(
         "company,location,industry,total_laid_off,percentage_laid_off,date,stage,country,funds\n"
-        '" Acme, Inc.",Brae,,10,0.5,3/6/2023,Seed,United States.,\n'
+        '" Acme, Inc.",Brae,,10,0.5,3/6/2023,Seed,United States.,NULL\n'
     )
     assert tuples(jobs.layoffs_clean(spark, str(tmp_path))) == [
         ("Acme, Inc.", "Brae", None, 10, "0.5", date(2023, 3, 6), "Seed", "United States", None)

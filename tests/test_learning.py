@@ -80,7 +80,12 @@ def test_score_planes_equal_a_direct_least_squares_fit(spark, request, tables):
 
 @pytest.mark.parametrize(
     "inputs",
-    [[], [(1.0, 2.0), (3.0, 1.0)], [(0.1, n) for n in (1.0, 2.0, 4.0)], [(n, 0.3 * n) for n in (0.1, 2.0, 7.0)]],
+    [
+        [],
+        [(1.0, 2.0), (3.0, 1.0)],
+        [(0.1, years) for years in (1.0, 2.0, 4.0)],
+        [(rating, 0.3 * rating) for rating in (0.1, 2.0, 7.0)],
+    ],
 )
 def test_a_plane_without_a_single_best_fit_is_null(spark, inputs):
     columns = "base_rating double, training_age_yrs double, difficulty_1_10 double, mmc_1_10 double"
@@ -133,7 +138,8 @@ def test_personal_tastes_predict_held_out_ratings_better_than_exercise_means(spa
     seen = ratings.where(~is_held_out)
     model = recommendations.fit(seen, sessions.select("user_id").distinct(), exercises, seed=1)
 
-    unseen = ratings.where(is_held_out).toPandas().dropna(subset="mmc").merge(model.users.toPandas())
+    unseen = ratings.where(is_held_out).toPandas().dropna(subset="mmc")
+    unseen = unseen.merge(model.users.toPandas(), on="user_id")
     unseen = unseen.merge(model.exercises.toPandas(), on="exercise_id")
     affinity = (np.stack(unseen.factors_x) * np.stack(unseen.factors_y)).sum(axis=1)
     means = seen.toPandas().groupby("exercise_id").mmc.mean()

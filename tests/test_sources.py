@@ -19,7 +19,7 @@ from tests.support import day, deliver, frame, tuples, write_source
 HEADER = "meal_log_id,user_id,meal_date,meal_name,food_id,grams"
 TRICKY_TEXTS = [
     *(None, "", " ", " x ", "\t", '"', '""', "\\", '\\"', "a,b", "#x", "NULL", "\\N"),
-    *("a\nb", "a\r\nb", "a\rb", "\r", "\n", "\N{BYTE ORDER MARK}x", "技研 😀"),
+    *("a\nb", "a\r\nb", "a\rb", 'a\0"b', "\r", "\n", "\N{BYTE ORDER MARK}x", "技研 😀"),
 ]
 
 
@@ -40,8 +40,15 @@ def test_csv_is_read_by_the_declared_schema(spark, tmp_path, place, line_end):
     ]
 
 
-def test_a_value_of_the_wrong_type_fails_the_read(spark, tmp_path):
-    (tmp_path / "fact_meal_logs.csv").write_text(f"{HEADER}\n1,2,2025-01-01,Lunch,3,lots\n")
+@pytest.mark.parametrize(
+    "content",
+    [
+        f"{HEADER}\n1,2,2025-01-01,Lunch,3,lots\n",
+        "user_id,meal_log_id,meal_date,meal_name,food_id,grams\n2,1,2025-01-01,Lunch,3,4\n",
+    ],
+)
+def test_a_wrong_value_or_header_fails_the_read(spark, tmp_path, content):
+    (tmp_path / "fact_meal_logs.csv").write_text(content)
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
         read_table(spark, str(tmp_path), "fact_meal_logs").collect()
 
@@ -60,7 +67,7 @@ def test_paths_may_hold_spaces_and_pattern_characters(spark, tmp_path):
 
 @settings(max_examples=4, deadline=None, database=None, derandomize=True)
 @given(
-    st.lists(st.text(st.characters(codec="utf-8", min_codepoint=1)), min_size=40),
+    st.lists(st.text(st.characters(codec="utf-8")), min_size=40),
     st.lists(st.floats(allow_nan=False, allow_infinity=False), min_size=40),
 )
 def test_csv_round_trip_is_exact(spark, tmp_path_factory, texts, amounts):
@@ -104,6 +111,15 @@ def test_upserts_apply_in_order_and_a_batch_only_once(spark, output):
     assert tuples(table.read()) == tuples(spark.read.parquet(table.location())) == expected
 
 
+def test_many_upserts_are_compacted_by_themselves(spark, output, monkeypatch):
+    monkeypatch.setattr("tallyhouse.sources.stored.MAX_UPSERTS_BEFORE_COMPACTION", 2)
+    table = StoredTable(spark, output, "pairs")
+    for value in "abc":
+        table.add(_pairs(spark, (1, value)), Layout(key=["key"]))
+    assert tuples(spark.read.parquet(table.location())) == [(1, "c")]
+    assert len(table.obsolete_folders()) == 3
+
+
 def test_storing_a_table_never_touches_an_input_of_the_same_name(spark, tmp_path):
     source = write_source(tmp_path, dim_users=[{"user_id": 1}])
     before = Path(source, "dim_users.parquet").read_bytes()

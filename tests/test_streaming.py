@@ -1,6 +1,9 @@
 """Streams give the batch answer whatever the arrival order, across restarts and failures."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -84,6 +87,22 @@ def test_a_late_meal_rewrites_only_its_own_day(spark, tmp_path, output):
     assert tuples(written, "meal_date") == [(day(-900),)]
 
 
+def test_a_polling_stream_picks_up_files_until_it_is_stopped(spark, tmp_path, output):
+    deliver(tmp_path, "dim_users", [{"user_id": 1}])
+    (tmp_path / "fact_body_metrics.parquet").mkdir()
+    run = partial(jobs.stream_latest_body_metrics, spark, str(tmp_path), output=output)
+    assert run().count() == 0
+    with ThreadPoolExecutor(1) as pool:
+        polling = pool.submit(run, poll_seconds=1)
+        while not spark.streams.active and not polling.done():
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        deliver(tmp_path, "fact_body_metrics", records("user_id metric_date", (1, day(0))))
+        query.processAllAvailable()
+        query.stop()
+    assert tuples(polling.result(), "user_id", "latest_date") == [(1, day(0))]
+
+
 def test_accepted_and_quarantined_meals_are_stored_apart(spark, data_folder, output):
     jobs.stream_meal_ingest(spark, str(data_folder / "sf0.001"), output=output)
     accepted = stored(spark, output, "accepted_meals")
