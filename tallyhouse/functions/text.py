@@ -30,21 +30,27 @@ def _base_letter(letter: str) -> str:
 
 
 @cache
-def _accent_translation() -> tuple[str, str]:
-    """Arguments for ``translate`` that map letters to their base and delete loose accents."""
+def _accented_and_plain_letters() -> tuple[str, str]:
     letters = [chr(code) for block in _ACCENTED_BLOCKS for code in block if chr(code).islower()]
     bases = {
         letter: base
         for letter in letters
         if len(base := _base_letter(letter)) == 1 and base != letter
     }
-    return "".join(bases) + _COMBINING_ACCENTS, "".join(bases.values())
+    return "".join(bases), "".join(bases.values())
 
 
-def _folded(text: str) -> str:
-    accented, plain = _accent_translation()
-    unaccented = f"translate(replace(lower({text}), 'ß', 'ss'), '{accented}', '{plain}')"
-    return f"if(octet_length({text}) = length({text}), lower({text}), {unaccented})"
+def _folded(text: str, keep_length: bool = False) -> str:
+    """SQL for ``fold``. With ``keep_length``, every code point becomes exactly one."""
+    accented, plain = _accented_and_plain_letters()
+    if keep_length:
+        # No other letter grows when it is put in lower case.
+        lower = f"lower(replace({text}, 'İ', 'I'))"
+    else:
+        # Characters without a counterpart in ``plain`` are deleted.
+        lower, accented = f"replace(lower({text}), 'ß', 'ss')", accented + _COMBINING_ACCENTS
+    is_ascii = f"octet_length({text}) = length({text})"
+    return f"if({is_ascii}, lower({text}), translate({lower}, '{accented}', '{plain}'))"
 
 
 def fold(text: str) -> Column:
@@ -64,7 +70,9 @@ def equals_loosely(text: str, value: str) -> Column:
 
 def like_loosely(text: str, pattern: str) -> Column:
     """Whether the text matches a SQL ``LIKE`` pattern, ignoring case and accents."""
-    return F.expr(f"{_folded(text)} LIKE {_folded(sql_text(pattern))}")
+    counts_characters = "_" in pattern
+    sides = (_folded(side, counts_characters) for side in (text, sql_text(pattern)))
+    return F.expr(" LIKE ".join(sides))
 
 
 def strip_white_space(text: Column | str) -> Column:

@@ -30,6 +30,8 @@ def _with_carried_totals(
     ranges: DataFrame, amounts: Mapping[str, Column | str], partition_by: Sequence[str]
 ) -> DataFrame:
     """Add each amount's total over the group's earlier ranges; null in its first range."""
+    if ranges.rdd.getNumPartitions() <= 1:
+        return ranges.withColumns(dict.fromkeys(amounts, F.lit(None)))
     subtotals = ranges.groupBy("_range", *partition_by).agg(
         *(F.sum(amount).alias(name) for name, amount in amounts.items())
     )
@@ -88,27 +90,43 @@ def running_totals(
     )
 
 
+def _ranked_values(
+    rows: DataFrame, measure: str, partition_by: Sequence[str], *aggregates: Column
+) -> DataFrame:
+    """Each group's distinct values with their ``_rank`` and ``_dense_rank``, largest first."""
+    values = rows.groupBy(*partition_by, measure).agg(F.expr("count(*) AS _tied"), *aggregates)
+    counts = {"_through": "_tied", "_dense_rank": F.lit(1)}
+    return running_totals(values, [F.desc(measure)], counts, partition_by).selectExpr(
+        "* EXCEPT (_through, _tied)", "_through - _tied + 1 AS _rank"
+    )
+
+
 def rank_descending(
-    rows: DataFrame,
-    measure: str,
-    name: str,
-    partition_by: Sequence[str] = (),
-    dense_name: str | None = None,
+    rows: DataFrame, measure: str, name: str, partition_by: Sequence[str] = ()
 ) -> DataFrame:
     """Rank rows from the largest measure down, nulls last, with gaps after ties.
 
-    ``dense_name`` adds the rank without gaps. Only the distinct values are sorted, so a huge tie
-    costs nothing. ``rows`` is read twice; pin it if it is expensive.
+    Only the distinct values are sorted, so a huge tie costs nothing. ``rows`` is read twice; pin it
+    if it is expensive.
     """
-    key = [*partition_by, measure]
-    values = rows.groupBy(*key).agg(F.expr("count(*) AS _tied"))
-    amounts = {name: "_tied", **({dense_name: F.lit(1)} if dense_name else {})}
-    ranks = (
-        running_totals(values, [F.desc(measure)], amounts, partition_by)
-        .withColumn(name, F.expr(f"`{name}` - _tied + 1"))
-        .drop("_tied")
+    ranks = _ranked_values(rows, measure, partition_by).drop("_dense_rank")
+    ranked = lookup(rows, measured(ranks), [*partition_by, measure], match_nulls=True)
+    return ranked.withColumnRenamed("_rank", name)
+
+
+def rank_three_ways(
+    rows: DataFrame, measure: str, tie_breakers: Order, partition_by: Sequence[str] = ()
+) -> DataFrame:
+    """Add ``row_number``, ``rank`` and ``dense_rank`` from the largest measure down, nulls last."""
+    numbered = number_rows(rows, [*partition_by, F.desc(measure), *tie_breakers], "_position")
+    ranks = _ranked_values(numbered, measure, partition_by, F.expr("min(_position) AS _first"))
+    ranked = lookup(numbered, measured(ranks), [*partition_by, measure], match_nulls=True)
+    return ranked.selectExpr(
+        "* EXCEPT (_position, _first, _rank, _dense_rank)",
+        "_rank + _position - _first AS row_number",
+        "_rank AS rank",
+        "_dense_rank AS dense_rank",
     )
-    return lookup(rows, measured(ranks), key, match_nulls=True)
 
 
 def top_ranks(

@@ -2,14 +2,15 @@
 
 Joining groups to their pools and keeping the best few would cost groups times pool size. Here the
 pools are laid out along a line instead. A group computes the positions that it draws and looks up
-only those, so the cost is groups times draws.
+only those, so the cost is groups times draws. Those lookups are plain joins with a stored table:
+Spark broadcasts it if it is small, and otherwise splits hot positions adaptively.
 
 ``groups`` has the ``key`` columns and a ``pool``; ``pools`` has one row per ``pool`` and item. The
 result has the group's columns, ``pool_size``, ``draw_no`` from 1 and the item. Items repeat within
 a group only if its pool is smaller than the number of draws, and an empty pool gives no rows.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,30 +24,66 @@ from tallyhouse.sources.scratch import stage
 _UNITS_PER_WEIGHT = 1_000_000
 
 
+def _with_extents(
+    groups: DataFrame, key: Sequence[str], extents: DataFrame, item: str, draws: int, seed: int
+) -> DataFrame:
+    """Add where each group's pool lies, random ``_bits``, and whether draws ``_use_up`` items."""
+    return lookup(groups, extents, ["pool"], "inner").withColumns(
+        {"_bits": random_bits(seed, item, key), "_use_up": F.col("pool_size") >= draws}
+    )
+
+
+def _one_row_per_draw(
+    drawn: DataFrame, kept: Sequence[str], prefix: str, draws: int, name: str
+) -> DataFrame:
+    """Turn the columns ``<prefix>0``, ``<prefix>1`` and so on into rows."""
+    values = ", ".join(f"{prefix}{n}" for n in range(draws))
+    rows = drawn.selectExpr("*", f"posexplode(array({values})) AS (_draw, `{name}`)")
+    return rows.select(*kept, "pool_size", F.expr("_draw + 1 AS draw_no"), name)
+
+
 def draw_uniformly(
     groups: DataFrame, key: Sequence[str], pools: DataFrame, item: str, draws: int, seed: int
 ) -> DataFrame:
     """Draw items with equal chances."""
     slots = stage(number_rows(pools.select("pool", item), ["pool", item], "_slot"))
     extents = slots.groupBy("pool").agg(
-        F.expr("min(_slot) AS _first_slot"), F.expr("count(*) AS pool_size")
-    )
-    replacing = f"pool_size < {draws:d}"
-    # Draw n picks a place among the items still left. Putting the earlier picks back, latest
-    # first, turns that into a place in the whole pool.
-    picks = f"""transform(sequence(0, {draws - 1:d}, 1),
-        n -> pmod(xxhash64(_bits, n), pool_size - if({replacing}, 0, n)))"""
-    places = f"""if({replacing}, _picks, transform(_picks, (pick, n) -> aggregate(
-        reverse(slice(_picks, 1, n)), pick, (place, earlier) -> place + int(place >= earlier))))"""
-    return (
-        lookup(groups, extents, ["pool"], "inner")
-        .withColumn("_bits", random_bits(seed, item, key))
-        .withColumn("_picks", F.expr(picks))
-        .selectExpr("*", f"posexplode({places}) AS (_draw, _place)")
-        .withColumn("_slot", F.expr("_first_slot + _place"))
-        .join(slots.drop("pool"), "_slot")
-        .select(*groups.columns, "pool_size", F.expr("_draw + 1 AS draw_no"), item)
+        F.expr("min(_slot) AS _origin"), F.expr("count(*) AS pool_size")
     )
+    # Draw n picks a slot among the items still left. Putting the earlier picks back, latest first,
+    # turns that into a slot in the whole pool.
+    picks = [
+        f"_origin + pmod(xxhash64(_bits, {n}), pool_size - if(_use_up, {n}, 0)) AS _slot{n}"
+        for n in range(draws)
+    ]
+    drawn = _with_extents(groups, key, extents, item, draws, seed).selectExpr("*", *picks)
+    for earlier in reversed(range(draws - 1)):
+        drawn = drawn.withColumns(
+            {
+                f"_slot{n}": F.expr(f"_slot{n} + int(_use_up AND _slot{n} >= _slot{earlier})")
+                for n in range(earlier + 1, draws)
+            }
+        )
+    rows = _one_row_per_draw(drawn, groups.columns, "_slot", draws, "_slot")
+    return rows.join(slots.drop("pool"), "_slot").drop("_slot")
+
+
+def _with_random_point(drawn: DataFrame, draw: int) -> DataFrame:
+    """Add a ``_point`` in the pool's stretch of the line that misses the earlier draws' intervals.
+
+    The point is picked on the line with those intervals cut out, and moved as they are put back.
+    """
+    earlier = range(draw)
+
+    def width_cut(conditions: Iterable[str]) -> str:
+        widths = [f"if({condition}, _width{n}, 0)" for n, condition in enumerate(conditions)]
+        return f"if(_use_up, {' + '.join(widths) or 0}, 0)"
+
+    length_left = f"_length - {width_cut('true' for _ in earlier)}"
+    seams = [f"_start{n} - {width_cut(f'_start{m} < _start{n}' for m in earlier)}" for n in earlier]
+    picked = F.expr(f"_origin + pmod(xxhash64(_bits, {draw}), {length_left})")
+    moved = F.expr(f"_point + {width_cut(f'{seam} <= _point' for seam in seams)}")
+    return drawn.withColumn("_point", picked).withColumn("_point", moved)
 
 
 def draw_by_weight(
@@ -60,39 +97,32 @@ def draw_by_weight(
 ) -> DataFrame:
     """Draw items one after another, each in proportion to its weight among those still left.
 
-    Every item owns an interval as wide as its weight. A draw picks a point on the line with the
-    earlier draws cut out. Cutting the line into cells makes finding its owner an equi-join.
+    Every item owns an interval as wide as its weight, and a draw picks a point on the line. Cutting
+    the line into cells makes finding the point's owner an equi-join.
     """
     width = F.greatest(F.round(weight * _UNITS_PER_WEIGHT).cast("long"), F.lit(1))
     widths = pools.select("pool", F.col(item).alias("_item"), width.alias("_width"))
     line = running_totals(widths, ["pool", "_item"], {"_end": "_width"})
     intervals = stage(line.withColumn("_start", F.expr("_end - _width")))
     cell_width = intervals.selectExpr("coalesce(ceil(avg(_width)), 1)").first()[0]
+    owner = ("_item", "_start", "_width")
     cells = intervals.selectExpr(
-        "struct(_start, _width, _item) AS _owner",
-        f"explode(sequence(_start div {cell_width}, (_end - 1) div {cell_width})) AS _cell",
+        *owner, f"explode(sequence(_start div {cell_width}, (_end - 1) div {cell_width})) AS _cell"
     )
     extents = intervals.groupBy("pool").agg(
         F.expr("min(_start) AS _origin"),
         F.expr("sum(_width) AS _length"),
         F.expr("count(*) AS pool_size"),
     )
-    is_inside = "_point >= _owner._start AND _point < _owner._start + _owner._width"
-    owns_point = F.expr(f"_cell = _point div {cell_width} AND {is_inside}")
-    none_drawn = F.array().cast(f"array<{dict(cells.dtypes)['_owner']}>")
-    state = lookup(groups, extents, ["pool"], "inner").withColumns(
-        {"_bits": random_bits(seed, item, key), "_drawn": none_drawn}
+    owns_point = F.expr(
+        f"_cell = _point div {cell_width} AND _point >= _start AND _point < _start + _width"
     )
-    cut_out = f"sort_array(if(pool_size < {draws:d}, array(), _drawn))"
-    length_left = f"aggregate({cut_out}, _length, (length, cut) -> length - cut._width)"
+    drawn = _with_extents(groups, key, extents, item, draws, seed)
     for draw in range(draws):
-        point = f"""aggregate({cut_out}, _origin + pmod(xxhash64(_bits, {draw}), {length_left}),
-            (point, cut) -> if(point >= cut._start, point + cut._width, point))"""
-        state = (
-            state.withColumn("_point", F.expr(point))
+        drawn = (
+            _with_random_point(drawn, draw)
             .join(cells, owns_point, "left")
-            .withColumn("_drawn", F.expr("array_append(_drawn, _owner)"))
-            .drop("_point", "_cell", "_owner")
+            .withColumnsRenamed({name: f"{name}{draw}" for name in owner})
+            .drop("_point", "_cell")
         )
-    drawn = state.selectExpr("*", f"posexplode_outer(_drawn._item) AS (_draw, `{item}`)")
-    return drawn.select(*groups.columns, "pool_size", F.expr("_draw + 1 AS draw_no"), item)
+    return _one_row_per_draw(drawn, groups.columns, "_item", draws, item)

@@ -6,8 +6,11 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.joins import lookup, measured
 
 MODELLED_SCORES = ("difficulty_1_10", "mmc_1_10")
-# Inputs whose squared correlation is this close to 1 count as one input.
-_COLLINEARITY_TOLERANCE = 1e-10
+# There is a single best plane if both inputs vary and neither follows from the other, in each case
+# by more than floating-point noise.
+_IS_SOLVABLE = """rr > 1e-20 * mean_r * mean_r
+    AND aa > 1e-20 * mean_a * mean_a
+    AND rr * aa - ra * ra > 1e-10 * rr * aa"""
 
 
 def score_examples(
@@ -38,11 +41,10 @@ def _moments(score: str) -> str:
 def fit_score_planes(examples: DataFrame) -> DataFrame:
     """The exact least-squares plane for each score, from one pass; null without a single best."""
     moments = F.expr(f"array({', '.join(map(_moments, MODELLED_SCORES))}) AS moments")
-    is_solvable = f"rr * aa - ra * ra > {_COLLINEARITY_TOLERANCE} * rr * aa"
     return (
         examples.agg(moments)
         .selectExpr("inline(moments)")
-        .selectExpr("*", f"if({is_solvable}, rr * aa - ra * ra, NULL) AS determinant")
+        .selectExpr("*", f"if({_IS_SOLVABLE}, rr * aa - ra * ra, NULL) AS determinant")
         .selectExpr(
             "*",
             "(ry * aa - ay * ra) / determinant AS rating_effect",

@@ -7,6 +7,7 @@ from tallyhouse.functions.numbers import clamp
 from tallyhouse.functions.randomness import choose, uniform
 from tallyhouse.functions.text import tidy_label
 from tallyhouse.operators.joins import lookup, measured
+from tallyhouse.operators.partitioning import spread_for_expansion
 from tallyhouse.operators.sampling import draw_uniformly
 from tallyhouse.operators.segments import eligible_pools, pool_members, with_pool
 from tallyhouse.plans.catalogs.enrichment import usable_density
@@ -63,7 +64,8 @@ def draw_menus(days: DataFrame, foods: DataFrame, draws: int, seed: int) -> Data
 def logged_days(meals: DataFrame, users: DataFrame) -> DataFrame:
     """The dates on which known users logged meals, with their ``diet_preference``."""
     dates = meals.where("meal_date IS NOT NULL").select(_DAY).distinct()
-    return dates.join(users.select("user_id", "diet_preference"), "user_id")
+    diets = users.select("user_id", "diet_preference")
+    return spread_for_expansion(dates, "user_id").join(diets, "user_id")
 
 
 def allocate_budgets(meals: DataFrame, users: DataFrame, foods: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.text import fold, like_loosely
 from tallyhouse.operators.cleaning import group_loosely
 from tallyhouse.operators.joins import lookup, measured
-from tallyhouse.operators.ordering import number_rows, rank_descending, running_totals
+from tallyhouse.operators.ordering import rank_three_ways, running_totals
 from tallyhouse.plans.staff.departments import in_listed_departments
 from tallyhouse.plans.staff.rosters import HIGH_SALARY, YOUNGER_BORN_AFTER
 
@@ -114,9 +114,9 @@ def salary_ranks(jobs: DataFrame, employees: DataFrame) -> DataFrame:
     """Each salary's position, rank and dense rank within its gender, highest first."""
     columns = ["employee_id", "gender", "salary"]
     salaries = _with_gender(jobs, employees).select(*columns, "gender_key")
-    numbered = number_rows(salaries, [F.desc("salary"), "employee_id"], "row_num", ["gender_key"])
-    ranked = rank_descending(numbered, "salary", "salary_rank", ["gender_key"], "dense_salary_rank")
-    return ranked.select(*columns, "row_num", "salary_rank", "dense_salary_rank")
+    return rank_three_ways(salaries, "salary", ["employee_id"], ["gender_key"]).selectExpr(
+        *columns, "row_number AS row_num", "rank AS salary_rank", "dense_rank AS dense_salary_rank"
+    )
 
 
 def running_payroll(jobs: DataFrame, employees: DataFrame) -> DataFrame:

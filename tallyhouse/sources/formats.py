@@ -19,11 +19,13 @@ _CSV_DIALECT = {
 # Spark always reads an empty field as null, but by default also a quoted empty one. Naming a null
 # marker that text cannot hold (two Unicode noncharacters) keeps the two apart.
 _UNUSED_NULL_MARKER = "\ufdd0\ufdd1"
+# A CSV file with text is read by a single task, so none may grow large.
+_CSV_ROWS_PER_FILE = "2000000"
 
 
 def write_options(file_format: str) -> dict[str, str]:
     """Options for writing a table in this format."""
-    return dict(_CSV_DIALECT) if file_format == CSV else {}
+    return {**_CSV_DIALECT, "maxRecordsPerFile": _CSV_ROWS_PER_FILE} if file_format == CSV else {}
 
 
 def read_options(file_format: str, schema: StructType) -> dict[str, str]:

@@ -1,10 +1,13 @@
-"""Intermediate results, kept where every executor can reach them.
+"""Intermediate results.
 
-Everything lives under the folder named by ``spark.checkpoint.dir``, so it outlasts lost executors.
+Whatever cuts a lineage lives under the folder named by ``spark.checkpoint.dir``, which all executors
+share, so that it outlasts any of them.
 """
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -44,3 +47,12 @@ def stage(rows: DataFrame) -> DataFrame:
     path = Folder(spark, shared_folder(spark)).temporary_path("stage")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(escape_glob(path))
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep the rows on the executors for a ``with`` block. Lost parts are computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()

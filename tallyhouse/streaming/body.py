@@ -23,6 +23,6 @@ def latest_measurements(run: StreamRun) -> DataFrame:
     users = run.static("dim_users")
 
     def of_known_users(changed: DataFrame) -> DataFrame:
-        return changed.join(users, "user_id", "left_semi")
+        return changed.join(users.select("user_id"), "user_id")
 
     return run.upsert(latest, "latest_body_metrics", ["user_id"], of_known_users)

@@ -7,7 +7,7 @@ from tallyhouse.functions.dates import year_month
 from tallyhouse.operators.joins import lookup
 from tallyhouse.plans.nutrition.intake import CALORIES, exact_amounts, with_densities
 from tallyhouse.plans.star.model import BY_MONTH
-from tallyhouse.sources.scratch import pin
+from tallyhouse.sources.scratch import cached
 from tallyhouse.streaming.deduplication import first_arrivals
 from tallyhouse.streaming.runner import StreamRun
 
@@ -38,10 +38,10 @@ def ingest(run: StreamRun) -> DataFrame:
     accepted, quarantined = run.table("accepted_meals"), run.table("quarantined_meals")
 
     def store(new_meals: DataFrame, batch_id: int | None) -> None:
-        checked = validate_meals(pin(new_meals), users, foods)
-        dated = checked.withColumn("year_month", year_month("meal_date"))
-        accepted.add(dated.where("status = 'accepted'"), BY_MONTH, batch_id)
-        quarantined.add(checked.where("status != 'accepted'"), batch_id=batch_id)
+        with cached(new_meals), cached(validate_meals(new_meals, users, foods)) as checked:
+            dated = checked.withColumn("year_month", year_month("meal_date"))
+            accepted.add(dated.where("status = 'accepted'"), BY_MONTH, batch_id)
+            quarantined.add(checked.where("status != 'accepted'"), batch_id=batch_id)
 
     # A re-sent log equals the original in every column.
     run.drain(first_arrivals(run.stream("fact_meal_logs")), "quarantined_meals", store)

@@ -14,7 +14,9 @@ _NAMES = ["first_name", "last_name"]
 def new_hires(inserted_jobs: DataFrame, employees: DataFrame) -> DataFrame:
     """A demographics row for each inserted id that has none, with the id's smallest full name."""
     people = keep_first(inserted_jobs.select("employee_id", *_NAMES), ["employee_id"], _NAMES)
-    unknown = people.join(employees, "employee_id", "left_anti")
+    # Narrowing the employees first spares the whole table a shuffle when the batch is small.
+    known = employees.join(people, "employee_id", "left_semi")
+    unknown = people.join(known, "employee_id", "left_anti")
     return conform(unknown, SCHEMAS["employee_demographics"]).selectExpr("*", "true AS is_new")
 
 

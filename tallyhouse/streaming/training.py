@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import week_start, year_month
-from tallyhouse.sources.scratch import pin
+from tallyhouse.sources.scratch import cached
 from tallyhouse.sources.stored import Layout
 from tallyhouse.streaming.runner import StreamRun
 
@@ -34,22 +34,29 @@ def _session_progress(sessions: DataFrame, sets: DataFrame) -> DataFrame:
     )
 
 
-def weekly_totals(run: StreamRun) -> DataFrame:
-    """Keep ``weekly_training`` current, by way of the per-session totals in ``session_ledger``."""
-    ledger, weeks = run.table("session_ledger"), run.table("weekly_training")
-
-    def store(batch: DataFrame, batch_id: int | None) -> None:
-        changed = pin(batch)
-        ledger.add(changed, _LEDGER_LAYOUT, batch_id)
-        months = changed.selectExpr("collect_set(year_month)").first()[0]
-        nearby = ledger.read().where(F.col("year_month").isin(months))
-        totals = nearby.groupBy(_WEEK).agg(
+def _totals_of_changed_weeks(ledger: DataFrame, changed: DataFrame) -> DataFrame:
+    """Add up again the weeks with a changed session, reading only their months of the ledger."""
+    months = changed.selectExpr("collect_set(year_month)").first()[0]
+    totals = (
+        ledger.where(F.col("year_month").isin(months))
+        .groupBy(_WEEK)
+        .agg(
             F.expr("count(*) AS sessions"),
             F.expr("sum(sets) AS total_sets"),
             F.expr("sum(volume) AS volume"),
         )
-        changed_weeks = totals.join(changed.select(_WEEK).distinct(), _WEEK, "left_semi")
-        weeks.add(changed_weeks, Layout(key=_WEEK), batch_id)
+    )
+    return totals.join(changed.select(_WEEK).distinct(), _WEEK, "left_semi")
+
+
+def weekly_totals(run: StreamRun) -> DataFrame:
+    """Keep ``weekly_training`` current, by way of the per-session totals in ``session_ledger``."""
+    ledger, weeks = run.table("session_ledger"), run.table("weekly_training")
+
+    def store(changed: DataFrame, batch_id: int | None) -> None:
+        with cached(changed):
+            ledger.add(changed, _LEDGER_LAYOUT, batch_id)
+            weeks.add(_totals_of_changed_weeks(ledger.read(), changed), Layout(key=_WEEK), batch_id)
 
     sessions, sets = run.stream("fact_workout_sessions"), run.stream("fact_workout_sets")
     run.drain(_session_progress(sessions, sets), "weekly_training", store)

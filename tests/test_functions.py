@@ -36,11 +36,16 @@ def test_fold_groups_like_the_case_and_accent_blind_collation(spark):
 
 
 def test_like_loosely_ignores_case_and_accents(apply):
-    names = ["Ábel", "anne", "Ann", "Anne ", "bann", None]
+    names = ["Ábel", "aßİe", "Ann", "Anne\N{COMBINING ACUTE ACCENT}", "bann", None]
     matches = apply(lambda _: text.like_loosely("value", "A___"), names)
     assert matches == [True, True, False, False, False, None]
 
 
+@pytest.mark.parametrize("value", ["O'Hale", "a\\", "\\' OR true --", "${spark.app.name}", "5\\%"])
+def test_a_searched_value_is_never_read_as_sql(apply, value):
+    assert apply(lambda _: text.equals_loosely("value", value), [value, "x"]) == [True, False]
+
+
 def test_strip_white_space_knows_unicode_spaces(apply):
     padded = ["\t a b\xa0\r\n", "\N{IDEOGRAPHIC SPACE}x", "\N{ZERO WIDTH SPACE}x", " "]
     assert apply(text.strip_white_space, padded) == ["a b", "x", "\N{ZERO WIDTH SPACE}x", ""]

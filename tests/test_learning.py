@@ -83,7 +83,7 @@ def test_score_planes_equal_a_direct_least_squares_fit(spark, request, tables):
     [
         [],
         [(1.0, 2.0), (3.0, 1.0)],
-        [(0.1, years) for years in (1.0, 2.0, 4.0)],
+        [(7.7, float(years)) for years in range(24)],
         [(rating, 0.3 * rating) for rating in (0.1, 2.0, 7.0)],
     ],
 )

@@ -49,8 +49,17 @@ def test_running_totals(rows, by):
 @pytest.mark.parametrize("by", GROUPINGS)
 def test_rank_descending(rows, by):
     order = Window.partitionBy(by).orderBy(F.desc("score"))
-    expected = rows.withColumns({"r": F.rank().over(order), "d": F.dense_rank().over(order)})
-    assert tuples(ordering.rank_descending(rows, "score", "r", by, "d")) == tuples(expected)
+    expected = rows.withColumn("r", F.rank().over(order))
+    assert tuples(ordering.rank_descending(rows, "score", "r", by)) == tuples(expected)
+
+
+@pytest.mark.parametrize("by", GROUPINGS)
+def test_rank_three_ways(rows, by):
+    tied = Window.partitionBy(by).orderBy(F.desc("score"))
+    untied = Window.partitionBy(by).orderBy(F.desc("score"), "amount", "team")
+    ranks = F.row_number().over(untied), F.rank().over(tied), F.dense_rank().over(tied)
+    actual = ordering.rank_three_ways(rows, "score", ["amount", "team"], by)
+    assert tuples(actual) == tuples(rows.select("*", *ranks))
 
 
 def test_top_ranks_keeps_ties(rows):
