@@ -1,10 +1,9 @@
-"""Grouping by loosely compared text, removing duplicates, filling gaps and conforming schemas."""
+"""Grouping by loosely compared text, removing duplicates and filling gaps."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tallyhouse.functions.text import fold
 from tallyhouse.operators.joins import lookup, measured
@@ -55,13 +54,3 @@ def fill_from_peers(rows: DataFrame, column: str, by: Sequence[str]) -> DataFram
     donors = complete.dropna(subset=list(by)).groupBy(*keys).agg(F.min(column).alias(column))
     filled = lookup(gaps.drop(column), measured(donors), list(keys))
     return complete.unionByName(filled).drop(*keys)
-
-
-def conform(rows: DataFrame, schema: StructType) -> DataFrame:
-    """Give rows exactly the schema's columns and types. Missing columns become null."""
-    missing = {
-        field.name: F.lit(None).cast(field.dataType)
-        for field in schema
-        if field.name not in rows.columns
-    }
-    return rows.withColumns(missing).to(schema)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.constants import constant, look_up
 from tallyhouse.plans.planning.profiles import BMI
 from tallyhouse.plans.programme import PHASES
+from tallyhouse.sources.scratch import pin
 
 # Each input, its typical value and its typical spread.
 _INPUTS = {"start_bodyfat_pct": (20, 6), BMI: (26, 4), "training_age_yrs": (3, 2.5)}
@@ -15,7 +16,8 @@ _STEPS_PER_SPREAD = 8
 _MAX_SPREADS = 4
 # The weight of one imagined typical user per phase, which keeps unseen phases possible.
 _PRIOR_USERS = 0.5
-_PENALTY = 1e-3
+# The penalty on coefficients weighs as much as this many users, so it fades as data grows.
+_PENALTY_USERS = 1.0
 _TEST_EVERY = 5
 
 
@@ -51,9 +53,10 @@ def fit(labelled_users: DataFrame) -> LogisticRegressionModel:
     prior = labelled_users.sparkSession.range(len(PHASES), numPartitions=1).selectExpr(
         "double(id)", f"array_repeat(0D, {2 * len(_INPUTS)})", f"{_PRIOR_USERS}D"
     )
-    examples = cells.union(prior).withColumn("features", array_to_vector("cell"))
+    examples = pin(cells.union(prior).withColumn("features", array_to_vector("cell")))
+    penalty = _PENALTY_USERS / examples.selectExpr("sum(count)").first()[0]
     regression = LogisticRegression(
-        family="multinomial", weightCol="count", regParam=_PENALTY, standardization=False, tol=1e-4
+        family="multinomial", weightCol="count", regParam=penalty, standardization=False, tol=1e-4
     )
     return regression.fit(examples)
 

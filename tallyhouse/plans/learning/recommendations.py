@@ -1,13 +1,13 @@
 """Recommending exercises from everyone's feedback.
 
-Mind-muscle connection is personal, so it gets a factor model: users who agree on some exercises
-tend to agree on others. Discomfort is predicted per exercise, pulled toward the overall mean where
-there is little feedback.
+Mind-muscle connection is personal. It is predicted from the catalog's rating plus a factor model, as
+users who agree on some exercises tend to agree on others. Discomfort is predicted per exercise,
+pulled toward the overall mean where there is little feedback.
 """
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup
@@ -18,6 +18,7 @@ from tallyhouse.sources.scratch import stage
 RANK = 4
 SWEEPS = 6
 _FACTOR_PENALTY = 1.0
+_SLOPE_PENALTY = 0.1
 # An exercise's own discomfort counts half once this many users have rated it.
 _DISCOMFORT_PRIOR_USERS = 20
 
@@ -33,8 +34,8 @@ class TasteModel(NamedTuple):
 
 
 def _by_user(facts: DataFrame, sessions: DataFrame, exercises: DataFrame) -> DataFrame:
-    """The facts about known sessions and exercises, with their ``user_id``."""
-    known = lookup(facts, exercises.select("exercise_id"), ["exercise_id"], "left_semi")
+    """The facts about known sessions and exercises, with their ``user_id`` and ``base_rating``."""
+    known = lookup(facts, exercises.select("exercise_id", "base_rating"), ["exercise_id"], "inner")
     owners = sessions.select("session_id", "user_id")
     return lookup(known, owners, ["session_id"], "inner", count_keys_in=facts)
 
@@ -46,7 +47,7 @@ def pair_ratings(feedback: DataFrame, sessions: DataFrame, exercises: DataFrame)
     """
     return (
         _by_user(feedback, sessions, exercises)
-        .groupBy("user_id", "exercise_id")
+        .groupBy("user_id", "exercise_id", "base_rating")
         .agg(
             F.expr("avg(mmc_1_10) AS mmc"),
             F.expr("avg(discomfort_1_10) AS discomfort"),
@@ -63,35 +64,42 @@ def tried_pairs(
     return _by_user(sets.select(done).union(feedback.select(done)).distinct(), sessions, exercises)
 
 
+def _usual_mmc(ratings: DataFrame) -> Column:
+    """The connection to expect from an exercise's ``base_rating`` alone."""
+    mean_mmc, mean_rating, slope = ratings.selectExpr(
+        "coalesce(avg(mmc), 0)",
+        "coalesce(avg(base_rating), 0)",
+        f"coalesce(covar_pop(mmc, base_rating) / (var_pop(base_rating) + {_SLOPE_PENALTY}), 0)",
+    ).first()
+    return mean_mmc + slope * F.coalesce(F.col("base_rating") - mean_rating, F.lit(0.0))
+
+
+def _with_discomfort(exercises: DataFrame, ratings: DataFrame) -> DataFrame:
+    usual = ratings.selectExpr("coalesce(avg(discomfort), 0)").first()[0]
+    excess = F.sum(F.col("discomfort") - usual) / (F.count("discomfort") + _DISCOMFORT_PRIOR_USERS)
+    expected = ratings.groupBy("exercise_id").agg((usual + excess).alias("expected_discomfort"))
+    return exercises.join(expected, "exercise_id", "left").fillna({"expected_discomfort": usual})
+
+
+def _with_factors(rows: DataFrame, learned: DataFrame, key: str) -> DataFrame:
+    return rows.join(learned, key, "left").withColumns(
+        {
+            "bias": F.expr("coalesce(bias, 0)"),
+            "factors": F.expr(f"coalesce(factors, array_repeat(0D, {RANK}))"),
+        }
+    )
+
+
 def fit(ratings: DataFrame, users: DataFrame, exercises: DataFrame, seed: int) -> TasteModel:
     """Learn from ``pair_ratings``. Users and exercises without any are taken to be average."""
     ratings = stage(ratings)
-    means = ratings.selectExpr("coalesce(avg(mmc), 0)", "coalesce(avg(discomfort), 0)")
-    usual_mmc, usual_discomfort = means.first()
-    centred = ratings.withColumn("rating", F.col("mmc") - usual_mmc).where("rating IS NOT NULL")
-    learned = factorize(centred, "user_id", "exercise_id", RANK, _FACTOR_PENALTY, SWEEPS, seed)
-    excess = F.sum(F.col("discomfort") - usual_discomfort) / (
-        F.count("discomfort") + _DISCOMFORT_PRIOR_USERS
-    )
-    discomfort = ratings.groupBy("exercise_id").agg(excess.alias("excess"))
-    bias = F.expr("coalesce(bias, 0)")
-    factors = F.expr(f"coalesce(factors, array_repeat(0D, {RANK})) AS factors")
-    all_users = users.join(learned.users, "user_id", "left")
-    all_exercises = exercises.join(learned.items, "exercise_id", "left").join(
-        discomfort, "exercise_id", "left"
-    )
+    usual_mmc = _usual_mmc(ratings)
+    surprises = ratings.withColumn("rating", F.col("mmc") - usual_mmc).where("rating IS NOT NULL")
+    learned = factorize(surprises, "user_id", "exercise_id", RANK, _FACTOR_PENALTY, SWEEPS, seed)
+    catalog = _with_factors(_with_discomfort(exercises, ratings), learned.items, "exercise_id")
     return TasteModel(
-        stage(all_users.select("user_id", bias.alias("bias"), factors)),
-        stage(
-            all_exercises.select(
-                "exercise_id",
-                "exercise_name",
-                "muscle_group",
-                (bias + usual_mmc).alias("bias"),
-                factors,
-                (F.expr("coalesce(excess, 0)") + usual_discomfort).alias("expected_discomfort"),
-            )
-        ),
+        stage(_with_factors(users, learned.users, "user_id")),
+        stage(catalog.withColumn("bias", F.col("bias") + usual_mmc)),
     )
 
 

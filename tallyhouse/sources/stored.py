@@ -14,7 +14,7 @@ The table is its latest full version plus the changes after it. Nothing is ever
 
 import json
 import re
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,8 +45,8 @@ class Layout(NamedTuple):
     """How a table is stored. With a ``key``, a newer row replaces the older row of that key."""
 
     file_format: str = PARQUET
-    partition_by: Sequence[str] = ()
-    key: Sequence[str] = ()
+    partition_by: tuple[str, ...] = ()
+    key: tuple[str, ...] = ()
 
 
 class StoredTable:
@@ -69,11 +69,18 @@ class StoredTable:
         self._write(rows, layout, "full")
 
     def add(self, rows: DataFrame, layout: Layout = Layout(), batch_id: int | None = None) -> None:
-        """Append rows, or upsert them if the layout has a key. A batch is added only once."""
-        if batch_id is None:
-            self._write(rows, layout, "change")
-        elif not self.has_batch(batch_id):
-            self._write(rows, layout, f"change-{batch_id}")
+        """Append rows, or upsert them if the layout has a key. A batch is added only once.
+
+        Columns go by name, and those left out are null.
+        """
+        if batch_id is not None and self.has_batch(batch_id):
+            return
+        if self.exists():
+            schema, stored_layout = self._describe(self._live_commits()[-1])
+            if layout != stored_layout or set(rows.columns) - set(schema.names):
+                raise ValueError(f"{self._folder.path} has other columns or another layout")
+            rows = rows.to(schema)
+        self._write(rows, layout, "change" if batch_id is None else f"change-{batch_id}")
         if layout.key and len(self._live_commits()) > MAX_UPSERTS_BEFORE_COMPACTION:
             self.compact()
 
@@ -124,12 +131,13 @@ class StoredTable:
             partitionBy=list(layout.partition_by) or None,
             **write_options(layout.file_format),
         )
-        description = {"schema": rows.schema.jsonValue(), "layout": layout._asdict()}
+        description = {"schema": rows.schema.toNullable().jsonValue(), **layout._asdict()}
         self._folder.add_text(commit.marker, json.dumps(description))
 
     def _describe(self, commit: _Commit) -> tuple[StructType, Layout]:
-        description = json.loads(self._folder.read_text(commit.marker))
-        return StructType.fromJson(description["schema"]), Layout(**description["layout"])
+        stated = json.loads(self._folder.read_text(commit.marker))
+        layout = Layout(stated["file_format"], tuple(stated["partition_by"]), tuple(stated["key"]))
+        return StructType.fromJson(stated["schema"]), layout
 
     def _location(self, version: int) -> str:
         return f"{self._folder.path}/{_VERSION}={version}"

@@ -37,11 +37,27 @@ def _find_files(folder: Folder, name: str) -> tuple[str, str] | None:
     return None
 
 
+def _qualified(source: str, name: str) -> str:
+    return f"{source.removeprefix(CATALOG_PREFIX)}.{name}"
+
+
+def table_names(spark: SparkSession, source: str) -> list[str]:
+    """The known tables that the source holds."""
+    if source.startswith(CATALOG_PREFIX):
+        return [name for name in SCHEMAS if spark.catalog.tableExists(_qualified(source, name))]
+    folder = Folder(spark, source)
+    return [
+        name
+        for name in SCHEMAS
+        if _find_files(folder, name) or StoredTable(spark, source, name).exists()
+    ]
+
+
 def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     """Read a whole table."""
     schema = SCHEMAS[name]
     if source.startswith(CATALOG_PREFIX):
-        return spark.table(f"{source.removeprefix(CATALOG_PREFIX)}.{name}").to(schema)
+        return spark.table(_qualified(source, name)).to(schema)
     folder = Folder(spark, source)
     found = _find_files(folder, name)
     if found is None:

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.session import default_settings
+from tallyhouse.session import default_settings, is_local
 from tallyhouse.sources.stored import Layout, StoredTable
 from tallyhouse.sources.tables import read_stream, read_table
 
@@ -18,6 +18,14 @@ _STATE_ON_DISK = {
 }
 
 
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    """State keeps its first number of partitions for good, and one machine does not need 200."""
+    if not is_local(spark):
+        return _STATE_ON_DISK
+    cores = spark.sparkContext.defaultParallelism
+    return {**_STATE_ON_DISK, "spark.sql.shuffle.partitions": str(cores)}
+
+
 @dataclass(frozen=True)
 class StreamRun:
     """One run of a streaming job, which begins where the last run into ``folder`` ended.
@@ -65,7 +73,7 @@ class StreamRun:
             trigger = {"availableNow": True}
         else:
             trigger = {"processingTime": f"{self.poll_seconds} seconds"}
-        with default_settings(self.spark, _STATE_ON_DISK):
+        with default_settings(self.spark, _state_settings(self.spark)):
             query = (
                 changes.writeStream.outputMode("update")
                 .option("checkpointLocation", f"{self.folder}/_progress/{last_table}")
@@ -88,6 +96,6 @@ class StreamRun:
         finish: Callable[[DataFrame], DataFrame] = lambda batch: batch,
     ) -> DataFrame:
         """Upsert each batch, after ``finish``, into one table, and return the table's rows."""
-        table, layout = self.table(name), Layout(key=key)
+        table, layout = self.table(name), Layout(key=tuple(key))
         self.drain(changes, name, lambda batch, number: table.add(finish(batch), layout, number))
         return table.read()

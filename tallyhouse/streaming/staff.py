@@ -2,9 +2,8 @@
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.operators.cleaning import conform, keep_first
+from tallyhouse.operators.cleaning import keep_first
 from tallyhouse.plans.staff.database import working_demographics
-from tallyhouse.sources.schemas import SCHEMAS
 from tallyhouse.sources.stored import StoredTable
 from tallyhouse.streaming.runner import StreamRun
 
@@ -12,12 +11,11 @@ _NAMES = ["first_name", "last_name"]
 
 
 def new_hires(inserted_jobs: DataFrame, employees: DataFrame) -> DataFrame:
-    """A demographics row for each inserted id that has none, with the id's smallest full name."""
+    """Each inserted id that the employees lack, with the smallest of its full names."""
     people = keep_first(inserted_jobs.select("employee_id", *_NAMES), ["employee_id"], _NAMES)
     # Narrowing the employees first spares the whole table a shuffle when the batch is small.
     known = employees.join(people, "employee_id", "left_semi")
-    unknown = people.join(known, "employee_id", "left_anti")
-    return conform(unknown, SCHEMAS["employee_demographics"]).selectExpr("*", "true AS is_new")
+    return people.join(known, "employee_id", "left_anti").selectExpr("*", "true AS is_new")
 
 
 def add_new_hires(run: StreamRun) -> StoredTable:

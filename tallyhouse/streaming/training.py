@@ -8,8 +8,8 @@ from tallyhouse.sources.scratch import cached
 from tallyhouse.sources.stored import Layout
 from tallyhouse.streaming.runner import StreamRun
 
-_WEEK = ["user_id", "week_start"]
-_LEDGER_LAYOUT = Layout(partition_by=["year_month"], key=["year_month", *_WEEK, "session_id"])
+_WEEK = ("user_id", "week_start")
+_LEDGER_LAYOUT = Layout(partition_by=("year_month",), key=("year_month", *_WEEK, "session_id"))
 
 
 def _session_progress(sessions: DataFrame, sets: DataFrame) -> DataFrame:
@@ -39,14 +39,14 @@ def _totals_of_changed_weeks(ledger: DataFrame, changed: DataFrame) -> DataFrame
     months = changed.selectExpr("collect_set(year_month)").first()[0]
     totals = (
         ledger.where(F.col("year_month").isin(months))
-        .groupBy(_WEEK)
+        .groupBy(*_WEEK)
         .agg(
             F.expr("count(*) AS sessions"),
             F.expr("sum(sets) AS total_sets"),
             F.expr("sum(volume) AS volume"),
         )
     )
-    return totals.join(changed.select(_WEEK).distinct(), _WEEK, "left_semi")
+    return totals.join(changed.select(*_WEEK).distinct(), list(_WEEK), "left_semi")
 
 
 def weekly_totals(run: StreamRun) -> DataFrame:

@@ -98,7 +98,7 @@ def test_a_failed_write_leaves_the_previous_version_whole(spark, output):
 
 
 def test_upserts_apply_in_order_and_a_batch_only_once(spark, output):
-    table, layout = StoredTable(spark, output, "pairs"), Layout(key=["key"])
+    table, layout = StoredTable(spark, output, "pairs"), Layout(key=("key",))
     table.add(_pairs(spark, (1, "a"), (2, "b")), layout, batch_id=0)
     table.add(_pairs(spark, (2, None), (3, "c")), layout, batch_id=1)
     table.add(_pairs(spark), layout, batch_id=2)
@@ -111,11 +111,21 @@ def test_upserts_apply_in_order_and_a_batch_only_once(spark, output):
     assert tuples(table.read()) == tuples(spark.read.parquet(table.location())) == expected
 
 
+def test_appended_rows_go_by_name_and_may_leave_columns_out(spark, output):
+    table = StoredTable(spark, output, "pairs")
+    table.replace(spark.sql("SELECT 1 AS key, 'a' AS value"))
+    table.add(spark.sql("SELECT 'b' AS value, 2 AS key"))
+    table.add(spark.sql("SELECT 3 AS key"))
+    with pytest.raises(ValueError, match="other columns"):
+        table.add(spark.sql("SELECT 4 AS key, 'd' AS surprise"))
+    assert tuples(table.read()) == [(1, "a"), (2, "b"), (3, None)]
+
+
 def test_many_upserts_are_compacted_by_themselves(spark, output, monkeypatch):
     monkeypatch.setattr("tallyhouse.sources.stored.MAX_UPSERTS_BEFORE_COMPACTION", 2)
     table = StoredTable(spark, output, "pairs")
     for value in "abc":
-        table.add(_pairs(spark, (1, value)), Layout(key=["key"]))
+        table.add(_pairs(spark, (1, value)), Layout(key=("key",)))
     assert tuples(spark.read.parquet(table.location())) == [(1, "c")]
     assert len(table.obsolete_folders()) == 3
 
