@@ -10,7 +10,7 @@ result has the group's columns, ``pool_size``, ``draw_no`` from 1 and the item.
 a group only if its pool is smaller than the number of draws, and an empty pool gives no rows.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,12 +33,10 @@ def _with_extents(
     )
 
 
-def _one_row_per_draw(
-    drawn: DataFrame, kept: Sequence[str], prefix: str, draws: int, name: str
-) -> DataFrame:
-    """Turn the columns ``<prefix>0``, ``<prefix>1`` and so on into rows."""
-    values = ", ".join(f"{prefix}{n}" for n in range(draws))
-    rows = drawn.selectExpr("*", f"posexplode(array({values})) AS (_draw, `{name}`)")
+def _one_row_per_draw(drawn: DataFrame, kept: Sequence[str], draws: int, name: str) -> DataFrame:
+    """Turn the columns ``<name>0``, ``<name>1`` and so on into rows."""
+    values = ", ".join(f"{name}{n}" for n in range(draws))
+    rows = drawn.selectExpr("*", f"posexplode(array({values})) AS (_draw, {name})")
     return rows.select(*kept, "pool_size", F.expr("_draw + 1 AS draw_no"), name)
 
 
@@ -64,26 +62,32 @@ def draw_uniformly(
                 for n in range(earlier + 1, draws)
             }
         )
-    rows = _one_row_per_draw(drawn, groups.columns, "_slot", draws, "_slot")
+    rows = _one_row_per_draw(drawn, groups.columns, draws, "_slot")
     return rows.join(slots.drop("pool"), "_slot").drop("_slot")
 
 
-def _with_random_point(drawn: DataFrame, draw: int) -> DataFrame:
-    """Add a ``_point`` in the pool's stretch of the line that misses the earlier draws' intervals.
+def _draw_next(drawn: DataFrame, draw: int, cells: DataFrame, cell_width: int) -> DataFrame:
+    """Pick a point on what is left of the line, look up its owner, and cut the owner out.
 
-    The point is picked on the line with those intervals cut out, and moved as they are put back.
+    Each cut leaves a seam. Putting back the cuts before a point gives its place on the whole line.
     """
-    earlier = range(draw)
-
-    def width_cut(conditions: Iterable[str]) -> str:
-        widths = [f"if({condition}, _width{n}, 0)" for n, condition in enumerate(conditions)]
-        return f"if(_use_up, {' + '.join(widths) or 0}, 0)"
-
-    length_left = f"_length - {width_cut('true' for _ in earlier)}"
-    seams = [f"_start{n} - {width_cut(f'_start{m} < _start{n}' for m in earlier)}" for n in earlier]
-    picked = F.expr(f"_origin + pmod(xxhash64(_bits, {draw}), {length_left})")
-    moved = F.expr(f"_point + {width_cut(f'{seam} <= _point' for seam in seams)}")
-    return drawn.withColumn("_point", picked).withColumn("_point", moved)
+    picked = f"_origin + pmod(xxhash64(_bits, {draw}), _length)"
+    cuts_before = [f"if(_seam{n} <= _picked, _cut{n}, 0)" for n in range(draw)]
+    owns_point = f"_cell = _point div {cell_width} AND _start <= _point AND _point < _end"
+    after_cut = {
+        f"_item{draw}": "_item",
+        f"_seam{draw}": "_picked - (_point - _start)",
+        "_length": f"_length - _cut{draw}",
+        **{f"_seam{n}": f"_seam{n} - if(_seam{n} > _picked, _cut{draw}, 0)" for n in range(draw)},
+    }
+    return (
+        drawn.withColumn("_picked", F.expr(picked))
+        .withColumn("_point", F.expr(" + ".join(["_picked", *cuts_before])))
+        .join(cells, F.expr(owns_point), "left")
+        .withColumn(f"_cut{draw}", F.expr("if(_use_up, _width, 0)"))
+        .withColumns({name: F.expr(value) for name, value in after_cut.items()})
+        .drop(*cells.columns)
+    )
 
 
 def draw_by_weight(
@@ -105,24 +109,16 @@ def draw_by_weight(
     line = running_totals(widths, ["pool", "_item"], {"_end": "_width"})
     intervals = stage(line.withColumn("_start", F.expr("_end - _width")))
     cell_width = intervals.selectExpr("coalesce(ceil(avg(_width)), 1)").first()[0]
-    owner = ("_item", "_start", "_width")
     cells = intervals.selectExpr(
-        *owner, f"explode(sequence(_start div {cell_width}, (_end - 1) div {cell_width})) AS _cell"
+        "* EXCEPT (pool)",
+        f"explode(sequence(_start div {cell_width}, (_end - 1) div {cell_width})) AS _cell",
     )
     extents = intervals.groupBy("pool").agg(
         F.expr("min(_start) AS _origin"),
         F.expr("sum(_width) AS _length"),
         F.expr("count(*) AS pool_size"),
     )
-    owns_point = F.expr(
-        f"_cell = _point div {cell_width} AND _point >= _start AND _point < _start + _width"
-    )
     drawn = _with_extents(groups, key, extents, item, draws, seed)
     for draw in range(draws):
-        drawn = (
-            _with_random_point(drawn, draw)
-            .join(cells, owns_point, "left")
-            .withColumnsRenamed({name: f"{name}{draw}" for name in owner})
-            .drop("_point", "_cell")
-        )
-    return _one_row_per_draw(drawn, groups.columns, "_item", draws, item)
+        drawn = _draw_next(drawn, draw, cells, cell_width)
+    return _one_row_per_draw(drawn, groups.columns, draws, "_item").withColumnRenamed("_item", item)

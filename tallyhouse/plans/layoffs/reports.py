@@ -16,7 +16,7 @@ def _total() -> Column:
 
 def full_shutdowns(clean: DataFrame) -> DataFrame:
     """Reports in which everyone was laid off, ranked by the funds the company had raised."""
-    shutdowns = pin(clean.where(parse_decimal("percentage_laid_off") == 1))
+    shutdowns = pin(clean.where(parse_decimal(F.col("percentage_laid_off")) == 1))
     return rank_descending(shutdowns, "funds_raised_millions", "funds_rank")
 
 
@@ -24,7 +24,7 @@ def extremes(clean: DataFrame) -> DataFrame:
     """The largest layoff, the largest share as a number and as text, and the period covered."""
     return clean.agg(
         F.expr("max(total_laid_off) AS max_laid_off"),
-        F.max(parse_decimal("percentage_laid_off")).alias("max_percentage"),
+        F.max(parse_decimal(F.col("percentage_laid_off"))).alias("max_percentage"),
         F.expr("max(percentage_laid_off) AS max_percentage_text"),
         F.expr("min(layoff_date) AS first_date"),
         F.expr("max(layoff_date) AS last_date"),

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.randomness import random_bits
+from tallyhouse.operators.partitioning import spread_for_expansion
 from tallyhouse.operators.sampling import draw_by_weight
 from tallyhouse.operators.segments import eligible_pools, pool_members, with_pool
 from tallyhouse.plans.catalogs.enrichment import exercise_weight, with_muscle
@@ -51,7 +52,7 @@ def prescribe_workouts(training_days: DataFrame, exercises: DataFrame, seed: int
     sets = F.when(is_big_day, F.col("big_day_sets")).otherwise(F.col("base_sets"))
     workouts = training_days.select(*day, "session_type", sets.alias("sets"), "rep_low", "rep_high")
     # The first few of a sequence of draws are themselves a fair sample.
-    drawn = draw_exercises(workouts, day, exercises, sizes[-1], seed)
+    drawn = draw_exercises(spread_for_expansion(workouts, *day), day, exercises, sizes[-1], seed)
     return drawn.where(F.col("draw_no") <= size).selectExpr(
         *day, "session_type", "draw_no AS exercise_no", "exercise_id", "sets", "rep_low", "rep_high"
     )

@@ -8,6 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.randomness import DEFAULT_SEED
+from tallyhouse.operators.partitioning import use_idle_cores
 from tallyhouse.plans.planning import exercises, meals, profiles, schedules
 from tallyhouse.plans.planning.schedules import PLAN_DAYS, PLAN_START
 from tallyhouse.sources.tables import read_table, read_tables
@@ -67,6 +68,7 @@ def session_exercise_sample(
 ) -> DataFrame:
     """Draw exercises for every recorded session from its pool, favouring the well rated."""
     sessions, catalog = read_tables(spark, source, "fact_workout_sessions", "dim_exercises")
+    sessions = use_idle_cores(sessions, "session_id")
     drawn = exercises.draw_exercises(sessions, ["session_id"], catalog, draws, seed)
     return drawn.select("session_id", "draw_no", "exercise_id", "pool_size")
 

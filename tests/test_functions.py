@@ -54,7 +54,7 @@ def test_strip_white_space_knows_unicode_spaces(apply):
 def test_parse_decimal_takes_only_finite_decimals(apply):
     valid = {"1": 1.0, " -1.50 ": -1.5, "+.5": 0.5, "5.": 5.0, "2E3": 2000.0, "1e-2": 0.01}
     invalid = ["", ".", "1,5", "25%", "12 g", "NaN", "Infinity", "1e999", "1d", "0x10", "1\n", None]
-    parsed = apply(lambda _: numbers.parse_decimal("value"), [*valid, *invalid])
+    parsed = apply(numbers.parse_decimal, [*valid, *invalid])
     assert parsed == [*valid.values(), *[None] * len(invalid)]
 
 
