@@ -113,4 +113,5 @@ def layoffs_yearly_top_companies(
         "layoffs_monthly_running_total": lambda: reports.monthly_running_total(clean),
         "layoffs_yearly_top_companies": lambda: reports.yearly_leaders(yearly, ranks),
     }
-    return publish_all(spark, summaries, folder)["layoffs_yearly_top_companies"].read()
+    leaders = publish_all(spark, summaries, folder)["layoffs_yearly_top_companies"].read()
+    return leaders.orderBy("layoff_year", "ranking", "company")

@@ -1,7 +1,7 @@
 """Recommending exercises from everyone's feedback.
 
-Mind-muscle connection is personal. It is predicted from the catalog's rating plus a factor model, as
-users who agree on some exercises tend to agree on others. Discomfort is predicted per exercise,
+Mind-muscle connection is personal. It is predicted from the catalog's rating plus a factor model,
+as users who agree on some exercises tend to agree on others. Discomfort is predicted per exercise,
 pulled toward the overall mean where there is little feedback.
 """
 
@@ -114,6 +114,12 @@ def recommend(model: TasteModel, tried: DataFrame, count: int) -> DataFrame:
         count,
     ).withColumnsRenamed({"user": "user_id", "item": "exercise_id"})
     return lookup(matches, model.exercises.drop("bias", "factors"), ["exercise_id"]).selectExpr(
-        *("user_id", "ranking", "exercise_id", "exercise_name", "muscle_group"),
-        *("score + expected_discomfort AS expected_mmc", "expected_discomfort", "score"),
+        "user_id",
+        "ranking",
+        "exercise_id",
+        "exercise_name",
+        "muscle_group",
+        "score + expected_discomfort AS expected_mmc",
+        "expected_discomfort",
+        "score",
     )

@@ -82,5 +82,8 @@ def working_demographics(spark: SparkSession, source: str, folder: str) -> Store
 
 
 def purge_retirees(table: StoredTable, retirement_age: int) -> None:
-    """Store a new version of the table without those known to have reached the retirement age."""
-    table.replace(table.read().where(F.isnull("age") | (F.col("age") < retirement_age)))
+    """Store a new version of the table without its retirees, if it has any. Unknown ages stay."""
+    employees = table.read()
+    is_retiree = F.col("age") >= retirement_age
+    if not employees.where(is_retiree).isEmpty():
+        table.replace(employees.where(F.isnull("age") | ~is_retiree))

@@ -17,9 +17,13 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Spares the extracts a sort of their wide rows by month.
     "spark.sql.maxConcurrentOutputFileWriters": "16",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Let streaming batches, model sweeps and sheets reuse each other's generated code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Recording every column's call site makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

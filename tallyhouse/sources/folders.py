@@ -16,7 +16,8 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
-        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
+        self._path_class = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._file_system = self._path_class(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def has(self, name: str) -> bool:
@@ -32,7 +33,10 @@ class Folder:
         if not self.has(subfolder):
             return []
         entries = self._file_system.listStatus(self._entry(subfolder))
-        return [entry.getPath().getName() for entry in entries]
+        # Joining the paths in the JVM spares several calls into it per entry.
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        listing = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\n")
+        return [path.rpartition("/")[2] for path in listing.splitlines()]
 
     def matches(self, pattern: str) -> bool:
         """Whether anything below the folder matches a glob pattern."""

@@ -1,7 +1,7 @@
 """Intermediate results.
 
-Whatever cuts a lineage lives under the folder named by ``spark.checkpoint.dir``, which all executors
-share, so that it outlasts any of them.
+Whatever cuts a lineage lives under the folder named by ``spark.checkpoint.dir``, which all
+executors share, so that it outlasts any of them.
 """
 
 import tempfile

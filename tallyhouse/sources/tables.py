@@ -61,7 +61,10 @@ def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     folder = Folder(spark, source)
     found = _find_files(folder, name)
     if found is None:
-        return StoredTable(spark, source, name).read().to(schema)
+        table = StoredTable(spark, source, name)
+        if not table.exists():
+            raise FileNotFoundError(f"{source} holds no table {name}, as Parquet or as CSV")
+        return table.read().to(schema)
     entry, file_format = found
     path = escape_glob(f"{folder.path}/{entry}")
     return spark.read.load(path, file_format, schema, **_options(name, file_format))
