@@ -48,7 +48,7 @@ def clean(
 ) -> DataFrame:
     """Deduplicate, standardize, fill missing industries and drop reports without measures.
 
-    Duplicates are judged on the raw values, so rows that only cleaning makes equal all stay. A null
+    Duplicates are found in the raw values, so rows that only cleaning makes equal all stay. A null
     or empty industry becomes the smallest one among the company's reports, dropped ones included,
     or only among those at the same location.
     """

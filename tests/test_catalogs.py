@@ -9,6 +9,7 @@ from typing import NamedTuple
 import pytest
 
 from tallyhouse.plans.catalogs import enrichment, jobs
+from tallyhouse.session import session_settings
 from tallyhouse.sources.schemas import SCHEMAS
 from tests.support import (
     frame,
@@ -211,15 +212,18 @@ def test_muscle_labels(spark, tmp_path):
     ]
 
 
-def test_files_can_come_from_a_folder_in_path_order(spark, tmp_path):
-    files = {
-        "exercises/b.csv": "exercise_name,base_rating\nCurl,1\nPlié,2\n".encode("cp1252"),
-        "exercises/a.csv": b'"name_exercise";"rating_exercise"\r\n"Row";9.5\r\n"Curl";8\r\n',
-        "foods/a.csv": b"food_name\nOat\n",
-    }
-    for name, content in files.items():
-        path = tmp_path / "deliveries" / name
+def test_a_folder_read_in_small_splits_gives_what_the_table_does(spark, source, tmp_path):
+    for file in source_rows(source, "catalog_files"):
+        path = tmp_path / "deliveries" / file["catalog_kind"] / f"{file['file_id']:04d}.csv"
         path.parent.mkdir(parents=True, exist_ok=True)
-        path.write_bytes(content)
-    built = jobs.exercise_dimension_build(spark, str(tmp_path))
-    assert tuples(built) == [(1, "Row", None, 9.5), (2, "Curl", None, 8.0), (3, "Plié", None, 2.0)]
+        path.write_bytes(file["file_bytes"])
+    entries, rejects = read_catalog(source, "foods")
+    output = str(tmp_path / "output")
+    small_splits = {
+        "spark.sql.files.maxPartitionBytes": "3000",
+        "spark.sql.files.openCostInBytes": "0",
+    }
+    with session_settings(spark, small_splits):
+        assert tuples(jobs.food_dimension_build(spark, str(tmp_path), output=output)) == entries
+    rejected = stored(spark, output, "dim_foods_rejects").drop("file_id")
+    assert tuples(rejected) == [(f"{file_id:04d}.csv", *line) for file_id, _, *line in rejects]
