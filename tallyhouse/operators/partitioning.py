@@ -13,14 +13,14 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 
 def use_idle_cores(table: DataFrame, *order: str) -> DataFrame:
-    """Cut a table with fewer splits than there are cores into ranges, ahead of costly row work.
+    """Cut a table whose splits would leave most cores idle into ranges, ahead of costly row work.
 
     A larger table is returned as it is, so this never adds a large shuffle.
     """
     cores = table.sparkSession.sparkContext.defaultParallelism
     size = estimated_bytes(table)
     shares = min(cores, size // _SMALLEST_SHARE_BYTES)
-    if shares < 2 or size >= cores * _SMALLEST_SPLIT_BYTES:
+    if shares < 2 or size // _SMALLEST_SPLIT_BYTES >= cores // 2:
         return table
     return table.repartitionByRange(shares, *order)
 

@@ -89,6 +89,32 @@ class Walk(NamedTuple):
     high: float
 
 
+def _with_walk(blocks: DataFrame, key: str, name: str, walk: Walk) -> DataFrame:
+    """Add an array with the walk's value after each of a block's ``_days``."""
+    step = f"coalesce(day.`{walk.step}`, 0D)"
+    start = f"double(_days[0].`{walk.start}`)"
+
+    def after_day(value: str) -> str:
+        return f"least(greatest({value} + {step}, double('{walk.low}')), double('{walk.high}'))"
+
+    # Wherever a block starts, it ends between the results of starting infinitely low and high.
+    as_one_step = f"""struct(
+        aggregate(_days, 0D, (value, day) -> value + {step}) AS shift,
+        aggregate(_days, double('-inf'), (value, day) -> {after_day("value")}) AS low,
+        aggregate(_days, double('inf'), (value, day) -> {after_day("value")}) AS high)"""
+    opening = f"""aggregate(_earlier_blocks, {start},
+        (value, block) -> least(greatest(value + block.shift, block.low), block.high))"""
+    trail = f"""aggregate(_days, array({opening}),
+        (trail, day) -> trail || array({after_day("element_at(trail, -1)")}),
+        trail -> slice(trail, 2, size(_days)))"""
+    earlier = Window.partitionBy(key).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        blocks.withColumn("_earlier_blocks", F.collect_list(F.expr(as_one_step)).over(earlier))
+        .withColumn(name, F.expr(f"if({start} IS NULL, array(), {trail})"))
+        .drop("_earlier_blocks")
+    )
+
+
 def limited_running_totals(
     daily: DataFrame, key: str, date: str, walks: Mapping[str, Walk]
 ) -> DataFrame:
@@ -100,31 +126,12 @@ def limited_running_totals(
     limits. Each block of days is reduced to such a step. The blocks before it give a block's
     opening value, and only then are its own few days walked through.
     """
-
-    def limited(value: str, low: str, high: str) -> str:
-        return f"least(greatest({value}, {low}), {high})"
-
     blocks = (
         daily.repartition(key)
         .groupBy(key, F.expr(f"floor(unix_date(`{date}`) / {_DAYS_PER_BLOCK}) AS _block"))
         .agg(F.sort_array(F.collect_list(F.expr(f"struct(`{date}` AS _date, *)"))).alias("_days"))
     )
-    earlier = Window.partitionBy(key).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     for name, walk in walks.items():
-        step = f"coalesce(day.`{walk.step}`, 0D)"
-        bounds = f"double('{walk.low}')", f"double('{walk.high}')"
-        advance = f"(value, day) -> {limited(f'value + {step}', *bounds)}"
-        block_step = f"""struct(
-            aggregate(_days, 0D, (value, day) -> value + {step}) AS shift,
-            aggregate(_days, double('-inf'), {advance}) AS low,
-            aggregate(_days, double('inf'), {advance}) AS high)"""
-        start = f"double(_days[0].`{walk.start}`)"
-        opening = f"""aggregate(_earlier, {start},
-            (value, block) -> {limited('value + block.shift', 'block.low', 'block.high')})"""
-        trail = f"""aggregate(_days, array({opening}),
-            (trail, day) -> trail || array({limited(f'element_at(trail, -1) + {step}', *bounds)}),
-            trail -> slice(trail, 2, size(_days)))"""
-        blocks = blocks.withColumn("_earlier", F.collect_list(F.expr(block_step)).over(earlier))
-        blocks = blocks.withColumn(name, F.expr(f"if({start} IS NULL, array(), {trail})"))
+        blocks = _with_walk(blocks, key, name, walk)
     days = blocks.select(F.inline(F.arrays_zip("_days", *walks)))
     return days.select("_days.*", *walks).drop("_date")

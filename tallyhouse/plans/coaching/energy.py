@@ -15,27 +15,29 @@ BODYFAT_RANGE_PCT = (6.0, 45.0)
 WAIST_RANGE_CM = (55.0, 160.0)
 
 
-def energy_balance(intake: DataFrame, users: DataFrame) -> DataFrame:
+def _energy_balance(intake: DataFrame, users: DataFrame) -> DataFrame:
     """Each logged day's ``surplus_kg``: the weight that its calories beyond daily use amount to."""
-    days = intake.selectExpr("user_id", "meal_date", "calories AS intake_kcal")
     return (
-        days.where("meal_date IS NOT NULL AND intake_kcal IS NOT NULL")
+        intake.withColumnRenamed("calories", "intake_kcal")
+        .where("meal_date IS NOT NULL AND intake_kcal IS NOT NULL")
         .join(users.where("tdee_kcal IS NOT NULL"), "user_id")
         .withColumn("surplus_kg", F.expr(f"(intake_kcal - tdee_kcal) / {KCAL_PER_KG}"))
     )
 
 
-def implied_weight(balance: DataFrame, sessions: DataFrame) -> DataFrame:
-    """Weight and body fat after each day of ``energy_balance``, kept in range at every step.
+def implied_weight(intake: DataFrame, users: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Weight and body fat after each day of ``daily_intake``, kept in range at every step.
 
     A training day adds a little muscle: more with experience, and half as much while cutting.
     """
-    trained = sessions.selectExpr("user_id", "session_date AS meal_date", "1 AS trained").distinct()
+    # Joined before the users, while both sides are still partitioned by user and date.
+    trained = sessions.selectExpr("user_id", "session_date AS meal_date").distinct()
+    days = intake.join(trained.withColumn("trained", F.lit(1)), ["user_id", "meal_date"], "left")
     experience = 1 + 0.05 * F.coalesce("training_age_yrs", F.lit(0.0))
     muscle_kg = 0.01 * ADHERENCE * experience * F.when(is_cutting(), 0.5).otherwise(1.0)
     surplus = F.col("surplus_kg")
     shown = ["user_id", "meal_date", "intake_kcal"]
-    steps = balance.join(trained, ["user_id", "meal_date"], "left").select(
+    steps = _energy_balance(days, users).select(
         *shown,
         "start_weight_kg",
         "start_bodyfat_pct",
@@ -49,8 +51,8 @@ def implied_weight(balance: DataFrame, sessions: DataFrame) -> DataFrame:
     return limited_running_totals(steps, "user_id", "meal_date", walks).select(*shown, *walks)
 
 
-def implied_waist(balance: DataFrame) -> DataFrame:
-    """The waist after each day of ``energy_balance``, starting from 45% of the user's height.
+def implied_waist(intake: DataFrame, users: DataFrame) -> DataFrame:
+    """The waist after each day of ``daily_intake``, starting from 45% of the user's height.
 
     A kilogram gained adds 0.6 cm and one lost removes 0.9 cm, at most 0.7 cm a day. Only the value
     shown is kept in range, so this is an ordinary running sum.
@@ -59,6 +61,5 @@ def implied_waist(balance: DataFrame) -> DataFrame:
     step = clamp(surplus * F.when(surplus > 0, 0.6).otherwise(0.9), -0.7, 0.7)
     change = F.sum(step).over(Window.partitionBy("user_id").orderBy("meal_date"))
     waist = clamp(F.expr("0.45D * height_cm + waist_change_cm"), *WAIST_RANGE_CM)
-    return balance.withColumn("waist_change_cm", change).select(
-        "user_id", "meal_date", "waist_change_cm", waist.alias("waist_cm")
-    )
+    days = _energy_balance(intake, users).withColumn("waist_change_cm", change)
+    return days.select("user_id", "meal_date", "waist_change_cm", waist.alias("waist_cm"))

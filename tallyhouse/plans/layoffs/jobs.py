@@ -56,10 +56,15 @@ def layoffs_company_reports(spark: SparkSession, source: str, *, company: str) -
 
 
 def layoffs_clean(
-    spark: SparkSession, source: str, *, output: str | None = None, keep_duplicates: bool = False
+    spark: SparkSession,
+    source: str,
+    *,
+    output: str | None = None,
+    keep_duplicates: bool = False,
+    fill_by_location: bool = False,
 ) -> DataFrame:
     """Clean the raw reports and store them as ``layoffs_clean``."""
-    clean = cleaning.clean(_raw(spark, source), keep_duplicates)
+    clean = cleaning.clean(_raw(spark, source), keep_duplicates, fill_by_location)
     return publish(clean, output_folder(spark, output), "layoffs_clean")
 
 

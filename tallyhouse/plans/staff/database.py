@@ -12,6 +12,7 @@ from tallyhouse.sources.stored import StoredTable, publish_all
 from tallyhouse.sources.tables import read_table
 
 RETIREMENT_AGE = 60
+WORKING_TABLE = "working_demographics"
 
 CONSTRAINTS = {
     "employee_demographics": Constraints(
@@ -74,7 +75,7 @@ def working_demographics(spark: SparkSession, source: str, folder: str) -> Store
 
     Its extra column ``is_new`` marks the employees added since.
     """
-    table = StoredTable(spark, folder, "employee_demographics")
+    table = StoredTable(spark, folder, WORKING_TABLE)
     if not table.exists():
         employees = read_table(spark, source, "employee_demographics")
         table.replace(employees.selectExpr("*", "false AS is_new"))

@@ -37,7 +37,7 @@ def hr_retiree_purge(
     output: str | None = None,
     retirement_age: int = database.RETIREMENT_AGE,
 ) -> DataFrame:
-    """Remove employees of retirement age from the working demographics table.
+    """Remove employees of retirement age from the stored table ``working_demographics``.
 
     The first run starts from the source's table and later runs from the stored one, so the job can
     be scheduled as often as needed.

@@ -7,7 +7,7 @@ Each call handles the files that have arrived since the last call with the same
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.plans.staff.database import RETIREMENT_AGE, purge_retirees
+from tallyhouse.plans.staff.database import RETIREMENT_AGE, WORKING_TABLE, purge_retirees
 from tallyhouse.sources.scratch import output_folder
 from tallyhouse.streaming import body, layoffs, meals, staff, training
 from tallyhouse.streaming.runner import StreamRun
@@ -42,7 +42,7 @@ def hr_hire_and_purge(
     run = StreamRun(spark, source, output_folder(spark, output), files_per_batch)
     for _ in range(cycles):
         purge_retirees(staff.add_new_hires(run), retirement_age)
-    return run.table("employee_demographics").read().drop("is_new")
+    return run.table(WORKING_TABLE).read().drop("is_new")
 
 
 def stream_layoffs_monthly(

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from tallyhouse.operators.cleaning import keep_first
-from tallyhouse.plans.staff.database import working_demographics
+from tallyhouse.plans.staff.database import WORKING_TABLE, working_demographics
 from tallyhouse.sources.stored import StoredTable
 from tallyhouse.streaming.runner import StreamRun
 
@@ -29,5 +29,5 @@ def add_new_hires(run: StreamRun) -> StoredTable:
     def store(inserted_jobs: DataFrame, batch_id: int | None) -> None:
         table.add(new_hires(inserted_jobs, table.read()), batch_id=batch_id)
 
-    run.drain(run.stream("employee_salary"), "employee_demographics", store)
+    run.drain(run.stream("employee_salary"), WORKING_TABLE, store)
     return table
