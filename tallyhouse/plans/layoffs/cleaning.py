@@ -56,8 +56,9 @@ def clean(
     # on the scan, which leaves merging the copies as the only shuffle of the whole table.
     helpers = {"_company": F.trim("company"), "_industry": blank_to_null(_industry())}
     peers = ["_company", "location"] if fill_by_location else ["_company"]
-    reports = fill_from_peers(raw.withColumns(helpers), "_industry", peers)
-    reports = reports.where(f"NOT ({NO_MEASURES})")
+    reports = fill_from_peers(
+        raw.withColumns(helpers), "_industry", peers, may_merge_copies=not keep_duplicates
+    ).where(f"NOT ({NO_MEASURES})")
     if not keep_duplicates:
         reports = group_loosely(reports, raw.columns, F.expr("min(_industry) AS _industry"))
     return standardize(reports).withColumn("industry", F.col("_industry")).drop(*helpers)

@@ -36,6 +36,13 @@ def test_respelt_copies_merge_but_padded_ones_stay(clean):
     assert len(clean("company stage", *reports, keep_duplicates=True)) == 4
 
 
+@pytest.mark.parametrize(("keep_duplicates", "copies"), [(False, 1), (True, 30)])
+def test_copies_without_an_industry_all_borrow_it(as_if_large, clean, keep_duplicates, copies):
+    reports = [("Acme", "Retail"), *[("Acme", None)] * 30]
+    filled = clean("company industry", *reports, keep_duplicates=keep_duplicates)
+    assert filled == [("Acme", "Retail")] * (1 + copies)
+
+
 def test_labels_and_dates_are_standardized(clean):
     assert clean(
         "industry country layoff_date",

@@ -147,6 +147,17 @@ def test_scratch_tables_go_to_the_folder_that_the_session_names(spark, tmp_path)
     assert files and all(str(tmp_path) in name for name in files)
 
 
+def test_pinned_rows_need_neither_their_input_nor_executor_memory(spark, tmp_path):
+    source = write_source(tmp_path, dim_users=[{"user_id": 1}])
+    checkpoints = Path(scratch.shared_folder(spark))
+    before = set(checkpoints.glob("*/rdd-*/part-*"))
+    pinned = scratch.pin(read_table(spark, source, "dim_users"))
+    assert set(checkpoints.glob("*/rdd-*/part-*")) - before
+    write_source(tmp_path)
+    spark.catalog.clearCache()
+    assert tuples(pinned, "user_id") == [(1,)]
+
+
 def test_a_cluster_must_name_a_shared_folder():
     cluster = Mock()
     cluster.conf.get.return_value = None
