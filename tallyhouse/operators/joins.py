@@ -8,7 +8,7 @@ split a join whose other side is an aggregate, nor any join of a stateful stream
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.partitioning import estimated_bytes
@@ -38,36 +38,48 @@ def join_matching_nulls(
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
-def _hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
-    """The keys with too many rows for one task, and in ``_salts`` how many tasks each needs."""
-    limit = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
+def count_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Each key with its number of ``rows``."""
+    return rows.groupBy(*on).agg(F.expr("count(*) AS rows"))
+
+
+def hot_keys(counts: DataFrame, on: Sequence[str], count: str = "rows") -> DataFrame:
+    """From one row per key with its ``count``, the keys that have too many rows for one task.
+
+    ``_salts`` tells how many tasks each needs.
+    """
+    limit = int(counts.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
     return (
-        rows.groupBy(*on)
-        .agg(F.expr("count(*) AS _rows"))
-        .where(f"_rows > {limit}")
-        .orderBy(F.desc("_rows"), *on)
+        counts.where(F.col(count) > limit)
+        .orderBy(F.desc(count), *on)
         .limit(_MAX_HOT_KEYS)
-        .select(*on, F.expr(f"int(least(ceil(_rows / {limit}), {_MAX_SALTS})) AS _salts"))
+        .select(*on, F.expr(f"int(least(ceil(`{count}` / {limit}), {_MAX_SALTS})) AS _salts"))
     )
 
 
 def _salt(
-    spread: DataFrame, copied: DataFrame, on: Sequence[str], hot: DataFrame | None, salt: str
+    spread: DataFrame,
+    copied: DataFrame,
+    on: Sequence[str],
+    hot: DataFrame | None,
+    salt: str,
+    row_id: Sequence[str] = (),
 ) -> tuple[DataFrame, DataFrame]:
     """Give each row of ``spread`` one of its key's salts and each row of ``copied`` all of them."""
 
-    def with_salts(rows: DataFrame, value: str) -> DataFrame:
+    def with_salts(rows: DataFrame, value: Column) -> DataFrame:
         if hot is None:
             counted = rows.withColumn("_salts", F.lit(_STREAM_SALTS))
         else:
             counted = join_matching_nulls(rows, F.broadcast(hot), on, "left")
-        return counted.withColumn(salt, F.expr(value)).drop("_salts")
+        return counted.withColumn(salt, value).drop("_salts")
 
-    # Unlike a random number, the input partition is the same when a task is retried. Unlike a
-    # hash of the row, it also separates identical rows.
+    # Unlike a random number, both of these are the same when a task is retried.
+    origin = F.hash(*row_id) if row_id else F.spark_partition_id()
+    salts = F.coalesce("_salts", F.lit(1))
     return (
-        with_salts(spread, "spark_partition_id() % coalesce(_salts, 1)"),
-        with_salts(copied, "explode(sequence(0, coalesce(_salts, 1) - 1))"),
+        with_salts(spread, F.pmod(origin, salts)),
+        with_salts(copied, F.explode(F.sequence(F.lit(0), salts - 1))),
     )
 
 
@@ -78,13 +90,19 @@ def lookup(
     how: str = "left",
     *,
     match_nulls: bool = False,
+    row_id: Sequence[str] = (),
     count_keys_in: DataFrame | None = None,
+    hot: DataFrame | None = None,
 ) -> DataFrame:
     """Join facts, whose keys may be hot, to a table with few rows per key.
 
-    ``how`` is 'left', 'inner', 'left_semi' or 'left_anti'. Salting costs a pass over the keys of
-    ``facts``; if that is itself an expensive plan, pass the table it came from as
-    ``count_keys_in``. Those counts affect only the balance, never the result.
+    ``how`` is 'left', 'inner', 'left_semi' or 'left_anti'. A hot key's rows are spread by
+    ``row_id``, the columns that tell them apart. Without any, they are spread by input partition,
+    which also separates identical rows but never splits a partition.
+
+    Salting costs a pass over the keys of ``facts``. If that is itself an expensive plan, pass the
+    table it came from as ``count_keys_in``; if the keys are already counted, pass their
+    ``hot_keys`` as ``hot``. Either affects only the balance, never the result.
     """
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"A lookup cannot keep unmatched dimension rows: how={how!r}")
@@ -97,8 +115,9 @@ def lookup(
     if fits_broadcast(dimension):
         return join(facts, F.broadcast(dimension), list(on))
     counted = facts if count_keys_in is None else count_keys_in
-    hot = None if counted.isStreaming else _hot_keys(counted, on)
-    return join(*_salt(facts, dimension, on, hot, "_salt"), [*on, "_salt"]).drop("_salt")
+    if hot is None and not counted.isStreaming:
+        hot = hot_keys(count_keys(counted, on), on)
+    return join(*_salt(facts, dimension, on, hot, "_salt", row_id), [*on, "_salt"]).drop("_salt")
 
 
 def measured(summary: DataFrame) -> DataFrame:
@@ -114,7 +133,7 @@ def join_many_to_many(left: DataFrame, right: DataFrame, on: Sequence[str]) -> D
     """Inner join in which a key may be hot on either side, or on both."""
     if fits_broadcast(right):
         return left.join(F.broadcast(right), list(on))
-    hot_left, hot_right = _hot_keys(left, on), _hot_keys(right, on)
+    hot_left, hot_right = (hot_keys(count_keys(side, on), on) for side in (left, right))
     left, right = _salt(left, right, on, hot_left, "_left_salt")
     right, left = _salt(right, left, on, hot_right, "_right_salt")
     salts = ["_left_salt", "_right_salt"]

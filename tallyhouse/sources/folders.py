@@ -12,7 +12,7 @@ def escape_glob(path: str) -> str:
 
 
 class Folder:
-    """Lists a folder, and reads and adds small text files."""
+    """Lists a folder, and reads and adds small files."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
@@ -54,11 +54,15 @@ class Folder:
             stream.close()
 
     def add_text(self, name: str, text: str) -> None:
+        """Add a small UTF-8 file that appears whole or not at all."""
+        self.add_file(name, text.encode())
+
+    def add_file(self, name: str, content: bytes) -> None:
         """Add a small file that appears whole or not at all."""
         draft = self._entry(f"{name}.draft")
         stream = self._file_system.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if not self._file_system.rename(draft, self._entry(name)):
