@@ -23,7 +23,8 @@ def benchmark_windows(benchmark: DataFrame, window: int) -> DataFrame:
     """
     if window < 1:
         raise ValueError("A window must have at least one word")
-    items = benchmark.select(F.col("item_id").alias("phrase_id"), words_of(whole_text()).alias("all"))
+    words = words_of(whole_text()).alias("all")
+    items = benchmark.select(F.col("item_id").alias("phrase_id"), words)
     starts = F.explode(F.sequence(F.lit(1), F.greatest(F.size("all") - window + 1, F.lit(1))))
     return (
         items.where("size(all) > 0")

@@ -116,7 +116,8 @@ def personal_data_spans(spark: SparkSession, source: str) -> DataFrame:
 
     documents = read_corpus_table(spark, source, "documents")
     base = F.filter("spans", lambda span: span.is_base)
-    return personal_data.find_personal_data(documents, personal_data.train_tagger(documents)).select(
+    model = personal_data.train_tagger(documents)
+    return personal_data.find_personal_data(documents, model).select(
         "doc_id",
         *(count(base, kind).alias(f"n_{kind}") for kind in BASE_KINDS),
         _sha256(listing(base)).alias("base_sha256"),
@@ -124,7 +125,9 @@ def personal_data_spans(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def token_round_trip(spark: SparkSession, source: str, *, tokenizer: str | None = None) -> DataFrame:
+def token_round_trip(
+    spark: SparkSession, source: str, *, tokenizer: str | None = None
+) -> DataFrame:
     """Each document's number of BPE tokens, and digests of its ids and of their decoded text."""
 
     @F.arrow_udf("string")
@@ -143,7 +146,9 @@ def token_round_trip(spark: SparkSession, source: str, *, tokenizer: str | None
     )
 
 
-def near_duplicate_classes(spark: SparkSession, source: str, *, threshold: float = 0.8) -> DataFrame:
+def near_duplicate_classes(
+    spark: SparkSession, source: str, *, threshold: float = 0.8
+) -> DataFrame:
     """Each document's class of near duplicates by five-word shingles, and its number of links."""
     documents = read_corpus_table(spark, source, "documents")
     return jaccard.jaccard_join(documents, Similarity(threshold))

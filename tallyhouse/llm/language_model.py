@@ -32,7 +32,8 @@ from tallyhouse.llm.words import WHITE_SPACE, Words, split_words
 # The rounds' shares of the documents. A short first round settles what each weight is for, so
 # that the partitions' results can be averaged later.
 _ROUND_EDGES = (0, 1, 8)
-_STEP_WINDOWS = 512
+# Steps start small and bold, which matters on little text, and grow larger and more careful.
+_FIRST_STEP_WINDOWS, _STEP_WINDOWS = 32, 512
 _LEARNING_RATE, _SLOWING_STEPS = 0.05, 100
 
 
@@ -102,11 +103,13 @@ def _descend(
     shuffler, seen = np.random.default_rng(0), 0
     for texts in batches:
         windows, _ = speller.value.windows(split_words(texts["text"], WHITE_SPACE), network.shape)
-        steps = -(-len(windows) // _STEP_WINDOWS)
-        for chosen in np.array_split(shuffler.permutation(len(windows)), steps):
-            network.log2_probabilities(windows.take(chosen, axis=0), gradient)
-            optimizer.step(gradient, _LEARNING_RATE / (1 + optimizer.steps / _SLOWING_STEPS) ** 0.5)
         seen += len(windows)
+        waiting = windows.take(shuffler.permutation(len(windows)), axis=0)
+        while len(waiting):
+            size = min(_FIRST_STEP_WINDOWS + optimizer.steps, _STEP_WINDOWS)
+            network.log2_probabilities(waiting[:size], gradient)
+            optimizer.step(gradient, _LEARNING_RATE / (1 + optimizer.steps / _SLOWING_STEPS) ** 0.5)
+            waiting = waiting[size:]
     if seen:
         yield [seen], [network.weights]
 

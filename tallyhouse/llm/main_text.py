@@ -63,7 +63,8 @@ class TokenWeights:
         prior = _PRIOR_TOKENS + (seen if in_article is None else 0)
         share = (content + prior * expected) / (seen + prior)
         sign = 1 if name in (markup.WORD, markup.LINKED_WORD) else -1
-        return sign * min(max(sign * math.log(share / (1 - share)), _LEAST_WEIGHT), _GREATEST_WEIGHT)
+        strength = sign * math.log(share / (1 - share))
+        return sign * min(max(strength, _LEAST_WEIGHT), _GREATEST_WEIGHT)
 
 
 def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:

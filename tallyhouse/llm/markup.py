@@ -13,9 +13,19 @@ INLINE = frozenset(
     "small span strike strong sub sup time tt u var wbr".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-_UNSEEN = frozenset("audio canvas iframe noscript object script style svg template title video".split())
-_ENDED_BY_SIBLING = {"li": {"li"}, "tr": {"tr", "td", "th"}, "option": {"option"}, "a": {"a"}}
-_ENDED_BY_SIBLING |= dict.fromkeys(("td", "th"), {"td", "th"}) | dict.fromkeys(("dd", "dt"), {"dd", "dt"})
+_UNSEEN = frozenset(
+    "audio canvas iframe noscript object script style svg template title video".split()
+)
+_ENDED_BY_SIBLING = {
+    "a": {"a"},
+    "dd": {"dd", "dt"},
+    "dt": {"dd", "dt"},
+    "li": {"li"},
+    "option": {"option"},
+    "td": {"td", "th"},
+    "th": {"td", "th"},
+    "tr": {"td", "th", "tr"},
+}
 
 # Elements, roles, classes and ids by which pages mark what surrounds their article.
 _FURNITURE_TAGS = frozenset("aside button dialog footer form menu nav select textarea".split())
@@ -26,6 +36,8 @@ _FURNITURE_NAMES = frozenset(
     "sponsored subscribe widget".split()
 )
 _NAME_PART = re.compile(r"[A-Za-z][a-z]*")
+# No code point, and possibly more digits than Python will convert.
+_HUGE_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -107,9 +119,14 @@ class _Reader(HTMLParser):
     def handle_data(self, data: str) -> None:
         count = len(data.split())
         is_linked = self._open["a"]
-        self.tokens.append(Token(LINKED_WORD if is_linked else WORD, count, data.replace("\n", " ")))
+        name = LINKED_WORD if is_linked else WORD
+        self.tokens.append(Token(name, count, data.replace("\n", " ")))
         self.words += 0 if is_linked else count
 
+    def parse_marked_section(self, start: int, report: bool = True) -> int:
+        """Skip ``<![...>`` like a browser. The standard parser fails on unknown keywords."""
+        return self.parse_bogus_comment(start, report)
+
     def close(self) -> None:
         super().close()
         while self._stack:
@@ -158,7 +175,7 @@ def read_tokens(html: str) -> list[Token]:
     words, ``in_article`` tells which tokens lie in it; otherwise that is ``None``.
     """
     reader = _Reader()
-    reader.feed(html)
+    reader.feed(_HUGE_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html))
     reader.close()
     regions = [region for region in reader.regions if 4 * region[1] >= reader.words]
     if regions:

@@ -15,7 +15,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.arrays import offsets_of, portions, ranges, run_offsets
+from tallyhouse.llm.arrays import offsets_of, portions, run_offsets
 from tallyhouse.llm.corpus import whole_text
 from tallyhouse.llm.personal_patterns import BASE_KINDS, KINDS, Span, pattern_spans
 from tallyhouse.llm.skip_chain import UNOBSERVED, Graph, SkipChain
@@ -157,6 +157,7 @@ def train_tagger(
     annotations: str | None = None,
     max_documents: int = 600,
     max_chars: int = 4000,
+    passes: int = 4,
 ) -> SkipChain:
     """Fit the field on up to ``max_documents`` whole texts of up to ``max_chars`` characters.
 
@@ -176,7 +177,7 @@ def train_tagger(
                 for own in sample["spans"][part].to_pylist()
             ]
         examples += _examples(sample["text"][part].combine_chunks(), spans)
-    return prior_model().fitted(examples)
+    return prior_model().fitted(examples, passes)
 
 
 def _masked(text: str, spans: Sequence[Span]) -> str:
@@ -208,7 +209,9 @@ def _tag(model: Broadcast, confidence: float, batch: pa.RecordBatch) -> Columns:
     return batch["doc_id"], masked, listed
 
 
-def find_personal_data(documents: DataFrame, model: SkipChain, confidence: float = 0.9) -> DataFrame:
+def find_personal_data(
+    documents: DataFrame, model: SkipChain, confidence: float = 0.9
+) -> DataFrame:
     """The personal data in every whole text.
 
     Returns for every row ``doc_id``, the ``masked`` text, and ``spans`` of ``kind``, ``start`` and

@@ -43,17 +43,17 @@ def _is_ip(match: str) -> bool:
     return all(len(part) <= 3 and int(part or 0) <= 255 for part in parts)
 
 
-def _is_card(match: str) -> bool:
+def _passes_luhn(match: str) -> bool:
     digits = _digits(match)[::-1]
-    luhn = sum(digits[::2]) + sum(sum(divmod(2 * digit, 10)) for digit in digits[1::2])
-    return 12 <= len(digits) <= 19 and luhn % 10 == 0
+    return (sum(digits[::2]) + sum(sum(divmod(2 * digit, 10)) for digit in digits[1::2])) % 10 == 0
 
 
+# Each kind's pattern, its number of digits if that matters, and its check.
 _FORMS = (
-    ("email", _EMAIL, bool),
-    ("ip", _IP, _is_ip),
-    ("card", _CARD, _is_card),
-    ("phone", _PHONE, lambda match: 9 <= len(_digits(match)) <= 15),
+    ("email", _EMAIL, None, bool),
+    ("ip", _IP, None, _is_ip),
+    ("card", _CARD, range(12, 20), _passes_luhn),
+    ("phone", _PHONE, range(9, 16), bool),
 )
 
 
@@ -67,14 +67,17 @@ def _hinted_lines(text: str) -> Iterator[tuple[int, int]]:
 def pattern_spans(text: str) -> list[Span]:
     """The leftmost, non-overlapping matches of each pattern. Those of two kinds may overlap.
 
-    A match that fails its check (parts up to 255, the Luhn sum, the number of digits) has no kind,
-    and no part of it is tried again.
+    A match with the wrong number of digits is dropped. One that fails its check (parts up to 255,
+    the Luhn sum) is a harmless look-alike. No part of either is tried again.
     """
     spans = []
     for line in _hinted_lines(text):
-        for kind, pattern, is_valid in _FORMS:
-            matches = (match for match in pattern.finditer(text, *line) if match.lastindex)
-            spans += [Span(*match.span(), kind if is_valid(match[0]) else None) for match in matches]
+        for kind, pattern, digits, is_valid in _FORMS:
+            spans += [
+                Span(*match.span(), kind if is_valid(match[0]) else None)
+                for match in pattern.finditer(text, *line)
+                if match.lastindex and (digits is None or len(_digits(match[0])) in digits)
+            ]
         for kind, pattern in (("person", _PERSON), ("secret", _SECRET)):
             spans += [Span(*match.span(1), kind) for match in pattern.finditer(text, *line)]
     return spans

@@ -53,7 +53,8 @@ def _index_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         entries = np.sort(words.codes.astype(np.int64) << 32 | np.arange(len(words.codes)))
         postings = binary_array(entries.astype("<i4"), offsets_of(frequencies))
         keys = list_array(texts["key"], np.array([0, len(texts)]))
-        yield [segment], [_DOCUMENT_TERM], [len(texts)], [words.offsets.astype("<i4").tobytes()], keys
+        edges = words.offsets.astype("<i4").tobytes()
+        yield [segment], [_DOCUMENT_TERM], [len(texts)], [edges], keys
         no_keys = pa.nulls(terms, keys.type)
         yield np.full(terms, segment), words.distinct, frequencies, postings, no_keys
 
@@ -78,7 +79,8 @@ def document_lengths(index: DataFrame) -> DataFrame:
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
             for row in range(len(batch)):
-                yield batch["keys"][row].values, np.diff(_positions(batch["postings"][row : row + 1]))
+                edges = _positions(batch["postings"][row : row + 1])
+                yield batch["keys"][row].values, np.diff(edges)
 
     lists = index.where(F.col("term") == _DOCUMENT_TERM).select("keys", "postings")
     return map_partitions(lists, unpack, f"key {KEY_TYPE}, n_words bigint")
@@ -177,7 +179,8 @@ def search_phrases(
     blocks = phrases.count() // block_phrases + 1
     phrases = stage(phrases.distinct().withColumn("block", F.pmod(F.hash("words"), F.lit(blocks))))
     phrase_terms = phrases.select("*", F.explode(F.array_distinct("words")).alias("term"))
-    needed = phrases.select("block", F.explode(F.array_append("words", _DOCUMENT_TERM)).alias("term"))
+    terms = F.explode(F.array_append("words", _DOCUMENT_TERM)).alias("term")
+    needed = phrases.select("block", terms)
     lists = index.join(stage(needed.distinct()), "term")
 
     occurrences = stage(lists.select("block", "term", "segment", "frequency"))

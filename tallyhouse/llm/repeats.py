@@ -12,7 +12,6 @@ in another pass, anchored by their whole content, until nothing is split.
 
 from collections.abc import Iterator
 from functools import partial, reduce
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +25,6 @@ from tallyhouse.llm.arrays import (
     flat_bytes,
     list_array,
     list_offsets,
-    list_sums,
     merge_spans,
     offsets_of,
     owners,

@@ -114,10 +114,11 @@ class SkipChain:
         beliefs[truth, np.arange(len(truth))] -= 1
         used, feature = np.unique(graph.features.ravel(), return_inverse=True)
         errors = (np.tile(row, len(graph.features)) for row in beliefs)
-        return used, np.column_stack([np.bincount(feature, row, len(used)) for row in errors]), *edges
+        unary = np.column_stack([np.bincount(feature, row, len(used)) for row in errors])
+        return used, unary, *edges
 
     def fitted(
-        self, examples: Sequence[tuple[Graph, np.ndarray]], passes: int = 4, rate: float = 0.5
+        self, examples: Sequence[tuple[Graph, np.ndarray]], passes: int, rate: float = 0.5
     ) -> "SkipChain":
         """The model after AdaGrad steps on batches of labelled tokens, starting from this one."""
         model = SkipChain(self.unary.copy(), self.chain.copy(), self.skip.copy())
