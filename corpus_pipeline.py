@@ -47,7 +47,7 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's ``doc_id``, token ``ids`` and ``n_tokens``, and the ``text`` they decode to."""
+    """Each document's ``doc_id``, token ``ids``, ``n_tokens`` and the ``text`` they decode to."""
     vocabulary = Vocabulary.read()
     encoded = bpe.encode_documents(docs, vocabulary)
     counted = encoded.withColumn("n_tokens", F.size("ids").cast("bigint"))
