@@ -7,7 +7,7 @@ own, and the rare ones that share a leaf divide it by their counts in the corpus
 
 import math
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import accumulate, pairwise
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
@@ -16,7 +16,8 @@ from tallyhouse.llm.arrays import offsets_of, ranges
 
 PADDING = -1
 
-_EXPONENT_BIAS, _MANTISSA_BITS = 127, 23
+_EXPONENT_BIAS, _MANTISSA_BITS, _GREATEST_LOGIT = 127, 23, 100
+_TINY = np.finfo(np.float32).tiny
 
 
 @dataclass(frozen=True)
@@ -35,8 +36,8 @@ class Shape:
     branches: int = 16
 
     def __post_init__(self):
-        if not 0 < self.stride <= self.window or not 1 < self.branches <= 256:
-            raise ValueError("The stride must fit the window, and branches be from 2 to 256")
+        if not 0 < self.stride <= self.window or not 1 < self.branches < 256:
+            raise ValueError("The stride must fit the window, and branches be from 2 to 255")
 
     @property
     def layout(self) -> dict[str, tuple[int, ...]]:
@@ -52,8 +53,8 @@ class Shape:
     def split(self, weights: np.ndarray) -> list[np.ndarray]:
         """Views of a flat array as the groups of weights."""
         shapes = list(self.layout.values())
-        parts = np.split(weights, offsets_of([math.prod(shape) for shape in shapes])[1:-1])
-        return [part.reshape(shape) for part, shape in zip(parts, shapes)]
+        edges = pairwise(accumulate(map(math.prod, shapes), initial=0))
+        return [weights[start:end].reshape(shape) for (start, end), shape in zip(edges, shapes)]
 
     def random_weights(self, seed: int = 0) -> np.ndarray:
         """A flat array of weights to start training from."""
@@ -109,88 +110,111 @@ def _softmax(logits: np.ndarray) -> None:
     2**x is interpolated linearly between whole numbers, by writing x into a float's exponent
     (Schraudolph, 1999). That is several times faster, and the probabilities still add up to 1.
     """
-    logits -= logits.max(axis=0) - _EXPONENT_BIAS
+    logits.clip(-_EXPONENT_BIAS, _GREATEST_LOGIT, out=logits)
+    logits += _EXPONENT_BIAS
     logits *= 1 << _MANTISSA_BITS
-    powers = np.maximum(logits, 0, out=logits).astype(np.int32).view(np.float32)
-    np.multiply(powers, 1 / powers.sum(axis=0), out=logits)
+    logits.ravel().view(np.int32)[:] = logits.ravel()
+    powers = logits.reshape(len(logits), -1)
+    powers *= 1 / (np.ones(len(powers), np.float32) @ powers + _TINY)
 
 
 @dataclass(frozen=True)
 class Network:
-    """Scores batches of windows, and computes the gradient of that score."""
+    """A flat array of weights, with the shape and the subwords that give it meaning."""
 
     shape: Shape
     subwords: SubwordTable
     weights: np.ndarray
 
-    def log2_probabilities(
-        self, windows: np.ndarray, gradient: np.ndarray | None = None
-    ) -> np.ndarray:
-        """The log2 probability of each scored id of each window; 0 for padding.
-
-        ``gradient``, if given, receives the gradient of minus their sum.
-        """
-        shape, subwords = self.shape, self.subwords
-        embedding, query, value, distance, output = shape.split(self.weights)
-        distances = np.arange(-shape.stride, 0) - np.arange(-shape.window, 0)[:, None]
-        by_window = (len(windows), shape.stride, shape.width)
-        rows = subwords.row[windows[:, :-1]]
-        inputs = embedding.take(rows, axis=0)
-        own = inputs[:, -shape.stride :].reshape(-1, shape.width)
-        queries = (own @ query).reshape(by_window)
 
+class Pass:
+    """A network's forward pass over a batch of windows."""
+
+    def __init__(self, network: Network, windows: np.ndarray):
+        self._shape, self._subwords = shape, subwords = network.shape, network.subwords
+        self._by_window = (len(windows), shape.stride, shape.width)
+        self._distances = np.arange(-shape.stride, 0) - np.arange(-shape.window, 0)[:, None]
+        embedding, self._query, self._value, distance, self._output = shape.split(network.weights)
+        self._rows = subwords.row.take(windows[:, :-1])
+        hidden = self._attend(embedding, distance)
+        self._predict(hidden, windows[:, -shape.stride :].ravel())
+
+    def _attend(self, embedding: np.ndarray, distance: np.ndarray) -> np.ndarray:
+        """The scored positions' embeddings plus what they see of themselves and earlier ones."""
+        windows, stride, width = self._by_window
+        self._inputs = inputs = embedding.take(self._rows, axis=0)
+        self._own = inputs[:, -stride:].reshape(-1, width)
+        self._queries = (embedding @ self._query).take(self._rows[:, -stride:], axis=0)
         # Keys lie on the first axis, along which numpy reduces fastest.
-        attention = np.empty((shape.window, *by_window[:2]), own.dtype)
-        np.matmul(inputs, queries.swapaxes(1, 2), out=attention.swapaxes(0, 1))
-        attention += np.where(distances < 0, -np.inf, distance[distances])[:, None]
-        _softmax(attention)
-        context = (attention.transpose(1, 2, 0) @ inputs).reshape(-1, shape.width)
-
-        targets = windows[:, -shape.stride :].ravel()
-        scored = np.flatnonzero(targets != PADDING)
-        scored = scored[np.argsort(subwords.branch[targets[scored]], kind="stable")]
-        targets = targets[scored]
-        branch = subwords.branch[targets]
-        hidden = np.ones((len(scored), shape.width + 1), own.dtype)
-        hidden[:, :-1] = (own + context @ value).take(scored, axis=0)
-        edges = offsets_of(np.bincount(branch, minlength=shape.branches))
-        groups = [slice(start, end) for start, end in pairwise(edges.tolist())]
-        odds = np.empty((shape.branches, 2, len(scored)), own.dtype)
-        np.matmul(output[0], hidden.T, out=odds[:, 0])
-        for layer, group in zip(output[1:], groups):
-            np.matmul(layer, hidden[group].T, out=odds[:, 1, group])
-        _softmax(odds)
-        outcomes = np.concatenate([branch, subwords.twig[targets]]).astype(np.intp)
-        chosen = outcomes * len(outcomes) + np.arange(len(outcomes))
-        chances = odds.ravel()[chosen]
-        levels = np.log2(np.maximum(chances, np.finfo(own.dtype).tiny)).reshape(2, -1)
-        result = np.zeros(len(own))
-        result[scored] = levels[0] + levels[1] + subwords.log2_share[targets]
-        if gradient is None:
-            return result.reshape(by_window[:2])
-
-        d_embedding, d_query, d_value, d_distance, d_output = shape.split(gradient)
-        odds.ravel()[chosen] = chances - 1
-        d_output[0] = odds[:, 0] @ hidden
-        d_hidden = odds[:, 0].T @ output[0, :, :-1]
-        for layer, d_layer, group in zip(output[1:], d_output[1:], groups):
-            d_layer[:] = odds[:, 1, group] @ hidden[group]
-            d_hidden[group] += odds[:, 1, group].T @ layer[:, :-1]
-        d_own = np.zeros_like(own)
-        d_own[scored] = d_hidden
-        d_value[:] = context.T @ d_own
-        d_context = (d_own @ value.T).reshape(by_window)
+        self._attention = np.empty((self._shape.window, windows, stride), inputs.dtype)
+        np.matmul(inputs, self._queries.swapaxes(1, 2), out=self._attention.swapaxes(0, 1))
+        masked_biases = np.where(self._distances < 0, -np.inf, distance[self._distances])
+        self._attention += masked_biases[:, None].repeat(windows, axis=1)
+        _softmax(self._attention)
+        self._context = (self._attention.transpose(1, 2, 0) @ inputs).reshape(-1, width)
+        return self._own + self._context @ self._value
+
+    def _predict(self, hidden: np.ndarray, targets: np.ndarray) -> None:
+        """Both softmax levels, for the targets sorted by branch so that each branch is a slice."""
+        branches = self._shape.branches
+        branch = self._subwords.branch.take(targets)
+        branch[targets == PADDING] = branches
+        order = np.argsort(branch, kind="stable")
+        branch = branch.take(order)
+        edges = np.searchsorted(branch, np.arange(branches + 1, dtype=branch.dtype)).tolist()
+        self._groups = [slice(start, end) for start, end in pairwise(edges)]
+        self._scored = order[: edges[-1]]
+        self._targets = targets.take(self._scored)
+        self._hidden = np.ones((self._shape.width + 1, edges[-1]), hidden.dtype)
+        self._hidden[:-1] = hidden.take(self._scored, axis=0).T
+
+        self._odds = np.empty((branches, 2, edges[-1]), hidden.dtype)
+        np.matmul(self._output[0], self._hidden, out=self._odds[:, 0])
+        for layer, group in zip(self._output[1:], self._groups):
+            np.matmul(layer, self._hidden[:, group], out=self._odds[:, 1, group])
+        _softmax(self._odds)
+        levels = branch[: edges[-1]], self._subwords.twig.take(self._targets)
+        outcomes = np.concatenate(levels, dtype=np.int32)
+        self._chosen = outcomes * len(outcomes) + np.arange(len(outcomes))
+
+    def log2_probabilities(self) -> np.ndarray:
+        """The log2 probability of each scored id of each window; 0 for padding."""
+        first, second = self._odds.take(self._chosen).reshape(2, -1)
+        shares = self._subwords.log2_share.take(self._targets)
+        result = np.zeros(self._by_window[:2])
+        result.ravel()[self._scored] = np.log2(first * second + _TINY) + shares
+        return result
+
+    def write_gradient(self, gradient: np.ndarray) -> None:
+        """Store the gradient of minus the summed log2 probabilities. This uses up the pass."""
+        d_embedding, d_query, d_value, d_distance, d_output = self._shape.split(gradient)
+        windows, stride, width = self._by_window
+        errors, inputs, attention = self._odds, self._inputs, self._attention
+        np.subtract.at(errors.ravel(), self._chosen, errors.dtype.type(1))
+        d_output[0] = errors[:, 0] @ self._hidden.T
+        # The extra row stays zero, and is the one that padding reads.
+        d_hidden = np.zeros((len(self._scored) + 1, width), gradient.dtype)
+        for layer, d_layer, group in zip(self._output[1:], d_output[1:], self._groups):
+            np.matmul(errors[:, 1, group], self._hidden[:, group].T, out=d_layer)
+            np.matmul(errors[:, 1, group].T, layer[:, :-1], out=d_hidden[group])
+        d_hidden[:-1] += errors[:, 0].T @ self._output[0, :, :-1]
+        place = np.full(windows * stride, len(self._scored))
+        place[self._scored] = np.arange(len(self._scored))
+        d_own = d_hidden.take(place, axis=0)
+
+        d_value[:] = self._context.T @ d_own
+        d_context = (d_own @ self._value.T).reshape(self._by_window)
         d_scores = np.empty_like(attention)
         np.matmul(inputs, d_context.swapaxes(1, 2), out=d_scores.swapaxes(0, 1))
-        d_scores -= (d_scores * attention).sum(axis=0)
+        d_scores -= np.einsum("kwq,kwq->wq", d_scores, attention)
         d_scores *= attention
         d_scores *= math.log(2)
-        d_biases = np.ones(len(windows), own.dtype) @ d_scores
-        d_distance[:] = np.bincount(np.maximum(distances, 0).ravel(), d_biases.ravel())
-        d_queries = (d_scores.transpose(1, 2, 0) @ inputs).reshape(-1, shape.width)
-        d_query[:] = own.T @ d_queries
-        d_inputs = attention.swapaxes(0, 1) @ d_context + d_scores.swapaxes(0, 1) @ queries
-        d_inputs[:, -shape.stride :] += (d_own + d_queries @ query.T).reshape(by_window)
-        for column, d_column in zip(d_inputs.reshape(-1, shape.width).T, d_embedding.T):
-            d_column[:] = np.bincount(rows.ravel(), column, len(d_column))
-        return result.reshape(by_window[:2])
+        d_biases = np.ones(windows, gradient.dtype) @ d_scores
+        d_distance[:] = np.bincount(np.maximum(self._distances, 0).ravel(), d_biases.ravel())
+        d_queries = (d_scores.transpose(1, 2, 0) @ inputs).reshape(-1, width)
+        d_query[:] = self._own.T @ d_queries
+        d_inputs = attention.swapaxes(0, 1) @ d_context
+        d_inputs += d_scores.swapaxes(0, 1) @ self._queries
+        d_inputs[:, -stride:] += (d_own + d_queries @ self._query.T).reshape(self._by_window)
+        for column, d_column in zip(d_inputs.reshape(-1, width).T, d_embedding.T):
+            d_column[:] = np.bincount(self._rows.ravel(), column, len(d_column))

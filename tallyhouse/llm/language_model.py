@@ -21,8 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import word_counts
-from tallyhouse.llm.arrays import flat_bytes, list_sums, offsets_of
-from tallyhouse.llm.attention import Network, Shape, SubwordTable, context_windows
+from tallyhouse.llm.arrays import binary_array, flat_bytes, list_sums, offsets_of
+from tallyhouse.llm.attention import Network, Pass, Shape, SubwordTable, context_windows
 from tallyhouse.llm.corpus import whole_text
 from tallyhouse.llm.descent import Adam
 from tallyhouse.llm.tasks import Columns, map_batches, map_partitions, stage
@@ -50,7 +50,7 @@ class Speller:
 
     @cached_property
     def _encoder(self) -> tiktoken.Encoding:
-        return self.vocabulary.encoder(" ?[^ ]{1,64}")
+        return self.vocabulary.encoder(" [^ ]+")
 
     def spell(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of non-empty words, and the offsets of each word's."""
@@ -60,10 +60,9 @@ class Speller:
 
     def windows(self, words: Words, shape: Shape) -> tuple[np.ndarray, np.ndarray]:
         """The context windows of texts, and the offsets of each text's."""
-        spellings = pa.LargeListArray.from_arrays(*reversed(self.spell(words.distinct)))
-        spelt = spellings.take(words.codes)
-        offsets = spelt.offsets.to_numpy()[words.offsets]
-        return context_windows(spelt.values.to_numpy(), offsets, self.boundary, shape)
+        spelt, edges = flat_bytes(binary_array(*self.spell(words.distinct)).take(words.codes))
+        ids = spelt.view(np.int32)
+        return context_windows(ids, edges[words.offsets] // ids.itemsize, self.boundary, shape)
 
     def __reduce__(self):
         return Speller, (self.vocabulary,)
@@ -104,10 +103,10 @@ def _descend(
     for texts in batches:
         windows, _ = speller.value.windows(split_words(texts["text"], WHITE_SPACE), network.shape)
         seen += len(windows)
-        waiting = windows.take(shuffler.permutation(len(windows)), axis=0)
+        waiting = shuffler.permutation(len(windows))
         while len(waiting):
             size = min(_FIRST_STEP_WINDOWS + optimizer.steps, _STEP_WINDOWS)
-            network.log2_probabilities(waiting[:size], gradient)
+            Pass(network, windows.take(waiting[:size], axis=0)).write_gradient(gradient)
             optimizer.step(gradient, _LEARNING_RATE / (1 + optimizer.steps / _SLOWING_STEPS) ** 0.5)
             waiting = waiting[size:]
     if seen:
@@ -153,8 +152,8 @@ def _score(shared: Broadcast, texts: pa.RecordBatch) -> Columns:
     words = split_words(texts["text"], WHITE_SPACE)
     windows, offsets = speller.windows(words, network.shape)
     batches = np.array_split(windows, -(-len(windows) // _STEP_WINDOWS))
-    bits = np.concatenate([network.log2_probabilities(batch).sum(axis=1) for batch in batches])
-    scores = list_sums(bits, offsets) * np.log10(2)
+    bits = [Pass(network, batch).log2_probabilities().sum(axis=1) for batch in batches]
+    scores = list_sums(np.concatenate(bits), offsets) * np.log10(2)
     return texts["doc_id"], scores, *word_counts.partial_baseline(frequent, words)
 
 
