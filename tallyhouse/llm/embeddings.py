@@ -1,7 +1,12 @@
-"""Near-duplicate vectors: spherical k-means cells, and blocked cosine products within each."""
+"""Near-duplicate vectors: spherical k-means cells, and blocked cosine products within each.
+
+A cell is a pair of centroids: one for a vector's direction, and one for the part of it that the
+first leaves unexplained. Two small sets of centroids thus make millions of cells, so that cells
+stay small as the table grows, and assigning them needs no join.
+"""
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
 from itertools import pairwise
 
@@ -18,8 +23,9 @@ from tallyhouse.operators.joins import count_keys
 
 _CELL = ("label", "width", "cell")
 _KMEANS_PASSES = 8
-_SAMPLED_PER_CELL = 16
-_PRODUCTS_AT_ONCE = 1 << 22
+_MEMBERS_PER_CELL = 256
+_SAMPLED_PER_CENTROID = 32
+_PRODUCTS_AT_ONCE = 1 << 20
 _USABLE = """label IS NOT NULL AND exists(vector, x -> x != 0)
     AND forall(vector, x -> x IS NOT NULL AND abs(x) < double('inf'))"""
 
@@ -27,7 +33,7 @@ _USABLE = """label IS NOT NULL AND exists(vector, x -> x != 0)
 def _matrix(vectors: pa.Array, width: int) -> np.ndarray:
     """The vectors as rows. Shorter ones are padded with zeros and longer ones wrap around."""
     lengths = np.diff(list_offsets(vectors))
-    values = vectors.flatten().to_numpy()
+    values = vectors.flatten().to_numpy().astype(np.float64)
     if (lengths != width).any():
         places = owners(lengths) * width + ranges(0, lengths) % width
         values = np.bincount(places, values, len(vectors) * width)
@@ -41,48 +47,57 @@ def _unit(rows: np.ndarray) -> np.ndarray:
     return scaled / np.maximum(np.linalg.norm(scaled, axis=1, keepdims=True), 1)
 
 
-def _nearest_cells(points: np.ndarray, centroids: np.ndarray, count: int) -> np.ndarray:
-    nearest = np.empty((len(points), count), np.int32)
-    for part in portions(np.full(len(points), len(centroids)), _PRODUCTS_AT_ONCE):
-        cosines = points[part].astype(np.float32) @ centroids.T
-        for rank in range(count):
-            nearest[part, rank] = best = cosines.argmax(axis=1)
-            cosines[np.arange(len(best)), best] = -np.inf
-    return nearest
-
-
-def spherical_kmeans(points: np.ndarray, cells: int) -> np.ndarray:
-    """Unit centroids of unit points that come in random order. An empty cell keeps its place."""
-    centroids = points[:cells].astype(np.float32)
+def _nearest_cells(
+    points: np.ndarray, levels: Sequence[np.ndarray], probes: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """In portions of the points: the cells that explain most of each, and what they leave of it."""
+    products = probes * max(size for centroids in levels for size in centroids.shape)
+    for part in portions(np.full(len(points), products), _PRODUCTS_AT_ONCE):
+        rests = points[part, None].astype(np.float32)
+        row = np.arange(len(rests))[:, None]
+        cells, explained = np.zeros_like(row), np.zeros_like(row, np.float32)
+        for centroids in levels:
+            along = np.tensordot(rests, centroids, (2, 1))
+            fits = (explained[:, :, None] + along * np.abs(along)).reshape(len(rests), -1)
+            best = np.argpartition(-fits, min(probes, fits.shape[1]) - 1)[:, :probes]
+            parent, child = divmod(best, len(centroids))
+            rests = rests[row, parent] - along[row, parent, child, None] * centroids[child]
+            cells, explained = cells[row, parent] * len(centroids) + child, fits[row, best]
+        yield cells, rests
+
+
+def spherical_kmeans(points: np.ndarray, count: int) -> np.ndarray:
+    """Unit centroids of unit points that come in random order. An unused one keeps its place."""
+    centroids = points[:count].astype(np.float32)
     for _ in range(_KMEANS_PASSES):
-        nearest = _nearest_cells(points, centroids, 1)[:, 0]
+        nearest = np.vstack([cells for cells, _ in _nearest_cells(points, [centroids], 1)])[:, 0]
         sums = np.column_stack([np.bincount(nearest, axis, len(centroids)) for axis in points.T])
         used = sums.any(axis=1)
         centroids[used] = _unit(sums[used])
     return centroids
 
 
-def _fit_centroids(items: DataFrame, cells: int | None, sample_size: int) -> np.ndarray:
-    if cells is None:
-        cells = max(1, min(math.isqrt(items.count()), sample_size // _SAMPLED_PER_CELL))
-    sample = bounded_sample(items, min(sample_size, 4 * _SAMPLED_PER_CELL * cells), "digest")
+def _fit_levels(items: DataFrame, cells: int, sample_size: int) -> list[np.ndarray]:
+    count = min(math.isqrt(cells), sample_size // _SAMPLED_PER_CENTROID) or 1
+    sample = bounded_sample(items, min(sample_size, _SAMPLED_PER_CENTROID * count), "digest")
     vectors = sample.select("vector").toArrow()["vector"].combine_chunks()
     if not len(vectors):
-        return np.ones((1, 1), np.float32)
-    usual_width = int(np.median(np.diff(list_offsets(vectors))))
-    return spherical_kmeans(_unit(_matrix(vectors, usual_width)), cells)
+        return [np.ones((1, 1), np.float32)]
+    points = _unit(_matrix(vectors, int(np.median(np.diff(list_offsets(vectors))))))
+    coarse = spherical_kmeans(points, count)
+    rests = np.vstack([rests[:, 0] for _, rests in _nearest_cells(points, [coarse], 1)])
+    return [coarse, spherical_kmeans(_unit(rests[::-1]), count)]
 
 
-def _with_cells(items: DataFrame, centroids: np.ndarray, probes: int) -> DataFrame:
+def _with_cells(items: DataFrame, levels: Sequence[np.ndarray], probes: int) -> DataFrame:
     prepare_workers(items.sparkSession)
-    shared = items.sparkSession.sparkContext.broadcast(centroids)
-    count = min(probes, len(centroids))
+    shared = items.sparkSession.sparkContext.broadcast(levels)
 
-    @F.arrow_udf("array<int>")
+    @F.arrow_udf("array<bigint>")
     def cells_of(vectors: pa.Array) -> pa.Array:
-        points = _unit(_matrix(vectors, shared.value.shape[1]))
-        nearest = _nearest_cells(points, shared.value, count)
-        return list_array(nearest.ravel(), np.arange(len(vectors) + 1) * count)
+        points = _unit(_matrix(vectors, shared.value[0].shape[1]))
+        nearest = np.vstack([cells for cells, _ in _nearest_cells(points, shared.value, probes)])
+        return list_array(np.sort(nearest).ravel(), np.arange(len(vectors) + 1) * nearest.shape[1])
 
     return items.withColumn("cells", cells_of("vector"))
 
@@ -99,11 +114,14 @@ def _compare_tiles(
     for start, end in pairwise(offsets):
         points = _unit(_matrix(vectors[start:end], width[start]))
         left, right = np.add(np.nonzero(np.triu(points @ points.T >= threshold, 1)), start)
-        # A pair that shares several cells counts in the first of them.
         is_own = (low[start] == high[start]) | (block[left] != block[right])
-        for other in cells[left].T:
-            is_own &= (other >= cell[start]) | (cells[right] != other[:, None]).all(axis=1)
-        tally.add(left[is_own], right[is_own])
+        left, right = left[is_own], right[is_own]
+        # A pair that shares several cells counts in the first of them.
+        for others in cells.T if len(left) else ():
+            other = others[left, None]
+            is_own = ((other >= cell[start]) | (cells[right] != other)).all(axis=1)
+            left, right = left[is_own], right[is_own]
+        tally.add(left, right)
     yield tally.summary()
 
 
@@ -111,9 +129,9 @@ def near_duplicate_vectors(
     embeddings: DataFrame,
     threshold: float = 0.93,
     *,
-    probes: int = 5,
+    probes: int = 12,
     cells: int | None = None,
-    sample_size: int = 262_144,
+    sample_size: int = 131_072,
     block_rows: int = 512,
 ) -> DataFrame:
     """Link vectors of equal ``label`` whose cosine reaches ``threshold``; keep one of each group.
@@ -121,11 +139,11 @@ def near_duplicate_vectors(
     Reads ``vec_id``, ``embedding`` and ``label`` and ignores other columns. Returns for every row
     ``vec_id``, ``n_links``, ``component_id`` (the smallest id that links lead to) and ``kept``.
 
-    Centroids are fitted on at most ``sample_size`` vectors, which also bounds their number; by
-    default there are as many ``cells`` as the square root of the number of vectors. Every vector
-    joins its ``probes`` nearest cells, and a cell of any size is compared in full, in blocks of
-    about ``block_rows``. Cosines are exact in double precision, so no link is false; one is missed
-    only if its vectors share no cell.
+    Centroids are fitted on at most ``sample_size`` vectors, which also bounds their number. Unless
+    ``cells`` is given, there are enough for about 256 members each. Every vector joins its
+    ``probes`` nearest cells, and a cell of any size is compared in full, in blocks of about
+    ``block_rows``. Cosines are exact in double precision, so no link is false; one is missed only
+    if its vectors share no cell.
 
     A row links with nothing if its label is null, or its vector is null, empty, zero or has a null
     or non-finite component. Vectors of different lengths never link. Repeated rows link with each
@@ -136,12 +154,13 @@ def near_duplicate_vectors(
     rows = embeddings.select(
         row_key("vec_id", "label", "embedding").alias("key"),
         F.col("label").cast("string").alias("label"),
-        F.col("embedding").cast("array<double>").alias("vector"),
+        F.col("embedding").alias("vector"),
     )
     digest = "struct(xxhash64(label, vector) AS high, xxhash64(size(vector), vector, label) AS low)"
     rows = rows.withColumn("digest", F.expr(f"if({_USABLE}, {digest}, NULL)"))
     items = stage(linking.merge_copies(rows, "label", "vector"))
-    placed = stage(_with_cells(items, _fit_centroids(items, cells, sample_size), probes))
+    levels = _fit_levels(items, cells or items.count() * probes // _MEMBERS_PER_CELL, sample_size)
+    placed = stage(_with_cells(items, levels, probes))
     members = placed.drop("digest").withColumns(
         {"width": F.size("vector"), "cell": F.explode("cells")}
     )

@@ -36,7 +36,7 @@ def test_crowded_cells_are_compared_in_full_across_blocks(spark, as_if_large):
     crowd = 1 + 0.35 * generator.normal(size=(150, 16))
     vectors = np.vstack([crowd, np.repeat(crowd[:2], 40, axis=0), generator.normal(size=(70, 16))])
     rows = [(300 - n, vector, int(n % 5 == 0)) for n, vector in enumerate(vectors.tolist())]
-    found = near_duplicate_vectors(_embeddings(spark, rows), cells=5, probes=3, block_rows=16)
+    found = near_duplicate_vectors(_embeddings(spark, rows), cells=25, block_rows=16)
     assert by_id(found, "n_links", "component_id") == brute_force.cosine_classes(rows)
 
 
