@@ -3,9 +3,10 @@
 Every word of a page scores above zero and every tag below, by weights learned from labelled pages.
 The run of tokens with the highest sum is the article.
 
-Pages that put their article in an ``article`` or ``main`` element serve as the labelled ones. Each
-of their tokens is counted twice: with that mark, and without it, which gives the weights for all
-the pages that have no such element.
+A weight depends on the token and on its zone. Pages that mark their article with an ``article`` or
+``main`` element serve as the labelled ones, and their zones are the inside and outside of that
+element. Each of their tokens is counted a second time by whether it lies in the page's densest
+element, which gives the weights for all the pages that have no such mark.
 """
 
 import math
@@ -22,29 +23,33 @@ from tallyhouse.llm import markup
 from tallyhouse.llm.corpus import whole_text
 from tallyhouse.llm.tasks import Columns, bounded_sample, map_batches, map_partitions
 
-# A token's name, and whether it lies in the page's article element, if there is one.
-Feature = tuple[str, bool | None]
+# A token's name and zone.
+Feature = tuple[str, str]
 
 # The elements of running text. All other tags are layout.
 _TEXT_TAGS = markup.INLINE | set("blockquote br h1 h2 h3 h4 h5 h6 p pre".split())
 _LIST_TAGS = frozenset("dd dl dt li ol table tbody td th thead tr ul".split())
 _LAYOUT = "#layout"
-_KNOWN = _TEXT_TAGS | _LIST_TAGS | {markup.WORD, markup.LINKED_WORD, markup.FURNITURE}
+_KNOWN = _TEXT_TAGS | _LIST_TAGS | {*markup.WORDS, markup.FURNITURE}
 _PRIOR_TOKENS = 20
 _LEAST_WEIGHT, _GREATEST_WEIGHT = 0.01, 6.0
 
 
-def _feature(token: markup.Token) -> Feature:
-    return token.name if token.name in _KNOWN else _LAYOUT, token.in_article
+def _features(page: markup.Page, use_mark: bool) -> Iterator[Feature]:
+    zones, inner = ("rim", "core"), page.core
+    if use_mark and page.article is not None:
+        zones, inner = ("outside", "article"), page.article
+    for place, (name, _, _) in enumerate(page.tokens):
+        yield name if name in _KNOWN else _LAYOUT, zones[place in inner]
 
 
-def _expected_share(name: str, in_article: bool | None) -> float:
+def _expected_share(name: str, zone: str) -> float:
     """The share of such tokens that is taken to be content before any page is seen."""
-    if in_article is not None:
-        return 0.999 if in_article else 0.001
-    if name == markup.WORD:
-        return 0.9
-    return 0.002 if name == _LAYOUT else 0.2 if name in _LIST_TAGS or name == "a" else 0.45
+    if zone != "rim":
+        return {"article": 0.999, "outside": 0.001, "core": 0.95}[zone]
+    if name in _LIST_TAGS or name == "a":
+        return 0.1
+    return {markup.HEADLINE_WORD: 0.95, markup.WORD: 0.55, _LAYOUT: 0.002}.get(name, 0.45)
 
 
 @dataclass(frozen=True)
@@ -55,27 +60,28 @@ class TokenWeights:
 
     def weight(self, feature: Feature) -> float:
         """The log odds of being content, kept above zero for a word and below zero for a tag."""
-        name, in_article = feature
+        name, zone = feature
         content, seen = self.tallies.get(feature, (0, 0))
-        expected = _expected_share(name, in_article)
+        expected = _expected_share(name, zone)
         # Pages without the mark may differ from the labelled ones, so there the prior keeps half
         # the say however many tokens were seen.
-        prior = _PRIOR_TOKENS + (seen if in_article is None else 0)
+        prior = _PRIOR_TOKENS + (seen if zone in ("core", "rim") else 0)
         share = (content + prior * expected) / (seen + prior)
-        sign = 1 if name in (markup.WORD, markup.LINKED_WORD) else -1
+        sign = 1 if name in markup.WORDS else -1
         strength = sign * math.log(share / (1 - share))
         return sign * min(max(strength, _LEAST_WEIGHT), _GREATEST_WEIGHT)
 
 
 def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    seen = Counter()
+    seen, content = Counter(), Counter()
     for batch in batches:
-        for html in batch["html"].to_pylist():
-            for token in markup.read_tokens(html):
-                if token.in_article is not None:
-                    seen[_feature(token)] += token.count
+        for page in map(markup.read_page, batch["html"].to_pylist()):
+            for use_mark in (True, False) if page.article is not None else ():
+                for place, feature in enumerate(_features(page, use_mark)):
+                    seen[feature] += page.tokens[place].count
+                    content[feature] += page.tokens[place].count * (place in page.article)
     if seen:
-        yield *zip(*seen), list(seen.values())
+        yield *zip(*seen), list(content.values()), list(seen.values())
 
 
 def train_token_weights(pages: DataFrame, max_pages: int = 5000) -> TokenWeights:
@@ -83,13 +89,9 @@ def train_token_weights(pages: DataFrame, max_pages: int = 5000) -> TokenWeights
     chosen = bounded_sample(pages.select("page_id"), max_pages, "page_id")
     sample = pages.select("page_id", whole_text("html").alias("html"))
     sample = sample.join(F.broadcast(chosen), "page_id", "left_semi")
-    counts = map_partitions(sample, _tally, "name string, in_article boolean, tokens bigint")
-    tallies = {}
-    for name, is_content, tokens in counts.groupBy("name", "in_article").sum("tokens").collect():
-        for feature in ((name, is_content), (name, None)):
-            content, seen = tallies.get(feature, (0, 0))
-            tallies[feature] = (content + is_content * tokens, seen + tokens)
-    return TokenWeights(tallies)
+    counts = map_partitions(sample, _tally, "name string, zone string, content long, seen long")
+    tallies = counts.groupBy("name", "zone").sum("content", "seen").collect()
+    return TokenWeights({row[:2]: row[2:] for row in tallies})
 
 
 def best_region(scores: Iterable[float]) -> slice:
@@ -108,10 +110,10 @@ def best_region(scores: Iterable[float]) -> slice:
 def _extract(weights: TokenWeights, pages: pa.RecordBatch) -> Columns:
     weight = cache(weights.weight)
     texts = []
-    for html in pages["html"].to_pylist():
-        tokens = markup.read_tokens(html)
-        region = best_region(token.count * weight(_feature(token)) for token in tokens)
-        texts.append(markup.render(tokens[region]))
+    for page in map(markup.read_page, pages["html"].to_pylist()):
+        scored = zip(page.tokens, map(weight, _features(page, use_mark=True)))
+        region = best_region(token.count * each for token, each in scored)
+        texts.append(markup.render(page.tokens[region]))
     return pages["page_id"], pages["url"], texts
 
 

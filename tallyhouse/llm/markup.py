@@ -4,8 +4,10 @@ import re
 from collections import Counter
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from typing import NamedTuple
 
-WORD, LINKED_WORD, FURNITURE = "#word", "#linked", "#furniture"
+WORD, LINKED_WORD, HEADLINE_WORD = WORDS = "#word", "#linked", "#headline"
+FURNITURE = "#furniture"
 
 # Elements by what the HTML standard says of them.
 INLINE = frozenset(
@@ -16,6 +18,7 @@ _VOID = frozenset("area base br col embed hr img input link meta source track wb
 _UNSEEN = frozenset(
     "audio canvas iframe noscript object script style svg template title video".split()
 )
+_CONTAINERS = frozenset("article body center div form main section td".split())
 _ENDED_BY_SIBLING = {
     "a": {"a"},
     "dd": {"dd", "dt"},
@@ -36,34 +39,57 @@ _FURNITURE_NAMES = frozenset(
     "sponsored subscribe widget".split()
 )
 _NAME_PART = re.compile(r"[A-Za-z][a-z]*")
+_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # No code point, and possibly more digits than Python will convert.
 _HUGE_REFERENCE = re.compile(r"&#[0-9]{100,};?")
-_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Whatever it is called, an element with a headline and this many words holds an article.
+_ARTICLE_WORDS = 50
 
 
-@dataclass(slots=True)
-class Token:
+class Token(NamedTuple):
     """A tag, which counts once, or a text, which counts once per word."""
 
     name: str
-    count: int = 1
-    text: str = "\n"
-    in_article: bool | None = None
+    count: int
+    text: str
+
+
+class Page(NamedTuple):
+    """A page's tokens, and two runs of them.
+
+    ``article`` is the inside of its ``article`` or ``main`` element, if one holds a fair share of
+    the words. ``core`` is the inside of the element whose own paragraphs have the most words.
+    """
+
+    tokens: list[Token]
+    article: range | None
+    core: range
 
 
 @dataclass(slots=True)
 class _Element:
+    """``words`` are the unlinked words inside, and ``own_words`` those in no inner container."""
+
     name: str
     start: int
-    words_before: int
-    is_furniture: bool
-    is_main: bool
+    is_furniture: bool = False
+    is_main: bool = False
+    end: int = 0
+    words: int = 0
+    own_words: int = 0
+    has_blocks: bool = False
+    has_headline: bool = False
+    has_content: bool = False
+
+    @property
+    def inside(self) -> range:
+        return range(self.start + 1, self.end)
 
 
 def _is_furniture(tag: str, attributes: dict[str, str | None]) -> bool:
-    if tag in _FURNITURE_TAGS or tag in _UNSEEN:
+    if tag in _FURNITURE_TAGS:
         return True
-    if not attributes or tag in ("html", "body", "main"):
+    if not attributes or tag in ("html", "body"):
         return False
     names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role"))
     return (
@@ -73,116 +99,110 @@ def _is_furniture(tag: str, attributes: dict[str, str | None]) -> bool:
     )
 
 
+def _tag(name: str) -> Token:
+    return Token(name, 1, "" if name in INLINE or name in _UNSEEN else "\n")
+
+
 class _Reader(HTMLParser):
     """Collects tokens. Each piece of furniture shrinks to one token when it closes."""
 
     def __init__(self):
         super().__init__()
-        self.tokens: list[Token] = []
-        self.words = 0
-        # Possible articles: whether it is an article element, its words, and its run of tokens.
-        self.regions: list[tuple[bool, int, int, int]] = []
-        self._stack: list[_Element] = []
+        self._tokens: list[Token] = []
+        self._stack = [_Element("", -1)]
+        self._containers: list[_Element] = []
         self._open = Counter()
-        self._headline = self._main = -1
+
+    def read(self, html: str) -> Page:
+        self.feed(_HUGE_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html))
+        self.close()
+        while len(self._stack) > 1:
+            self._close_last()
+        (whole,) = self._stack
+        whole.end = len(self._tokens)
+        core = max([whole, *self._containers], key=lambda each: each.own_words)
+        marked = (each for each in self._containers if each.name == "article" or each.is_main)
+        article = max(
+            (each for each in marked if each.has_headline or 4 * each.words >= whole.words),
+            key=lambda each: (each.name == "article", each.has_headline, each.words),
+            default=None,
+        )
+        return Page(self._tokens, article and article.inside, core.inside)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        stack = self._stack
-        if self._open["p"] and not (tag in INLINE or tag in _VOID or tag in _UNSEEN):
+        token = _tag(tag)
+        if token.text and self._open["p"] and tag not in _VOID:
             self._close_paragraph()
-        while stack and stack[-1].name in _ENDED_BY_SIBLING.get(tag, ()):
+        while self._stack[-1].name in _ENDED_BY_SIBLING.get(tag, ()):
             self._close_last()
-        start = len(self.tokens)
-        self.tokens.append(Token(tag, 1, "" if tag in INLINE else "\n"))
-        if tag in _VOID:
-            return
-        attributes = dict(attrs)
-        is_main = tag == "main" or attributes.get("role") == "main"
-        in_content = self._open["article"] or self._open["main"]
-        is_furniture = _is_furniture(tag, attributes) or (tag == "header" and not in_content)
-        stack.append(_Element(tag, start, self.words, is_furniture, is_main))
-        self._open[tag] += 1
-        if tag == "h1":
-            self._headline = start
-        if is_main:
-            self._main = start
+        self._stack[-1].has_blocks |= bool(token.text)
+        if tag not in _VOID:
+            attributes = dict(attrs)
+            is_main = tag == "main" or attributes.get("role") == "main"
+            is_masthead = tag == "header" and not (self._open["article"] or self._open["main"])
+            is_furniture = is_masthead or _is_furniture(tag, attributes)
+            self._stack.append(_Element(tag, len(self._tokens), is_furniture, is_main))
+            self._open[tag] += 1
+        self._tokens.append(token)
 
     def handle_endtag(self, tag: str) -> None:
         if self._open[tag]:
             while self._stack[-1].name != tag:
                 self._close_last()
-            self.tokens.append(Token(tag, 1, "" if tag in INLINE else "\n"))
+            self._tokens.append(_tag(tag))
             self._close_last()
         elif tag == "p":
-            self.tokens.append(Token(tag))
+            self._tokens.append(_tag(tag))
 
     def handle_data(self, data: str) -> None:
         count = len(data.split())
-        is_linked = self._open["a"]
-        name = LINKED_WORD if is_linked else WORD
-        self.tokens.append(Token(name, count, data.replace("\n", " ")))
-        self.words += 0 if is_linked else count
+        name = HEADLINE_WORD if self._open["h1"] else LINKED_WORD if self._open["a"] else WORD
+        self._tokens.append(Token(name, count, data.replace("\n", " ")))
+        if name != LINKED_WORD:
+            self._stack[-1].words += count
+            self._stack[-1].own_words += count
 
     def parse_marked_section(self, start: int, report: bool = True) -> int:
         """Skip ``<![...>`` like a browser. The standard parser fails on unknown keywords."""
         return self.parse_bogus_comment(start, report)
 
-    def close(self) -> None:
-        super().close()
-        while self._stack:
-            self._close_last()
-
     def _close_paragraph(self) -> None:
-        """A block ends the paragraph around it, unless something else lies between them."""
+        """A block ends the paragraph around it, unless another block lies between them."""
         depth = len(self._stack) - 1
         while self._stack[depth].name in INLINE:
             depth -= 1
         while len(self._stack) > depth and self._stack[depth].name == "p":
             self._close_last()
 
-    def _wraps_the_page(self, element: _Element) -> bool:
-        """Whether the element holds the main part, or a headline with paragraphs after it."""
-        if element.name in _UNSEEN or self._main > element.start:
-            return element.name not in _UNSEEN
-        if self._headline <= element.start or element.name == "header":
-            return False
-        has_article = bool(self.regions) and self.regions[-1][2] > element.start
-        return has_article or element.name == "article" or self.words - element.words_before > 50
-
     def _close_last(self) -> None:
         element = self._stack.pop()
-        self._open[element.name] -= 1
-        if element.is_furniture and not self._wraps_the_page(element):
-            breaks_text = element.name not in INLINE and element.name not in _UNSEEN
-            self.tokens[element.start :] = [Token(FURNITURE, 1, "\n" * breaks_text)]
-            self.words = element.words_before
-            while self.regions and self.regions[-1][2] > element.start:
-                self.regions.pop()
-            if self._headline >= element.start:
-                self._headline = -1
-            if self._main >= element.start:
-                self._main = -1
-        elif element.name == "article" or element.is_main:
-            words = self.words - element.words_before
-            self.regions.append((element.name == "article", words, element.start, len(self.tokens)))
-
-
-def read_tokens(html: str) -> list[Token]:
+        name, parent = element.name, self._stack[-1]
+        self._open[name] -= 1
+        element.end = len(self._tokens)
+        is_long = name != "header" and element.words > _ARTICLE_WORDS
+        is_story = element.has_headline and (name == "article" or is_long)
+        element.has_content |= element.is_main or is_story
+        if name in _UNSEEN or (element.is_furniture and not element.has_content):
+            self._tokens[element.start :] = [_tag(name)._replace(name=FURNITURE)]
+            while self._containers and self._containers[-1].start > element.start:
+                self._containers.pop()
+            return
+        parent.words += element.words
+        parent.has_headline |= element.has_headline or name == "h1"
+        parent.has_content |= element.has_content
+        if element.is_main or name == "article" or (name in _CONTAINERS and element.has_blocks):
+            self._containers.append(element)
+        else:
+            parent.own_words += element.own_words
+
+
+def read_page(html: str) -> Page:
     """A page's tokens in order, with character references decoded.
 
     Scripts, styles and elements that declare themselves menus, adverts, comments and the like are
-    one ``FURNITURE`` token each. If an ``article`` or ``main`` element holds a fair share of the
-    words, ``in_article`` tells which tokens lie in it; otherwise that is ``None``.
+    one ``FURNITURE`` token each.
     """
-    reader = _Reader()
-    reader.feed(_HUGE_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html))
-    reader.close()
-    regions = [region for region in reader.regions if 4 * region[1] >= reader.words]
-    if regions:
-        *_, start, end = max(regions)
-        for place, token in enumerate(reader.tokens):
-            token.in_article = start < place < end
-    return reader.tokens
+    return _Reader().read(html)
 
 
 def render(tokens: list[Token]) -> str:

@@ -18,12 +18,16 @@ BODY = f"<h1>{TITLE}</h1>\n<p>{FIRST}</p>\n<p>{SECOND}</p>"
 MENU = "<ul>" + "<li><a href='/'>Some other page</a></li>" * 8 + "</ul>"
 HEAD = "<head><title>Site</title><style>p{}</style><script>let end = '</p> a b';</script></head>"
 CHATTER = f"<div><span>reader</span><p>{prose(3, 200)}</p></div>"
+REMARK = f"<div><b>reader</b><p>{prose(7, 40)}</p></div>"
 LAYOUTS = {
     "marked": f"{HEAD}<nav>{MENU}</nav><p>{prose(4, 20)}</p><article>{BODY}</article><p>Imprint",
     "main": f"<header><h1>Site</h1></header><main>{BODY}<form>Sign up now</form></main>",
     "unmarked": f"<div><div>{MENU}</div></div><div>{BODY}</div><div>{MENU}<div>Small print</div>",
     "table": f"<table><tr><td>{MENU}<td>{BODY}<td>{MENU}</table>",
     "comments": f"<div>{BODY}</div><div id='readerComments'>{CHATTER * 3}</div>",
+    "unnamed comments": f"<div class=x1>{BODY}</div><div class=x2>{REMARK * 9}</div>",
+    "headline apart": f"<div>{MENU}</div><div>{BODY.replace('</h1>', '</h1><div>')}</div></div>",
+    "no paragraphs": f"{MENU}<div>{BODY.replace('p>', 'div>')}</div><div>Small print</div>",
     "advert inside": BODY.replace("</p>\n", "</p><div class='ad-slot'><p>Buy this</p></div>"),
     "teaser": f"<article><p>{prose(5, 12)}</p></article><article>{BODY}</article>",
     "wrapped": f"<form><div class='has-sidebar'>{BODY}<aside>{prose(6, 80)}</aside></div></form>",
@@ -53,11 +57,9 @@ def test_of_two_equal_runs_the_first_wins():
 
 
 def test_learned_weights_favour_words_and_punish_layout(weights):
-    word, paragraph, layout = (
-        weights.weight((name, None)) for name in (markup.WORD, "p", "#layout")
-    )
-    assert word > 0 > paragraph > layout
-    assert word != main_text.TokenWeights().weight((markup.WORD, None))
+    word = markup.WORD, "core"
+    assert weights.weight(word) > main_text.TokenWeights().weight(word) > 0
+    assert 0 > weights.weight(("p", "core")) > weights.weight(("#layout", "rim"))
 
 
 @pytest.mark.parametrize("is_trained", [True, False])
