@@ -171,8 +171,8 @@ def train_toxicity_model(
     )
     vocabulary = _telling_terms(examples, max_terms)
     count = partial(_example_counts, vocabulary)
-    table = map_batches(examples, count, "draw bigint, toxic int, counts binary").toArrow()
-    table = table.sort_by("draw")
+    counted = map_batches(examples, count, "draw bigint, toxic int, counts binary")
+    table = counted.orderBy("draw").limit(max_examples).toArrow()
     counts = flat_bytes(table["counts"].combine_chunks())[0].reshape(len(table), len(vocabulary))
     return _fit(vocabulary, counts, table["toxic"].to_numpy(), factors, seed)
 
