@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import fold
-from tallyhouse.operators.joins import fits_broadcast, lookup, measured
+from tallyhouse.operators.joins import lookup, measured
 from tallyhouse.operators.ordering import number_rows
 
 
@@ -43,13 +43,13 @@ def keep_first(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> Dat
 
 
 def fill_from_peers(
-    rows: DataFrame, column: str, by: Sequence[str], may_merge_copies: bool = False
+    rows: DataFrame, column: str, by: Sequence[str], merge_copies: bool = False
 ) -> DataFrame:
     """Fill a column's nulls with its smallest value among rows that are loosely equal in ``by``.
 
     Rows with a null in ``by`` borrow nothing. Only the rows with a gap go through the join, at the
     price of reading ``rows`` several times, so apply this before any shuffle. Callers that remove
-    duplicates afterwards should set ``may_merge_copies``, so that copies are never shuffled.
+    duplicates afterwards should set ``merge_copies``, which returns equal rows with a gap once.
     """
     keys = loose_keys(rows, by)
     keyed = rows.withColumns(keys)
@@ -57,6 +57,6 @@ def fill_from_peers(
     donors = measured(
         complete.dropna(subset=list(by)).groupBy(*keys).agg(F.min(column).alias(column))
     )
-    borrowers = gaps.distinct() if may_merge_copies and not fits_broadcast(donors) else gaps
-    filled = lookup(borrowers, donors, list(keys), count_keys_in=gaps)
+    borrowers = gaps.distinct() if merge_copies else gaps
+    filled = lookup(borrowers, donors, list(keys), row_id=gaps.columns, count_keys_in=gaps)
     return complete.unionByName(filled).drop(*keys)

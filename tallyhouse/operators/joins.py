@@ -74,8 +74,8 @@ def _salt(
             counted = join_matching_nulls(rows, F.broadcast(hot), on, "left")
         return counted.withColumn(salt, value).drop("_salts")
 
-    # Unlike a random number, both of these are the same when a task is retried.
-    origin = F.hash(*row_id) if row_id else F.spark_partition_id()
+    # Unlike a random number, the input partition and the id are the same when a task is retried.
+    origin = F.spark_partition_id().bitwiseXOR(F.hash(F.lit(0), *row_id))
     salts = F.coalesce("_salts", F.lit(1))
     return (
         with_salts(spread, F.pmod(origin, salts)),
@@ -93,16 +93,18 @@ def lookup(
     row_id: Sequence[str] = (),
     count_keys_in: DataFrame | None = None,
     hot: DataFrame | None = None,
+    may_broadcast: bool = True,
 ) -> DataFrame:
     """Join facts, whose keys may be hot, to a table with few rows per key.
 
-    ``how`` is 'left', 'inner', 'left_semi' or 'left_anti'. A hot key's rows are spread by
-    ``row_id``, the columns that tell them apart. Without any, they are spread by input partition,
-    which also separates identical rows but never splits a partition.
+    ``how`` is 'left', 'inner', 'left_semi' or 'left_anti'. A hot key's rows are spread by their
+    input partition, which separates even identical rows, and by ``row_id``, the columns that tell
+    the rows of one partition apart.
 
     Salting costs a pass over the keys of ``facts``. If that is itself an expensive plan, pass the
     table it came from as ``count_keys_in``; if the keys are already counted, pass their
-    ``hot_keys`` as ``hot``. Either affects only the balance, never the result.
+    ``hot_keys`` as ``hot``. Either affects only the balance, never the result. Without
+    ``may_broadcast``, small inputs get the plan of large ones.
     """
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"A lookup cannot keep unmatched dimension rows: how={how!r}")
@@ -112,12 +114,14 @@ def lookup(
             return join_matching_nulls(left, right, keys, how)
         return left.join(right, keys, how)
 
-    if fits_broadcast(dimension):
+    if may_broadcast and fits_broadcast(dimension):
         return join(facts, F.broadcast(dimension), list(on))
     counted = facts if count_keys_in is None else count_keys_in
     if hot is None and not counted.isStreaming:
         hot = hot_keys(count_keys(counted, on), on)
-    return join(*_salt(facts, dimension, on, hot, "_salt", row_id), [*on, "_salt"]).drop("_salt")
+    spread, copied = _salt(facts, dimension, on, hot, "_salt", row_id)
+    copied = copied if may_broadcast else copied.hint("merge")
+    return join(spread, copied, [*on, "_salt"]).drop("_salt")
 
 
 def measured(summary: DataFrame) -> DataFrame:

@@ -43,6 +43,23 @@ def _with_carried_totals(
     return join_matching_nulls(ranges, carried, ["_range", *partition_by], "left")
 
 
+def _number_within_groups(ranges: DataFrame, name: str, partition_by: Sequence[str]) -> DataFrame:
+    """Number each group within each range. Only a range's last group can continue in the next."""
+    in_range = Window.partitionBy("_range", *partition_by).orderBy("_index")
+    numbered = ranges.withColumn(name, F.row_number().over(in_range).cast("bigint"))
+    last_row = F.max_by(F.struct(*partition_by, name), "_index").alias("_last")
+    tails = numbered.groupBy("_range").agg(last_row).select("_range", "_last.*")
+    carried = tails.withColumns(
+        {
+            "_carried": F.sum(name).over(Window.partitionBy(*partition_by).orderBy("_range")),
+            "_range": F.lead("_range").over(Window.orderBy("_range")),
+        }
+    )
+    keys = ["_range", *partition_by]
+    joined = join_matching_nulls(numbered, F.broadcast(carried.drop(name)), keys, "left")
+    return joined.withColumn(name, F.expr(f"coalesce(_carried, 0) + `{name}`"))
+
+
 def number_rows(
     rows: DataFrame, order: Order, name: str, partition_by: Sequence[str] = ()
 ) -> DataFrame:
@@ -50,19 +67,12 @@ def number_rows(
     # Ordering ties by their input partition lets a long run of equal rows span several ranges.
     sourced = rows.withColumn("_source", F.spark_partition_id())
     ranges = _sorted_ranges(sourced, [*partition_by, *order, "_source"])
-    numbered = (
-        _with_carried_totals(ranges, {"_carried": F.lit(1)}, ())
-        .withColumn(name, F.expr("coalesce(_carried, 0) + _index + 1"))
-        .drop("_source", "_range", "_index", "_carried")
-    )
-    if not partition_by:
-        return numbered
-    firsts = measured(numbered.groupBy(*partition_by).agg(F.min(name).alias("_first")))
-    return (
-        lookup(numbered, firsts, partition_by, match_nulls=True, count_keys_in=ranges)
-        .withColumn(name, F.expr(f"`{name}` - _first + 1"))
-        .drop("_first")
-    )
+    if partition_by:
+        numbered = _number_within_groups(ranges, name, partition_by)
+    else:
+        carried = _with_carried_totals(ranges, {"_carried": F.lit(1)}, ())
+        numbered = carried.withColumn(name, F.expr("coalesce(_carried, 0) + _index + 1"))
+    return numbered.drop("_source", "_range", "_index", "_carried")
 
 
 def running_totals(
@@ -110,7 +120,8 @@ def rank_descending(
     if it is expensive.
     """
     ranks = _ranked_values(rows, measure, partition_by).drop("_dense_rank")
-    ranked = lookup(rows, measured(ranks), [*partition_by, measure], match_nulls=True)
+    key = [*partition_by, measure]
+    ranked = lookup(rows, measured(ranks), key, match_nulls=True, row_id=rows.columns)
     return ranked.withColumnRenamed("_rank", name)
 
 
@@ -120,7 +131,8 @@ def rank_three_ways(
     """Add ``row_number``, ``rank`` and ``dense_rank`` from the largest measure down, nulls last."""
     numbered = number_rows(rows, [*partition_by, F.desc(measure), *tie_breakers], "_position")
     ranks = _ranked_values(numbered, measure, partition_by, F.expr("min(_position) AS _first"))
-    ranked = lookup(numbered, measured(ranks), [*partition_by, measure], match_nulls=True)
+    key = [*partition_by, measure]
+    ranked = lookup(numbered, measured(ranks), key, match_nulls=True, row_id=["_position"])
     return ranked.selectExpr(
         "* EXCEPT (_position, _first, _rank, _dense_rank)",
         "_rank + _position - _first AS row_number",
@@ -145,7 +157,7 @@ def top_ranks(
         .withColumn(name, F.dense_rank().over(best_first))
         .where(F.col(name) <= ranks)
     )
-    return lookup(rows, measured(leaders), key, "inner", match_nulls=True)
+    return lookup(rows, measured(leaders), key, "inner", match_nulls=True, row_id=rows.columns)
 
 
 def exact_median(rows: DataFrame, column: str) -> DataFrame:

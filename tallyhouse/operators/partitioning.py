@@ -1,30 +1,13 @@
-"""Giving the cores even shares of work where Spark's file splits would not."""
+"""Sizes of tables, and giving tasks even shares of work."""
 
 from pyspark.sql import DataFrame
 
-# Spark makes no file split smaller than this, going by ``spark.sql.files.openCostInBytes``.
-_SMALLEST_SPLIT_BYTES = 4 << 20
-_SMALLEST_SHARE_BYTES = 128 << 10
-
 
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's size estimate, which for a scan comes from the sizes of its files."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def use_idle_cores(table: DataFrame, *order: str) -> DataFrame:
-    """Cut a table whose splits would leave most cores idle into ranges, ahead of costly row work.
-
-    A larger table is returned as it is, so this never adds a large shuffle.
-    """
-    cores = table.sparkSession.sparkContext.defaultParallelism
-    size = estimated_bytes(table)
-    shares = min(cores, size // _SMALLEST_SHARE_BYTES)
-    if shares < 2 or size // _SMALLEST_SPLIT_BYTES >= cores // 2:
-        return table
-    return table.repartitionByRange(shares, *order)
-
-
 def spread_for_expansion(rows: DataFrame, *key: str) -> DataFrame:
     """Deal rows out over all shuffle partitions before each of them becomes many.
 

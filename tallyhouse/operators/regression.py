@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.randomness import uniform
 from tallyhouse.operators.joins import lookup
-from tallyhouse.sources.scratch import stage
+from tallyhouse.sources.scratch import cached, stage
 
 
 def ridge_by_group(
@@ -70,20 +70,22 @@ def factorize(
     """Fit a centred ``rating`` with a ``weight``, one per pair, by alternating least squares.
 
     MLlib's ALS gathers all ratings of an item in one task, and has neither weights, biases nor
-    64-bit ids. ``ratings`` is read in every sweep, so it should be a stored table.
+    64-bit ids. Here the ratings are partitioned by user once, and the items bound a user's share.
+    While the items can be broadcast, a sweep shuffles nothing but their sums.
     """
 
-    def refit(side: str, other_side: str, other: DataFrame) -> DataFrame:
+    def refit(side: str, examples: DataFrame) -> DataFrame:
         features = ["1D", *(f"factors[{index}]" for index in range(rank))]
-        examples = lookup(ratings, other, [other_side], "inner")
         fit = ridge_by_group(examples, side, features, "rating - bias", "weight", penalty)
         parts = ["coefficients[0] AS bias", f"slice(coefficients, 2, {rank:d}) AS factors"]
-        return stage(fit.selectExpr(side, *parts))
+        return fit.selectExpr(side, *parts)
 
     noise = F.array(*(uniform(seed, f"factor {index}", [item]) - 0.5 for index in range(rank)))
-    items = ratings.select(item).distinct().withColumns({"bias": F.lit(0.0), "factors": noise})
-    users = refit(user, item, stage(items))
-    for _ in range(sweeps):
-        items = refit(item, user, users)
-        users = refit(user, item, items)
-    return Factors(users, items)
+    with cached(ratings.select(user, item, "rating", "weight").repartition(user)) as by_user:
+        start = {"bias": F.lit(0.0), "factors": noise}
+        items = stage(by_user.select(item).distinct().withColumns(start))
+        for _ in range(sweeps):
+            users = refit(user, lookup(by_user, items, [item], "inner", row_id=[user]))
+            items = stage(refit(item, by_user.join(users.hint("shuffle_hash"), user)))
+        users = refit(user, lookup(by_user, items, [item], "inner", row_id=[user]))
+        return Factors(stage(users), items)

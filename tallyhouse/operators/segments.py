@@ -7,7 +7,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import join_many_to_many
+from tallyhouse.operators.joins import join_many_to_many, lookup, measured
 from tallyhouse.operators.partitioning import spread_for_expansion
 
 _EVERYTHING = "*"
@@ -44,3 +44,10 @@ def with_pool(groups: DataFrame, label: str, ruled_labels: Iterable[str]) -> Dat
 def pool_members(groups: DataFrame, pools: DataFrame) -> DataFrame:
     """Each group with every item of its pool."""
     return join_many_to_many(spread_for_expansion(groups, *groups.columns), pools, ["pool"])
+
+
+def with_eligibility(choices: DataFrame, pools: DataFrame, item: str) -> DataFrame:
+    """Add ``is_eligible``: whether each row's item is in its ``pool``; null for an unknown item."""
+    memberships = measured(pools.groupBy(item).agg(F.collect_set("pool").alias("_pools")))
+    known = lookup(choices, memberships, [item], row_id=choices.columns)
+    return known.withColumn("is_eligible", F.expr("array_contains(_pools, pool)")).drop("_pools")

@@ -4,13 +4,13 @@ Operators that take ``daily`` expect facts already aggregated to one row per key
 calendar then bounds a key's rows, so a window per key is safe however many facts the key had.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import lookup, measured
+from tallyhouse.operators.joins import hot_keys, lookup, measured
 
 _DAYS_PER_BLOCK = 32
 
@@ -33,16 +33,16 @@ def trailing_days(daily: DataFrame, key: str, date: str, days: int) -> DataFrame
 
 
 def trailing_rows(
-    facts: DataFrame, key: str, date: str, days: int, dates_from: DataFrame | None = None
+    facts: DataFrame, key: str, date: str, days: int, row_id: Sequence[str] = ()
 ) -> DataFrame:
     """Like ``trailing_days`` for unaggregated facts, of which one key may hold any number.
 
-    If ``facts`` comes from a join or a filter, pass the plain table as ``dates_from``. That spares
-    repeating the join, and keeps the filter from moving the window.
+    It joins every fact to its key's latest date, so aggregate to days instead where that will do.
     """
-    dated = facts if dates_from is None else dates_from
-    latest = measured(dated.groupBy(key).agg(F.max(date).alias("latest_date")))
-    anchored = lookup(facts, latest, [key], "inner", count_keys_in=dated)
+    latest = F.max(date).alias("latest_date")
+    keys = measured(facts.groupBy(key).agg(latest, F.expr("count(*) AS rows")))
+    hot = hot_keys(keys, [key])
+    anchored = lookup(facts, keys.drop("rows"), [key], "inner", row_id=row_id, hot=hot)
     return anchored.where(in_trailing_window(date, days))
 
 

@@ -13,6 +13,7 @@ KCAL_PER_KG = 7700
 WEIGHT_RANGE_KG = (40.0, 220.0)
 BODYFAT_RANGE_PCT = (6.0, 45.0)
 WAIST_RANGE_CM = (55.0, 160.0)
+STARTING_WAIST_RANGE_CM = (60.0, 130.0)
 
 
 def _energy_balance(intake: DataFrame, users: DataFrame) -> DataFrame:
@@ -54,12 +55,13 @@ def implied_weight(intake: DataFrame, users: DataFrame, sessions: DataFrame) ->
 def implied_waist(intake: DataFrame, users: DataFrame) -> DataFrame:
     """The waist after each day of ``daily_intake``, starting from 45% of the user's height.
 
-    A kilogram gained adds 0.6 cm and one lost removes 0.9 cm, at most 0.7 cm a day. Only the value
-    shown is kept in range, so this is an ordinary running sum.
+    A kilogram gained adds 0.6 cm and one lost removes 0.9 cm, at most 0.7 cm a day. Only the start
+    and the value shown are kept in range, so this is an ordinary running sum.
     """
     surplus = F.col("surplus_kg")
     step = clamp(surplus * F.when(surplus > 0, 0.6).otherwise(0.9), -0.7, 0.7)
     change = F.sum(step).over(Window.partitionBy("user_id").orderBy("meal_date"))
-    waist = clamp(F.expr("0.45D * height_cm + waist_change_cm"), *WAIST_RANGE_CM)
+    start = clamp(0.45 * F.col("height_cm"), *STARTING_WAIST_RANGE_CM)
+    waist = clamp(start + F.col("waist_change_cm"), *WAIST_RANGE_CM)
     days = _energy_balance(intake, users).withColumn("waist_change_cm", change)
     return days.select("user_id", "meal_date", "waist_change_cm", waist.alias("waist_cm"))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.text import equals_loosely
 from tallyhouse.operators.cleaning import group_loosely, loose_keys
 from tallyhouse.operators.joins import lookup, measured
 from tallyhouse.plans.layoffs.cleaning import NO_INDUSTRY, NO_MEASURES, deduplicate, standardize
@@ -60,3 +61,14 @@ def industry_donors(raw: DataFrame) -> DataFrame:
         F.expr("max(missing_rows) AS missing_rows"),
         F.expr("count(*) AS donor_rows"),
     ).selectExpr("*", "missing_rows * donor_rows AS pair_count")
+
+
+def company_reports(raw: DataFrame, company: str) -> DataFrame:
+    """A company's reports as delivered and once merged and standardized, by ``row_state``."""
+    delivered = raw.where(equals_loosely("company", company))
+    # Copies share their trimmed name, so they can be picked before they are merged.
+    tidied = standardize(deduplicate(raw.where(equals_loosely("trim(company)", company))))
+    tidied = tidied.withColumn("layoff_date", F.col("layoff_date").cast("string"))
+    return delivered.selectExpr("'raw' AS row_state", "*").unionByName(
+        tidied.selectExpr("'standardised' AS row_state", "*")
+    )

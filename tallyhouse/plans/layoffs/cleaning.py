@@ -57,7 +57,7 @@ def clean(
     helpers = {"_company": F.trim("company"), "_industry": blank_to_null(_industry())}
     peers = ["_company", "location"] if fill_by_location else ["_company"]
     reports = fill_from_peers(
-        raw.withColumns(helpers), "_industry", peers, may_merge_copies=not keep_duplicates
+        raw.withColumns(helpers), "_industry", peers, merge_copies=not keep_duplicates
     ).where(f"NOT ({NO_MEASURES})")
     if not keep_duplicates:
         reports = group_loosely(reports, raw.columns, F.expr("min(_industry) AS _industry"))

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.functions.text import equals_loosely
 from tallyhouse.operators.cleaning import number_copies
 from tallyhouse.plans.layoffs import audits, cleaning, reports
 from tallyhouse.sources.scratch import output_folder
@@ -50,9 +49,11 @@ def layoffs_industry_donors(spark: SparkSession, source: str) -> DataFrame:
     return audits.industry_donors(_raw(spark, source))
 
 
-def layoffs_company_reports(spark: SparkSession, source: str, *, company: str) -> DataFrame:
-    """List one company's raw reports, however its name is cased or accented."""
-    return _raw(spark, source).where(equals_loosely("company", company))
+def layoffs_company_lookup(
+    spark: SparkSession, source: str, *, company: str = "velmoraq systems"
+) -> DataFrame:
+    """List one company's reports, raw and standardised, however its name is cased or accented."""
+    return audits.company_reports(_raw(spark, source), company)
 
 
 def layoffs_clean(

@@ -35,9 +35,12 @@ class TasteModel(NamedTuple):
 
 def _by_user(facts: DataFrame, sessions: DataFrame, exercises: DataFrame) -> DataFrame:
     """The facts about known sessions and exercises, with their ``user_id`` and ``base_rating``."""
-    known = lookup(facts, exercises.select("exercise_id", "base_rating"), ["exercise_id"], "inner")
+    ids = [name for name in facts.columns if name.endswith("_id")]
+    balance = {"row_id": ids, "count_keys_in": facts}
+    catalog = exercises.select("exercise_id", "base_rating")
+    known = lookup(facts, catalog, ["exercise_id"], "inner", **balance)
     owners = sessions.select("session_id", "user_id")
-    return lookup(known, owners, ["session_id"], "inner", count_keys_in=facts)
+    return lookup(known, owners, ["session_id"], "inner", **balance)
 
 
 def pair_ratings(feedback: DataFrame, sessions: DataFrame, exercises: DataFrame) -> DataFrame:

@@ -18,11 +18,13 @@ def score_examples(
 ) -> DataFrame:
     """The feedback rows whose exercise has a rating and whose user has a training age."""
     experience = users.select("user_id", "training_age_yrs").dropna()
-    attended = lookup(sessions.select("session_id", "user_id"), experience, ["user_id"], "inner")
+    owners = sessions.select("session_id", "user_id")
+    attended = lookup(owners, experience, ["user_id"], "inner", row_id=["session_id"])
     ratings = exercises.select("exercise_id", "base_rating").dropna()
-    rated = lookup(feedback, ratings, ["exercise_id"], "inner")
+    balance = {"row_id": ["feedback_id"], "count_keys_in": feedback}
+    rated = lookup(feedback, ratings, ["exercise_id"], "inner", **balance)
     by_session = measured(attended.drop("user_id"))
-    return lookup(rated, by_session, ["session_id"], "inner", count_keys_in=feedback)
+    return lookup(rated, by_session, ["session_id"], "inner", **balance)
 
 
 def _moments(score: str) -> str:

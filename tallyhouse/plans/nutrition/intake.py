@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import calendar_fields
 from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.partitioning import use_idle_cores
 from tallyhouse.operators.timeseries import trailing_days
 
+VIEW_TABLES = ("fact_meal_logs", "dim_users", "dim_foods")
+
 
 class Nutrient(NamedTuple):
     """The column for an amount eaten, and the food catalog's column for it per 100 g."""
@@ -57,14 +58,15 @@ def nutrient_named(metric: str) -> Nutrient:
 def with_densities(meals: DataFrame, foods: DataFrame) -> DataFrame:
     """Meal rows with their food's category and densities, which are null for an unknown food."""
     densities = [nutrient.density for nutrient in METRICS.values()]
-    return lookup(meals, foods.selectExpr("food_id", "category", *densities), ["food_id"])
+    catalog = foods.selectExpr("food_id", "category", *densities)
+    return lookup(meals, catalog, ["food_id"], row_id=["meal_log_id"])
 
 
 def meal_view(meals: DataFrame, users: DataFrame, foods: DataFrame) -> DataFrame:
     """Every meal row with all its user, food and calendar columns and the nutrients eaten."""
-    spread = use_idle_cores(meals, "meal_date", "meal_log_id")
-    with_users = lookup(spread, users, ["user_id"], count_keys_in=meals)
-    with_foods = lookup(with_users, foods, ["food_id"], count_keys_in=meals)
+    balance = {"row_id": ["meal_log_id"], "count_keys_in": meals}
+    with_users = lookup(meals, users, ["user_id"], **balance)
+    with_foods = lookup(with_users, foods, ["food_id"], **balance)
     eaten = [f"{nutrient.eaten} AS {nutrient.amount}" for nutrient in (*METRICS.values(), FIBER)]
     return with_foods.withColumns(calendar_fields("meal_date")).selectExpr("*", *eaten)
 

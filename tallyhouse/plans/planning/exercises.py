@@ -5,16 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.randomness import random_bits
-from tallyhouse.operators.partitioning import spread_for_expansion
 from tallyhouse.operators.sampling import draw_by_weight
-from tallyhouse.operators.segments import eligible_pools, pool_members, with_pool
+from tallyhouse.operators.segments import eligible_pools, pool_members, with_eligibility, with_pool
 from tallyhouse.plans.catalogs.enrichment import exercise_weight, with_muscle
-from tallyhouse.plans.planning.profiles import BIG_DAYS
 from tallyhouse.plans.programme import SESSION_MUSCLES
 
 SMALLEST_POOL = 6
-EXERCISES_PER_WORKOUT = range(4, 7)
 
 
 def _pools(exercises: DataFrame) -> DataFrame:
@@ -34,6 +30,11 @@ def pools_by_session_type(sessions: DataFrame, exercises: DataFrame) -> DataFram
     return members.select("session_type", "exercise_id", "used_fallback")
 
 
+def judge_exercises(done: DataFrame, exercises: DataFrame) -> DataFrame:
+    """Add whether each row's ``exercise_id`` ``is_eligible`` for its ``session_type``."""
+    return with_eligibility(_with_pool(done), _pools(exercises), "exercise_id")
+
+
 def draw_exercises(
     sessions: DataFrame, key: Sequence[str], exercises: DataFrame, draws: int, seed: int
 ) -> DataFrame:
@@ -41,18 +42,3 @@ def draw_exercises(
     return draw_by_weight(
         _with_pool(sessions), key, _pools(exercises), "exercise_id", exercise_weight(), draws, seed
     )
-
-
-def prescribe_workouts(training_days: DataFrame, exercises: DataFrame, seed: int) -> DataFrame:
-    """Four to six exercises, with sets and reps, for days that carry the user's features."""
-    day = ["user_id", "plan_date"]
-    sizes = EXERCISES_PER_WORKOUT
-    size = sizes[0] + F.pmod(random_bits(seed, "workout size", day), F.lit(len(sizes)))
-    is_big_day = F.col("session_type").isin(*BIG_DAYS)
-    sets = F.when(is_big_day, F.col("big_day_sets")).otherwise(F.col("base_sets"))
-    workouts = training_days.select(*day, "session_type", sets.alias("sets"), "rep_low", "rep_high")
-    # The first few of a sequence of draws are themselves a fair sample.
-    drawn = draw_exercises(spread_for_expansion(workouts, *day), day, exercises, sizes[-1], seed)
-    return drawn.where(F.col("draw_no") <= size).selectExpr(
-        *day, "session_type", "draw_no AS exercise_no", "exercise_id", "sets", "rep_low", "rep_high"
-    )

@@ -8,7 +8,6 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.randomness import DEFAULT_SEED
-from tallyhouse.operators.partitioning import use_idle_cores
 from tallyhouse.plans.planning import exercises, meals, profiles, schedules
 from tallyhouse.plans.planning.schedules import PLAN_DAYS, PLAN_START
 from tallyhouse.sources.tables import read_table, read_tables
@@ -68,26 +67,10 @@ def session_exercise_sample(
 ) -> DataFrame:
     """Draw exercises for every recorded session from its pool, favouring the well rated."""
     sessions, catalog = read_tables(spark, source, "fact_workout_sessions", "dim_exercises")
-    sessions = use_idle_cores(sessions, "session_id")
     drawn = exercises.draw_exercises(sessions, ["session_id"], catalog, draws, seed)
     return drawn.select("session_id", "draw_no", "exercise_id", "pool_size")
 
 
-def workout_plan(
-    spark: SparkSession,
-    source: str,
-    *,
-    start: date = PLAN_START,
-    days: int = PLAN_DAYS,
-    seed: int = DEFAULT_SEED,
-) -> DataFrame:
-    """Write out each user's training programme: days, session types, exercises, sets and reps."""
-    users, catalog = read_tables(spark, source, "dim_users", "dim_exercises")
-    plan_days = schedules.user_days(users.withColumns(profiles.features()), start, days)
-    training_days = schedules.with_training_days(plan_days, seed).where("kept")
-    return exercises.prescribe_workouts(schedules.with_rotation(training_days), catalog, seed)
-
-
 def diet_food_pools(spark: SparkSession, source: str) -> DataFrame:
     """List the foods that suit each diet in use; all of them where too few do."""
     return meals.pools_by_diet(*read_tables(spark, source, "dim_users", "dim_foods"))
@@ -106,17 +89,3 @@ def meal_budget_allocation(spark: SparkSession, source: str) -> DataFrame:
     """Resize each day's logged foods into portions that share the user's calorie budget."""
     tables = read_tables(spark, source, "fact_meal_logs", "dim_users", "dim_foods")
     return meals.allocate_budgets(*tables)
-
-
-def meal_plan(
-    spark: SparkSession,
-    source: str,
-    *,
-    start: date = PLAN_START,
-    days: int = PLAN_DAYS,
-    draws: int = 8,
-    seed: int = DEFAULT_SEED,
-) -> DataFrame:
-    """Write out each user's eating programme: foods, meals and portions for every day."""
-    users, foods = read_tables(spark, source, "dim_users", "dim_foods")
-    return meals.prescribe_meals(schedules.user_days(users, start, days), foods, draws, seed)

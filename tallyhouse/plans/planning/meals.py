@@ -4,20 +4,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import clamp
-from tallyhouse.functions.randomness import choose, uniform
 from tallyhouse.functions.text import tidy_label
-from tallyhouse.operators.joins import lookup, measured
+from tallyhouse.operators.joins import hot_keys, lookup, measured
 from tallyhouse.operators.partitioning import spread_for_expansion
 from tallyhouse.operators.sampling import draw_uniformly
-from tallyhouse.operators.segments import eligible_pools, pool_members, with_pool
+from tallyhouse.operators.segments import eligible_pools, pool_members, with_eligibility, with_pool
 from tallyhouse.plans.catalogs.enrichment import usable_density
 from tallyhouse.plans.programme import calorie_target
 
 # The food categories that vegetarians avoid, and the only ones that carnivores eat.
 VEGETARIANS_AVOID = ("meat", "fish", "seafood")
 CARNIVORES_EAT = ("meat", "eggs", "dairy", "fish", "seafood")
-# The chance that a food is planned for each meal of the day.
-MEAL_CHANCES = {"Breakfast": 0.25, "Lunch": 0.30, "Dinner": 0.30, "Snack": 0.15}
 SMALLEST_POOL = 10
 PORTION_RANGE_G = (20.0, 800.0)
 
@@ -40,22 +37,17 @@ def _with_diet_pool(users: DataFrame) -> DataFrame:
     return with_pool(users.withColumn("diet", tidy_label("diet_preference")), "diet", _diet_rules())
 
 
-def _budget() -> Column:
-    return calorie_target().cast("long").alias("budget_kcal")
-
-
-def _with_portions(rows: DataFrame, foods: DataFrame) -> DataFrame:
-    """Turn ``allocated_kcal`` into grams. What a portion's limits cut off is not made up for."""
-    grams = clamp(F.expr("allocated_kcal * 100 / density"), *PORTION_RANGE_G)
-    return rows.withColumn("density", usable_density(foods)).withColumn("planned_grams", grams)
-
-
 def pools_by_diet(users: DataFrame, foods: DataFrame) -> DataFrame:
     """The foods eligible for each diet that users follow. Unknown diets allow them all."""
     diets = _with_diet_pool(users).select("diet", "pool").distinct()
     return pool_members(diets, _pools(foods)).select("diet", "food_id", "used_fallback")
 
 
+def judge_foods(eaten: DataFrame, foods: DataFrame) -> DataFrame:
+    """Add whether each row's ``food_id`` ``is_eligible`` for its ``diet_preference``."""
+    return with_eligibility(_with_diet_pool(eaten), _pools(foods), "food_id")
+
+
 def draw_menus(days: DataFrame, foods: DataFrame, draws: int, seed: int) -> DataFrame:
     """Draw foods that suit ``diet_preference`` for rows with a ``user_id`` and ``meal_date``."""
     return draw_uniformly(_with_diet_pool(days), _DAY, _pools(foods), "food_id", draws, seed)
@@ -69,38 +61,22 @@ def logged_days(meals: DataFrame, users: DataFrame) -> DataFrame:
 
 
 def allocate_budgets(meals: DataFrame, users: DataFrame, foods: DataFrame) -> DataFrame:
-    """Share each day's calorie budget among its logged foods by their grams, as portions."""
-    weighed = meals.where("meal_date IS NOT NULL AND grams > 0")
-    budgets = users.select("user_id", _budget()).dropna()
-    days = weighed.groupBy(_DAY).agg(F.expr("sum(grams) AS day_grams")).join(budgets, "user_id")
-    with_foods = lookup(weighed, foods.select("food_id", "calories_per_100g"), ["food_id"])
-    allocated = lookup(with_foods, measured(days), _DAY, "inner", count_keys_in=weighed).withColumn(
-        "allocated_kcal", F.expr("grams / day_grams * budget_kcal")
-    )
-    return _with_portions(allocated, foods).select(
-        "meal_log_id", *_DAY, "budget_kcal", "allocated_kcal", "density", "planned_grams"
-    )
-
+    """Share each day's calorie budget among its logged foods by their grams, as portions.
 
-def prescribe_meals(plan_days: DataFrame, foods: DataFrame, draws: int, seed: int) -> DataFrame:
-    """A menu for each planning day of users with a budget, which is split over it at random."""
-    days = plan_days.select(
-        "user_id", F.expr("plan_date AS meal_date"), "diet_preference", _budget()
-    ).where("budget_kcal IS NOT NULL")
-
-    def appetite(draw_no: Column) -> Column:
-        return -F.log(uniform(seed, "portion", [*_DAY, draw_no]))
-
-    # Exponential draws divided by their sum make every split equally likely. Each row works out
-    # the day's sum by itself, which is cheaper than bringing the day's rows together.
-    share = appetite(F.col("draw_no")) / sum(appetite(F.lit(n + 1)) for n in range(draws))
-    menus = draw_menus(days, foods, draws, seed).withColumns(
-        {
-            "meal_name": choose(uniform(seed, "meal", [*_DAY, "draw_no"]), MEAL_CHANCES),
-            "allocated_kcal": share * F.col("budget_kcal"),
-        }
+    What a portion's limits cut off is not made up for.
+    """
+    weighed = meals.where("meal_date IS NOT NULL AND grams > 0")
+    budgets = users.select("user_id", calorie_target().cast("long").alias("budget_kcal")).dropna()
+    totals = weighed.groupBy(_DAY).agg(
+        F.expr("sum(grams) AS day_grams"), F.expr("count(*) AS rows")
     )
-    with_foods = menus.join(foods.select("food_id", "calories_per_100g"), "food_id")
-    return _with_portions(with_foods, foods).selectExpr(
-        *_DAY, "draw_no AS item_no", "meal_name", "food_id", "allocated_kcal", "planned_grams"
+    days = measured(totals.join(budgets, "user_id"))
+    densities = foods.select("food_id", "calories_per_100g")
+    with_foods = lookup(weighed, densities, ["food_id"], row_id=["meal_log_id"])
+    grams = clamp(F.expr("allocated_kcal * 100 / density"), *PORTION_RANGE_G).alias("planned_grams")
+    return (
+        lookup(with_foods, days, _DAY, "inner", row_id=["meal_log_id"], hot=hot_keys(days, _DAY))
+        .withColumn("allocated_kcal", F.expr("grams / day_grams * budget_kcal"))
+        .withColumn("density", usable_density(foods))
+        .select("meal_log_id", *_DAY, "budget_kcal", "allocated_kcal", "density", grams)
     )

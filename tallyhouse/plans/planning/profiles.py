@@ -26,8 +26,6 @@ SPLIT_CHANCES_FROM_YEARS = {
     1: {"UL": 0.35, "PPL": 0.65},
     3: {"PPL": 0.55, "BRO": 0.45},
 }
-# The session types on which the BRO split adds a set.
-BIG_DAYS = ("Chest", "Back", "Legs")
 
 
 def with_phase_propensity(users: DataFrame) -> DataFrame:

@@ -64,9 +64,14 @@ def protein_target() -> Column:
     return F.col("start_weight_kg") * PROTEIN_G_PER_KG
 
 
+def weekly_training_days() -> Column:
+    """The days a week on which a user should train; null for an unknown phase."""
+    return _prescribed("training_days_per_week")
+
+
 def training_probability() -> Column:
     """The chance that a user trains on a given day; null for an unknown phase."""
-    return _prescribed("training_days_per_week") / 7 * ADHERENCE
+    return weekly_training_days() / 7 * ADHERENCE
 
 
 def is_cutting() -> Column:

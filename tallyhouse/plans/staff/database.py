@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.constraints import REJECT_REASON, Constraints, check_constraints
-from tallyhouse.sources.namespaces import declare_table, recreate_namespace
+from tallyhouse.sources.namespaces import declare_table, move_table, recreate_namespace
 from tallyhouse.sources.stored import StoredTable, publish_all
 from tallyhouse.sources.tables import read_table
 
 RETIREMENT_AGE = 60
+EMPLOYEES, HIRES = "employee_demographics", "new_hires"
 WORKING_TABLE = "working_demographics"
 
 CONSTRAINTS = {
@@ -46,7 +47,7 @@ def load_database(
     Invalid rows go to ``<table>_rejects`` in the folder. The namespace changes only once
     everything is stored.
     """
-    builders = {}
+    builders = {HIRES: lambda: tables[EMPLOYEES].select("employee_id").limit(0)}
     for name, rows in tables.items():
         checked = check_constraints(rows, CONSTRAINTS[name])
         builders[name] = partial(_accepted, checked)
@@ -70,6 +71,25 @@ def load_database(
     )
 
 
+def show_changes(spark: SparkSession, folder: str, namespace: str) -> None:
+    """Make the namespace's demographics table show what hiring or purging has stored."""
+    table = StoredTable(spark, folder, EMPLOYEES)
+    table.compact()
+    move_table(spark, namespace, EMPLOYEES, table.location())
+
+
+def staff_overview(spark: SparkSession, folder: str, namespace: str) -> DataFrame:
+    """The database's employees, whether each was hired since the load, and their number of jobs."""
+    hired = StoredTable(spark, folder, HIRES).read().withColumn("is_new", F.lit(True))
+    paid = spark.table(f"{namespace}.employee_salary").groupBy("employee_id")
+    return (
+        spark.table(f"{namespace}.{EMPLOYEES}")
+        .join(hired, "employee_id", "left")
+        .join(paid.agg(F.expr("count(*) AS jobs")), "employee_id", "left")
+        .fillna({"is_new": False, "jobs": 0})
+    )
+
+
 def working_demographics(spark: SparkSession, source: str, folder: str) -> StoredTable:
     """The demographics table that hiring and purging change; at first a copy of the source's.
 
@@ -87,4 +107,4 @@ def purge_retirees(table: StoredTable, retirement_age: int) -> None:
     employees = table.read()
     is_retiree = F.col("age") >= retirement_age
     if not employees.where(is_retiree).isEmpty():
-        table.replace(employees.where(F.isnull("age") | ~is_retiree))
+        table.revise(employees.where(F.isnull("age") | ~is_retiree))

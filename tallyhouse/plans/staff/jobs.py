@@ -7,6 +7,7 @@ from tallyhouse.plans.staff.departments import department_table
 from tallyhouse.plans.staff.routines import register_salary_routines
 from tallyhouse.sources.namespaces import snapshot
 from tallyhouse.sources.scratch import output_folder
+from tallyhouse.sources.stored import StoredTable
 from tallyhouse.sources.tables import read_table
 
 
@@ -30,6 +31,19 @@ def hr_database_load(
     return database.load_database(spark, tables, namespace, output_folder(spark, output))
 
 
+def hr_database_purge(
+    spark: SparkSession,
+    source: str,
+    *,
+    namespace: str,
+    retirement_age: int = database.RETIREMENT_AGE,
+) -> DataFrame:
+    """Remove employees of retirement age from the database loaded into folder ``source``."""
+    database.purge_retirees(StoredTable(spark, source, database.EMPLOYEES), retirement_age)
+    database.show_changes(spark, source, namespace)
+    return database.staff_overview(spark, source, namespace)
+
+
 def hr_retiree_purge(
     spark: SparkSession,
     source: str,

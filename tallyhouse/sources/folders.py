@@ -24,6 +24,10 @@ class Folder:
         """Whether the folder holds a file or folder of this name."""
         return self._file_system.exists(self._entry(name))
 
+    def depth(self) -> int:
+        """How many levels the folder lies below the root of its file system."""
+        return self._file_system.makeQualified(self._path_class(self.path)).depth()
+
     def is_file(self, name: str) -> bool:
         """Whether the folder holds a file of this name."""
         return self._file_system.isFile(self._entry(name))

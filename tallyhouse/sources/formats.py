@@ -19,7 +19,7 @@ _CSV_DIALECT = {
 # Spark always reads an empty field as null, but by default also a quoted empty one. Naming a null
 # marker that text cannot hold (two Unicode noncharacters) keeps the two apart.
 _UNUSED_NULL_MARKER = "\ufdd0\ufdd1"
-# A CSV file with text is read by a single task, so none may grow large.
+# A stored CSV file with text is read by a single task, so none may grow large.
 _CSV_ROWS_PER_FILE = "2000000"
 
 
@@ -28,15 +28,19 @@ def write_options(file_format: str) -> dict[str, str]:
     return {**_CSV_DIALECT, "maxRecordsPerFile": _CSV_ROWS_PER_FILE} if file_format == CSV else {}
 
 
-def read_options(file_format: str, schema: StructType) -> dict[str, str]:
-    """Options for reading a table in this format. A wrong header or value fails the read."""
+def read_options(file_format: str, schema: StructType, line_breaks: bool) -> dict[str, str]:
+    """Options for reading a table in this format. A wrong header, line or value fails the read.
+
+    A CSV file whose text fields may hold ``line_breaks`` cannot be split among tasks.
+    """
     if file_format != CSV:
         return {}
-    # Files with line breaks inside fields cannot be split, so expect them only where text occurs.
     has_text = any(isinstance(field.dataType, StringType) for field in schema)
     return {
         **_CSV_DIALECT,
-        "multiLine": str(has_text).lower(),
+        "multiLine": str(line_breaks and has_text).lower(),
+        # Only a parser that sees every field notices a record that a line break has cut in two.
+        "columnPruning": "false",
         "nullValue": _UNUSED_NULL_MARKER,
         "enforceSchema": "false",
         "mode": "FAILFAST",

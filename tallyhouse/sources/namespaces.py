@@ -40,6 +40,12 @@ def declare_table(
     )
 
 
+def move_table(spark: SparkSession, namespace: str, table: str, location: str) -> None:
+    """Make an external table stand for another folder, in one step."""
+    name = f"{_identifier(namespace)}.{_identifier(table)}"
+    spark.sql(f"ALTER TABLE {name} SET LOCATION {sql_text(location)}")
+
+
 def snapshot(rows: DataFrame, name: str) -> DataFrame:
     """Keep the rows as they are now under a session-wide name; a plain view would re-read them."""
     pin(rows).createOrReplaceTempView(name)

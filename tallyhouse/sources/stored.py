@@ -1,20 +1,22 @@
 """Output tables that change all at once or not at all.
 
 Spark's overwrite mode deletes a table before writing it, so a failed run leaves nothing. Here each
-write goes to a new numbered folder and counts only once a small marker file records it::
+write goes to a new numbered folder and counts only once a small commit file records it::
 
-    daily_macros/table_version=1/part-*.parquet
-    daily_macros/table_version=2/part-*.parquet
-    daily_macros/_commits/1.full
-    daily_macros/_commits/2.change-7
+    daily_nutrients/table_version=1/year_month=2025-01/part-*.parquet
+    daily_nutrients/table_version=2/year_month=2025-01/part-*.parquet
+    daily_nutrients/_commits/1
+    daily_nutrients/_commits/2
 
-The table is its latest full version plus the changes after it. Nothing is ever deleted; see
+The latest commit lists all folders that make up the table. Nothing is ever deleted; see
 ``StoredTable.obsolete_folders``. A table takes one writer at a time and any number of readers.
 """
 
 import json
-import re
-from collections.abc import Callable, Mapping
+from bisect import bisect_left
+from collections import Counter
+from collections.abc import Callable, Mapping, Sequence
+from itertools import count
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,30 +27,46 @@ from tallyhouse.session import run_together
 from tallyhouse.sources.folders import Folder, escape_glob
 from tallyhouse.sources.formats import PARQUET, read_options, write_options
 
-MAX_UPSERTS_BEFORE_COMPACTION = 50
+MAX_CHANGES_BEFORE_FOLDING = 30
 
 _VERSION = "table_version"
-_COMMITS = "_commits"
-_COMMIT_NAME = re.compile(r"(\d+)\.(full|change(?:-\d+)?)")
-
-
-class _Commit(NamedTuple):
-    version: int
-    kind: str
-
-    @property
-    def marker(self) -> str:
-        return f"{_COMMITS}/{self.version}.{self.kind}"
 
 
 class Layout(NamedTuple):
-    """How a table is stored. With a ``key``, a newer row replaces the older row of that key."""
+    """How a table is stored. With a ``key``, a newer row replaces the older row of that key.
+
+    A key must include the columns of ``partition_by``.
+    """
 
     file_format: str = PARQUET
     partition_by: tuple[str, ...] = ()
     key: tuple[str, ...] = ()
 
 
+class Batch(NamedTuple):
+    """A streaming batch. Its number means something only within its ``stream``."""
+
+    stream: str
+    number: int
+
+
+class _Part(NamedTuple):
+    """What one write stored for one partition, and how often those rows have been folded."""
+
+    version: int
+    partition: str
+    folds: int
+
+
+class _Commit(NamedTuple):
+    number: int
+    version: int
+    schema: StructType
+    layout: Layout
+    parts: list[_Part]
+    batch: Batch | None
+
+
 class StoredTable:
     """The table called ``name`` in an output folder."""
 
@@ -58,104 +76,159 @@ class StoredTable:
 
     def exists(self) -> bool:
         """Whether any write has completed."""
-        return bool(self._commits())
+        return not self._lacks_commit(1)
 
-    def has_batch(self, batch_id: int) -> bool:
-        """Whether this streaming batch has been added."""
-        return self._folder.matches(f"{_COMMITS}/*.change-{batch_id}")
+    def has_batch(self, batch: Batch) -> bool:
+        """Whether this streaming batch has been added.
+
+        Spark repeats only its latest batch. An earlier one, or one of another stream, means that
+        the stream's progress no longer belongs to this table, and is an error.
+        """
+        latest = self._latest().batch if self.exists() else None
+        if latest and (batch.stream != latest.stream or batch.number < latest.number):
+            raise ValueError(
+                f"{self._folder.path} ends with {latest} and cannot take {batch}. The stream's "
+                "progress was lost or replaced; restore it, or use a new output folder"
+            )
+        return batch == latest
 
     def replace(self, rows: DataFrame, layout: Layout = Layout()) -> None:
-        """Make ``rows``, which may derive from the table itself, its new content."""
-        self._write(rows, layout, "full")
+        """Make ``rows`` the table's content, as if it were new."""
+        self._write(rows, layout, [], None)
+
+    def revise(self, rows: DataFrame) -> None:
+        """Make ``rows``, which derive from the table, its content. Its stream can carry on."""
+        latest = self._latest()
+        self._write(rows, latest.layout, [], latest.batch)
 
-    def add(self, rows: DataFrame, layout: Layout = Layout(), batch_id: int | None = None) -> None:
+    def add(self, rows: DataFrame, layout: Layout = Layout(), batch: Batch | None = None) -> None:
         """Append rows, or upsert them if the layout has a key. A batch is added only once.
 
-        Columns go by name, and those left out are null.
+        Columns go by name, and those left out are null. Where many changes of one partition have
+        piled up they are folded into one; older data and other partitions are not rewritten.
         """
-        if batch_id is not None and self.has_batch(batch_id):
-            return
-        if self.exists():
-            schema, stored_layout = self._describe(self._live_commits()[-1])
-            if layout != stored_layout or set(rows.columns) - set(schema.names):
+        if not self.exists():
+            self._write(rows, layout, [], batch, folds=0)
+        elif batch is None or not self.has_batch(batch):
+            latest = self._latest()
+            if layout != latest.layout or set(rows.columns) - set(latest.schema.names):
                 raise ValueError(f"{self._folder.path} has other columns or another layout")
-            rows = rows.to(schema)
-        self._write(rows, layout, "change" if batch_id is None else f"change-{batch_id}")
-        if layout.key and len(self._live_commits()) > MAX_UPSERTS_BEFORE_COMPACTION:
-            self.compact()
-
-    def read(self) -> DataFrame:
-        """The table's rows as of now. Later writes do not affect the returned frame."""
-        live = self._live_commits()
-        schema, layout = self._describe(live[-1])
-        rows = self._spark.read.load(
-            [escape_glob(self._location(commit.version)) for commit in live],
-            format=layout.file_format,
-            schema=schema,
-            basePath=self._folder.path,
-            **read_options(layout.file_format, schema),
-        )
-        # The version column comes from folder names, so a table without files lacks it.
-        if layout.key and len(live) > 1 and _VERSION in rows.columns:
-            values = [name for name in schema.names if name not in layout.key]
-            newest = [F.max_by(name, _VERSION).alias(name) for name in values]
-            rows = rows.groupBy(*layout.key).agg(F.max(_VERSION), *newest)
-        return rows.selectExpr(*(f"`{name}`" for name in schema.names))
+            rows = rows.to(latest.schema)
+            self._fold(self._write(rows, layout, latest.parts, batch or latest.batch, folds=0))
+
+    def read(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The table's rows as of now. Later writes do not affect the returned frame.
+
+        ``narrow`` may drop rows by their key columns before the upserts are merged.
+        """
+        latest = self._latest()
+        return self._read(latest, latest.parts, narrow)
 
     def compact(self) -> None:
-        """Fold the accumulated changes into one full version, which is cheaper to read."""
-        live = self._live_commits()
-        if len(live) > 1:
-            _, layout = self._describe(live[-1])
-            self.replace(self.read(), layout)
+        """Rewrite the whole table into one folder, unless it is in one already."""
+        if len({part.version for part in self._latest().parts}) > 1:
+            self.revise(self.read())
+
+    def layout(self) -> Layout:
+        """How the table is stored."""
+        return self._latest().layout
 
     def location(self) -> str:
         """The folder that holds the table's files, for tools that read them directly."""
-        live = self._live_commits()
-        if len(live) > 1:
+        latest = self._latest()
+        versions = {part.version for part in latest.parts} or {latest.version}
+        if len(versions) > 1:
             raise ValueError(f"{self._folder.path} spans several folders; compact it first")
-        return self._location(live[0].version)
+        return self._location(*versions)
 
     def obsolete_folders(self) -> list[str]:
         """Folders of replaced versions and stopped writes, which a retention job may remove."""
-        live = [commit.version for commit in self._live_commits()]
-        unused = (number for number in self._versions() if number < live[-1] and number not in live)
-        return [self._location(number) for number in sorted(unused)]
+        latest = self._latest()
+        names = (name.partition("=") for name in self._folder.names("."))
+        versions = {int(number) for prefix, _, number in names if prefix == _VERSION}
+        unused = versions - {part.version for part in latest.parts}
+        return [self._location(number) for number in sorted(unused) if number < latest.version]
+
+    def _read(self, commit: _Commit, parts: Sequence[_Part], narrow=lambda rows: rows) -> DataFrame:
+        schema, layout = commit.schema, commit.layout
+        if not parts:
+            return self._spark.createDataFrame([], schema)
+        rows = self._spark.read.load(
+            [escape_glob(f"{self._location(part.version)}/{part.partition}") for part in parts],
+            format=layout.file_format,
+            schema=schema,
+            basePath=self._folder.path,
+            **read_options(layout.file_format, schema, line_breaks=True),
+        )
+        rows = narrow(rows)
+        if layout.key and len({part.partition for part in parts}) < len(parts):
+            values = [name for name in schema.names if name not in layout.key]
+            newest = [F.max_by(name, _VERSION).alias(name) for name in values]
+            rows = rows.groupBy(*layout.key).agg(F.max(_VERSION), *newest)
+        return rows.selectExpr(*(f"`{name}`" for name in schema.names))
 
-    def _write(self, rows: DataFrame, layout: Layout, kind: str) -> None:
-        commit = _Commit(max(self._versions(), default=0) + 1, kind)
+    def _fold(self, commit: _Commit) -> None:
+        """Fold changes only with others of their rank, so that a row is rewritten rarely."""
+        for folds in count():
+            alike = [part for part in commit.parts if part.folds == folds]
+            piles = Counter(part.partition for part in alike)
+            due = [part for part in alike if piles[part.partition] > MAX_CHANGES_BEFORE_FOLDING]
+            if not due:
+                return
+            kept = [part for part in commit.parts if part not in due]
+            rows = self._read(commit, due)
+            commit = self._write(rows, commit.layout, kept, commit.batch, folds + 1)
+
+    def _write(
+        self,
+        rows: DataFrame,
+        layout: Layout,
+        kept: list[_Part],
+        batch: Batch | None,
+        folds: int = -1,
+    ) -> _Commit:
+        """Commit the parts that are ``kept`` plus the rows, which by default are never folded."""
+        number, version = self._latest()[:2] if self.exists() else (0, 0)
+        version = next(n for n in count(version + 1) if not self._folder.has(f"{_VERSION}={n}"))
         rows.write.save(
-            self._location(commit.version),
+            self._location(version),
             format=layout.file_format,
             mode="errorifexists",
             partitionBy=list(layout.partition_by) or None,
             **write_options(layout.file_format),
         )
-        description = {"schema": rows.schema.toNullable().jsonValue(), **layout._asdict()}
-        self._folder.add_text(commit.marker, json.dumps(description))
-
-    def _describe(self, commit: _Commit) -> tuple[StructType, Layout]:
-        stated = json.loads(self._folder.read_text(commit.marker))
-        layout = Layout(stated["file_format"], tuple(stated["partition_by"]), tuple(stated["key"]))
-        return StructType.fromJson(stated["schema"]), layout
+        partitions = [""]
+        if layout.partition_by:
+            written = self._folder.names(f"{_VERSION}={version}")
+            partitions = [name for name in written if "=" in name]
+        parts = kept + [_Part(version, partition, folds) for partition in partitions]
+        commit = _Commit(number + 1, version, rows.schema.toNullable(), layout, parts, batch)
+        stated = commit._asdict() | {"schema": commit.schema.jsonValue()}
+        self._folder.add_text(f"_commits/{commit.number}", json.dumps(stated))
+        return commit
 
     def _location(self, version: int) -> str:
         return f"{self._folder.path}/{_VERSION}={version}"
 
-    def _versions(self) -> list[int]:
-        parts = (name.partition("=") for name in self._folder.names("."))
-        return [int(number) for prefix, _, number in parts if prefix == _VERSION]
+    def _lacks_commit(self, number: int) -> bool:
+        return not self._folder.has(f"_commits/{number}")
 
-    def _commits(self) -> list[_Commit]:
-        markers = filter(None, map(_COMMIT_NAME.fullmatch, self._folder.names(_COMMITS)))
-        return sorted(_Commit(int(marker[1]), marker[2]) for marker in markers)
-
-    def _live_commits(self) -> list[_Commit]:
-        commits = self._commits()
-        if not commits:
+    def _latest(self) -> _Commit:
+        """Commits are numbered without gaps, so a search finds the last without listing them."""
+        beyond = next(2**power for power in count() if self._lacks_commit(2**power))
+        number = bisect_left(range(beyond), True, beyond // 2 + 1, key=self._lacks_commit) - 1
+        if not number:
             raise FileNotFoundError(f"No table has been stored in {self._folder.path}")
-        base = max((commit.version for commit in commits if commit.kind == "full"), default=0)
-        return [commit for commit in commits if commit.version >= base]
+        stated = json.loads(self._folder.read_text(f"_commits/{number}"))
+        file_format, *columns = stated["layout"]
+        return _Commit(
+            number,
+            stated["version"],
+            StructType.fromJson(stated["schema"]),
+            Layout(file_format, *map(tuple, columns)),
+            [_Part(*part) for part in stated["parts"]],
+            stated["batch"] and Batch(*stated["batch"]),
+        )
 
 
 def publish(rows: DataFrame, folder: str, name: str, layout: Layout = Layout()) -> DataFrame:

@@ -3,7 +3,12 @@
 A *source* is a folder that holds each table as one of
 
 * ``NAME.parquet`` or ``NAME.csv``, either a single file or a folder of files;
-* ``NAME``, a folder of Parquet or CSV files, or a table that another job stored there.
+* ``NAME``, a folder of Parquet or CSV files, perhaps in partitions such as ``month=3``;
+* ``NAME``, a table that another job stored there.
+
+CSV files are read in splits, so a record must fit on one line. With the setting
+``spark.tallyhouse.csvLineBreaks``, fields may hold line breaks and each file is read by one task.
+Stored tables need no such setting.
 
 Batch jobs also accept ``catalog:NAMESPACE`` for tables in the session's catalog.
 """
@@ -16,14 +21,16 @@ from tallyhouse.sources.schemas import SCHEMAS
 from tallyhouse.sources.stored import StoredTable
 
 CATALOG_PREFIX = "catalog:"
+CSV_LINE_BREAKS_SETTING = "spark.tallyhouse.csvLineBreaks"
 
 # Layoff reports come from outside, with their own header names and NULL spelt out.
 _CSV_EXCEPTIONS = {"layoffs": {"enforceSchema": "true", "nullValue": "NULL"}}
 
 
-def _options(name: str, file_format: str) -> dict[str, str]:
+def _options(spark: SparkSession, name: str, file_format: str) -> dict[str, str]:
     exceptions = _CSV_EXCEPTIONS.get(name, {}) if file_format == CSV else {}
-    return {**read_options(file_format, SCHEMAS[name]), **exceptions}
+    line_breaks = spark.conf.get(CSV_LINE_BREAKS_SETTING, "false").lower() == "true"
+    return {**read_options(file_format, SCHEMAS[name], line_breaks), **exceptions}
 
 
 def _find_files(folder: Folder, name: str) -> tuple[str, str] | None:
@@ -31,9 +38,12 @@ def _find_files(folder: Folder, name: str) -> tuple[str, str] | None:
     for file_format in (PARQUET, CSV):
         if folder.has(f"{name}.{file_format}"):
             return f"{name}.{file_format}", file_format
-    for file_format in (PARQUET, CSV):
-        if folder.matches(f"{name}/*.{file_format}"):
-            return name, file_format
+    level = name
+    while not folder.matches(f"{name}/table_version=*") and folder.matches(level):
+        for file_format in (PARQUET, CSV):
+            if folder.matches(f"{level}/*.{file_format}"):
+                return name, file_format
+        level += "/*=*"
     return None
 
 
@@ -67,7 +77,8 @@ def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
         return table.read().to(schema)
     entry, file_format = found
     path = escape_glob(f"{folder.path}/{entry}")
-    return spark.read.load(path, file_format, schema, **_options(name, file_format))
+    rows = spark.read.load(path, file_format, schema, **_options(spark, name, file_format))
+    return rows.select(schema.names)
 
 
 def read_tables(spark: SparkSession, source: str, *names: str) -> list[DataFrame]:
@@ -75,20 +86,30 @@ def read_tables(spark: SparkSession, source: str, *names: str) -> list[DataFrame
     return [read_table(spark, source, name) for name in names]
 
 
-def read_stream(
-    spark: SparkSession, source: str, name: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """Read a table's files as a stream: those present now, then those added later."""
-    schema = SCHEMAS[name]
+def stream_input(spark: SparkSession, source: str, name: str) -> tuple[str, str, dict[str, str]]:
+    """The path, format and options by which a table is read as a stream."""
     folder = Folder(spark, source)
     found = _find_files(folder, name)
     if found is None:
-        raise FileNotFoundError(f"{source} holds no files of {name}")
+        table = StoredTable(spark, source, name)
+        file_format = table.layout().file_format
+        options = read_options(file_format, SCHEMAS[name], line_breaks=True)
+        return escape_glob(table.location()), file_format, options
     entry, file_format = found
-    options = _options(name, file_format)
-    if files_per_batch:
-        options["maxFilesPerTrigger"] = str(files_per_batch)
     # A file stream takes a folder or a pattern, so a lone file is named by a pattern.
     pattern = f"{{{entry}}}" if folder.is_file(entry) else entry
-    path = f"{escape_glob(folder.path)}/{pattern}"
-    return spark.readStream.load(path, file_format, schema, **options)
+    return f"{escape_glob(folder.path)}/{pattern}", file_format, _options(spark, name, file_format)
+
+
+def read_stream(
+    spark: SparkSession, source: str, name: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """Read a table's files as a stream: those present now, then those added later.
+
+    Of a stored table it follows the current ``location()``, where SQL inserts also go.
+    """
+    path, file_format, options = stream_input(spark, source, name)
+    if files_per_batch:
+        options["maxFilesPerTrigger"] = str(files_per_batch)
+    schema = SCHEMAS[name]
+    return spark.readStream.load(path, file_format, schema, **options).select(schema.names)

@@ -7,7 +7,9 @@ Each call handles the files that have arrived since the last call with the same
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.plans.staff import database
 from tallyhouse.plans.staff.database import RETIREMENT_AGE, WORKING_TABLE, purge_retirees
+from tallyhouse.plans.staff.jobs import hr_database_load, hr_database_purge
 from tallyhouse.sources.scratch import output_folder
 from tallyhouse.streaming import body, layoffs, meals, staff, training
 from tallyhouse.streaming.runner import StreamRun
@@ -45,6 +47,30 @@ def hr_hire_and_purge(
     return run.table(WORKING_TABLE).read().drop("is_new")
 
 
+def hr_database_hire(spark: SparkSession, source: str, *, namespace: str) -> DataFrame:
+    """Add the new payroll's unknown employees to the database loaded into folder ``source``."""
+    staff.hire_into_database(spark, source, namespace)
+    return database.staff_overview(spark, source, namespace)
+
+
+def hr_database_lifecycle(
+    spark: SparkSession,
+    source: str,
+    *,
+    output: str | None = None,
+    namespace: str = "personnel",
+    retirement_age: int = RETIREMENT_AGE,
+) -> DataFrame:
+    """Load a fresh staff database, then add hires to and purge retirees from its own table.
+
+    Afterwards ``hr_database_hire`` and ``hr_database_purge`` repeat either duty on ``output``.
+    """
+    folder = output_folder(spark, output)
+    hr_database_load(spark, source, output=folder, namespace=namespace)
+    staff.hire_into_database(spark, folder, namespace)
+    return hr_database_purge(spark, folder, namespace=namespace, retirement_age=retirement_age)
+
+
 def stream_layoffs_monthly(
     spark: SparkSession,
     source: str,

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import parse_month_day_year, year_month
 from tallyhouse.operators.cleaning import loose_keys
 from tallyhouse.plans.layoffs.cleaning import NO_MEASURES
+from tallyhouse.sources.stored import Layout
 from tallyhouse.streaming.deduplication import first_arrivals
 from tallyhouse.streaming.runner import StreamRun
 
@@ -36,4 +37,4 @@ def monthly_totals(run: StreamRun) -> DataFrame:
         return months.where("is_changed").drop("is_changed")
 
     new_reports = first_arrivals(reports.where("layoff_month IS NOT NULL"))
-    return run.upsert(new_reports, _TABLE, ["layoff_month"], add_to_stored_months)
+    return run.upsert(new_reports, _TABLE, Layout(key=("layoff_month",)), add_to_stored_months)

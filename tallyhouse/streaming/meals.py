@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import year_month
 from tallyhouse.operators.joins import lookup
 from tallyhouse.plans.nutrition.intake import CALORIES, exact_amounts, with_densities
-from tallyhouse.plans.star.model import BY_MONTH
+from tallyhouse.plans.star.model import BY_MONTH, keyed_by_month
 from tallyhouse.sources.scratch import cached
+from tallyhouse.sources.stored import Batch
 from tallyhouse.streaming.deduplication import first_arrivals
 from tallyhouse.streaming.runner import StreamRun
 
@@ -23,9 +24,9 @@ def validate_meals(meals: DataFrame, users: DataFrame, foods: DataFrame) -> Data
     """Add each meal row's ``status``, the first problem found, and the accepted rows' calories."""
     known_users = users.selectExpr("user_id", "true AS is_known_user")
     known_foods = foods.selectExpr("food_id", CALORIES.density, "true AS is_known_food")
-    with_users = lookup(meals, known_users, ["user_id"])
+    with_users = lookup(meals, known_users, ["user_id"], row_id=["meal_log_id"])
     return (
-        lookup(with_users, known_foods, ["food_id"], count_keys_in=meals)
+        lookup(with_users, known_foods, ["food_id"], row_id=["meal_log_id"], count_keys_in=meals)
         .withColumn("status", F.expr(_STATUS))
         .withColumn("calories", F.expr(f"if(status = 'accepted', {CALORIES.eaten}, NULL)"))
         .select(*meals.columns, "status", "calories")
@@ -37,11 +38,11 @@ def ingest(run: StreamRun) -> DataFrame:
     users, foods = run.static("dim_users"), run.static("dim_foods")
     accepted, quarantined = run.table("accepted_meals"), run.table("quarantined_meals")
 
-    def store(new_meals: DataFrame, batch_id: int | None) -> None:
+    def store(new_meals: DataFrame, batch: Batch | None) -> None:
         with cached(new_meals), cached(validate_meals(new_meals, users, foods)) as checked:
             dated = checked.withColumn("year_month", year_month("meal_date"))
-            accepted.add(dated.where("status = 'accepted'"), BY_MONTH, batch_id)
-            quarantined.add(checked.where("status != 'accepted'"), batch_id=batch_id)
+            accepted.add(dated.where("status = 'accepted'"), BY_MONTH, batch)
+            quarantined.add(checked.where("status != 'accepted'"), batch=batch)
 
     # A re-sent log equals the original in every column.
     run.drain(first_arrivals(run.stream("fact_meal_logs")), "quarantined_meals", store)
@@ -53,4 +54,5 @@ def daily_totals(run: StreamRun) -> DataFrame:
     meals = run.stream("fact_meal_logs").where("meal_date IS NOT NULL")
     day = ["user_id", "meal_date"]
     totals = with_densities(meals, run.static("dim_foods")).groupBy(day).agg(*exact_amounts())
-    return run.upsert(totals, "daily_nutrients", day)
+    totals = totals.withColumn("year_month", year_month("meal_date"))
+    return run.upsert(totals, "daily_nutrients", keyed_by_month(*day)).drop("year_month")

@@ -1,13 +1,15 @@
 """Running a stream into stored tables, exactly once."""
 
+import json
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.session import default_settings, is_local
-from tallyhouse.sources.stored import Layout, StoredTable
-from tallyhouse.sources.tables import read_stream, read_table
+from tallyhouse.sources.folders import Folder
+from tallyhouse.sources.stored import Batch, Layout, StoredTable
+from tallyhouse.sources.tables import read_stream, read_table, stream_input
 
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -31,7 +33,7 @@ class StreamRun:
     """One run of a streaming job, which begins where the last run into ``folder`` ended.
 
     It stops once it has caught up, unless ``poll_seconds`` tells it to keep looking for new files.
-    Progress and state are kept in ``folder``, beside the tables that they belong to.
+    Progress and state are kept in its subfolder ``progress``, beside the tables they belong to.
     """
 
     spark: SparkSession
@@ -39,9 +41,13 @@ class StreamRun:
     folder: str
     files_per_batch: int | None = None
     poll_seconds: int | None = None
+    progress: str = "_progress"
+    _inputs: list[str] = field(default_factory=list, init=False)
 
     def stream(self, name: str) -> DataFrame:
         """An input table as a stream."""
+        path = stream_input(self.spark, self.source, name)[0]
+        self._inputs.append(path.rpartition("/")[2])
         return read_stream(self.spark, self.source, name, self.files_per_batch)
 
     def static(self, name: str) -> DataFrame:
@@ -53,21 +59,25 @@ class StreamRun:
         return StoredTable(self.spark, self.folder, name)
 
     def drain(
-        self, changes: DataFrame, last_table: str, store: Callable[[DataFrame, int | None], None]
+        self, changes: DataFrame, last_table: str, store: Callable[[DataFrame, Batch | None], None]
     ) -> None:
-        """Pass each batch of new or changed rows, with its id, to ``store``.
+        """Pass the new or changed rows of each batch, and that batch, to ``store``.
 
-        ``store`` must add to its tables under that id, ending with ``last_table``. If Spark repeats
-        a batch after a failure, the tables that already have it ignore it. If no file has arrived
-        yet, an empty batch without an id creates the tables.
+        ``store`` must add to its tables under that batch, ending with ``last_table``. If Spark
+        repeats a batch after a failure, the tables that already have it ignore it. They refuse all
+        batches if the progress has been lost. If no file has arrived yet, empty rows without a
+        batch create the tables.
         """
+        progress = Folder(self.spark, f"{self.folder}/{self.progress}/{last_table}")
+        self._check_inputs(progress)
 
-        def store_once(batch: DataFrame, batch_id: int) -> None:
-            if self.table(last_table).has_batch(batch_id):
+        def store_once(rows: DataFrame, number: int) -> None:
+            batch = Batch(json.loads(progress.read_text("metadata"))["id"], number)
+            if self.table(last_table).has_batch(batch):
                 # The rows are stored already, but state advances only when a batch is computed.
-                batch.write.format("noop").mode("append").save()
+                rows.write.format("noop").mode("append").save()
             else:
-                store(batch, batch_id)
+                store(rows, batch)
 
         if self.poll_seconds is None:
             trigger = {"availableNow": True}
@@ -76,7 +86,7 @@ class StreamRun:
         with default_settings(self.spark, _state_settings(self.spark)):
             query = (
                 changes.writeStream.outputMode("update")
-                .option("checkpointLocation", f"{self.folder}/_progress/{last_table}")
+                .option("checkpointLocation", progress.path)
                 .trigger(**trigger)
                 .foreachBatch(store_once)
                 .start()
@@ -92,10 +102,18 @@ class StreamRun:
         self,
         changes: DataFrame,
         name: str,
-        key: list[str],
-        finish: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+        layout: Layout,
+        finish: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ) -> DataFrame:
         """Upsert each batch, after ``finish``, into one table, and return the table's rows."""
-        table, layout = self.table(name), Layout(key=tuple(key))
-        self.drain(changes, name, lambda batch, number: table.add(finish(batch), layout, number))
+        table = self.table(name)
+        self.drain(changes, name, lambda rows, batch: table.add(finish(rows), layout, batch))
         return table.read()
+
+    def _check_inputs(self, progress: Folder) -> None:
+        """A replaced input has new files, whose old rows the stream would take for new ones."""
+        inputs = ", ".join(sorted(set(self._inputs)))
+        if not progress.has("inputs"):
+            progress.add_text("inputs", inputs)
+        elif (earlier := progress.read_text("inputs")) != inputs:
+            raise ValueError(f"The input {earlier} was replaced; use a new output folder")

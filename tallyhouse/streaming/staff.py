@@ -1,10 +1,11 @@
 """The stream of payroll inserts."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators.cleaning import keep_first
-from tallyhouse.plans.staff.database import WORKING_TABLE, working_demographics
-from tallyhouse.sources.stored import StoredTable
+from tallyhouse.plans.staff import database
+from tallyhouse.plans.staff.database import EMPLOYEES, HIRES, WORKING_TABLE, working_demographics
+from tallyhouse.sources.stored import Batch, StoredTable
 from tallyhouse.streaming.runner import StreamRun
 
 _NAMES = ["first_name", "last_name"]
@@ -26,8 +27,26 @@ def add_new_hires(run: StreamRun) -> StoredTable:
     """
     table = working_demographics(run.spark, run.source, run.folder)
 
-    def store(inserted_jobs: DataFrame, batch_id: int | None) -> None:
-        table.add(new_hires(inserted_jobs, table.read()), batch_id=batch_id)
+    def store(inserted_jobs: DataFrame, batch: Batch | None) -> None:
+        table.add(new_hires(inserted_jobs, table.read()), batch=batch)
 
     run.drain(run.stream("employee_salary"), WORKING_TABLE, store)
     return table
+
+
+def hire_into_database(spark: SparkSession, folder: str, namespace: str) -> None:
+    """Add the unknown employees of new salary rows to a loaded database's own demographics.
+
+    They are also noted in its table ``new_hires``. Each load of the database has its own progress.
+    """
+    load = StoredTable(spark, folder, "employee_salary").location().rpartition("=")[2]
+    run = StreamRun(spark, folder, folder, progress=f"_progress/load-{load}")
+    employees = run.table(EMPLOYEES)
+
+    def store(inserted_jobs: DataFrame, batch: Batch | None) -> None:
+        hired = new_hires(inserted_jobs, employees.read())
+        run.table(HIRES).add(hired.select("employee_id"), batch=batch)
+        employees.add(hired.drop("is_new"), batch=batch)
+
+    run.drain(run.stream("employee_salary"), EMPLOYEES, store)
+    database.show_changes(spark, folder, namespace)

@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import week_start, year_month
+from tallyhouse.plans.star.model import keyed_by_month
 from tallyhouse.sources.scratch import cached
-from tallyhouse.sources.stored import Layout
+from tallyhouse.sources.stored import Batch, StoredTable
 from tallyhouse.streaming.runner import StreamRun
 
 _WEEK = ("user_id", "week_start")
-_LEDGER_LAYOUT = Layout(partition_by=("year_month",), key=("year_month", *_WEEK, "session_id"))
 
 
 def _session_progress(sessions: DataFrame, sets: DataFrame) -> DataFrame:
@@ -34,30 +34,34 @@ def _session_progress(sessions: DataFrame, sets: DataFrame) -> DataFrame:
     )
 
 
-def _totals_of_changed_weeks(ledger: DataFrame, changed: DataFrame) -> DataFrame:
-    """Add up again the weeks with a changed session, reading only their months of the ledger."""
+def _totals_of_changed_weeks(ledger: StoredTable, changed: DataFrame) -> DataFrame:
+    """Add up again the weeks with a changed session, merging only their rows of the ledger."""
     months = changed.selectExpr("collect_set(year_month)").first()[0]
-    totals = (
-        ledger.where(F.col("year_month").isin(months))
-        .groupBy(*_WEEK)
+
+    def in_changed_weeks(entries: DataFrame) -> DataFrame:
+        weeks = changed.select(*_WEEK).distinct()
+        return entries.where(F.col("year_month").isin(months)).join(weeks, list(_WEEK), "left_semi")
+
+    return (
+        ledger.read(in_changed_weeks)
+        .groupBy("year_month", *_WEEK)
         .agg(
             F.expr("count(*) AS sessions"),
             F.expr("sum(sets) AS total_sets"),
             F.expr("sum(volume) AS volume"),
         )
     )
-    return totals.join(changed.select(*_WEEK).distinct(), list(_WEEK), "left_semi")
 
 
 def weekly_totals(run: StreamRun) -> DataFrame:
     """Keep ``weekly_training`` current, by way of the per-session totals in ``session_ledger``."""
     ledger, weeks = run.table("session_ledger"), run.table("weekly_training")
 
-    def store(changed: DataFrame, batch_id: int | None) -> None:
+    def store(changed: DataFrame, batch: Batch | None) -> None:
         with cached(changed):
-            ledger.add(changed, _LEDGER_LAYOUT, batch_id)
-            weeks.add(_totals_of_changed_weeks(ledger.read(), changed), Layout(key=_WEEK), batch_id)
+            ledger.add(changed, keyed_by_month(*_WEEK, "session_id"), batch)
+            weeks.add(_totals_of_changed_weeks(ledger, changed), keyed_by_month(*_WEEK), batch)
 
     sessions, sets = run.stream("fact_workout_sessions"), run.stream("fact_workout_sets")
     run.drain(_session_progress(sessions, sets), "weekly_training", store)
-    return weeks.read()
+    return weeks.read().drop("year_month")

@@ -227,3 +227,24 @@ def test_a_folder_read_in_small_splits_gives_what_the_table_does(spark, source,
         assert tuples(jobs.food_dimension_build(spark, str(tmp_path), output=output)) == entries
     rejected = stored(spark, output, "dim_foods_rejects").drop("file_id")
     assert tuples(rejected) == [(f"{file_id:04d}.csv", *line) for file_id, _, *line in rejects]
+
+
+def test_every_file_of_a_folder_is_ingested_or_reported_under_its_name(spark, tmp_path, output):
+    names = ["foods/2025/d.csv", "Foods/B.CSV", "foods/c.tsv", "foods/a b+%41é.csv"]
+    contents = {name: f"name_food\nfood {number}\n,x\n" for number, name in enumerate(names)}
+    contents |= {"foods/empty.csv": "", "foods/e.xlsx": "PK", "drinks/f.csv": "a\nb", "g.csv": "a"}
+    source = tmp_path / "q1 final"
+    for name, content in contents.items():
+        path = source / "deliveries" / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_text(content.replace("name_food", "name_food,notes"))
+    foods = jobs.food_dimension_build(spark, str(source), output=output)
+    assert tuples(foods, "food_name") == [(f"food {number}",) for number in range(4)]
+    expected = [(name.partition("/")[2], "no_name") for name in names]
+    expected += [("e.xlsx", "not_a_text_file"), *((f"{n}.csv", "unknown_catalog") for n in "fg")]
+    reported = jobs.catalog_rejected_lines(spark, str(source))
+    for rejects in (reported, stored(spark, output, "dim_foods_rejects")):
+        assert tuples(rejects, "file_name", "reject_reason") == in_order(expected)
+    profile = tuples(jobs.catalog_file_profile(spark, str(source)))
+    assert len(profile) == len(contents)
+    assert profile[sorted(contents).index("foods/empty.csv")][1:] == ("utf-8", None, 0, 0, 0, 0)

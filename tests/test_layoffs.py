@@ -4,8 +4,18 @@ from datetime import date
 
 import pytest
 
+from tallyhouse.operators.cleaning import fill_from_peers
 from tallyhouse.plans.layoffs import cleaning, jobs
-from tests.support import assert_matches_statement, frame, records, stored, tuples, write_source
+from tallyhouse.session import session_settings
+from tests.support import (
+    AS_IF_LARGE,
+    assert_matches_statement,
+    frame,
+    records,
+    stored,
+    tuples,
+    write_source,
+)
 
 SUMMARIES = (
     "layoffs_clean",
@@ -96,7 +106,23 @@ def test_raw_reports_can_come_as_csv(spark, tmp_path):
     ]
 
 
-def test_a_company_is_found_in_any_spelling(spark, tmp_path):
-    source = write_source(tmp_path, layoffs=records("company", ("ACMÉ",), ("acme ",), (None,)))
-    found = jobs.layoffs_company_reports(spark, source, company="acme")
-    assert tuples(found, "company") == [("ACMÉ",)]
+def test_a_company_is_found_in_any_spelling_and_padded_only_once_standardised(spark, tmp_path):
+    reports = [("ACMÉ", "3/6/2023"), ("Acme", "3/6/2023"), ("acme ", "soon"), (None, None)]
+    source = write_source(tmp_path, layoffs=records("company layoff_date", *reports))
+    found = jobs.layoffs_company_lookup(spark, source, company="acme")
+    assert tuples(found, "row_state", "company", "layoff_date") == [
+        ("raw", "ACMÉ", "3/6/2023"),
+        ("raw", "Acme", "3/6/2023"),
+        ("standardised", "ACMÉ", "2023-03-06"),
+        ("standardised", "acme", None),
+    ]
+
+
+@pytest.mark.parametrize("settings", [{}, AS_IF_LARGE])
+@pytest.mark.parametrize(("merge_copies", "rows"), [(False, 6), (True, 2)])
+def test_filled_rows_do_not_depend_on_broadcasting(spark, settings, merge_copies, rows):
+    reports = records("company industry", ("Acme", "Retail"), *[("Acme", None)] * 5)
+    with session_settings(spark, settings):
+        given = frame(spark, "layoffs", reports)
+        filled = fill_from_peers(given, "industry", ["company"], merge_copies)
+        assert tuples(filled, "industry") == [("Retail",)] * rows

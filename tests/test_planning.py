@@ -4,7 +4,6 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tallyhouse.plans.nutrition.jobs import nutrition_targets
 from tallyhouse.plans.planning import jobs, profiles
 from tallyhouse.sources.tables import read_table
 from tests.awkward import awkward_tables
@@ -106,41 +105,6 @@ def test_daily_foods(spark, source):
         assert_count_is_likely(drawn.food_id.isin(lower_half).sum(), chances)
 
 
-def test_the_workout_plan_joins_up_days_rotation_pools_and_features(spark, sample):
-    day = ["user_id", "plan_date"]
-    plan = jobs.workout_plan(spark, sample, days=30).toPandas()
-    kept = jobs.training_day_sample(spark, sample, days=30).where("kept").toPandas()
-    expected = kept.merge(jobs.rotation_plan(spark, sample, days=30).toPandas())
-    workouts = plan.groupby([*day, "session_type"]).exercise_no.agg(["size", "max"]).reset_index()
-    assert len(workouts) == len(expected) == len(workouts.merge(expected))
-    assert set(workouts["size"]) == {4, 5, 6}
-    assert (workouts["size"] == workouts["max"]).all()
-    pools = jobs.session_exercise_pools(spark, sample).toPandas()
-    _assert_drawn_from_pools(plan, pools, day, "session_type", "exercise_id")
-
-    sized = plan.merge(jobs.profile_features(spark, sample).toPandas())
-    is_big_day = sized.session_type.isin(["Chest", "Back", "Legs"])
-    assert len(sized) == len(plan)
-    assert (sized.sets == sized.big_day_sets.where(is_big_day, sized.base_sets)).all()
-
-
-def test_the_meal_plan_spends_each_budget_on_eligible_foods(spark, source):
-    day = ["user_id", "meal_date"]
-    plan = _with_diet(jobs.meal_plan(spark, source, days=10).toPandas(), source)
-    pools = jobs.diet_food_pools(spark, source).toPandas()
-    _assert_drawn_from_pools(plan, pools, day, "diet", "food_id")
-    targets = nutrition_targets(spark, source).toPandas().dropna(subset="calorie_target")
-    spent = plan.groupby(day).allocated_kcal.sum().reset_index().merge(targets)
-    assert len(plan) == 8 * len(spent) == 80 * len(targets)
-    np.testing.assert_allclose(spent.allocated_kcal, np.floor(spent.calorie_target))
-
-    calories = _table(source, "dim_foods").set_index("food_id").calories_per_100g
-    density = plan.food_id.map(calories.where(calories > 0, calories.median()))
-    grams = np.clip(100 * plan.allocated_kcal / density, 20, 800)
-    np.testing.assert_allclose(plan.planned_grams, grams)
-    assert_count_is_likely((plan.meal_name == "Snack").sum(), [0.15] * len(plan))
-
-
 @pytest.mark.parametrize("job", [jobs.session_exercise_sample, jobs.daily_food_sample])
 def test_an_empty_catalog_gives_no_draws(spark, tmp_path, job):
     tables = {**awkward_tables(), "dim_foods": [], "dim_exercises": []}

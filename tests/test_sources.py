@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from tallyhouse.session import session_settings
 from tallyhouse.sources import scratch
 from tallyhouse.sources.formats import CSV
-from tallyhouse.sources.stored import Layout, StoredTable, publish
-from tallyhouse.sources.tables import read_table
+from tallyhouse.sources.stored import Batch, Layout, StoredTable, publish
+from tallyhouse.sources.tables import CSV_LINE_BREAKS_SETTING, read_table
 from tests.support import day, deliver, frame, tuples, write_source
 
 HEADER = "meal_log_id,user_id,meal_date,meal_name,food_id,grams"
@@ -53,6 +53,30 @@ def test_a_wrong_value_or_header_fails_the_read(spark, tmp_path, content):
         read_table(spark, str(tmp_path), "fact_meal_logs").collect()
 
 
+def test_one_csv_file_with_text_is_read_in_many_splits(spark, tmp_path):
+    lines = (f'{number},2,2025-01-01,"a, b",3,4.5\n' for number in range(5000))
+    (tmp_path / "fact_meal_logs.csv").write_text(f"{HEADER}\n{''.join(lines)}")
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "10000"}):
+        meals = read_table(spark, str(tmp_path), "fact_meal_logs")
+        assert meals.rdd.getNumPartitions() > 10
+        assert tuples(meals, "meal_log_id", "meal_name") == [(n, "a, b") for n in range(5000)]
+
+
+def test_line_breaks_in_outside_files_fail_unless_they_are_announced(spark, tmp_path):
+    (tmp_path / "layoffs.csv").write_text('a,b,c,d,e,f,g,h,i\n"Acme\nInc",,,,,,,,\n')
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        tuples(read_table(spark, str(tmp_path), "layoffs"), "company")
+    with session_settings(spark, {CSV_LINE_BREAKS_SETTING: "true"}):
+        assert tuples(read_table(spark, str(tmp_path), "layoffs"), "company") == [("Acme\nInc",)]
+
+
+@pytest.mark.parametrize("entry", ["dim_users", "dim_users.parquet"])
+def test_a_partitioned_folder_is_a_table(spark, tmp_path, entry):
+    users = frame(spark, "dim_users", [{"user_id": 1, "sex": "F"}, {"user_id": 2}])
+    users.withColumn("m", F.lit(1)).write.partitionBy("m", "sex").parquet(str(tmp_path / entry))
+    assert tuples(read_table(spark, str(tmp_path), "dim_users")) == tuples(users)
+
+
 def test_a_missing_table_is_reported(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="layoffs"):
         read_table(spark, str(tmp_path), "layoffs")
@@ -99,15 +123,18 @@ def test_a_failed_write_leaves_the_previous_version_whole(spark, output):
 
 def test_upserts_apply_in_order_and_a_batch_only_once(spark, output):
     table, layout = StoredTable(spark, output, "pairs"), Layout(key=("key",))
-    table.add(_pairs(spark, (1, "a"), (2, "b")), layout, batch_id=0)
-    table.add(_pairs(spark, (2, None), (3, "c")), layout, batch_id=1)
-    table.add(_pairs(spark), layout, batch_id=2)
+    table.add(_pairs(spark, (1, "a"), (2, "b")), layout, Batch("s", 0))
+    table.add(_pairs(spark, (2, None), (3, "c")), layout, Batch("s", 1))
+    table.add(_pairs(spark), layout, Batch("s", 2))
     expected = [(1, "a"), (2, None), (3, "c")]
     assert tuples(table.read()) == expected
     with pytest.raises(ValueError, match="compact"):
         table.location()
     table.compact()
-    table.add(_pairs(spark, (2, "repeated")), layout, batch_id=1)
+    table.add(_pairs(spark, (2, "repeated")), layout, Batch("s", 2))
+    for stray in (Batch("s", 1), Batch("other", 2), Batch("other", 3)):
+        with pytest.raises(ValueError, match="progress"):
+            table.add(_pairs(spark, (2, "stray")), layout, stray)
     assert tuples(table.read()) == tuples(spark.read.parquet(table.location())) == expected
 
 
@@ -122,7 +149,7 @@ def test_appended_rows_go_by_name_and_may_leave_columns_out(spark, output):
 
 
 def test_many_upserts_are_compacted_by_themselves(spark, output, monkeypatch):
-    monkeypatch.setattr("tallyhouse.sources.stored.MAX_UPSERTS_BEFORE_COMPACTION", 2)
+    monkeypatch.setattr("tallyhouse.sources.stored.MAX_CHANGES_BEFORE_FOLDING", 2)
     table = StoredTable(spark, output, "pairs")
     for value in "abc":
         table.add(_pairs(spark, (1, value)), Layout(key=("key",)))
@@ -130,6 +157,17 @@ def test_many_upserts_are_compacted_by_themselves(spark, output, monkeypatch):
     assert len(table.obsolete_folders()) == 3
 
 
+def test_appends_are_folded_without_rewriting_what_came_before(spark, output, monkeypatch):
+    monkeypatch.setattr("tallyhouse.sources.stored.MAX_CHANGES_BEFORE_FOLDING", 1)
+    start = set(publish(_pairs(spark, (0, "x")), output, "pairs").inputFiles())
+    table = StoredTable(spark, output, "pairs")
+    for key in range(1, 6):
+        table.add(_pairs(spark, (key, "x")))
+    files = set(table.read().inputFiles())
+    assert start < files and len({Path(name).parent for name in files}) == 3
+    assert tuples(table.read()) == [(key, "x") for key in range(6)]
+
+
 def test_storing_a_table_never_touches_an_input_of_the_same_name(spark, tmp_path):
     source = write_source(tmp_path, dim_users=[{"user_id": 1}])
     before = Path(source, "dim_users.parquet").read_bytes()

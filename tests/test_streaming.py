@@ -1,6 +1,7 @@
 """Streams give the batch answer whatever the arrival order, across restarts and failures."""
 
 import random
+import shutil
 import time
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
@@ -8,6 +9,7 @@ from functools import partial
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tallyhouse.plans.staff.jobs import hr_database_load, hr_database_purge
 from tallyhouse.sources.stored import StoredTable
 from tallyhouse.streaming import jobs
 from tests.awkward import awkward_tables
@@ -87,6 +89,35 @@ def test_a_late_meal_rewrites_only_its_own_day(spark, tmp_path, output):
     assert tuples(written, "meal_date") == [(day(-900),)]
 
 
+def test_folding_late_rows_leaves_other_months_alone(spark, tmp_path, output, monkeypatch):
+    def run(*offsets):
+        meals = records("user_id meal_date", *((1, day(offset)) for offset in offsets))
+        deliver(tmp_path, "fact_meal_logs", meals)
+        return jobs.stream_daily_macros(spark, str(tmp_path), output=output)
+
+    def folders(totals, month):
+        return {name.rpartition("/")[0] for name in totals.inputFiles() if f"={month}/" in name}
+
+    monkeypatch.setattr("tallyhouse.sources.stored.MAX_CHANGES_BEFORE_FOLDING", 2)
+    deliver(tmp_path, "dim_foods", [])
+    first, second, third = run(-1, 0), run(-1), run(-1)
+    assert [len(folders(totals, "2024-12")) for totals in (first, second, third)] == [1, 2, 1]
+    assert folders(third, "2025-01") == folders(first, "2025-01") != set()
+    assert tuples(third, "meal_date", "meal_rows") == [(day(-1), 3), (day(0), 1)]
+
+
+@pytest.mark.parametrize("job", [jobs.stream_meal_ingest, jobs.stream_daily_macros])
+def test_tables_refuse_a_stream_that_has_lost_its_progress(spark, tmp_path, output, job):
+    deliver(tmp_path, "dim_users", [])
+    deliver(tmp_path, "dim_foods", [])
+    deliver(tmp_path, "fact_meal_logs", records("meal_log_id meal_date", (1, day(0))))
+    job(spark, str(tmp_path), output=output)
+    copy = shutil.copytree(output, tmp_path / "copy", ignore=shutil.ignore_patterns("_progress"))
+    deliver(tmp_path, "fact_meal_logs", records("meal_log_id meal_date", (2, day(0))))
+    with pytest.raises(StreamingQueryException, match="use a new output folder"):
+        job(spark, str(tmp_path), output=str(copy))
+
+
 def test_a_polling_stream_picks_up_files_until_it_is_stopped(spark, tmp_path, output):
     deliver(tmp_path, "dim_users", [{"user_id": 1}])
     (tmp_path / "fact_body_metrics.parquet").mkdir()
@@ -140,3 +171,37 @@ def test_only_a_new_salary_row_brings_a_retiree_back(spark, tmp_path, output):
     assert run() == run() == [(2, 59), (3, None)]
     _pay(tmp_path, (1, "Ada", "Dorn"))
     assert run() == [(1, None), (2, 59), (3, None)]
+
+
+def test_a_stream_reads_a_stored_table_until_that_is_replaced(spark, tmp_path, output):
+    def load_and_hire():
+        hr_database_load(spark, str(tmp_path), output=output, namespace="streamed")
+        return jobs.hr_new_hire_stream(spark, output, output=output)
+
+    deliver(tmp_path, "employee_demographics", [])
+    _pay(tmp_path, (1, "Ada", "Dorn"))
+    assert tuples(load_and_hire(), "employee_id") == [(1,)]
+    with pytest.raises(ValueError, match="was replaced"):
+        load_and_hire()
+
+
+def test_hires_and_purges_change_the_loaded_table_itself(spark, tmp_path, output):
+    def figures(staff):
+        in_database = spark.table("office.employee_demographics")
+        assert tuples(in_database) == tuples(staff.drop("is_new", "jobs"))
+        return tuples(staff, "employee_id", "is_new", "jobs")
+
+    def load():
+        return jobs.hr_database_lifecycle(spark, str(tmp_path), output=output, namespace="office")
+
+    people = (1, 60, None), (2, 59, None), (3, 70, "too long to load")
+    deliver(tmp_path, "employee_demographics", records("employee_id age gender", *people))
+    _pay(tmp_path, (1, "Ada", "Dorn"), *[(3, "Bo", "Zell")] * 2, (4, "x" * 51, "Orr"))
+    loaded = [(2, False, 0), (3, True, 2)]
+    assert figures(load()) == loaded
+    assert figures(jobs.hr_database_hire(spark, output, namespace="office")) == loaded
+    spark.sql("INSERT INTO office.employee_salary VALUES (5, 'Cy', 'Ames', NULL, NULL, NULL)")
+    assert figures(jobs.hr_database_hire(spark, output, namespace="office"))[2:] == [(5, True, 1)]
+    left = hr_database_purge(spark, output, namespace="office", retirement_age=59)
+    assert figures(left) == [(3, True, 2), (5, True, 1)]
+    assert figures(load()) == loaded
