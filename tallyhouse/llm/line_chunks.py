@@ -3,6 +3,8 @@
 A rolling hash runs over the hashes of a text's lines, and a chunk ends where it has a local
 minimum. Boundaries thus depend on nearby lines only, so a passage is cut alike wherever it stands,
 and every chunk has at least two lines, three on average.
+
+The repeated chunks grow with the corpus, so they are never broadcast and every size has one plan.
 """
 
 from functools import reduce
@@ -64,7 +66,7 @@ def repeated_chunks(documents: DataFrame, window: int = 2) -> DataFrame:
     """
     chunks = line_chunks(documents, window).withColumn("fingerprint", F.xxhash64("chunk"))
     counts = stage(count_keys(chunks, ["fingerprint"]).where("rows > 1"))
-    balance = {"row_id": _PLACE, "hot": hot_keys(counts, ["fingerprint"])}
+    balance = {"row_id": _PLACE, "hot": hot_keys(counts, ["fingerprint"]), "may_broadcast": False}
     nominated = stage(lookup(chunks, counts, ["fingerprint"], "left_semi", **balance))
     firsts = nominated.groupBy("fingerprint", F.col("chunk").alias("original")).agg(
         F.min(F.struct(*_PLACE)).alias("first_place")
@@ -103,7 +105,7 @@ def remove_repeated_lines(documents: DataFrame, window: int = 2) -> DataFrame:
     )
     return (
         keyed_rows(documents)
-        .join(removals, "key", "left")
+        .join(removals.hint("merge"), "key", "left")
         .withColumn("parts", F.when(F.col("gone").isNotNull(), F.split("row.text", "\n")))
         .select(row.alias("row"))
         .select("row.*")
