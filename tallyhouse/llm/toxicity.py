@@ -29,6 +29,7 @@ _NO_TERM = 0
 # A term is kept if the G statistic of its counts reaches this, which chance does once in 100,000.
 _EVIDENCE = 19.5
 _STEPS, _STEP_ROWS, _LEARNING_RATE = 1500, 256, 0.05
+_WEIGHT_PENALTY, _VECTOR_PENALTY = 0.1, 10.0
 _CELLS_AT_ONCE = 1 << 21
 
 
@@ -119,19 +120,20 @@ def _steps(rows: int, seed: int) -> Iterator[tuple[np.ndarray, float]]:
 def _fit(
     vocabulary: np.ndarray, counts: np.ndarray, toxic: np.ndarray, factors: int, seed: int
 ) -> ToxicityModel:
-    """Minimize the log loss, with a Laplace prior on weights and a normal one on vectors."""
+    """Minimize the log loss, with normal priors that are tighter on vectors than on weights."""
     shape = (len(vocabulary), 1 + factors)
     flat = np.random.default_rng(seed).normal(0, 0.01, 1 + shape[0] * shape[1]).astype(np.float32)
     flat[0] = np.log((toxic.sum() + 0.5) / (len(toxic) - toxic.sum() + 1))
     model = ToxicityModel(vocabulary, flat[:1], flat[1:].reshape(shape))
     optimizer = Adam(flat)
+    penalties = np.array([_WEIGHT_PENALTY, *[_VECTOR_PENALTY] * factors])
     for rows, rate in _steps(len(toxic), seed):
         probabilities, inputs, sums = model.forward(counts[rows])
         errors = (probabilities - toxic[rows]).astype(np.float32) / len(rows)
         sums[:, 0] = 1
         gradient = inputs.T @ (errors[:, None] * sums)
-        gradient[:, 1:] += (10 / len(toxic) - errors @ inputs**2)[:, None] * model.weights[:, 1:]
-        gradient[:, 0] += np.sign(model.weights[:, 0]) / (2 * len(toxic))
+        gradient[:, 1:] -= (errors @ inputs**2)[:, None] * model.weights[:, 1:]
+        gradient += penalties / len(toxic) * model.weights
         optimizer.step(np.append(errors.sum(), gradient), rate)
     return ToxicityModel(vocabulary, model.bias.astype(float), model.weights.astype(float))
 
