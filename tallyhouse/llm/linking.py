@@ -39,9 +39,8 @@ def deal_into_tiles(members: DataFrame, groups: DataFrame, on: Sequence[str]) ->
     ``groups`` has each group's number of ``rows`` and of ``blocks``. Two members of one block are
     to be compared in that block's own tile, all others in the tile of their two blocks.
     """
-    sized = lookup(
-        members, groups.select(*on, "blocks"), on, "inner", row_id=["key"], hot=hot_keys(groups, on)
-    )
+    balance = {"row_id": ["key"], "hot": hot_keys(groups, on), "may_broadcast": False}
+    sized = lookup(members, groups.select(*on, "blocks"), on, "inner", **balance)
     return (
         sized.withColumn("block", F.pmod(F.xxhash64("key"), "blocks").cast("int"))
         .withColumn("other", F.expr("explode(sequence(0, int(blocks) - 1))"))
