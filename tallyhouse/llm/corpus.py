@@ -19,8 +19,11 @@ def read_corpus_table(spark: SparkSession, source: str, name: str) -> DataFrame:
 
 
 def row_key(row_id: str, *content: Column | str) -> Column:
-    """The key of a row with this id column and content."""
-    return F.struct(F.col(row_id).cast("bigint").alias("id"), F.hash(*content).alias("version"))
+    """The key of a row with this id column and content.
+
+    It has the very type of a stored key, so that a join with one can reuse a shuffle.
+    """
+    return F.struct(row_id, F.hash(*content)).cast(KEY_TYPE)
 
 
 def whole_text(column: str = "text") -> Column:
