@@ -28,7 +28,7 @@ def _with_extents(
     groups: DataFrame, key: Sequence[str], extents: DataFrame, item: str, draws: int, seed: int
 ) -> DataFrame:
     """Add where each group's pool lies, random ``_bits``, and whether draws ``_use_up`` items."""
-    return lookup(groups, extents, ["pool"], "inner").withColumns(
+    return lookup(groups, extents, ["pool"], "inner", row_id=key).withColumns(
         {"_bits": random_bits(seed, item, key), "_use_up": F.col("pool_size") >= draws}
     )
 

@@ -63,7 +63,7 @@ class Folder:
 
     def add_file(self, name: str, content: bytes) -> None:
         """Add a small file that appears whole or not at all."""
-        draft = self._entry(f"{name}.draft")
+        draft = self._entry(f"{name}.draft-{uuid.uuid4().hex}")
         stream = self._file_system.create(draft, False)
         try:
             stream.write(content)

@@ -168,11 +168,14 @@ class StoredTable:
         return rows.selectExpr(*(f"`{name}`" for name in schema.names))
 
     def _fold(self, commit: _Commit) -> None:
-        """Fold changes only with others of their rank, so that a row is rewritten rarely."""
+        """Fold changes that were folded equally often before, so that a row is rewritten rarely."""
         for folds in count():
-            alike = [part for part in commit.parts if part.folds == folds]
-            piles = Counter(part.partition for part in alike)
-            due = [part for part in alike if piles[part.partition] > MAX_CHANGES_BEFORE_FOLDING]
+            piles = Counter(part.partition for part in commit.parts if part.folds == folds)
+            full = {name for name, size in piles.items() if size > MAX_CHANGES_BEFORE_FOLDING}
+            # Any newer changes go along, or the folded rows would seem newer than they.
+            due = [
+                part for part in commit.parts if part.partition in full and 0 <= part.folds <= folds
+            ]
             if not due:
                 return
             kept = [part for part in commit.parts if part not in due]
