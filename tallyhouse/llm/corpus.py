@@ -27,8 +27,8 @@ def row_key(row_id: str, *content: Column | str) -> Column:
 
 
 def whole_text(column: str = "text") -> Column:
-    """The text, empty in place of null."""
-    return F.coalesce(F.col(column).cast("string"), F.lit(""))
+    """The text, empty in place of null, and with U+FFFD in place of bytes that are not UTF-8."""
+    return F.coalesce(F.make_valid_utf8(F.col(column).cast("string")), F.lit(""))
 
 
 def document_key() -> Column:

@@ -3,7 +3,7 @@
 A text is its words, split at white space with A to Z lower-cased, and an end. The model reads each
 word as its subword ids, so it can spell any word and needs no unknown token.
 
-Training makes one pass over all training texts, in rounds of growing size. In a round every
+Training makes one pass over all training texts, in legs of growing size. In each leg every
 partition descends from the same weights, and Spark averages the results.
 """
 
@@ -29,9 +29,9 @@ from tallyhouse.llm.tasks import Columns, map_batches, map_partitions, stage
 from tallyhouse.llm.vocabulary import Vocabulary
 from tallyhouse.llm.words import WHITE_SPACE, Words, split_words
 
-# The rounds' shares of the documents. A short first round settles what each weight is for, so
+# The legs' shares of the documents. A short first leg settles what each weight is for, so
 # that the partitions' results can be averaged later.
-_ROUND_EDGES = (0, 1, 8)
+_LEG_EDGES = (0, 1, 8)
 # Steps start small and bold, which matters on little text, and grow larger and more careful.
 _FIRST_STEP_WINDOWS, _STEP_WINDOWS = 32, 512
 _LEARNING_RATE, _SLOWING_STEPS = 0.05, 100
@@ -113,7 +113,7 @@ def _descend(
         yield [seen], [network.weights]
 
 
-def _train_round(texts: DataFrame, speller: Broadcast, network: Network) -> Network:
+def _train_leg(texts: DataFrame, speller: Broadcast, network: Network) -> Network:
     descend = partial(_descend, speller, network)
     means = (
         map_partitions(texts, descend, "windows bigint, weights array<float>")
@@ -140,10 +140,10 @@ def train_language_model(
     shared = documents.sparkSession.sparkContext.broadcast(speller)
     subwords = SubwordTable(_subword_counts(words, shared), shape)
     network = Network(shape, subwords, shape.random_weights())
-    draw = F.pmod(F.xxhash64("doc_id"), F.lit(_ROUND_EDGES[-1]))
-    for low, high in list(pairwise(_ROUND_EDGES)) * epochs:
+    draw = F.pmod(F.xxhash64("doc_id"), F.lit(_LEG_EDGES[-1]))
+    for low, high in list(pairwise(_LEG_EDGES)) * epochs:
         share = texts.where(draw.between(low, high - 1)).select("text")
-        network = _train_round(share, shared, network)
+        network = _train_leg(share, shared, network)
     return LanguageModel(network, speller, words)
 
 

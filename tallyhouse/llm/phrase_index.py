@@ -7,7 +7,6 @@ Words are the runs of digits, ASCII letters and non-ASCII characters, with A to
 """
 
 from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -35,7 +34,6 @@ from tallyhouse.llm.words import NON_ALPHANUMERIC, split_words
 # No word is empty. This term's postings are the offsets of its segment's documents.
 _DOCUMENT_TERM = ""
 _INDEX = f"segment bigint, term string, frequency int, postings binary, keys array<{KEY_TYPE}>"
-_MATCHES = f"key {KEY_TYPE}, phrase_id bigint, start int, end int"
 _CANDIDATES_AT_ONCE = 1 << 20
 
 
@@ -112,7 +110,7 @@ def _match(
     """Rows of (phrase, start, end) for the phrases whose rarest words are ``terms[rarest]``."""
 
     def walk(word: np.ndarray, position: np.ndarray, direction: int) -> tuple[np.ndarray, ...]:
-        """Follow the phrase to one end. Gives the rows that get there, and their position."""
+        """Follow phrases to one end: whether each gets there, where, and which phrase it is."""
         phrase = np.searchsorted(offsets, word, "right") - 1
         steps = offsets[phrase + 1] - 1 - word if direction > 0 else word - offsets[phrase]
         reached, alive = position.copy(), np.ones(len(word), bool)
@@ -124,6 +122,7 @@ def _match(
             alive[moving] = np.abs(reached[moving] - position[moving]) <= step + slop
         return alive, reached, phrase
 
+    # From the rarest word to the end, back to the start and forward again gives a shortest match.
     word = np.repeat(rarest, postings.frequencies[terms[rarest]])
     alive, last, phrase = walk(word, postings.of(terms[rarest]), 1)
     alive, first, phrase = walk(offsets[phrase[alive] + 1] - 1, last[alive], -1)
@@ -132,7 +131,7 @@ def _match(
     return np.unique(np.column_stack([phrase, first, last + 1]), axis=0)
 
 
-def _search_segment(slop: int, result: pa.Schema, lists: pa.Table, phrases: pa.Table) -> pa.Table:
+def _search_segment(lists: pa.Table, phrases: pa.Table, slop: int, result: pa.Schema) -> pa.Table:
     if not phrases.num_rows:
         return result.empty_table()
     (lists,), (phrases,) = (table.combine_chunks().to_batches() for table in (lists, phrases))
@@ -175,7 +174,7 @@ def search_phrases(
     ``block_phrases``. There its rarest list gives candidates, which the others narrow down.
     """
     prepare_workers(index.sparkSession)
-    phrases = phrases.where("size(words) > 0").selectExpr("bigint(phrase_id) AS phrase_id", "words")
+    phrases = phrases.where("size(words) > 0").select("phrase_id", "words")
     blocks = phrases.count() // block_phrases + 1
     phrases = stage(phrases.distinct().withColumn("block", F.pmod(F.hash("words"), F.lit(blocks))))
     phrase_terms = phrases.select("*", F.explode(F.array_distinct("words")).alias("term"))
@@ -192,10 +191,11 @@ def search_phrases(
         .join(occurrences, ["block", "term"])
     )
     tile = ("segment", "block")
-    search = partial(_search_segment, slop, to_arrow_schema(StructType.fromDDL(_MATCHES)))
+    schema = f"key {KEY_TYPE}, phrase_id {dict(phrases.dtypes)['phrase_id']}, start int, end int"
+    result = to_arrow_schema(StructType.fromDDL(schema))
     return (
         lists.select(*tile, "term", "frequency", "postings", "keys")
         .groupBy(*tile)
         .cogroup(routed.select(*tile, "phrase_id", "words").groupBy(*tile))
-        .applyInArrow(lambda lists, phrases: search(lists, phrases), _MATCHES)
+        .applyInArrow(lambda own, asked: _search_segment(own, asked, slop, result), schema)
     )
