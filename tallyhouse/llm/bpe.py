@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import list_array, list_offsets, offsets_of, run_offsets
-from tallyhouse.llm.corpus import KEY_TYPE, keyed_texts
+from tallyhouse.llm.corpus import KEY_TYPE, key_numbers, keyed_texts
 from tallyhouse.llm.tasks import Columns, map_batches, map_groups, map_texts, prepare_workers
 from tallyhouse.llm.vocabulary import Vocabulary
 from tallyhouse.operators.partitioning import spread_for_expansion
@@ -95,9 +95,8 @@ def _join_leaves(
 ) -> Iterator[Columns]:
     encodings = leaves["ids"].to_numpy(zero_copy_only=False)
     number = leaves["leaf"].to_numpy()
-    keys = (field.fill_null(-1).to_numpy() for field in leaves["key"].flatten())
     rows, joined = [], []
-    for start, end in pairwise(np.union1d(offsets, run_offsets(*keys))):
+    for start, end in pairwise(np.union1d(offsets, run_offsets(key_numbers(leaves["key"])))):
         repeats = np.count_nonzero(number[start:end] == 0)
         rows += [start] * repeats
         joined += [concatenate(vocabulary.value, encodings[start:end:repeats])] * repeats

@@ -5,6 +5,8 @@ empty one. Results find their way back to a row by its ``key``, the id together
 content, so ids may be null or repeated. Keys order rows by id, nulls first.
 """
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +28,13 @@ def row_key(row_id: str, *content: Column | str) -> Column:
     return F.struct(row_id, F.hash(*content)).cast(KEY_TYPE)
 
 
+def key_numbers(keys: pa.Array) -> np.ndarray:
+    """Integers that are equal exactly where the keys in a batch are."""
+    ids, versions = keys.flatten()
+    id_numbers = ids.dictionary_encode(null_encoding="encode").indices.to_numpy()
+    return (id_numbers.astype(np.int64) << 32) + versions.to_numpy()
+
+
 def whole_text(column: str = "text") -> Column:
     """The text, empty in place of null, and with U+FFFD in place of bytes that are not UTF-8."""
     return F.coalesce(F.make_valid_utf8(F.col(column).cast("string")), F.lit(""))

@@ -32,7 +32,7 @@ from tallyhouse.llm.arrays import (
     ranges,
     run_offsets,
 )
-from tallyhouse.llm.corpus import KEY_TYPE, keyed_texts
+from tallyhouse.llm.corpus import KEY_TYPE, key_numbers, keyed_texts
 from tallyhouse.llm.suffixes import longest_previous_factors
 from tallyhouse.llm.tasks import Columns, map_groups, map_partitions, map_texts, stage
 from tallyhouse.llm.words import SpanHasher
@@ -42,11 +42,12 @@ from tallyhouse.operators.joins import count_keys, hot_keys, lookup
 _LATER_COPY, _FIRST_COPY, _UNDECIDED = range(3)
 
 _RUNS = f"key {KEY_TYPE}, runs array<struct<anchor: bigint, start: int, end: int>>"
+_FILLED_RUNS = f"key {KEY_TYPE}, start int, anchor bigint, parts bigint, content binary"
 _FINDINGS = f"key {KEY_TYPE}, start int, end int, finding int, content binary"
 _CLEANED = "doc_id bigint, n_bytes bigint, spans array<struct<start: int, end: int>>, kept binary"
 _BYTES_IN_CACHE = 1 << 15
 _WINDOWS_AT_ONCE = 1 << 12
-_CUTTING_BYTES = 1 << 20
+_CUTTING_BYTES = 1 << 18
 
 
 def _runs(data: np.ndarray, text_starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -88,14 +89,28 @@ def _find_runs(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Colum
         yield texts["key"], list_array(runs, np.searchsorted(text[fits], np.arange(len(offsets))))
 
 
+def _classify(
+    suffixes: np.ndarray, document: np.ndarray, start: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The finding for each window at these places, and which windows have no copy before them."""
+    length = suffixes.shape[1]
+    factor, source = longest_previous_factors(suffixes, length)
+    matched = np.flatnonzero(factor >= length)
+    source = source[matched]
+    # A repeated row matches its twin, of which neither is the later one.
+    is_twin = (document[matched] == document[source]) & (start[matched] <= start[source])
+    finding = np.full(len(suffixes), _UNDECIDED)
+    finding[source] = _FIRST_COPY
+    finding[matched[~is_twin]] = _LATER_COPY
+    return finding, np.flatnonzero(factor < length)
+
+
 def _compare_windows(length: int, runs: pa.RecordBatch, offsets: np.ndarray) -> Iterator[Columns]:
     """The findings for runs that are grouped by part and in corpus order within each."""
     data, edges = flat_bytes(runs["content"])
     windows = sliding_window_view(data, length)
     counts = np.diff(edges) - length + 1
-    run_start = runs["start"].to_numpy()
-    keys = np.column_stack([field.fill_null(-1).to_numpy() for field in runs["key"].flatten()])
-    document = binary_rows(keys).dictionary_encode().indices.to_numpy()
+    run_start, document = runs["start"].to_numpy(), key_numbers(runs["key"])
     is_split = runs["parts"].to_numpy() > 1
     # Parts of different anchors share no window and may share a suffix array. Two parts of one
     # anchor may not, as their runs are not in order.
@@ -103,28 +118,16 @@ def _compare_windows(length: int, runs: pa.RecordBatch, offsets: np.ndarray) ->
     spans = []
     for parts in portions(sizes, _WINDOWS_AT_ONCE):
         own = slice(offsets[parts.start], offsets[parts.stop])
-        run = own.start + owners(counts[own])
-        step = ranges(0, counts[own])
-        start = run_start[run] + step
-        suffixes = windows[edges[run] + step]
-        factor, source = longest_previous_factors(suffixes, length)
-
-        is_later = factor >= length
-        is_copied = np.zeros(len(run), bool)
-        is_copied[source[is_later]] = True
-        # A repeated row matches its twin, of which neither is the later one.
-        twins = np.flatnonzero(is_later & (start <= start[source]))
-        is_later[twins] = document[run[twins]] != document[run[source[twins]]]
-
-        finding = np.where(is_later, _LATER_COPY, np.where(is_copied, _FIRST_COPY, _UNDECIDED))
+        run, step = own.start + owners(counts[own]), ranges(0, counts[own])
+        start, suffixes = run_start[run] + step, windows[edges[run] + step]
+        finding, firsts = _classify(suffixes, document[run], start)
         alike = run_offsets(run, finding)
         decided = finding[alike[:-1]] != _UNDECIDED
-        first, last = alike[:-1][decided], alike[1:][decided] - 1
-        spans.append((run[first], start[first], start[last] + length, finding[first]))
+        low, high = alike[:-1][decided], alike[1:][decided] - 1
+        spans.append((run[low], start[low], start[high] + length, finding[low]))
         if is_split[own.start]:
-            rest = np.flatnonzero(factor < length)
-            place = runs["key"].take(run[rest]), start[rest], start[rest] + length
-            yield *place, np.full(len(rest), _UNDECIDED), binary_rows(suffixes[rest])
+            place = runs["key"].take(run[firsts]), start[firsts], start[firsts] + length
+            yield *place, np.full(len(firsts), _UNDECIDED), binary_rows(suffixes[firsts])
     run, *span = map(np.concatenate, zip(*spans))
     yield runs["key"].take(run), *span, pa.nulls(len(run), pa.binary())
 
@@ -137,14 +140,21 @@ def _with_repeated_anchors(runs: DataFrame, part_runs: int) -> DataFrame:
     return lookup(runs, parts, ["anchor"], "inner", row_id=["key", "start"], hot=hot)
 
 
+def _fill_runs(texts: pa.RecordBatch) -> Columns:
+    data, offsets = flat_bytes(texts["text"])
+    text = owners(np.diff(list_offsets(texts["runs"])))
+    anchor, start, end, parts = texts["runs"].flatten().flatten()
+    sizes = end.to_numpy() - start.to_numpy()
+    content = binary_array(data[ranges(offsets[text] + start.to_numpy(), sizes)], offsets_of(sizes))
+    return texts["key"].take(text), start, anchor, parts, content
+
+
 def _candidate_runs(texts: DataFrame, length: int, part_runs: int) -> DataFrame:
     runs = stage(map_partitions(texts, partial(_find_runs, length), _RUNS))
     repeated = _with_repeated_anchors(runs.select("key", F.inline("runs")), part_runs)
     run = F.struct("anchor", "start", "end", "parts")
-    wanted = stage(repeated.groupBy("key").agg(F.array_distinct(F.collect_list(run)).alias("runs")))
-    placed = texts.join(wanted, "key").select("key", "text", F.inline("runs"))
-    content = F.expr("substring(text, start + 1, end - start)")
-    return placed.select("key", "start", "anchor", "parts", content.alias("content"))
+    wanted = stage(repeated.groupBy("key").agg(F.collect_set(run).alias("runs")))
+    return map_texts(texts.join(wanted, "key"), _fill_runs, _FILLED_RUNS, _CUTTING_BYTES)
 
 
 def _findings(texts: DataFrame, length: int, part_runs: int) -> DataFrame:
