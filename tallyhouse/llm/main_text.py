@@ -32,7 +32,7 @@ _LIST_TAGS = frozenset("dd dl dt li ol table tbody td th thead tr ul".split())
 _LAYOUT = "#layout"
 _KNOWN = _TEXT_TAGS | _LIST_TAGS | {*markup.WORDS, markup.FURNITURE}
 _PRIOR_TOKENS = 20
-_LEAST_WEIGHT, _GREATEST_WEIGHT = 0.01, 6.0
+_WORD_WEIGHTS, _TAG_WEIGHTS = (0.01, 6.0), (-6.0, -0.25)
 
 
 def _features(page: markup.Page, use_mark: bool) -> Iterator[Feature]:
@@ -45,6 +45,8 @@ def _features(page: markup.Page, use_mark: bool) -> Iterator[Feature]:
 
 def _expected_share(name: str, zone: str) -> float:
     """The share of such tokens that is taken to be content before any page is seen."""
+    if name == markup.LINKED_WORD:
+        return 0.001
     if zone != "rim":
         return {"article": 0.999, "outside": 0.001, "core": 0.95}[zone]
     if name in _LIST_TAGS or name == "a":
@@ -67,9 +69,9 @@ class TokenWeights:
         # the say however many tokens were seen.
         prior = _PRIOR_TOKENS + (seen if zone in ("core", "rim") else 0)
         share = (content + prior * expected) / (seen + prior)
-        sign = 1 if name in markup.WORDS else -1
-        strength = sign * math.log(share / (1 - share))
-        return sign * min(max(strength, _LEAST_WEIGHT), _GREATEST_WEIGHT)
+        log_odds = math.log(share / (1 - share))
+        low, high = _WORD_WEIGHTS if name in markup.WORDS else _TAG_WEIGHTS
+        return min(max(log_odds, low), high)
 
 
 def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -78,8 +80,10 @@ def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for page in map(markup.read_page, batch["html"].to_pylist()):
             for use_mark in (True, False) if page.article is not None else ():
                 for place, feature in enumerate(_features(page, use_mark)):
-                    seen[feature] += page.tokens[place].count
-                    content[feature] += page.tokens[place].count * (place in page.article)
+                    name, count, _ = page.tokens[place]
+                    is_content = place in page.article and name != markup.LINKED_WORD
+                    seen[feature] += count
+                    content[feature] += count * is_content
     if seen:
         yield *zip(*seen), list(content.values()), list(seen.values())
 
@@ -113,7 +117,7 @@ def _extract(weights: TokenWeights, pages: pa.RecordBatch) -> Columns:
     for page in map(markup.read_page, pages["html"].to_pylist()):
         scored = zip(page.tokens, map(weight, _features(page, use_mark=True)))
         region = best_region(token.count * each for token, each in scored)
-        texts.append(markup.render(page.tokens[region]))
+        texts.append(markup.render(page.tokens, region))
     return pages["page_id"], pages["url"], texts
 
 

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from html.parser import HTMLParser
 from typing import NamedTuple
 
+# A linked word lies in a link outside any paragraph, as those of menus do.
 WORD, LINKED_WORD, HEADLINE_WORD = WORDS = "#word", "#linked", "#headline"
 FURNITURE = "#furniture"
 
@@ -33,12 +34,13 @@ _ENDED_BY_SIBLING = {
 # Elements, roles, classes and ids by which pages mark what surrounds their article.
 _FURNITURE_TAGS = frozenset("aside button dialog footer form menu nav select textarea".split())
 _FURNITURE_NAMES = frozenset(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments "
+    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs byline comment comments "
     "complementary consent contentinfo cookie cookies dialog footer masthead menu modal nav navbar "
     "navigation newsletter notice pagination popup promo related share sidebar social sponsor "
     "sponsored subscribe widget".split()
 )
 _NAME_PART = re.compile(r"[A-Za-z][a-z]*")
+_MARKUP_START = re.compile(r"<[A-Za-z!/?]")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # No code point, and possibly more digits than Python will convert.
 _HUGE_REFERENCE = re.compile(r"&#[0-9]{100,};?")
@@ -115,7 +117,9 @@ class _Reader(HTMLParser):
 
     def read(self, html: str) -> Page:
         self.feed(_HUGE_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html))
-        self.close()
+        # A tag or comment that the page's end cuts off is no text, though closing would make it so.
+        if not _MARKUP_START.match(self.rawdata):
+            self.close()
         while len(self._stack) > 1:
             self._close_last()
         (whole,) = self._stack
@@ -140,7 +144,8 @@ class _Reader(HTMLParser):
             attributes = dict(attrs)
             is_main = tag == "main" or attributes.get("role") == "main"
             is_masthead = tag == "header" and not (self._open["article"] or self._open["main"])
-            is_furniture = is_masthead or _is_furniture(tag, attributes)
+            is_reply = tag == "article" and self._open["article"] > 0
+            is_furniture = is_masthead or is_reply or _is_furniture(tag, attributes)
             self._stack.append(_Element(tag, len(self._tokens), is_furniture, is_main))
             self._open[tag] += 1
         self._tokens.append(token)
@@ -156,7 +161,8 @@ class _Reader(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         count = len(data.split())
-        name = HEADLINE_WORD if self._open["h1"] else LINKED_WORD if self._open["a"] else WORD
+        is_linked = self._open["a"] and not self._open["p"]
+        name = HEADLINE_WORD if self._open["h1"] else LINKED_WORD if is_linked else WORD
         self._tokens.append(Token(name, count, data.replace("\n", " ")))
         if name != LINKED_WORD:
             self._stack[-1].words += count
@@ -205,7 +211,12 @@ def read_page(html: str) -> Page:
     return _Reader().read(html)
 
 
-def render(tokens: list[Token]) -> str:
-    """The tokens' text: a line per block, with single spaces between words."""
-    blocks = "".join(token.text for token in tokens).split("\n")
+def render(tokens: list[Token], region: slice) -> str:
+    """The text of the blocks that a region touches: a line each, with single spaces."""
+    start, end = region.start, region.stop
+    while 0 < start < end and tokens[start - 1].text != "\n":
+        start -= 1
+    while start < end < len(tokens) and tokens[end].text != "\n":
+        end += 1
+    blocks = "".join(token.text for token in tokens[start:end]).split("\n")
     return "\n".join(" ".join(words) for block in blocks if (words := block.split()))

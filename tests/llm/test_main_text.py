@@ -32,6 +32,10 @@ LAYOUTS = {
     "teaser": f"<article><p>{prose(5, 12)}</p></article><article>{BODY}</article>",
     "wrapped": f"<form><div class='has-sidebar'>{BODY}<aside>{prose(6, 80)}</aside></div></form>",
     "hidden": f"<p hidden>{FIRST}<p class=cookie>{SECOND}{BODY}<!-- {FIRST} -->",
+    "menus alongside": f"<div>{MENU}{BODY}{MENU}</div>",
+    "replies inside": f"<article>{BODY}<article>{CHATTER}</article>{MENU}</article>",
+    "ends in a link": f"<div>{BODY.replace('p>', 'div>')[:-30]}<a href=x>{SECOND[-24:]}</a></div>",
+    "cut off": BODY + "<!-- and so on " * 50_000,
     "unclosed": f"<nav>{MENU}<article><h1>{TITLE}</h1><p><b>{FIRST}<br><p>{SECOND}</i></span>",
 }
 
