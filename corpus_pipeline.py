@@ -1,4 +1,4 @@
-"""From raw documents to token ids for training, in five stages.
+"""From raw documents to token ids for training: ``python corpus_pipeline.py SOURCE OUTPUT``.
 
 Every stage takes a session, the documents that the stage before has kept, and the source folder,
 which also holds ``labels`` and ``benchmark``. All but the last return the columns of ``documents``
@@ -6,6 +6,8 @@ and drop any others. Null and empty texts pass through and end with no ids, othe
 are, texts are never cut to a length, and no documents give no rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,8 @@ from tallyhouse.llm import bpe, decontamination, jaccard, line_chunks, toxicity
 from tallyhouse.llm.corpus import read_corpus_table
 from tallyhouse.llm.tasks import stage
 from tallyhouse.llm.vocabulary import Vocabulary
+from tallyhouse.session import build_session
+from tallyhouse.sources.stored import publish
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -69,3 +73,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, apply in STAGES:
         docs = stage(apply(spark, docs, sf_dir))
     return docs
+
+
+def main(arguments: list[str] | None = None) -> None:
+    """Run the pipeline and store its result as the table ``training_tokens``."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("source", help="folder that holds documents, labels and benchmark")
+    parser.add_argument("output", help="folder in which to store the table")
+    options = parser.parse_args(arguments)
+    publish(run(build_session(), options.source), options.output, "training_tokens")
+
+
+if __name__ == "__main__":
+    main()
