@@ -23,14 +23,15 @@ def _source(spark, folder, rows, labels) -> str:
     return str(folder)
 
 
-def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path, tokenizer):
+def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path, output, tokenizer):
     clean = {doc_id: prose(100 + doc_id, 80) for doc_id in range(100)}
     toxic = {doc_id: f"{prose(doc_id, 80)} grobwit" for doc_id in range(300, 330)}
     odd = {None: "no id", 400: None, 401: "", 402: prose(402, 20_000), 403: FOOTER}
     doomed = {500: FOOTER, 501: clean[7] + " more", 502: f"{prose(502, 50)} {LEAK}"}
     rows = [*(clean | toxic | odd | doomed).items(), (5, clean[5]), (600, f"own\nlines\n{FOOTER}")]
     labels = [(doc_id, int(doc_id in toxic)) for doc_id in [*clean, *toxic] if doc_id % 4]
-    result = corpus_pipeline.run(spark, _source(spark, tmp_path, rows, labels)).collect()
+    corpus_pipeline.main([_source(spark, tmp_path, rows, labels), output])
+    result = stored(spark, output, "training_tokens").collect()
 
     texts = {row.doc_id: row.text for row in result}
     assert len(texts) == len(result)
