@@ -160,7 +160,7 @@ def _classes(documents: DataFrame, similarity: Similarity, block_rows: int) -> D
 
 
 def jaccard_join(
-    documents: DataFrame, similarity: Similarity = Similarity(), *, block_rows: int = 512
+    documents: DataFrame, similarity: Similarity = Similarity(), *, block_rows: int = 256
 ) -> DataFrame:
     """Link documents with their near duplicates, and form classes of those connected by links.
 
@@ -179,7 +179,7 @@ def jaccard_join(
 
 
 def drop_near_duplicates(
-    documents: DataFrame, similarity: Similarity = Similarity(), *, block_rows: int = 512
+    documents: DataFrame, similarity: Similarity = Similarity(), *, block_rows: int = 256
 ) -> DataFrame:
     """The first document of each class of ``jaccard_join``, once, with all its columns."""
     firsts = stage(_classes(documents, similarity, block_rows).where("key = root").select("key"))
