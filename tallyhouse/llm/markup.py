@@ -39,7 +39,8 @@ _FURNITURE_NAMES = frozenset(
     "navigation newsletter notice pagination popup promo related share sidebar social sponsor "
     "sponsored subscribe widget".split()
 )
-_NAME_PART = re.compile(r"[A-Za-z][a-z]*")
+# The words in a name. One like has-sidebar says what an element has, not what it is.
+_NAME_PART = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S+|[A-Za-z][a-z]*")
 _MARKUP_START = re.compile(r"<[A-Za-z!/?]")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # No code point, and possibly more digits than Python will convert.

@@ -31,6 +31,7 @@ LAYOUTS = {
     "advert inside": BODY.replace("</p>\n", "</p><div class='ad-slot'><p>Buy this</p></div>"),
     "teaser": f"<article><p>{prose(5, 12)}</p></article><article>{BODY}</article>",
     "wrapped": f"<form><div class='has-sidebar'>{BODY}<aside>{prose(6, 80)}</aside></div></form>",
+    "described": f"<div class='post has-comments'>{BODY.replace('h1>', 'h2>')}</div>",
     "hidden": f"<p hidden>{FIRST}<p class=cookie>{SECOND}{BODY}<!-- {FIRST} -->",
     "menus alongside": f"<div>{MENU}{BODY}{MENU}</div>",
     "replies inside": f"<article>{BODY}<article>{CHATTER}</article>{MENU}</article>",
