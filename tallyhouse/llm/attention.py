@@ -104,18 +104,16 @@ def context_windows(
     return sliding_window_view(stream, shape.window + 1)[starts], offsets_of(counts)
 
 
-def _softmax(logits: np.ndarray) -> None:
-    """Turn single-precision base-2 logits into probabilities along the first axis.
+def _exp2(logits: np.ndarray) -> None:
+    """Raise 2 to these single-precision powers in place, linearly between whole numbers.
 
-    2**x is interpolated linearly between whole numbers, by writing x into a float's exponent
-    (Schraudolph, 1999). That is several times faster, and the probabilities still add up to 1.
+    It writes each into a float's exponent (Schraudolph, 1999), which is several times faster than
+    the smooth function and serves a softmax equally well.
     """
     logits.clip(-_EXPONENT_BIAS, _GREATEST_LOGIT, out=logits)
     logits += _EXPONENT_BIAS
     logits *= 1 << _MANTISSA_BITS
     logits.ravel().view(np.int32)[:] = logits.ravel()
-    powers = logits.reshape(len(logits), -1)
-    powers *= 1 / (np.ones(len(powers), np.float32) @ powers + _TINY)
 
 
 @dataclass(frozen=True)
@@ -133,7 +131,7 @@ class Pass:
     def __init__(self, network: Network, windows: np.ndarray):
         self._shape, self._subwords = shape, subwords = network.shape, network.subwords
         self._by_window = (len(windows), shape.stride, shape.width)
-        self._distances = np.arange(-shape.stride, 0) - np.arange(-shape.window, 0)[:, None]
+        self._distances = np.arange(-shape.stride, 0)[:, None] - np.arange(-shape.window, 0)
         embedding, self._query, self._value, distance, self._output = shape.split(network.weights)
         self._rows = subwords.row.take(windows[:, :-1])
         hidden = self._attend(embedding, distance)
@@ -141,17 +139,17 @@ class Pass:
 
     def _attend(self, embedding: np.ndarray, distance: np.ndarray) -> np.ndarray:
         """The scored positions' embeddings plus what they see of themselves and earlier ones."""
-        windows, stride, width = self._by_window
+        _, stride, width = self._by_window
         self._inputs = inputs = embedding.take(self._rows, axis=0)
         self._own = inputs[:, -stride:].reshape(-1, width)
         self._queries = (embedding @ self._query).take(self._rows[:, -stride:], axis=0)
-        # Keys lie on the first axis, along which numpy reduces fastest.
-        self._attention = np.empty((self._shape.window, windows, stride), inputs.dtype)
-        np.matmul(inputs, self._queries.swapaxes(1, 2), out=self._attention.swapaxes(0, 1))
-        masked_biases = np.where(self._distances < 0, -np.inf, distance[self._distances])
-        self._attention += masked_biases[:, None].repeat(windows, axis=1)
-        _softmax(self._attention)
-        self._context = (self._attention.transpose(1, 2, 0) @ inputs).reshape(-1, width)
+        # The softmax is divided by its sum only after weighting, when there are fewer numbers.
+        self._attention = self._queries @ inputs.swapaxes(1, 2)
+        self._attention += np.where(self._distances < 0, -np.inf, distance[self._distances])
+        _exp2(self._attention)
+        sums = self._attention.reshape(len(self._own), -1) @ np.ones_like(distance)
+        self._scale = (1 / (sums + _TINY)).repeat(width).reshape(-1, width)
+        self._context = (self._attention @ inputs).reshape(-1, width) * self._scale
         return self._own + self._context @ self._value
 
     def _predict(self, hidden: np.ndarray, targets: np.ndarray) -> None:
@@ -172,14 +170,15 @@ class Pass:
         np.matmul(self._output[0], self._hidden, out=self._odds[:, 0])
         for layer, group in zip(self._output[1:], self._groups):
             np.matmul(layer, self._hidden[:, group], out=self._odds[:, 1, group])
-        _softmax(self._odds)
+        _exp2(self._odds)
+        self._totals = self._odds.sum(axis=0, initial=_TINY)
         levels = branch[: edges[-1]], self._subwords.twig.take(self._targets)
         outcomes = np.concatenate(levels, dtype=np.int32)
         self._chosen = outcomes * len(outcomes) + np.arange(len(outcomes))
 
     def log2_probabilities(self) -> np.ndarray:
         """The log2 probability of each scored id of each window; 0 for padding."""
-        first, second = self._odds.take(self._chosen).reshape(2, -1)
+        first, second = self._odds.take(self._chosen).reshape(2, -1) / self._totals
         shares = self._subwords.log2_share.take(self._targets)
         result = np.zeros(self._by_window[:2])
         result.ravel()[self._scored] = np.log2(first * second + _TINY) + shares
@@ -190,7 +189,8 @@ class Pass:
         d_embedding, d_query, d_value, d_distance, d_output = self._shape.split(gradient)
         windows, stride, width = self._by_window
         errors, inputs, attention = self._odds, self._inputs, self._attention
-        np.subtract.at(errors.ravel(), self._chosen, errors.dtype.type(1))
+        errors *= 1 / self._totals
+        errors.ravel()[self._chosen] -= 1
         d_output[0] = errors[:, 0] @ self._hidden.T
         # The extra row stays zero, and is the one that padding reads.
         d_hidden = np.zeros((len(self._scored) + 1, width), gradient.dtype)
@@ -203,18 +203,19 @@ class Pass:
         d_own = d_hidden.take(place, axis=0)
 
         d_value[:] = self._context.T @ d_own
-        d_context = (d_own @ self._value.T).reshape(self._by_window)
-        d_scores = np.empty_like(attention)
-        np.matmul(inputs, d_context.swapaxes(1, 2), out=d_scores.swapaxes(0, 1))
-        d_scores -= np.einsum("kwq,kwq->wq", d_scores, attention)
+        d_context = d_own @ self._value.T * self._scale
+        d_mean = (d_context * self._context) @ np.ones(width, gradient.dtype)
+        d_context = d_context.reshape(self._by_window)
+        d_scores = d_context @ inputs.swapaxes(1, 2)
+        d_scores -= d_mean.reshape(windows, stride, 1)
         d_scores *= attention
         d_scores *= math.log(2)
-        d_biases = np.ones(windows, gradient.dtype) @ d_scores
-        d_distance[:] = np.bincount(np.maximum(self._distances, 0).ravel(), d_biases.ravel())
-        d_queries = (d_scores.transpose(1, 2, 0) @ inputs).reshape(-1, width)
+        distances = np.maximum(self._distances, 0).ravel()
+        d_distance[:] = np.bincount(distances, d_scores.sum(axis=0).ravel())
+        d_queries = (d_scores @ inputs).reshape(-1, width)
         d_query[:] = self._own.T @ d_queries
-        d_inputs = attention.swapaxes(0, 1) @ d_context
-        d_inputs += d_scores.swapaxes(0, 1) @ self._queries
+        uses = np.concatenate([attention, d_scores], axis=1).swapaxes(1, 2)
+        d_inputs = uses @ np.concatenate([d_context, self._queries], axis=1)
         d_inputs[:, -stride:] += (d_own + d_queries @ self._query.T).reshape(self._by_window)
         for column, d_column in zip(d_inputs.reshape(-1, width).T, d_embedding.T):
             d_column[:] = np.bincount(self._rows.ravel(), column, len(d_column))

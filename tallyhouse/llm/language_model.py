@@ -35,6 +35,7 @@ _LEG_EDGES = (0, 1, 8)
 # Steps start small and bold, which matters on little text, and grow larger and more careful.
 _FIRST_STEP_WINDOWS, _STEP_WINDOWS = 32, 512
 _LEARNING_RATE, _SLOWING_STEPS = 0.05, 100
+_SCORING_WINDOWS = 1024
 
 
 @dataclass(frozen=True)
@@ -151,7 +152,7 @@ def _score(shared: Broadcast, texts: pa.RecordBatch) -> Columns:
     network, speller, frequent = shared.value
     words = split_words(texts["text"], WHITE_SPACE)
     windows, offsets = speller.windows(words, network.shape)
-    batches = np.array_split(windows, -(-len(windows) // _STEP_WINDOWS))
+    batches = np.array_split(windows, -(-len(windows) // _SCORING_WINDOWS))
     bits = [Pass(network, batch).log2_probabilities().sum(axis=1) for batch in batches]
     scores = list_sums(np.concatenate(bits), offsets) * np.log10(2)
     return texts["doc_id"], scores, *word_counts.partial_baseline(frequent, words)

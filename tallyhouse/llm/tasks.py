@@ -61,6 +61,17 @@ def bounded_sample(rows: DataFrame, size: int, *identity: Column | str) -> DataF
     return rows.where(draw <= share * 2.0**63).orderBy(draw).limit(size)
 
 
+def with_valid_text(column: pa.Array) -> pa.Array:
+    """The column with U+FFFD for any bytes in its strings that are not UTF-8, as Spark allows."""
+    try:
+        if column.type in (pa.string(), pa.large_string()):
+            column.validate(full=True)
+    except pa.ArrowInvalid:
+        values = column.cast(pa.large_binary()).to_pylist()
+        return pa.array([value and value.decode(errors="replace") for value in values], column.type)
+    return column
+
+
 def map_partitions(
     rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
@@ -69,8 +80,15 @@ def map_partitions(
     result = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for columns in work(batch for batch in batches if batch.num_rows):
+        usable = (
+            pa.record_batch(list(map(with_valid_text, batch.columns)), batch.column_names)
+            for batch in batches
+            if batch.num_rows
+        )
+        for columns in work(usable):
             yield pa.RecordBatch.from_arrays(list(columns), schema=result)
+        # Spark keeps idle workers, which should not hold on to what this task needed.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 

@@ -21,7 +21,14 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.arrays import binary_rows, flat_bytes, owners, portions, run_offsets
 from tallyhouse.llm.corpus import whole_text
 from tallyhouse.llm.descent import Adam
-from tallyhouse.llm.tasks import Columns, bounded_sample, map_batches, prepare_workers, stage
+from tallyhouse.llm.tasks import (
+    Columns,
+    bounded_sample,
+    map_batches,
+    prepare_workers,
+    stage,
+    with_valid_text,
+)
 from tallyhouse.llm.words import NON_ALPHANUMERIC, SpanHasher, Words, split_words
 
 _STEM_BYTES = (3, 4, 5, 6)
@@ -185,7 +192,7 @@ def _toxicity(documents: DataFrame, model: ToxicityModel) -> Column:
 
     @F.arrow_udf("double")
     def toxicity(texts: pa.Array) -> pa.Array:
-        return pa.array(model.score(texts))
+        return pa.array(model.score(with_valid_text(texts)))
 
     return toxicity(whole_text())
 

@@ -83,7 +83,7 @@ def with_baseline(partial: DataFrame, counts: WordCounts) -> DataFrame:
     """
     rare = (
         partial.select("row", F.inline("rare"))
-        .join(counts.table, "word")
+        .join(counts.table.hint("shuffle_hash"), "word")
         .groupBy("row")
         .agg(F.expr("sum(uses) AS rare_known"), F.expr("sum(uses * log10(count + 1)) AS rare_logs"))
     )

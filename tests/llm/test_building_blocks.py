@@ -7,7 +7,7 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tallyhouse.llm import arrays, corpus, linking, tasks
+from tallyhouse.llm import arrays, linking, tasks
 from tallyhouse.llm.words import NON_ALPHANUMERIC, WHITE_SPACE, SpanHasher, split_words
 from tallyhouse.session import session_settings
 from tests.llm import brute_force
@@ -42,7 +42,8 @@ def test_nested_and_touching_spans_merge():
 def test_bytes_that_are_no_text_are_replaced(spark):
     # The broken byte is made up for the test.
     rows = spark.sql("SELECT 1 AS doc_id, string(X'61FF62') AS text")
-    assert tuples(corpus.keyed_texts(rows), "text") == [("a\N{REPLACEMENT CHARACTER}b",)]
+    seen = tasks.map_batches(rows, lambda batch: [batch["text"].to_pylist()], "text string")
+    assert tuples(seen) == [("a\N{REPLACEMENT CHARACTER}b",)]
 
 
 def test_groups_stay_whole_across_batches(spark):
