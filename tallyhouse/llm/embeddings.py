@@ -161,13 +161,11 @@ def near_duplicate_vectors(
     items = stage(linking.merge_copies(rows, "label", "vector"))
     levels = _fit_levels(items, cells or items.count() * probes // _MEMBERS_PER_CELL, sample_size)
     placed = stage(_with_cells(items, levels, probes))
-    members = placed.drop("digest").withColumns(
-        {"width": F.size("vector"), "cell": F.explode("cells")}
-    )
+    members = placed.selectExpr("key", "label", "size(vector) AS width", "explode(cells) AS cell")
     groups = count_keys(members, _CELL).where("rows > 1")
     groups = stage(groups.withColumn("blocks", F.ceil(F.col("rows") / block_rows)))
     summaries = map_groups(
-        linking.deal_into_tiles(members, groups, _CELL),
+        linking.deal_into_tiles(placed.drop("digest", "label"), members, groups, _CELL),
         [*_CELL, *linking.TILE],
         partial(_compare_tiles, threshold),
         linking.LINK_SUMMARY,

@@ -140,8 +140,7 @@ def _bucket_members(items: DataFrame, similarity: Similarity, block_rows: int) -
         F.expr("count(*) AS rows"), F.expr(f"least(count(*), ceil({load})) AS blocks")
     )
     shared = stage(buckets.where("rows > 1"))
-    tiles = linking.deal_into_tiles(banded.drop("shingles"), shared, _BUCKET)
-    return tiles.join(items, "key").select(*_MEMBER)
+    return linking.deal_into_tiles(items, banded, shared, _BUCKET).select(*_MEMBER)
 
 
 def _classes(documents: DataFrame, similarity: Similarity, block_rows: int) -> DataFrame:

@@ -33,16 +33,20 @@ def merge_copies(rows: DataFrame, *content: str) -> DataFrame:
     )
 
 
-def deal_into_tiles(members: DataFrame, groups: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Give each member a ``block`` of its group and copy it to every tile with that block.
-
-    ``groups`` has each group's number of ``rows`` and of ``blocks``. Two members of one block are
-    to be compared in that block's own tile, all others in the tile of their two blocks.
+def deal_into_tiles(
+    items: DataFrame, members: DataFrame, groups: DataFrame, on: Sequence[str]
+) -> DataFrame:
+    """Give an item a ``block`` in each of its groups, and copy it to every tile with that block.
+
+    ``members`` pairs the items' keys with their groups. ``groups`` has each group's number of
+    ``rows`` and of ``blocks``. Two items of one block are to be compared in that block's own tile,
+    all others in the tile of their two blocks.
     """
     balance = {"row_id": ["key"], "hot": hot_keys(groups, on), "may_broadcast": False}
-    sized = lookup(members, groups.select(*on, "blocks"), on, "inner", **balance)
+    sized = lookup(members.select("key", *on), groups.select(*on, "blocks"), on, "inner", **balance)
     return (
-        sized.withColumn("block", F.pmod(F.xxhash64("key"), "blocks").cast("int"))
+        sized.join(items.hint("merge"), "key")
+        .withColumn("block", F.pmod(F.xxhash64("key"), "blocks").cast("int"))
         .withColumn("other", F.expr("explode(sequence(0, int(blocks) - 1))"))
         .withColumns(dict(zip(TILE, (F.least("block", "other"), F.greatest("block", "other")))))
         .drop("blocks", "other")
