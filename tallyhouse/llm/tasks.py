@@ -1,6 +1,7 @@
 """Running vectorized Python over a table in batches of bounded size, and staging its results."""
 
 import io
+import threading
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from pathlib import Path
@@ -27,22 +28,30 @@ _BATCH_BYTES = 8 << 20
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _LIBRARY = Path(__file__).parents[1]
 _ARCHIVE = "tallyhouse-sources.zip"
+_SENDING = threading.Lock()
 
 
-def prepare_workers(spark: SparkSession) -> None:
-    """Send the library to the executors, and bound Arrow batches unless the user has done so."""
-    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
-        spark.conf.set(_BATCH_BYTES_SETTING, str(_BATCH_BYTES))
-    context = spark.sparkContext
-    if not _LIBRARY.is_dir() or any(path.endswith(_ARCHIVE) for path in context.listFiles):
-        return
+def _send_library(spark: SparkSession) -> None:
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
         for path in _LIBRARY.rglob("*.py"):
             archive.writestr(path.relative_to(_LIBRARY.parent).as_posix(), path.read_bytes())
     folder = Folder(spark, Folder(spark, scratch.shared_folder(spark)).temporary_path("library"))
     folder.add_file(_ARCHIVE, content.getvalue())
-    context.addPyFile(f"{folder.path}/{_ARCHIVE}")
+    spark.sparkContext.addPyFile(f"{folder.path}/{_ARCHIVE}")
+
+
+def prepare_workers(spark: SparkSession) -> None:
+    """Send the library to the executors, and bound Arrow batches unless the user has done so.
+
+    A library that runs from an archive has been sent already, by ``--py-files``.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, str(_BATCH_BYTES))
+    with _SENDING:
+        is_sent = any(path.endswith(_ARCHIVE) for path in spark.sparkContext.listFiles)
+        if _LIBRARY.is_dir() and not is_sent:
+            _send_library(spark)
 
 
 def stage(rows: DataFrame) -> DataFrame:
