@@ -16,7 +16,8 @@ from tallyhouse.llm.arrays import offsets_of, ranges
 
 PADDING = -1
 
-_EXPONENT_BIAS, _MANTISSA_BITS, _GREATEST_LOGIT = 127, 23, 100
+_EXPONENT_BIAS, _MANTISSA_BITS = 127, 23
+_GREATEST_LOGIT, _GREATEST_BIAS = 100, 20
 _TINY = np.finfo(np.float32).tiny
 
 
@@ -124,6 +125,18 @@ class Network:
     subwords: SubwordTable
     weights: np.ndarray
 
+    def restrain(self, decay: float) -> None:
+        """Shrink all weights a little, and further until no attention logit can leave its range.
+
+        A logit beyond the range is cut off, and its gradient would then push it on for ever.
+        """
+        self.weights[:] *= 1 - decay
+        embedding, query, _, distance, _ = self.shape.split(self.weights)
+        squares = (np.einsum("ij,ij->i", rows, rows) for rows in (embedding, embedding @ query))
+        reach = math.sqrt(math.prod(each.max() for each in squares))
+        query /= max(1, reach / (_GREATEST_LOGIT - _GREATEST_BIAS))
+        distance.clip(-_GREATEST_BIAS, _GREATEST_BIAS, out=distance)
+
 
 class Pass:
     """A network's forward pass over a batch of windows."""

@@ -34,7 +34,7 @@ from tallyhouse.llm.words import WHITE_SPACE, Words, split_words
 _LEG_EDGES = (0, 1, 8)
 # Steps start small and bold, which matters on little text, and grow larger and more careful.
 _FIRST_STEP_WINDOWS, _STEP_WINDOWS = 32, 512
-_LEARNING_RATE, _SLOWING_STEPS = 0.05, 100
+_LEARNING_RATE, _SLOWING_STEPS, _WEIGHT_DECAY = 0.05, 100, 0.1
 _SCORING_WINDOWS = 1024
 
 
@@ -108,8 +108,12 @@ def _descend(
         while len(waiting):
             size = min(_FIRST_STEP_WINDOWS + optimizer.steps, _STEP_WINDOWS)
             Pass(network, windows.take(waiting[:size], axis=0)).write_gradient(gradient)
-            optimizer.step(gradient, _LEARNING_RATE / (1 + optimizer.steps / _SLOWING_STEPS) ** 0.5)
+            rate = _LEARNING_RATE / (1 + optimizer.steps / _SLOWING_STEPS) ** 0.5
+            optimizer.step(gradient, rate)
+            network.restrain(rate * _WEIGHT_DECAY)
             waiting = waiting[size:]
+    if not np.isfinite(network.weights).all():
+        raise FloatingPointError("Training has diverged")
     if seen:
         yield [seen], [network.weights]
 
