@@ -1,8 +1,8 @@
-"""Removing repeated runs of lines by content-defined chunking, in Spark expressions alone.
+"""Removing repeated runs of lines by overlapping chunks, in Spark expressions alone.
 
-A rolling hash runs over the hashes of a text's lines, and a chunk ends where it has a local
-minimum. Boundaries thus depend on nearby lines only, so a passage is cut alike wherever it stands,
-and every chunk has at least two lines, three on average.
+A chunk of ``window`` lines starts at every line, and a rolling hash over the hashes of the lines is
+its fingerprint. A repeated run of at least that many lines is thus covered by repeated chunks from
+its first line to its last, whatever stands around it.
 
 The repeated chunks grow with the corpus, so they are never broadcast and every size has one plan.
 """
@@ -35,69 +35,100 @@ def _rolling_hashes(hashes: Column, window: int) -> Column:
 
 
 def line_chunks(documents: DataFrame, window: int = 2) -> DataFrame:
-    """The chunks of all texts with several lines: ``key``, ``first_line``, ``lines``, ``chunk``.
+    """Every run of ``window`` lines, as ``key``, ``first_line`` and ``fingerprint``.
 
-    Lines end at a line feed and are numbered from 0. The rolling hash covers ``window`` lines.
+    Lines end at a line feed and are numbered from 0.
     """
     if not 1 <= window <= 64:
         raise ValueError("The window must be from 1 to 64 lines")
-    cuts = """filter(sequence(0, size(rolled)), i -> i = 0 OR i = size(rolled) OR (
-        i BETWEEN 2 AND size(rolled) - 2
-        AND get(rolled, i - 1) < least(get(rolled, i - 2), get(rolled, i))))"""
-    chunks = """inline(transform(slice(cuts, 1, size(cuts) - 1), (cut, i) -> named_struct(
-        'first_line', cut,
-        'lines', cuts[i + 1] - cut,
-        'chunk', array_join(slice(parts, cut + 1, cuts[i + 1] - cut), '\n'))))"""
+    whole = F.slice(_rolling_hashes(F.col("hashes"), window), window, F.size("hashes"))
     return (
         keyed_texts(documents)
-        .where(F.col("text").contains("\n"))
-        .select("key", F.split("text", "\n").alias("parts"))
-        .withColumn("hashes", F.transform("parts", lambda line: F.xxhash64(line)))
-        .withColumn("rolled", _rolling_hashes(F.col("hashes"), window))
-        .withColumn("cuts", F.expr(cuts))
+        .withColumn("hashes", F.transform(F.split("text", "\n"), lambda line: F.xxhash64(line)))
+        .select("key", F.posexplode(whole).alias("first_line", "fingerprint"))
+    )
+
+
+def with_bytes(places: DataFrame, documents: DataFrame, window: int = 2) -> DataFrame:
+    """Add ``chunk`` to rows of ``line_chunks``. A text is shuffled once, not once per chunk."""
+    wanted = places.groupBy("key").agg(
+        F.expr("collect_set(struct(first_line, fingerprint)) AS wanted")
+    )
+    chunks = f"""inline(transform(wanted, place -> named_struct(
+        'first_line', place.first_line,
+        'fingerprint', place.fingerprint,
+        'chunk', array_join(slice(parts, place.first_line + 1, {window}), '\n'))))"""
+    return (
+        keyed_texts(documents)
+        .join(wanted.hint("merge"), "key")
+        .withColumn("parts", F.split("text", "\n"))
         .select("key", F.expr(chunks))
     )
 
 
 def repeated_chunks(documents: DataFrame, window: int = 2) -> DataFrame:
-    """The rows of ``line_chunks`` whose bytes equal those of an earlier chunk in the corpus.
+    """The chunks that equal an earlier one: ``key``, ``first_line``, ``lines``, ``chunk``.
 
-    Fingerprints only nominate chunks; their bytes decide. Chunks of white space are left out.
+    Fingerprints only nominate chunks; their bytes decide. Where a chunk overlaps its own first
+    copy, ``first_line`` and ``lines`` give the part beyond that copy.
     """
-    chunks = line_chunks(documents, window).withColumn("fingerprint", F.xxhash64("chunk"))
-    counts = stage(count_keys(chunks, ["fingerprint"]).where("rows > 1"))
+    places = line_chunks(documents, window)
+    counts = stage(count_keys(places, ["fingerprint"]).where("rows > 1"))
     balance = {"row_id": _PLACE, "hot": hot_keys(counts, ["fingerprint"]), "may_broadcast": False}
-    nominated = stage(lookup(chunks, counts, ["fingerprint"], "left_semi", **balance))
+    shared = lookup(places, counts, ["fingerprint"], "left_semi", **balance)
+    nominated = stage(with_bytes(shared, documents, window))
     firsts = nominated.groupBy("fingerprint", F.col("chunk").alias("original")).agg(
         F.min(F.struct(*_PLACE)).alias("first_place")
     )
+    distance = "if(key = first_place.key, first_line - first_place.first_line, NULL)"
     return (
         lookup(nominated, firsts, ["fingerprint"], "inner", **balance)
         .where((F.col("chunk") == F.col("original")) & (F.struct(*_PLACE) > F.col("first_place")))
-        .where(F.col("chunk").rlike(r"\S"))
-        .select(*_PLACE, "lines", "chunk")
+        .withColumn("lines", F.expr(f"least({distance}, {window})"))
+        .selectExpr("key", f"first_line + {window} - lines AS first_line", "lines", "chunk")
+    )
+
+
+def _repeated_runs(documents: DataFrame, window: int) -> DataFrame:
+    """``key`` and, as ``gone``, the runs of overlapping repeated chunks that are not all blank."""
+    chunk = F.struct(
+        F.col("first_line").alias("low"),
+        F.expr("first_line + lines AS high"),
+        F.col("chunk").rlike(r"\S").alias("has_text"),
+    )
+    edges = """filter(sequence(0, size(chunks)), i -> i = 0 OR i = size(chunks)
+        OR get(chunks, i).low >= get(chunks, i - 1).high)"""
+    runs = """transform(slice(edges, 1, size(edges) - 1),
+        (edge, i) -> slice(chunks, edge + 1, edges[i + 1] - edge))"""
+    gone = f"""transform(filter({runs}, run -> array_contains(run.has_text, true)),
+        run -> named_struct('low', run[0].low, 'high', array_max(run.high)))"""
+    return (
+        repeated_chunks(documents, window)
+        .select("key", chunk.alias("chunk"))
+        .groupBy("key")
+        .agg(F.expr("sort_array(collect_set(chunk)) AS chunks"))
+        .withColumn("edges", F.expr(edges))
+        .select("key", F.expr(gone).alias("gone"))
     )
 
 
 def remove_repeated_lines(documents: DataFrame, window: int = 2) -> DataFrame:
-    """Remove every multi-line chunk but its first copy, by document id and then by position.
+    """Remove every run of ``window`` or more lines that occurs earlier, by id and then by position.
+
+    Runs of nothing but white space stay.
 
     Returns every row with all its columns, ``text`` shortened, and ``removed_lines`` added or
-    replaced. A null text stays null, and one of a single line stays whole. A later copy of a whole
-    text of several lines becomes empty. Of repeated rows none is the later one, and all get the
-    same result. No rows give no rows.
+    replaced. A null text stays null, and one of fewer lines stays whole. A later copy of any other
+    whole text becomes empty. Of repeated rows none is the later one, and all get the same result.
+    No rows give no rows.
     """
-    removals = stage(
-        repeated_chunks(documents, window)
-        .groupBy("key")
-        .agg(F.expr("sort_array(collect_set(struct(first_line, lines))) AS gone"))
-    )
-    # The lines that stay lie between the end of one removed chunk and the start of the next.
+    removals = stage(_repeated_runs(documents, window)).where("size(gone) > 0")
+    # The lines that stay lie between the end of one removed run and the start of the next.
     remainder = """array_join(flatten(zip_with(
-        concat(array(0), transform(gone, chunk -> chunk.first_line + chunk.lines)),
-        concat(gone.first_line, array(size(parts))),
+        concat(array(0), gone.high),
+        concat(gone.low, array(size(parts))),
         (low, high) -> slice(parts, low + 1, high - low))), '\n')"""
-    removed = "coalesce(aggregate(gone.lines, 0L, (total, lines) -> total + lines), 0L)"
+    removed = "coalesce(aggregate(gone, 0L, (total, run) -> total + run.high - run.low), 0L)"
     row = (
         F.col("row")
         .withField("text", F.expr(f"if(gone IS NULL, row.text, {remainder})"))

@@ -1,7 +1,8 @@
-"""Content-defined line chunks, and the removal of repeated ones."""
+"""Overlapping line chunks, and the removal of repeated ones."""
 
 import re
 from collections import defaultdict
+from itertools import pairwise
 
 from pyspark.sql import functions as F
 
@@ -16,17 +17,24 @@ def _lines(first: int, count: int) -> str:
 
 def _chunks(rows) -> dict[int, list[str]]:
     chunks = defaultdict(list)
-    for doc_id, _, chunk in tuples(line_chunks.line_chunks(rows), "key.id", "first_line", "chunk"):
+    found = line_chunks.with_bytes(line_chunks.line_chunks(rows), rows)
+    for doc_id, _, chunk in tuples(found, "key.id", "first_line", "chunk"):
         chunks[doc_id].append(chunk)
     return chunks
 
 
-def _keeping_first_copies(texts, chunks) -> dict[int, tuple[str]]:
-    seen, kept = set(), {}
+def _keeping_first_copies(texts) -> dict[int, tuple[str]]:
+    first_places, kept = {}, {}
     for doc_id, text in sorted(texts):
-        new = [chunk for chunk in dict.fromkeys(chunks[doc_id]) if chunk not in seen]
-        seen.update(new)
-        kept[doc_id] = ("\n".join(new) if chunks[doc_id] else text,)
+        lines, runs = text.split("\n"), []
+        for place, pair in enumerate(pairwise(lines)):
+            first = first_places.setdefault(pair, (doc_id, place))
+            if first == (doc_id, place):
+                continue
+            covered = {place + 1} if first == (doc_id, place - 1) else {place, place + 1}
+            runs.append(runs.pop() | covered if runs and runs[-1] & covered else covered)
+        gone = set().union(*(run for run in runs if any(lines[place].strip() for place in run)))
+        kept[doc_id] = ("\n".join(line for place, line in enumerate(lines) if place not in gone),)
     return kept
 
 
@@ -35,15 +43,42 @@ def test_chunks_cover_the_text_and_resist_shifts(spark):
     texts = [passage, *(f"{_lines(1000, shift)}\n{passage}" for shift in (1, 2, 3))]
     chunks = _chunks(documents(spark, enumerate(texts)))
     for doc_id, text in enumerate(texts):
-        assert "\n".join(chunks[doc_id]) == text
+        assert chunks[doc_id] == ["\n".join(pair) for pair in pairwise(text.split("\n"))]
         assert all("\n" in chunk for chunk in chunks[doc_id])
-        assert len(chunks[0]) > 60 and set(chunks[0][2:]) <= set(chunks[doc_id])
+        assert len(chunks[0]) > 60 and set(chunks[0]) <= set(chunks[doc_id])
+
+
+def test_short_passages_go_whole_between_any_neighbours(spark):
+    texts, expected = {}, {}
+    for case, size in enumerate([2, 3, 4, 5, 6] * 10):
+        passage = _lines(100 * case, size)
+        for copy in range(3):
+            doc_id = 3 * case + copy
+            before, after = (_lines(100 * case + 10 * copy + at, 1 + copy) for at in (10, 15))
+            texts[doc_id] = f"{before}\n{passage}\n{after}"
+            expected[doc_id] = (f"{before}\n{after}", size) if copy else (texts[doc_id], 0)
+    result = line_chunks.remove_repeated_lines(documents(spark, texts.items()))
+    assert by_id(result, "text", "removed_lines") == expected
+
+
+def test_blank_lines_and_copies_that_overlap(spark):
+    cases = [
+        ("a\n\n\n\n\nb", "a\n\n\n\n\nb", 0),
+        ("a\n\n\n\n\nb", "", 6),
+        ("c\n\n\n\nd", "c\n\n\n\nd", 0),
+        ("x\nx\nx\nx\nx", "x\nx", 3),
+        ("p\nq\np\nq\np\nq", "p\nq", 4),
+        ("p\nq\nown\nx\nx", "own", 4),
+        ("e\np\nf", "e\np\nf", 0),
+    ]
+    given = documents(spark, enumerate(case[0] for case in cases))
+    result = by_id(line_chunks.remove_repeated_lines(given), "text", "removed_lines")
+    assert result == dict(enumerate(case[1:] for case in cases))
 
 
 def test_the_job_keeps_the_first_copy_of_every_chunk_without_python(spark, sample, sample_texts):
-    chunks = _chunks(spark.read.parquet(f"{sample}/documents.parquet"))
     result = jobs.deduplicated_lines(spark, sample)
-    assert by_id(result, "text") == _keeping_first_copies(sample_texts, chunks)
+    assert by_id(result, "text") == _keeping_first_copies(sample_texts)
     assert not result.where("removed_lines > 0").isEmpty()
     for plan in (result, line_chunks.line_chunks(result)):
         assert not re.search("Python|Pandas|Arrow", physical_plan(plan))
@@ -54,7 +89,7 @@ def test_bytes_decide_where_fingerprints_collide(spark, as_if_large, monkeypatch
     monkeypatch.setattr(F, "xxhash64", lambda value: exact(value) % 3)
     texts = [(doc_id, _lines(3 * doc_id % 20, 12)) for doc_id in range(30)]
     given = documents(spark, texts)
-    expected = _keeping_first_copies(texts, _chunks(given))
+    expected = _keeping_first_copies(texts)
     assert by_id(line_chunks.remove_repeated_lines(given), "text") == expected
 
 
