@@ -3,10 +3,9 @@
 Every word of a page scores above zero and every tag below, by weights learned from labelled pages.
 The run of tokens with the highest sum is the article.
 
-A weight depends on the token and on its zone. Pages that mark their article with an ``article`` or
-``main`` element serve as the labelled ones, and their zones are the inside and outside of that
-element. Each of their tokens is counted a second time by whether it lies in the page's densest
-element, which gives the weights for all the pages that have no such mark.
+A weight depends on the token and on its zone: whether it lies in the page's densest element. Pages
+that mark their story with ``article`` or ``main`` elements serve as the labelled ones. All pages
+are scored by the same learned odds, which a mark shifts by a bounded amount.
 """
 
 import math
@@ -33,22 +32,28 @@ _LAYOUT = "#layout"
 _KNOWN = _TEXT_TAGS | _LIST_TAGS | {*markup.WORDS, markup.FURNITURE}
 _PRIOR_TOKENS = 20
 _WORD_WEIGHTS, _TAG_WEIGHTS = (0.01, 6.0), (-6.0, -0.25)
+# Added to the log odds inside and outside a mark. A dense text outside it can still be content.
+_MARK_BONUS, _MARK_PENALTY = 5.0, -2.0
 
 
-def _features(page: markup.Page, use_mark: bool) -> Iterator[Feature]:
-    zones, inner = ("rim", "core"), page.core
-    if use_mark and page.article is not None:
-        zones, inner = ("outside", "article"), page.article
+def _features(page: markup.Page) -> Iterator[Feature]:
     for place, (name, _, _) in enumerate(page.tokens):
-        yield name if name in _KNOWN else _LAYOUT, zones[place in inner]
+        yield name if name in _KNOWN else _LAYOUT, "core" if place in page.core else "rim"
+
+
+def _shifts(page: markup.Page) -> list[float]:
+    places = range(len(page.tokens))
+    if page.article is None:
+        return [0.0] * len(places)
+    return [_MARK_BONUS if place in page.article else _MARK_PENALTY for place in places]
 
 
 def _expected_share(name: str, zone: str) -> float:
     """The share of such tokens that is taken to be content before any page is seen."""
     if name == markup.LINKED_WORD:
         return 0.001
-    if zone != "rim":
-        return {"article": 0.999, "outside": 0.001, "core": 0.95}[zone]
+    if zone == "core":
+        return 0.95
     if name in _LIST_TAGS or name == "a":
         return 0.1
     return {markup.HEADLINE_WORD: 0.95, markup.WORD: 0.55, _LAYOUT: 0.002}.get(name, 0.45)
@@ -60,26 +65,26 @@ class TokenWeights:
 
     tallies: Mapping[Feature, tuple[int, int]] = field(default_factory=dict)
 
-    def weight(self, feature: Feature) -> float:
-        """The log odds of being content, kept above zero for a word and below zero for a tag."""
+    def weight(self, feature: Feature, shift: float = 0.0) -> float:
+        """The log odds of being content plus ``shift``: above zero for a word, below for a tag."""
         name, zone = feature
         content, seen = self.tallies.get(feature, (0, 0))
         expected = _expected_share(name, zone)
-        # Pages without the mark may differ from the labelled ones, so there the prior keeps half
-        # the say however many tokens were seen.
-        prior = _PRIOR_TOKENS + (seen if zone in ("core", "rim") else 0)
+        # Other pages may differ from the labelled ones, so the prior keeps half the say however
+        # many tokens were seen.
+        prior = _PRIOR_TOKENS + seen
         share = (content + prior * expected) / (seen + prior)
         log_odds = math.log(share / (1 - share))
         low, high = _WORD_WEIGHTS if name in markup.WORDS else _TAG_WEIGHTS
-        return min(max(log_odds, low), high)
+        return min(max(log_odds + shift, low), high)
 
 
 def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     seen, content = Counter(), Counter()
     for batch in batches:
         for page in map(markup.read_page, batch["html"].to_pylist()):
-            for use_mark in (True, False) if page.article is not None else ():
-                for place, feature in enumerate(_features(page, use_mark)):
+            if page.article is not None:
+                for place, feature in enumerate(_features(page)):
                     name, count, _ = page.tokens[place]
                     is_content = place in page.article and name != markup.LINKED_WORD
                     seen[feature] += count
@@ -115,7 +120,7 @@ def _extract(weights: TokenWeights, pages: pa.RecordBatch) -> Columns:
     weight = cache(weights.weight)
     texts = []
     for page in map(markup.read_page, pages["html"].to_pylist()):
-        scored = zip(page.tokens, map(weight, _features(page, use_mark=True)))
+        scored = zip(page.tokens, map(weight, _features(page), _shifts(page)))
         region = best_region(token.count * each for token, each in scored)
         texts.append(markup.render(page.tokens, region))
     return pages["page_id"], pages["url"], texts

@@ -1,7 +1,7 @@
 """Reading a web page as a sequence of tags and runs of words, however broken its markup."""
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from dataclasses import dataclass
 from html.parser import HTMLParser
 from typing import NamedTuple
@@ -58,20 +58,24 @@ class Token(NamedTuple):
 
 
 class Page(NamedTuple):
-    """A page's tokens, and two runs of them.
+    """A page's tokens, and the places of two groups of them.
 
-    ``article`` is the inside of its ``article`` or ``main`` element, if one holds a fair share of
-    the words. ``core`` is the inside of the element whose own paragraphs have the most words.
+    ``article`` is what ``article`` or ``main`` elements mark as the story, if they hold a headline
+    or a fair share of the words. ``core`` is the inside of the element whose own paragraphs have
+    the most words, without the articles in it.
     """
 
     tokens: list[Token]
-    article: range | None
-    core: range
+    article: set[int] | None
+    core: set[int]
 
 
 @dataclass(slots=True)
 class _Element:
-    """``words`` are the unlinked words inside, and ``own_words`` those in no inner container."""
+    """``words`` are the unlinked words inside, and ``own_words`` those in no inner container.
+
+    The ``loose`` words and headline are those in no inner article.
+    """
 
     name: str
     start: int
@@ -80,8 +84,11 @@ class _Element:
     end: int = 0
     words: int = 0
     own_words: int = 0
+    loose_words: int = 0
+    parent_start: int = -1
     has_blocks: bool = False
     has_headline: bool = False
+    has_loose_headline: bool = False
     has_content: bool = False
 
     @property
@@ -106,6 +113,53 @@ def _tag(name: str) -> Token:
     return Token(name, 1, "" if name in INLINE or name in _UNSEEN else "\n")
 
 
+def _loose_places(element: _Element, containers: list[_Element]) -> set[int]:
+    """The places inside an element that lie in no inner article."""
+    places = set(element.inside)
+    for inner in reversed(containers):
+        if inner.name == "article" and inner.start in places:
+            places.difference_update(range(inner.start, inner.end))
+    return places
+
+
+def _story_parts(siblings: list[_Element]) -> list[_Element]:
+    """Sibling articles from the first headline on, without the short teasers at either end."""
+    lead = max(siblings, key=lambda each: (each.has_headline, each.words))
+    least = min(lead.words / 4, _ARTICLE_WORDS)
+    long = [place for place, each in enumerate(siblings) if each.words >= least]
+    first = next((place for place in long if siblings[place].has_headline), long[0])
+    return siblings[first : long[-1] + 1]
+
+
+def _marked_story(containers: list[_Element], page_words: int) -> set[int] | None:
+    """The places in the sibling articles or main element with a headline, else the most words."""
+    articles = [each for each in containers if each.name == "article"]
+    siblings = defaultdict(list)
+    for article in articles:
+        siblings[article.parent_start].append(article)
+    stories = [*map(_story_parts, siblings.values())]
+    stories += [[each] for each in containers if each.is_main]
+
+    def qualifies(parts: list[_Element]) -> bool:
+        words = sum(each.words for each in parts)
+        return any(each.has_headline for each in parts) or 4 * words >= page_words
+
+    def rank(parts: list[_Element]) -> tuple[bool, int]:
+        if parts[0].name != "article":
+            return parts[0].has_loose_headline, parts[0].loose_words
+        return any(each.has_headline for each in parts), sum(each.words for each in parts)
+
+    story = max(filter(qualifies, stories), key=rank, default=None)
+    if story is None:
+        return None
+    lead = story[0]
+    inner = [each for each in articles if each.start in lead.inside]
+    # Where a main element tells the story itself, the shorter articles in it are replies.
+    if lead.name != "article" and all(each.words < lead.loose_words for each in inner):
+        return _loose_places(lead, containers)
+    return {place for part in story for place in part.inside}
+
+
 class _Reader(HTMLParser):
     """Collects tokens. Each piece of furniture shrinks to one token when it closes."""
 
@@ -126,13 +180,8 @@ class _Reader(HTMLParser):
         (whole,) = self._stack
         whole.end = len(self._tokens)
         core = max([whole, *self._containers], key=lambda each: each.own_words)
-        marked = (each for each in self._containers if each.name == "article" or each.is_main)
-        article = max(
-            (each for each in marked if each.has_headline or 4 * each.words >= whole.words),
-            key=lambda each: (each.name == "article", each.has_headline, each.words),
-            default=None,
-        )
-        return Page(self._tokens, article and article.inside, core.inside)
+        article = _marked_story(self._containers, whole.words)
+        return Page(self._tokens, article, _loose_places(core, self._containers))
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         token = _tag(tag)
@@ -168,6 +217,7 @@ class _Reader(HTMLParser):
         if name != LINKED_WORD:
             self._stack[-1].words += count
             self._stack[-1].own_words += count
+            self._stack[-1].loose_words += count
 
     def parse_marked_section(self, start: int, report: bool = True) -> int:
         """Skip ``<![...>`` like a browser. The standard parser fails on unknown keywords."""
@@ -197,6 +247,10 @@ class _Reader(HTMLParser):
         parent.words += element.words
         parent.has_headline |= element.has_headline or name == "h1"
         parent.has_content |= element.has_content
+        element.parent_start = parent.start
+        if name != "article":
+            parent.loose_words += element.loose_words
+            parent.has_loose_headline |= element.has_loose_headline or name == "h1"
         if element.is_main or name == "article" or (name in _CONTAINERS and element.has_blocks):
             self._containers.append(element)
         else:

@@ -38,6 +38,12 @@ LAYOUTS = {
     "ends in a link": f"<div>{BODY.replace('p>', 'div>')[:-30]}<a href=x>{SECOND[-24:]}</a></div>",
     "cut off": BODY + "<!-- and so on " * 50_000,
     "unclosed": f"<nav>{MENU}<article><h1>{TITLE}</h1><p><b>{FIRST}<br><p>{SECOND}</i></span>",
+    "in parts": f"<article><h1>{TITLE}</h1><p>{FIRST}</article><article><p>{SECOND}</article>",
+    "parts in main": f"<main><h1>{TITLE}</h1><article>{FIRST}</article><article>{SECOND}</article>",
+    "teaser after": f"<article>{BODY}</article><article><p>{prose(5, 12)}</p></article>",
+    "reply after main": f"<main>{BODY}</main><article>{REMARK}</article>",
+    "reply in main": f"<main>{BODY}<article>{REMARK}</article></main>",
+    "only the headline marked": f"<article>{BODY.replace('</h1>', '</h1></article><div>')}</div>",
 }
 
 
@@ -74,6 +80,13 @@ def test_layouts_that_training_never_saw(spark, weights, is_trained):
     assert dict(tuples(texts, "url", "text")) == dict.fromkeys(LAYOUTS, ARTICLE)
 
 
+def test_learned_weights_have_a_say_on_marked_pages(spark):
+    pages = _pages(spark, [(0, "u", LAYOUTS["only the headline marked"])])
+    for content, expected in ((1000, ARTICLE), (0, TITLE)):
+        learned = main_text.TokenWeights({(markup.WORD, "core"): (content, 1000)})
+        assert tuples(main_text.extract_main_text(pages, learned), "text") == [(expected,)]
+
+
 def test_odd_rows(spark):
     long_page = "<article>" + "<div><p>word</p>" * 20_000
     rows = [
