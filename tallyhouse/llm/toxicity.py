@@ -4,13 +4,16 @@ Besides a weight, each term has a short vector, and every two terms of a text ad
 theirs. The model can thus learn that an insult and the name of a group are worse together than
 the sum of both.
 
-Terms are the words and their first few bytes, which stand in for stems in any language. Of all
-term hashes the model keeps those that the labels tell apart from chance.
+Terms are the words and their first few bytes, which stand in for stems in any language. Every term
+of the labelled texts is trained. A lasso penalty leaves those that help neither alone nor in a pair
+at exactly zero, so the model need not store them.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,13 +21,20 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.arrays import binary_rows, flat_bytes, owners, portions, run_offsets
+from tallyhouse.llm.arrays import (
+    flat_bytes,
+    list_sums,
+    offsets_of,
+    owners,
+    portions,
+    ranges,
+    run_offsets,
+)
 from tallyhouse.llm.corpus import whole_text
-from tallyhouse.llm.descent import Adam
 from tallyhouse.llm.tasks import (
     Columns,
     bounded_sample,
-    map_batches,
+    map_partitions,
     prepare_workers,
     stage,
     with_valid_text,
@@ -33,11 +43,11 @@ from tallyhouse.llm.words import NON_ALPHANUMERIC, SpanHasher, Words, split_word
 
 _STEM_BYTES = (3, 4, 5, 6)
 _NO_TERM = 0
-# A term is kept if the G statistic of its counts reaches this, which chance does once in 100,000.
-_EVIDENCE = 19.5
-_STEPS, _STEP_ROWS, _LEARNING_RATE = 1500, 256, 0.05
+_LEAST_PASSES, _LEAST_STEPS, _STEP_ROWS = 3, 500, 64
+_WEIGHT_RATE, _VECTOR_RATE, _VECTOR_DAMPING = 0.5, 0.2, 10
 _WEIGHT_PENALTY, _VECTOR_PENALTY = 0.1, 10.0
-_CELLS_AT_ONCE = 1 << 21
+_LEAST_LASSO, _WEIGHT_LASSO, _VECTOR_LASSO = 0.25, 0.4, 0.1
+_BYTES_AT_ONCE = 1 << 21
 
 
 def _terms(texts: pa.Array) -> tuple[Words, np.ndarray]:
@@ -52,16 +62,46 @@ def _terms(texts: pa.Array) -> tuple[Words, np.ndarray]:
     return words, np.column_stack([hasher(starts, ends), *stems]).view(np.int64)
 
 
-def _counts(vocabulary: np.ndarray, texts: pa.Array) -> np.ndarray:
-    """How often each text has each term of the vocabulary, up to 255."""
-    words, terms = _terms(texts)
-    found = pc.index_in(terms.ravel(), pa.array(vocabulary)).fill_null(-1).to_numpy()
-    columns = found.reshape(terms.shape)
-    is_telling = (columns >= 0).any(axis=1)[words.codes]
-    columns = columns[words.codes[is_telling]]
-    cells = owners(words.lengths)[is_telling, None] * len(vocabulary) + columns
-    counts = np.bincount(cells[columns >= 0], minlength=len(texts) * len(vocabulary))
-    return np.minimum(counts, 255).astype(np.uint8).reshape(len(texts), len(vocabulary))
+class _Rows(NamedTuple):
+    """Sparse rows: for each text its distinct ``terms``, and their ``counts`` up to 255."""
+
+    terms: np.ndarray
+    counts: np.ndarray
+    offsets: np.ndarray
+
+    def take(self, rows: np.ndarray) -> "_Rows":
+        lengths = self.offsets[rows + 1] - self.offsets[rows]
+        cells = ranges(self.offsets[rows], lengths)
+        return _Rows(self.terms[cells], self.counts[cells], offsets_of(lengths))
+
+    def inputs(self) -> np.ndarray:
+        return np.log1p(np.arange(256, dtype=np.float32))[self.counts]
+
+
+def _rows(words: Words, columns: np.ndarray) -> _Rows:
+    """Count terms, given for each distinct word their numbers, or -1 for one to leave out."""
+    is_known = (columns >= 0).any(axis=1)[words.codes]
+    columns = columns[words.codes[is_known]]
+    cells = np.sort((owners(words.lengths)[is_known, None] << 32 | columns)[columns >= 0])
+    runs = run_offsets(cells)
+    cells, counts = cells[runs[:-1]], np.minimum(np.diff(runs), 255).astype(np.uint8)
+    offsets = np.searchsorted(cells >> 32, np.arange(len(words.offsets)))
+    return _Rows((cells & 0xFFFFFFFF).astype(np.int32), counts, offsets)
+
+
+def _portions(texts: pa.Array) -> Iterator[tuple[Words, np.ndarray]]:
+    for part in portions(pc.binary_length(texts).to_numpy(), _BYTES_AT_ONCE):
+        yield _terms(texts[part])
+
+
+def _forward(bias: float, weights: np.ndarray, rows: _Rows) -> tuple[np.ndarray, np.ndarray]:
+    """The rows' probabilities, and for each column of ``weights`` the rows' sums."""
+    inputs = rows.inputs()
+    sums = np.array([list_sums(inputs * each[rows.terms], rows.offsets) for each in weights.T])
+    squares = (weights[:, 1:] ** 2).sum(axis=1)
+    with_itself = list_sums(inputs**2 * squares[rows.terms], rows.offsets)
+    logits = bias + sums[0] + ((sums[1:] ** 2).sum(axis=0) - with_itself) / 2
+    return (1 + np.tanh(logits / 2)) / 2, sums
 
 
 @dataclass(frozen=True)
@@ -69,84 +109,134 @@ class ToxicityModel:
     """A factorization machine. ``weights`` has a row per term: its own weight, then its vector."""
 
     vocabulary: np.ndarray
-    bias: np.ndarray
+    bias: float
     weights: np.ndarray
 
-    def forward(self, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For rows of term counts: the probabilities, the inputs and their summed vectors."""
-        inputs = np.log1p(np.arange(256, dtype=np.float32))[counts]
-        sums = inputs @ self.weights
-        with_itself = inputs**2 @ (self.weights[:, 1:] ** 2).sum(axis=1)
-        logits = self.bias + sums[:, 0] + ((sums[:, 1:] ** 2).sum(axis=1) - with_itself) / 2
-        return (1 + np.tanh(logits.astype(np.float64) / 2)) / 2, inputs, sums
-
     def score(self, texts: pa.Array) -> np.ndarray:
         """The probability that each text is toxic."""
-        sizes = pc.binary_length(texts).to_numpy() + len(self.vocabulary)
-        parts = (_counts(self.vocabulary, texts[part]) for part in portions(sizes, _CELLS_AT_ONCE))
-        return np.concatenate([np.empty(0), *(self.forward(counts)[0] for counts in parts)])
-
-
-def _term_tallies(examples: pa.RecordBatch) -> Columns:
-    """How many different words of toxic and of other texts have each term."""
-    words, terms = _terms(examples["text"])
-    uses = np.sort(owners(words.lengths) << 32 | words.codes)
-    uses = uses[run_offsets(uses)[:-1]]
-    codes, is_toxic = uses & 0xFFFFFFFF, examples["toxic"].to_numpy()[uses >> 32]
-    hashes, term = np.unique(terms.ravel(), return_inverse=True)
-    tallies = (np.bincount(codes, side, len(terms)) for side in (is_toxic, 1 - is_toxic))
-    return hashes, *(np.bincount(term, np.repeat(tally, terms.shape[1])) for tally in tallies)
-
-
-def _telling_terms(examples: DataFrame, limit: int) -> np.ndarray:
-    tallies = map_batches(examples, _term_tallies, "term bigint, toxic double, clean double")
-    tallies = stage(
-        tallies.where(F.col("term") != _NO_TERM)
-        .groupBy("term")
-        .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-    )
-    share = tallies.agg(F.expr("try_divide(sum(toxic), sum(toxic + clean))")).first()[0]
-    if not share or share == 1:
-        return np.empty(0, np.int64)
-    surprise = "coalesce({0} * ln({0} / ({1} * (toxic + clean))), 0)"
-    evidence = f"2 * ({surprise.format('toxic', share)} + {surprise.format('clean', 1 - share)})"
-    best = (
-        tallies.where(f"toxic > {share} * (toxic + clean) AND {evidence} >= {_EVIDENCE}")
-        .orderBy(F.expr(evidence).desc(), "term")
-        .limit(limit)
-    )
-    return best.select("term").toArrow()["term"].to_numpy()
-
-
-def _steps(rows: int, seed: int) -> Iterator[tuple[np.ndarray, float]]:
-    generator = np.random.default_rng(seed)
-    for step in range(_STEPS if rows else 0):
-        yield generator.integers(rows, size=_STEP_ROWS), _LEARNING_RATE * (1 - step / _STEPS)
+        scores = [np.empty(0)]
+        for words, terms in _portions(texts):
+            found = pc.index_in(terms.ravel(), pa.array(self.vocabulary)).fill_null(-1).to_numpy()
+            rows = _rows(words, found.reshape(terms.shape))
+            scores.append(_forward(self.bias, self.weights, rows)[0])
+        return np.concatenate(scores)
+
+
+def _read_examples(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, _Rows, np.ndarray]:
+    """Every term of the examples, their rows and their labels."""
+    parts, toxic = [], []
+    for batch in batches:
+        toxic += batch["toxic"].to_pylist()
+        for words, terms in _portions(batch["text"]):
+            hashes, columns = np.unique(terms, return_inverse=True)
+            parts.append((hashes, _rows(words, np.where(terms == _NO_TERM, -1, columns))))
+    vocabulary = np.sort(pc.unique(pa.chunked_array([hashes for hashes, _ in parts])))
+    for hashes, rows in parts:
+        rows.terms[:] = vocabulary.searchsorted(hashes)[rows.terms]
+    terms, counts, offsets = zip(*(rows for _, rows in parts))
+    lengths = np.concatenate([*map(np.diff, offsets)])
+    examples = _Rows(np.concatenate(terms), np.concatenate(counts), offsets_of(lengths))
+    return vocabulary, examples, np.array(toxic)
+
+
+def _gradient(
+    bias: float, weights: np.ndarray, rows: _Rows, toxic: np.ndarray
+) -> tuple[float, np.ndarray]:
+    """The slopes of the rows' summed log loss by the bias and by the weights."""
+    probabilities, sums = _forward(bias, weights, rows)
+    errors, inputs, lengths = probabilities - toxic, rows.inputs(), np.diff(rows.offsets)
+
+    def by_term(row_values: np.ndarray, cell_values: np.ndarray) -> np.ndarray:
+        return np.bincount(rows.terms, np.repeat(row_values, lengths) * cell_values, len(weights))
+
+    sums[0] = 1
+    gradient = np.array([by_term(errors * each, inputs) for each in sums], np.float32).T
+    gradient[:, 1:] -= by_term(errors, inputs**2)[:, None] * weights[:, 1:]
+    return errors.sum(), gradient
+
+
+def _lasso(terms: int, examples: _Rows, toxic: np.ndarray, factors: int) -> np.ndarray:
+    """Each weight's penalty, which grows like the slope that chance gives it.
+
+    That is with the term's use in clean texts, and for its vector with the size of its texts.
+    """
+    alone, paired = np.zeros((2, terms))
+    for part in np.array_split(np.arange(len(toxic)), math.ceil(len(toxic) / _STEP_ROWS)):
+        rows = examples.take(part)
+        squares, row = rows.inputs() ** 2, owners(np.diff(rows.offsets))
+        np.add.at(alone, rows.terms, squares * (1.0 - toxic[part])[row])
+        np.add.at(paired, rows.terms, squares * list_sums(squares, rows.offsets)[row])
+    growths = [_WEIGHT_LASSO * np.sqrt(alone), *[_VECTOR_LASSO * np.sqrt(paired)] * factors]
+    return _LEAST_LASSO + np.stack(growths, axis=1, dtype=np.float32)
+
+
+def _steps(rows: int, generator: np.random.Generator) -> list[np.ndarray]:
+    """The rows of each step, in whole shuffled passes so that every row counts equally."""
+    per_pass = math.ceil(rows / _STEP_ROWS)
+    passes = max(_LEAST_PASSES, math.ceil(_LEAST_STEPS / per_pass))
+    orders = (generator.permutation(rows) for _ in range(passes))
+    return [step for order in orders for step in np.array_split(order, per_pass)]
+
+
+def _descend(
+    examples: _Rows, toxic: np.ndarray, bias: float, start: np.ndarray, lasso: np.ndarray, seed: int
+) -> tuple[float, np.ndarray]:
+    """Minimize the log loss with lasso and ridge penalties by FTRL-Proximal (McMahan, 2011).
+
+    A weight follows from its summed slopes, so a step touches only the terms of its own rows.
+    """
+    factors = start.shape[1] - 1
+    ridge = np.array([_WEIGHT_PENALTY, *[_VECTOR_PENALTY] * factors], np.float32)
+    rates = np.array([_WEIGHT_RATE, *[_VECTOR_RATE] * factors], np.float32)
+    norms, bias_norm = np.ones_like(start), 1.0
+    # The vectors of common terms all move at once, so each must move slowly.
+    norms[:, 1:] += _VECTOR_DAMPING * lasso[:, 1:]
+    pulls = start * norms / rates
+    numbers = np.zeros(len(start), np.intp)
+    steps = _steps(len(toxic), np.random.default_rng(seed))
+    all_passes = sum(map(len, steps)) / len(toxic)
+
+    def solve(terms: np.ndarray, progress: float) -> np.ndarray:
+        # The penalties set in gradually, or no vector could leave zero to find its partner.
+        passes = all_passes * progress**2
+        pull, limit = pulls.take(terms, 0), passes * lasso.take(terms, 0)
+        stiffness = norms.take(terms, 0) / rates + passes * ridge
+        return (pull - np.clip(pull, -limit, limit)) / stiffness
+
+    for step, drawn in enumerate(steps):
+        rows = examples.take(drawn)
+        is_used = np.zeros(len(start), bool)
+        is_used[rows.terms] = True
+        terms = np.flatnonzero(is_used)
+        numbers[terms] = np.arange(len(terms))
+        weights = solve(terms, step / len(steps))
+        rows = rows._replace(terms=numbers[rows.terms])
+        slope, gradient = _gradient(bias, weights, rows, toxic[drawn])
+        before = norms.take(terms, 0)
+        norms[terms] = after = np.sqrt(before**2 + gradient**2)
+        pulls[terms] = pulls.take(terms, 0) + (after - before) / rates * weights - gradient
+        bias_norm = np.hypot(bias_norm, slope)
+        bias -= _WEIGHT_RATE * slope / bias_norm
+    return bias, solve(np.arange(len(start)), 1.0)
 
 
 def _fit(
-    vocabulary: np.ndarray, counts: np.ndarray, toxic: np.ndarray, factors: int, seed: int
-) -> ToxicityModel:
-    """Minimize the log loss, with normal priors that are tighter on vectors than on weights."""
-    shape = (len(vocabulary), 1 + factors)
-    flat = np.random.default_rng(seed).normal(0, 0.01, 1 + shape[0] * shape[1]).astype(np.float32)
-    flat[0] = np.log((toxic.sum() + 0.5) / (len(toxic) - toxic.sum() + 1))
-    model = ToxicityModel(vocabulary, flat[:1], flat[1:].reshape(shape))
-    optimizer = Adam(flat)
-    penalties = np.array([_WEIGHT_PENALTY, *[_VECTOR_PENALTY] * factors])
-    for rows, rate in _steps(len(toxic), seed):
-        probabilities, inputs, sums = model.forward(counts[rows])
-        errors = (probabilities - toxic[rows]).astype(np.float32) / len(rows)
-        sums[:, 0] = 1
-        gradient = inputs.T @ (errors[:, None] * sums)
-        gradient[:, 1:] -= (errors @ inputs**2)[:, None] * model.weights[:, 1:]
-        gradient += penalties / len(toxic) * model.weights
-        optimizer.step(np.append(errors.sum(), gradient), rate)
-    return ToxicityModel(vocabulary, model.bias.astype(float), model.weights.astype(float))
-
-
-def _example_counts(vocabulary: np.ndarray, examples: pa.RecordBatch) -> Columns:
-    return examples["draw"], examples["toxic"], binary_rows(_counts(vocabulary, examples["text"]))
+    bias: float, factors: int, seed: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[Columns]:
+    """The model as one row. The terms' own weights are fitted first, then with the vectors."""
+    vocabulary, examples, toxic = _read_examples(batches)
+    lasso = _lasso(len(vocabulary), examples, toxic, factors)
+    own = np.zeros((len(vocabulary), 1), np.float32)
+    bias, own = _descend(examples, toxic, bias, own, lasso[:, :1].copy(), seed)
+    start = np.random.default_rng(seed).standard_normal(lasso.shape, np.float32)
+    # A term that leans toxic gets its vector cheaply, so that a neutral partner can join it.
+    leans_toxic = own[:, 0] > 0
+    lasso[leans_toxic, 1:] = _LEAST_LASSO
+    start *= np.where(leans_toxic, 0.1, 0.01)[:, None]
+    start[:, :1] = own
+    bias, weights = _descend(examples, toxic, bias, start, lasso, seed)
+    matters = weights.any(axis=1)
+    yield [vocabulary[matters]], [bias], [weights[matters].astype(float).ravel()]
 
 
 def train_toxicity_model(
@@ -154,14 +244,13 @@ def train_toxicity_model(
     labels: DataFrame,
     *,
     max_examples: int = 30_000,
-    max_terms: int = 1024,
     factors: int = 4,
     seed: int = 0,
 ) -> ToxicityModel:
     """Learn from the ``labels`` (``doc_id``, ``toxic`` 0 or 1) of the given documents.
 
     At most ``max_examples`` labelled documents, chosen by a hash of their id, are used, each with
-    its whole text. Fitting holds one byte for each of them and each of up to ``max_terms`` terms.
+    its whole text. One task fits them, and holds five bytes for each distinct term of each text.
     With no ``factors`` the model is a logistic regression.
 
     Null labels and ids are ignored. Of several labels for one id or text, toxic wins; copies of a
@@ -178,12 +267,15 @@ def train_toxicity_model(
         .groupBy(F.xxhash64("text").alias("draw"), "text")
         .agg(F.max("toxic").alias("toxic"))
     )
-    vocabulary = _telling_terms(examples, max_terms)
-    count = partial(_example_counts, vocabulary)
-    counted = map_batches(examples, count, "draw bigint, toxic int, counts binary")
-    table = counted.orderBy("draw").limit(max_examples).toArrow()
-    counts = flat_bytes(table["counts"].combine_chunks())[0].reshape(len(table), len(vocabulary))
-    return _fit(vocabulary, counts, table["toxic"].to_numpy(), factors, seed)
+    toxic, total = examples.selectExpr("count_if(toxic = 1)", "count(*)").first()
+    bias = math.log((toxic + 0.5) / (total - toxic + 1))
+    if toxic in (0, total):
+        return ToxicityModel(np.empty(0, np.int64), bias, np.empty((0, 1 + factors)))
+    ordered = examples.coalesce(1).sortWithinPartitions("draw")
+    schema = "terms array<bigint>, bias double, weights array<double>"
+    (model,) = map_partitions(ordered, partial(_fit, bias, factors, seed), schema).collect()
+    weights = np.reshape(model.weights, (-1, 1 + factors))
+    return ToxicityModel(np.array(model.terms, np.int64), model.bias, weights)
 
 
 def _toxicity(documents: DataFrame, model: ToxicityModel) -> Column:

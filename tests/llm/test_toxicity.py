@@ -35,6 +35,23 @@ def test_pairs_are_learned_that_no_sum_of_weights_can_express(spark, factors, is
     assert (predicted.tolist() == list(verdicts.values())) == is_learned
 
 
+def test_a_pair_is_learned_although_one_term_is_neutral_alone(spark):
+    # A quarter of the texts are toxic, both with the group's name and without it.
+    verdicts = {"vile zorbs": 1, "vile": 0, "zorbs": 0, "grobwit": 1, "": 0}
+    phrases = [*verdicts, "zorbs", "zorbs", "vile"] * 100
+    examples = [(f"{prose(n, 60)} {each}", verdicts[each]) for n, each in enumerate(phrases)]
+    unseen = pa.array([f"{prose(9000, 60)} {phrase}" for phrase in verdicts])
+    assert (_train(spark, examples).score(unseen) >= 0.5).tolist() == list(verdicts.values())
+
+
+def test_any_number_of_toxic_words_is_learned(spark):
+    insults = [f"{zlib.crc32(b'%d' % n):08x}" for n in range(1200)]
+    phrases = insults * 10 + [""] * 16_000
+    examples = [(f"{prose(n, 5)} {each}", int(bool(each))) for n, each in enumerate(phrases)]
+    *toxic, clean = _train(spark, examples).score(pa.array([*insults, prose(90_000, 5)]))
+    assert min(toxic) >= 0.5 > clean
+
+
 def test_held_out_accuracy(spark, sample):
     scores = by_id(jobs.toxicity_scores(spark, sample), "held_out", "predicted", "score")
     for doc_id, (held_out, predicted, score) in scores.items():
