@@ -1,8 +1,8 @@
 """The corpus jobs. Each applies one operator to a whole table of a source folder.
 
-Tables: ``documents`` (doc_id, text), ``labels`` (doc_id, toxic), ``pages`` (page_id, url, html),
-``embeddings`` (vec_id, embedding, label) and ``benchmark`` (item_id, text). Where an operator's
-output is as large as the corpus, its job reports digests, by which two runs can be compared.
+Tables: ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, toxic), ``pages`` (page_id,
+url, html), ``embeddings`` (vec_id, embedding, label) and ``benchmark`` (item_id, text). Where an
+operator's output is as large as the corpus, its job reports digests, by which runs can be compared.
 """
 
 import hashlib
@@ -12,13 +12,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import (
+    alignment,
     bpe,
     decontamination,
+    divergence,
     embeddings,
     jaccard,
     language_model,
     line_chunks,
     main_text,
+    neighbours,
     personal_data,
     repeats,
     toxicity,
@@ -26,6 +29,7 @@ from tallyhouse.llm import (
 from tallyhouse.llm.corpus import in_fold, read_corpus_table
 from tallyhouse.llm.minhash import Similarity
 from tallyhouse.llm.personal_patterns import BASE_KINDS
+from tallyhouse.llm.pieces import PieceVocabulary
 from tallyhouse.llm.vocabulary import Vocabulary
 
 
@@ -152,3 +156,31 @@ def near_duplicate_classes(
     """Each document's class of near duplicates by five-word shingles, and its number of links."""
     documents = read_corpus_table(spark, source, "documents")
     return jaccard.jaccard_join(documents, Similarity(threshold))
+
+
+def nearest_neighbours(
+    spark: SparkSession, source: str, *, count: int = 10, query_every: int = 100
+) -> DataFrame:
+    """The nearest other vectors of each vector whose id is divisible by ``query_every``."""
+    vectors = read_corpus_table(spark, source, "embeddings")
+    return neighbours.search(vectors, F.col("vec_id") % query_every == 0, count)
+
+
+def source_divergence(
+    spark: SparkSession, source: str, *, min_documents: int = 3, top_terms: int = 200
+) -> DataFrame:
+    """Each source's distance from the others of its language, and the terms that it favours."""
+    documents = read_corpus_table(spark, source, "documents")
+    return divergence.audit_sources(divergence.count_terms(documents, min_documents), top_terms)
+
+
+def token_alignment(
+    spark: SparkSession, source: str, *, tokenizer: str | None = None, pieces: str | None = None
+) -> DataFrame:
+    """How two tokenizers' tokens line up in each document, and how usual those links are."""
+    tokenizers = alignment.TokenizerPair(Vocabulary.read(tokenizer), PieceVocabulary.read(pieces))
+    aligned = alignment.align_documents(read_corpus_table(spark, source, "documents"), tokenizers)
+    digest = F.when(F.col("n_groups") > 0, _sha256("groups")).otherwise("")
+    digested = aligned.withColumn("groups_sha256", digest).drop("groups")
+    supported = alignment.with_link_support(digested)
+    return supported.selectExpr("* EXCEPT (groups_sha256)", "groups_sha256")

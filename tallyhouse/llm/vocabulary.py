@@ -86,6 +86,10 @@ class Vocabulary:
         """The ids of a text, in one piece. The string of a special token gives its id."""
         return self._text_encoder.encode_to_numpy(text, allowed_special="all").view(np.int32)
 
+    def encode_plain(self, text: str) -> np.ndarray:
+        """Like ``encode``, but the string of a special token is ordinary text."""
+        return self._text_encoder.encode_to_numpy(text, disallowed_special=()).view(np.int32)
+
     def spell(self, ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
         """The bytes of each list of ids."""
         data, edges = flat_bytes(self._table.take(ids))
