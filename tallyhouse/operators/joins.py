@@ -6,7 +6,8 @@ their partners copied to each. Adaptive execution cannot be left to do this, bec
 split a join whose other side is an aggregate, nor any join of a stateful stream.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,8 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.partitioning import estimated_bytes
 from tallyhouse.sources.scratch import stage
 
+Arrangement = Callable[[DataFrame], DataFrame]
+
 HOT_KEY_ROWS_SETTING = "spark.tallyhouse.hotKeyRows"
 _DEFAULT_HOT_KEY_ROWS = 100_000
 # Bounds the broadcast list of hot keys. Any further key holds under 0.01% of the rows and is
@@ -124,6 +127,30 @@ def lookup(
     return join(spread, copied, [*on, "_salt"]).drop("_salt")
 
 
+def lookup_all(
+    facts: DataFrame,
+    dimensions: Sequence[DataFrame],
+    how: str = "left",
+    *,
+    row_id: Sequence[str] = (),
+    count_keys_in: DataFrame | None = None,
+    arrange: Arrangement | None = None,
+) -> DataFrame:
+    """``lookup`` in each dimension by its first column, with a result partitioned by ``arrange``.
+
+    A broadcast join keeps its input's partitions, so those joins come after the arranging. They
+    then run in all of its tasks, and their columns are never shuffled.
+    """
+    balance = {"row_id": row_id, "count_keys_in": facts if count_keys_in is None else count_keys_in}
+
+    def join(rows: DataFrame, dimension: DataFrame) -> DataFrame:
+        return lookup(rows, dimension, dimension.columns[:1], how, **balance)
+
+    shuffled = reduce(join, (each for each in dimensions if not fits_broadcast(each)), facts)
+    arranged = arrange(shuffled) if arrange else shuffled
+    return reduce(join, filter(fits_broadcast, dimensions), arranged)
+
+
 def measured(summary: DataFrame) -> DataFrame:
     """Prepare an aggregate for ``lookup``, storing it first if it looks too large to broadcast.
 

@@ -15,7 +15,7 @@ from tallyhouse.sources.scratch import pin
 Order = Sequence[Column | str]
 
 
-def _sorted_ranges(rows: DataFrame, order: Order) -> DataFrame:
+def sorted_ranges(rows: DataFrame, order: Order) -> DataFrame:
     """Sort the rows, adding their ``_range`` and their ``_index`` from 0 within it.
 
     The result is pinned: range boundaries are sampled, and every reader must see the same ones.
@@ -66,7 +66,7 @@ def number_rows(
     """Number each group's rows from 1 without gaps. Tied rows take consecutive numbers."""
     # Ordering ties by their input partition lets a long run of equal rows span several ranges.
     sourced = rows.withColumn("_source", F.spark_partition_id())
-    ranges = _sorted_ranges(sourced, [*partition_by, *order, "_source"])
+    ranges = sorted_ranges(sourced, [*partition_by, *order, "_source"])
     if partition_by:
         numbered = _number_within_groups(ranges, name, partition_by)
     else:
@@ -85,7 +85,7 @@ def running_totals(
 
     Rows that tie in ``order`` share a total and a task, so aggregate heavy ties beforehand.
     """
-    ranges = _sorted_ranges(rows, [*partition_by, *order])
+    ranges = sorted_ranges(rows, [*partition_by, *order])
     carried = {f"_carried_{name}": amount for name, amount in amounts.items()}
     in_range = Window.partitionBy("_range", *partition_by).orderBy(*order)
     totals = {

@@ -65,3 +65,43 @@ def implied_waist(intake: DataFrame, users: DataFrame) -> DataFrame:
     waist = clamp(start + F.col("waist_change_cm"), *WAIST_RANGE_CM)
     days = _energy_balance(intake, users).withColumn("waist_change_cm", change)
     return days.select("user_id", "meal_date", "waist_change_cm", waist.alias("waist_cm"))
+
+
+def reconcile_weight(intake: DataFrame, metrics: DataFrame, users: DataFrame) -> DataFrame:
+    """Each known user's change between consecutive weigh-ins, measured and explained by intake.
+
+    A period runs from the day after one weigh-in through the next. Weigh-ins and logged days are
+    laid on one calendar per user, so no range join is needed and a user has few rows.
+    """
+    weighed = (
+        metrics.dropna(subset=["metric_date", "weight_kg"])
+        .groupBy("user_id", F.col("metric_date").alias("day"))
+        .agg(F.avg("weight_kg").alias("weight"))
+    )
+    logged = intake.selectExpr("user_id", "meal_date AS day", "calories").dropna()
+    weigh_in = F.when(F.isnotnull("weight"), F.struct("day", "weight"))
+    days_before = Window.partitionBy("user_id").orderBy(F.unix_date("day"))
+    days_before = days_before.rangeBetween(Window.unboundedPreceding, -1)
+    periods = (
+        weighed.unionByName(logged, allowMissingColumns=True)
+        .withColumn("opening", F.last(weigh_in, ignorenulls=True).over(days_before))
+        .groupBy("user_id", "opening")
+        .agg(
+            F.max(weigh_in).alias("closing"),
+            F.count("calories").alias("logged_days"),
+            F.sum("calories").alias("calories"),
+        )
+        .dropna(subset=["opening", "closing"])
+    )
+    measured = "closing.weight - opening.weight"
+    explained = f"(calories - logged_days * tdee_kcal) / {KCAL_PER_KG}"
+    return periods.join(users, "user_id").selectExpr(
+        "user_id",
+        "opening.day AS from_date",
+        "closing.day AS to_date",
+        "logged_days",
+        "datediff(closing.day, opening.day) - logged_days AS unlogged_days",
+        f"{measured} AS measured_change_kg",
+        f"{explained} AS explained_change_kg",
+        f"{measured} - {explained} AS unexplained_kg",
+    )

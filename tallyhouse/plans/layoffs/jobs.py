@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators.cleaning import number_copies
 from tallyhouse.plans.layoffs import audits, cleaning, reports
+from tallyhouse.sources.namespaces import declare_like, recreate_namespace
 from tallyhouse.sources.scratch import output_folder
-from tallyhouse.sources.stored import publish, publish_all
-from tallyhouse.sources.tables import read_table
+from tallyhouse.sources.stored import StoredTable, publish, publish_all
+from tallyhouse.sources.tables import CATALOG_PREFIX, read_table
 
 
 def _raw(spark: SparkSession, source: str) -> DataFrame:
@@ -18,15 +19,23 @@ def _usable(spark: SparkSession, source: str) -> DataFrame:
 
 
 def layoffs_staging_copy(
-    spark: SparkSession, source: str, *, output: str | None = None
+    spark: SparkSession, source: str, *, output: str | None = None, namespace: str = "staging"
 ) -> DataFrame:
     """Store a working copy of the raw reports in which each copy of a report has a number.
 
-    Rows with a ``copy_no`` above 1 are the ones that cleaning merges away.
+    Rows with a ``copy_no`` above 1 are the ones that cleaning merges away. The copy becomes the
+    namespace's only table, ``layoffs``, which SQL may change and the other jobs may read.
     """
-    raw = _raw(spark, source)
+    if source.lower() == f"{CATALOG_PREFIX}{namespace}".lower():
+        raise ValueError("The working copy needs another namespace than the raw table")
+    raw, folder = _raw(spark, source), output_folder(spark, output)
     numbered = number_copies(raw, raw.columns, "copy_no")
-    return publish(numbered, output_folder(spark, output), "layoffs_staging_copy")
+    table = StoredTable(spark, folder, "layoffs_staging_copy")
+    with table.new_version(numbered.schema) as location:
+        recreate_namespace(spark, namespace, f"{folder}/{namespace}.db")
+        copy = declare_like(raw, namespace, "layoffs", location, "copy_no BIGINT")
+        numbered.write.insertInto(copy)
+    return table.read()
 
 
 def layoffs_duplicate_audit(spark: SparkSession, source: str) -> DataFrame:

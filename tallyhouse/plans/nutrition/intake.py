@@ -8,12 +8,13 @@ exact amount is true intake; the balance, category and scorecard reports default
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import calendar_fields
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import Arrangement, lookup, lookup_all
 from tallyhouse.operators.timeseries import trailing_days
+from tallyhouse.sources.buckets import by_halves
 
 VIEW_TABLES = ("fact_meal_logs", "dim_users", "dim_foods")
 
@@ -62,13 +63,27 @@ def with_densities(meals: DataFrame, foods: DataFrame) -> DataFrame:
     return lookup(meals, catalog, ["food_id"], row_id=["meal_log_id"])
 
 
-def meal_view(meals: DataFrame, users: DataFrame, foods: DataFrame) -> DataFrame:
-    """Every meal row with all its user, food and calendar columns and the nutrients eaten."""
-    balance = {"row_id": ["meal_log_id"], "count_keys_in": meals}
-    with_users = lookup(meals, users, ["user_id"], **balance)
-    with_foods = lookup(with_users, foods, ["food_id"], **balance)
+def meal_view(
+    meals: DataFrame, *dimensions: DataFrame, arrange: Arrangement | None = None
+) -> DataFrame:
+    """Every meal row with all its user, food and calendar columns and the nutrients eaten.
+
+    ``dimensions`` are those of the users and the foods that the meals do not carry yet.
+    """
+    joined = lookup_all(meals, dimensions, row_id=["meal_log_id"], arrange=arrange)
     eaten = [f"{nutrient.eaten} AS {nutrient.amount}" for nutrient in (*METRICS.values(), FIBER)]
-    return with_foods.withColumns(calendar_fields("meal_date")).selectExpr("*", *eaten)
+    return joined.withColumns(calendar_fields("meal_date")).selectExpr("*", *eaten)
+
+
+def bucketed_meals_with_users(spark: SparkSession, source: str) -> DataFrame:
+    """Every meal row of a bucketed source with its user. Only the hot users' rows can move."""
+    return by_halves(
+        spark,
+        source,
+        ("fact_meal_logs", "dim_users"),
+        lambda meals, users: meals.join(users.hint("merge"), "user_id", "left"),
+        lambda meals, users: lookup(meals, users, ["user_id"], row_id=["meal_log_id"]),
+    )
 
 
 def _amounts(pooled: bool) -> list[Column]:

@@ -73,14 +73,12 @@ def load_database(
 
 def show_changes(spark: SparkSession, folder: str, namespace: str) -> None:
     """Make the namespace's demographics table show what hiring or purging has stored."""
-    table = StoredTable(spark, folder, EMPLOYEES)
-    table.compact()
-    move_table(spark, namespace, EMPLOYEES, table.location())
+    move_table(spark, namespace, EMPLOYEES, StoredTable(spark, folder, EMPLOYEES).location())
 
 
 def staff_overview(spark: SparkSession, folder: str, namespace: str) -> DataFrame:
     """The database's employees, whether each was hired since the load, and their number of jobs."""
-    hired = StoredTable(spark, folder, HIRES).read().withColumn("is_new", F.lit(True))
+    hired = StoredTable(spark, folder, HIRES).read().distinct().withColumn("is_new", F.lit(True))
     paid = spark.table(f"{namespace}.employee_salary").groupBy("employee_id")
     return (
         spark.table(f"{namespace}.{EMPLOYEES}")

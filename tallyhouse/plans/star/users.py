@@ -4,11 +4,10 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.operators.joins import keep_members, lookup
-from tallyhouse.sources.scratch import stage
+from tallyhouse.operators.joins import keep_members
+from tallyhouse.operators.pruning import IdFilter
 from tallyhouse.sources.tables import read_table
 
 
@@ -36,28 +35,17 @@ class Star:
         """The rows that belong to the chosen users, by ``user_id`` or else by ``session_id``."""
         if "user_id" in rows.columns:
             rows = keep_members(rows, "user_id", self.user_ids)
-            return rows if self.user_names is None else _among(rows, *self._named_users)
+            return rows if self.user_names is None else self._named_users.narrow(rows)
         is_everyone = self.user_ids is None and self.user_names is None
         if "session_id" in rows.columns and not is_everyone:
-            return _among(rows, *self._sessions)
+            return self._sessions.narrow(rows)
         return rows
 
     @cached_property
-    def _named_users(self) -> tuple[DataFrame, Column]:
+    def _named_users(self) -> IdFilter:
         users = read_table(self.spark, self.source, "dim_users")
-        return _ids_and_range(keep_members(users, "user_name", self.user_names), "user_id")
+        return IdFilter(keep_members(users, "user_name", self.user_names), "user_id")
 
     @cached_property
-    def _sessions(self) -> tuple[DataFrame, Column]:
-        return _ids_and_range(self.table("fact_workout_sessions"), "session_id")
-
-
-def _ids_and_range(rows: DataFrame, column: str) -> tuple[DataFrame, Column]:
-    """The stored ids, and a condition on their range that lets a scan skip files."""
-    ids = stage(rows.select(column))
-    return ids, F.col(column).between(*ids.agg(F.min(column), F.max(column)).first())
-
-
-def _among(rows: DataFrame, ids: DataFrame, in_range: Column) -> DataFrame:
-    chosen = lookup(rows.where(in_range), ids, ids.columns, "left_semi", row_id=rows.columns[:1])
-    return chosen.select(rows.columns)
+    def _sessions(self) -> IdFilter:
+        return IdFilter(self.table("fact_workout_sessions"), "session_id")

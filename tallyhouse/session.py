@@ -18,8 +18,12 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Spares the extracts a sort of their wide rows by month.
+    # Spares the streams a sort of their rows by month.
     "spark.sql.maxConcurrentOutputFileWriters": "16",
+    # Parquet holds each id of a list up to this long against its statistics, not just their range.
+    "spark.sql.parquet.pushdown.inFilterThreshold": "256",
+    # Otherwise a scan that feeds no join ignores buckets, and reads them all to find one user.
+    "spark.sql.sources.bucketing.autoBucketedScan.enabled": "false",
     # Let streaming batches, model sweeps and sheets reuse each other's generated code.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",

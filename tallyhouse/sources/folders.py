@@ -2,6 +2,8 @@
 
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -42,6 +44,11 @@ class Folder:
         listing = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\n")
         return [path.rpartition("/")[2] for path in listing.splitlines()]
 
+    def numbers(self, subfolder: str, prefix: str = "") -> list[int]:
+        """The numbers of a subfolder's entries that are named by one, apart from any ending."""
+        found = (re.fullmatch(rf"{prefix}(\d+)(\.\w+)?", name) for name in self.names(subfolder))
+        return [int(match[1]) for match in found if match]
+
     def matches(self, pattern: str) -> bool:
         """Whether anything below the folder matches a glob pattern."""
         found = self._file_system.globStatus(
@@ -63,13 +70,19 @@ class Folder:
 
     def add_file(self, name: str, content: bytes) -> None:
         """Add a small file that appears whole or not at all."""
-        draft = self._entry(f"{name}.draft-{uuid.uuid4().hex}")
-        stream = self._file_system.create(draft, False)
-        try:
-            stream.write(content)
-        finally:
-            stream.close()
-        if not self._file_system.rename(draft, self._entry(name)):
+        with self.draft_of(name) as draft:
+            stream = self._file_system.create(self._path_class(draft), False)
+            try:
+                stream.write(content)
+            finally:
+                stream.close()
+
+    @contextmanager
+    def draft_of(self, name: str) -> Iterator[str]:
+        """A path that Spark's readers ignore, and that takes the name if the block succeeds."""
+        draft = f"{self.path}/{name}".rpartition("/")[0] + f"/_draft-{uuid.uuid4().hex}"
+        yield draft
+        if not self._file_system.rename(self._path_class(draft), self._entry(name)):
             raise OSError(f"Could not create {self.path}/{name}")
 
     def temporary_path(self, label: str) -> str:

@@ -1,6 +1,8 @@
 """Giving stored tables and snapshots names that SQL can use."""
 
 import re
+import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,36 +16,80 @@ def _identifier(name: str) -> str:
     return f"`{name}`"
 
 
+def _qualified(namespace: str, table: str) -> str:
+    return f"{_identifier(namespace)}.{_identifier(table)}"
+
+
+def create_namespace(spark: SparkSession, namespace: str, location: str) -> None:
+    """Make a namespace exist."""
+    name = _identifier(namespace)
+    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {name} LOCATION {sql_text(location)}")
+
+
 def recreate_namespace(spark: SparkSession, namespace: str, location: str) -> None:
     """Make a namespace exist and be empty, without deleting any file.
 
-    Dropping an external table only forgets its name. Dropping a managed table would delete its
-    data, so a namespace that holds anything but external tables is refused.
+    Dropping a view or an external table only forgets its name. Dropping a managed table would
+    delete its data, so a namespace that holds one is refused.
     """
-    name = _identifier(namespace)
-    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {name} LOCATION {sql_text(location)}")
+    create_namespace(spark, namespace, location)
+    kinds = {"EXTERNAL": "TABLE", "VIEW": "VIEW"}
     tables = [table for table in spark.catalog.listTables(namespace) if not table.isTemporary]
-    protected = [table.name for table in tables if table.tableType != "EXTERNAL"]
+    protected = [table.name for table in tables if table.tableType not in kinds]
     if protected:
         raise ValueError(f"Namespace {namespace} holds tables that are not external: {protected}")
     for table in tables:
-        spark.sql(f"DROP TABLE {name}.{_identifier(table.name)}")
+        spark.sql(f"DROP {kinds[table.tableType]} {_qualified(namespace, table.name)}")
 
 
 def declare_table(
-    spark: SparkSession, namespace: str, table: str, column_definitions: str, location: str
+    spark: SparkSession,
+    namespace: str,
+    table: str,
+    column_definitions: str,
+    location: str,
+    buckets: tuple[str, int] | None = None,
 ) -> None:
-    """Declare a folder of Parquet files as the external table ``namespace.table``."""
+    """Declare a folder of Parquet files as the external table ``namespace.table``.
+
+    ``buckets`` gives the key and the number of the sorted buckets that Spark has written there.
+    """
+    layout = "CLUSTERED BY ({0}) SORTED BY ({0}) INTO {1:d} BUCKETS"
     spark.sql(
-        f"CREATE TABLE {_identifier(namespace)}.{_identifier(table)} ({column_definitions}) "
-        f"USING parquet LOCATION {sql_text(location)}"
+        f"CREATE TABLE {_qualified(namespace, table)} ({column_definitions}) USING parquet "
+        f"{layout.format(_identifier(buckets[0]), buckets[1]) if buckets else ''} "
+        f"LOCATION {sql_text(location)}"
     )
 
 
+def declare_union(spark: SparkSession, namespace: str, view: str, tables: Sequence[str]) -> None:
+    """Declare a view with the rows of several of the namespace's tables."""
+    union = " UNION ALL ".join(f"SELECT * FROM {_qualified(namespace, name)}" for name in tables)
+    spark.sql(f"CREATE VIEW {_qualified(namespace, view)} AS {union}")
+
+
+def declare_like(
+    model: DataFrame, namespace: str, table: str, location: str, added_columns: str = ""
+) -> str:
+    """Declare an empty external table with the model's columns and any more; return its name.
+
+    It shares no files with the model, so nothing done to it reaches the original. Fill it with
+    ``rows.write.insertInto(name)``, which matches columns by position and ignores their names.
+    """
+    spark, name, view = model.sparkSession, _qualified(namespace, table), f"m{uuid.uuid4().hex}"
+    model.createTempView(view)
+    try:
+        spark.sql(f"CREATE TABLE {name} LIKE {view} USING parquet LOCATION {sql_text(location)}")
+    finally:
+        spark.catalog.dropTempView(view)
+    if added_columns:
+        spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({added_columns})")
+    return name
+
+
 def move_table(spark: SparkSession, namespace: str, table: str, location: str) -> None:
-    """Make an external table stand for another folder, in one step."""
-    name = f"{_identifier(namespace)}.{_identifier(table)}"
-    spark.sql(f"ALTER TABLE {name} SET LOCATION {sql_text(location)}")
+    """Make an external table stand for what a folder holds now, in one step."""
+    spark.sql(f"ALTER TABLE {_qualified(namespace, table)} SET LOCATION {sql_text(location)}")
 
 
 def snapshot(rows: DataFrame, name: str) -> DataFrame:

@@ -53,7 +53,9 @@ def stage(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep the rows on the executors for a ``with`` block. Lost parts are computed again."""
+    was_cached = rows.is_cached
     try:
-        yield rows.persist()
+        yield rows if was_cached else rows.persist()
     finally:
-        rows.unpersist()
+        if not was_cached:
+            rows.unpersist()

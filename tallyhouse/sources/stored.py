@@ -1,46 +1,36 @@
-"""Output tables that change all at once or not at all.
+"""Output tables that are replaced all at once or not at all.
 
 Spark's overwrite mode deletes a table before writing it, so a failed run leaves nothing. Here each
-write goes to a new numbered folder and counts only once a small commit file records it::
+version goes to a new numbered folder and counts only once a small marker file names it::
 
     daily_nutrients/table_version=1/year_month=2025-01/part-*.parquet
     daily_nutrients/table_version=2/year_month=2025-01/part-*.parquet
-    daily_nutrients/_commits/1
-    daily_nutrients/_commits/2
+    daily_nutrients/_published/2
 
-The latest commit lists all folders that make up the table. Nothing is ever deleted; see
-``StoredTable.obsolete_folders``. A table takes one writer at a time and any number of readers.
+Only the highest marker is read. Nothing is ever deleted; see ``StoredTable.obsolete_folders``. A
+table takes one writer at a time and any number of readers.
 """
 
 import json
-from bisect import bisect_left
-from collections import Counter
-from collections.abc import Callable, Mapping, Sequence
-from itertools import count
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.session import run_together
 from tallyhouse.sources.folders import Folder, escape_glob
 from tallyhouse.sources.formats import PARQUET, read_options, write_options
 
-MAX_CHANGES_BEFORE_FOLDING = 30
-
-_VERSION = "table_version"
+_VERSION, _MARKERS = "table_version=", "_published"
 
 
 class Layout(NamedTuple):
-    """How a table is stored. With a ``key``, a newer row replaces the older row of that key.
-
-    A key must include the columns of ``partition_by``.
-    """
+    """How a table is stored."""
 
     file_format: str = PARQUET
-    partition_by: tuple[str, ...] = ()
-    key: tuple[str, ...] = ()
+    partition_by: str | None = None
 
 
 class Batch(NamedTuple):
@@ -50,20 +40,13 @@ class Batch(NamedTuple):
     number: int
 
 
-class _Part(NamedTuple):
-    """What one write stored for one partition, and how often those rows have been folded."""
-
-    version: int
-    partition: str
-    folds: int
-
+class _Marker(NamedTuple):
+    """``versions`` has the current version of each partition; '' stands for an undivided table."""
 
-class _Commit(NamedTuple):
-    number: int
     version: int
     schema: StructType
     layout: Layout
-    parts: list[_Part]
+    versions: dict[str, int]
     batch: Batch | None
 
 
@@ -76,164 +59,123 @@ class StoredTable:
 
     def exists(self) -> bool:
         """Whether any write has completed."""
-        return not self._lacks_commit(1)
+        return bool(self._folder.numbers(_MARKERS))
 
-    def has_batch(self, batch: Batch) -> bool:
-        """Whether this streaming batch has been added.
+    def has_batch(self, batch: Batch | None) -> bool:
+        """Whether the table was last written for this streaming batch.
 
         Spark repeats only its latest batch. An earlier one, or one of another stream, means that
         the stream's progress no longer belongs to this table, and is an error.
         """
-        latest = self._latest().batch if self.exists() else None
+        latest = self._current().batch if batch and self.exists() else None
         if latest and (batch.stream != latest.stream or batch.number < latest.number):
             raise ValueError(
                 f"{self._folder.path} ends with {latest} and cannot take {batch}. The stream's "
                 "progress was lost or replaced; restore it, or use a new output folder"
             )
-        return batch == latest
+        return latest is not None and batch == latest
 
-    def replace(self, rows: DataFrame, layout: Layout = Layout()) -> None:
-        """Make ``rows`` the table's content, as if it were new."""
-        self._write(rows, layout, [], None)
+    @contextmanager
+    def new_version(
+        self,
+        schema: StructType,
+        layout: Layout = Layout(),
+        batch: Batch | None = None,
+        keep_other_partitions: bool = False,
+    ) -> Iterator[str]:
+        """An unused folder, whose files become the table if the ``with`` block succeeds."""
+        version = max(self._folder.numbers(".", _VERSION), default=0) + 1
+        yield self._location(version)
+        written = [""]
+        if layout.partition_by:
+            written = [name for name in self._folder.names(f"{_VERSION}{version}") if "=" in name]
+        kept = self._current().versions if keep_other_partitions else {}
+        self._mark(_Marker(version, schema, layout, kept | dict.fromkeys(written, version), batch))
+
+    def replace(
+        self,
+        rows: DataFrame,
+        layout: Layout = Layout(),
+        batch: Batch | None = None,
+        keep_other_partitions: bool = False,
+    ) -> None:
+        """Make ``rows`` the content of the table, or only of the partitions that they fall in."""
+        with self.new_version(rows.schema, layout, batch, keep_other_partitions) as location:
+            _write(rows, location, layout, "errorifexists")
 
     def revise(self, rows: DataFrame) -> None:
         """Make ``rows``, which derive from the table, its content. Its stream can carry on."""
-        latest = self._latest()
-        self._write(rows, latest.layout, [], latest.batch)
+        current = self._current()
+        self.replace(rows, current.layout, current.batch)
 
-    def add(self, rows: DataFrame, layout: Layout = Layout(), batch: Batch | None = None) -> None:
-        """Append rows, or upsert them if the layout has a key. A batch is added only once.
+    def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
+        """Add rows to the current version, as a SQL insert does; a stream on it picks them up.
 
-        Columns go by name, and those left out are null. Where many changes of one partition have
-        piled up they are folded into one; older data and other partitions are not rewritten.
-        """
-        if not self.exists():
-            self._write(rows, layout, [], batch, folds=0)
-        elif batch is None or not self.has_batch(batch):
-            latest = self._latest()
-            if layout != latest.layout or set(rows.columns) - set(latest.schema.names):
-                raise ValueError(f"{self._folder.path} has other columns or another layout")
-            rows = rows.to(latest.schema)
-            self._fold(self._write(rows, layout, latest.parts, batch or latest.batch, folds=0))
-
-    def read(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
-        """The table's rows as of now. Later writes do not affect the returned frame.
-
-        ``narrow`` may drop rows by their key columns before the upserts are merged.
+        Columns go by name, and those left out are null. A stopped call may have added its rows, so
+        a caller that retries must leave out what the table already has.
         """
-        latest = self._latest()
-        return self._read(latest, latest.parts, narrow)
-
-    def compact(self) -> None:
-        """Rewrite the whole table into one folder, unless it is in one already."""
-        if len({part.version for part in self._latest().parts}) > 1:
-            self.revise(self.read())
-
-    def layout(self) -> Layout:
-        """How the table is stored."""
-        return self._latest().layout
-
-    def location(self) -> str:
-        """The folder that holds the table's files, for tools that read them directly."""
-        latest = self._latest()
-        versions = {part.version for part in latest.parts} or {latest.version}
-        if len(versions) > 1:
-            raise ValueError(f"{self._folder.path} spans several folders; compact it first")
-        return self._location(*versions)
-
-    def obsolete_folders(self) -> list[str]:
-        """Folders of replaced versions and stopped writes, which a retention job may remove."""
-        latest = self._latest()
-        names = (name.partition("=") for name in self._folder.names("."))
-        versions = {int(number) for prefix, _, number in names if prefix == _VERSION}
-        unused = versions - {part.version for part in latest.parts}
-        return [self._location(number) for number in sorted(unused) if number < latest.version]
-
-    def _read(self, commit: _Commit, parts: Sequence[_Part], narrow=lambda rows: rows) -> DataFrame:
-        schema, layout = commit.schema, commit.layout
-        if not parts:
+        current = self._current()
+        if set(rows.columns) - set(current.schema.names) or current.layout.partition_by:
+            raise ValueError(f"{self._folder.path} has other columns, or is partitioned")
+        _write(rows.to(current.schema), self.location(), current.layout, "append")
+        if batch:
+            self._mark(current._replace(batch=batch))
+
+    def read(self) -> DataFrame:
+        """The table's rows as of now. Later writes do not affect the returned frame."""
+        _, schema, layout, versions, _ = self._current()
+        if not versions:
             return self._spark.createDataFrame([], schema)
         rows = self._spark.read.load(
-            [escape_glob(f"{self._location(part.version)}/{part.partition}") for part in parts],
+            [escape_glob(f"{self._location(each)}/{name}") for name, each in versions.items()],
             format=layout.file_format,
             schema=schema,
             basePath=self._folder.path,
             **read_options(layout.file_format, schema, line_breaks=True),
         )
-        rows = narrow(rows)
-        if layout.key and len({part.partition for part in parts}) < len(parts):
-            values = [name for name in schema.names if name not in layout.key]
-            newest = [F.max_by(name, _VERSION).alias(name) for name in values]
-            rows = rows.groupBy(*layout.key).agg(F.max(_VERSION), *newest)
         return rows.selectExpr(*(f"`{name}`" for name in schema.names))
 
-    def _fold(self, commit: _Commit) -> None:
-        """Fold changes that were folded equally often before, so that a row is rewritten rarely."""
-        for folds in count():
-            piles = Counter(part.partition for part in commit.parts if part.folds == folds)
-            full = {name for name, size in piles.items() if size > MAX_CHANGES_BEFORE_FOLDING}
-            # Any newer changes go along, or the folded rows would seem newer than they.
-            due = [
-                part for part in commit.parts if part.partition in full and 0 <= part.folds <= folds
-            ]
-            if not due:
-                return
-            kept = [part for part in commit.parts if part not in due]
-            rows = self._read(commit, due)
-            commit = self._write(rows, commit.layout, kept, commit.batch, folds + 1)
-
-    def _write(
-        self,
-        rows: DataFrame,
-        layout: Layout,
-        kept: list[_Part],
-        batch: Batch | None,
-        folds: int = -1,
-    ) -> _Commit:
-        """Commit the parts that are ``kept`` plus the rows, which by default are never folded."""
-        number, version = self._latest()[:2] if self.exists() else (0, 0)
-        version = next(n for n in count(version + 1) if not self._folder.has(f"{_VERSION}={n}"))
-        rows.write.save(
-            self._location(version),
-            format=layout.file_format,
-            mode="errorifexists",
-            partitionBy=list(layout.partition_by) or None,
-            **write_options(layout.file_format),
-        )
-        partitions = [""]
-        if layout.partition_by:
-            written = self._folder.names(f"{_VERSION}={version}")
-            partitions = [name for name in written if "=" in name]
-        parts = kept + [_Part(version, partition, folds) for partition in partitions]
-        commit = _Commit(number + 1, version, rows.schema.toNullable(), layout, parts, batch)
-        stated = commit._asdict() | {"schema": commit.schema.jsonValue()}
-        self._folder.add_text(f"_commits/{commit.number}", json.dumps(stated))
-        return commit
+    def layout(self) -> Layout:
+        """How the table is stored."""
+        return self._current().layout
+
+    def location(self) -> str:
+        """The folder that holds the table's files, for tools that read them directly."""
+        current = self._current()
+        if set(current.versions.values()) - {current.version}:
+            raise ValueError(f"The partitions of {self._folder.path} lie in several folders")
+        return self._location(current.version)
+
+    def obsolete_folders(self) -> list[str]:
+        """Folders of replaced versions and stopped writes, which a retention job may remove."""
+        current = self._current()
+        unused = set(self._folder.numbers(".", _VERSION)) - set(current.versions.values())
+        return [self._location(number) for number in sorted(unused) if number < current.version]
 
     def _location(self, version: int) -> str:
-        return f"{self._folder.path}/{_VERSION}={version}"
+        return f"{self._folder.path}/{_VERSION}{version}"
 
-    def _lacks_commit(self, number: int) -> bool:
-        return not self._folder.has(f"_commits/{number}")
+    def _mark(self, marker: _Marker) -> None:
+        stated = marker._asdict() | {"schema": marker.schema.toNullable().jsonValue()}
+        number = max(self._folder.numbers(_MARKERS), default=0) + 1
+        self._folder.add_text(f"{_MARKERS}/{number}", json.dumps(stated))
 
-    def _latest(self) -> _Commit:
-        """Commits are numbered without gaps, so a search finds the last without listing them."""
-        beyond = next(2**power for power in count() if self._lacks_commit(2**power))
-        number = bisect_left(range(beyond), True, beyond // 2 + 1, key=self._lacks_commit) - 1
-        if not number:
+    def _current(self) -> _Marker:
+        if not (numbers := self._folder.numbers(_MARKERS)):
             raise FileNotFoundError(f"No table has been stored in {self._folder.path}")
-        stated = json.loads(self._folder.read_text(f"_commits/{number}"))
-        file_format, *columns = stated["layout"]
-        return _Commit(
-            number,
-            stated["version"],
-            StructType.fromJson(stated["schema"]),
-            Layout(file_format, *map(tuple, columns)),
-            [_Part(*part) for part in stated["parts"]],
-            stated["batch"] and Batch(*stated["batch"]),
+        stated = _Marker(**json.loads(self._folder.read_text(f"{_MARKERS}/{max(numbers)}")))
+        return stated._replace(
+            schema=StructType.fromJson(stated.schema),
+            layout=Layout(*stated.layout),
+            batch=stated.batch and Batch(*stated.batch),
         )
 
 
+def _write(rows: DataFrame, location: str, layout: Layout, mode: str) -> None:
+    options = write_options(layout.file_format)
+    rows.write.save(location, layout.file_format, mode, layout.partition_by, **options)
+
+
 def publish(rows: DataFrame, folder: str, name: str, layout: Layout = Layout()) -> DataFrame:
     """Replace a stored table with ``rows`` and return what was stored."""
     table = StoredTable(rows.sparkSession, folder, name)

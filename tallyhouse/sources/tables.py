@@ -4,11 +4,12 @@ A *source* is a folder that holds each table as one of
 
 * ``NAME.parquet`` or ``NAME.csv``, either a single file or a folder of files;
 * ``NAME``, a folder of Parquet or CSV files, perhaps in partitions such as ``month=3``;
-* ``NAME``, a table that another job stored there.
+* ``NAME``, a table that another job stored there, or that a stream appends to.
 
-CSV files are read in splits, so a record must fit on one line. With the setting
-``spark.tallyhouse.csvLineBreaks``, fields may hold line breaks and each file is read by one task.
-Stored tables need no such setting.
+CSV files are read in splits, and a record must fit on one line. With the setting
+``spark.tallyhouse.csvLineBreaks``, quoted fields may hold line breaks. A batch job then still reads
+in splits, at the cost of a shuffle, and a stream reads each file in one task. Stored tables need no
+such setting.
 
 Batch jobs also accept ``catalog:NAMESPACE`` for tables in the session's catalog.
 """
@@ -17,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.sources.folders import Folder, escape_glob
 from tallyhouse.sources.formats import CSV, PARQUET, read_options
+from tallyhouse.sources.records import parse_records, read_records
 from tallyhouse.sources.schemas import SCHEMAS
 from tallyhouse.sources.stored import StoredTable
 
@@ -27,10 +29,14 @@ CSV_LINE_BREAKS_SETTING = "spark.tallyhouse.csvLineBreaks"
 _CSV_EXCEPTIONS = {"layoffs": {"enforceSchema": "true", "nullValue": "NULL"}}
 
 
+def allows_line_breaks(spark: SparkSession) -> bool:
+    """Whether the session expects line breaks in the quoted fields of CSV files from outside."""
+    return spark.conf.get(CSV_LINE_BREAKS_SETTING, "false").lower() == "true"
+
+
 def _options(spark: SparkSession, name: str, file_format: str) -> dict[str, str]:
     exceptions = _CSV_EXCEPTIONS.get(name, {}) if file_format == CSV else {}
-    line_breaks = spark.conf.get(CSV_LINE_BREAKS_SETTING, "false").lower() == "true"
-    return {**read_options(file_format, SCHEMAS[name], line_breaks), **exceptions}
+    return {**read_options(file_format, SCHEMAS[name], allows_line_breaks(spark)), **exceptions}
 
 
 def _find_files(folder: Folder, name: str) -> tuple[str, str] | None:
@@ -77,8 +83,11 @@ def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
         return table.read().to(schema)
     entry, file_format = found
     path = escape_glob(f"{folder.path}/{entry}")
-    rows = spark.read.load(path, file_format, schema, **_options(spark, name, file_format))
-    return rows.select(schema.names)
+    options = _options(spark, name, file_format)
+    if options.pop("multiLine", None) == "true":
+        records = read_records(spark.read.text(path, lineSep="\n"), ",")
+        return parse_records(records, schema, options)
+    return spark.read.load(path, file_format, schema, **options).select(schema.names)
 
 
 def read_tables(spark: SparkSession, source: str, *names: str) -> list[DataFrame]:
@@ -106,7 +115,7 @@ def read_stream(
 ) -> DataFrame:
     """Read a table's files as a stream: those present now, then those added later.
 
-    Of a stored table it follows the current ``location()``, where SQL inserts also go.
+    Of a stored table it follows the current ``location()``, where appends and SQL inserts go.
     """
     path, file_format, options = stream_input(spark, source, name)
     if files_per_batch:

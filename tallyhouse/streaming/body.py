@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.aggregates import latest_value
 from tallyhouse.plans.body.reports import MEASURES
-from tallyhouse.sources.stored import Layout
 from tallyhouse.streaming.runner import StreamRun
 
 
@@ -26,4 +25,4 @@ def latest_measurements(run: StreamRun) -> DataFrame:
     def of_known_users(changed: DataFrame) -> DataFrame:
         return changed.join(users.select("user_id"), "user_id")
 
-    return run.upsert(latest, "latest_body_metrics", Layout(key=("user_id",)), of_known_users)
+    return run.upsert(latest, "latest_body_metrics", ["user_id"], finish=of_known_users)

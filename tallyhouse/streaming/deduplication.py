@@ -1,20 +1,27 @@
 """Dropping repeats from a stream when one row may be repeated very often."""
 
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 
-def first_arrivals(stream: DataFrame) -> DataFrame:
-    """Each distinct row once, in the batch that first brings it. Needs the update output mode.
+def merge_nearby_repeats(stream: DataFrame, key: str) -> DataFrame:
+    """Drop, without a shuffle, the rows whose key their task has met in the last Arrow batch or two.
 
-    A stream's ``dropDuplicates`` shuffles every copy of a row to one task. An aggregation merges
-    copies map-side. The timestamp used here identifies the batch, also when it is replayed, so a
-    row is new exactly when its first and last timestamps agree.
+    A hot key is in every such batch, so it leaves each task once. Spark's own map-side merging
+    belongs to aggregations, which an appending stream cannot have without a watermark.
     """
-    return (
-        stream.withColumn("_batch", F.current_timestamp())
-        .groupBy(*stream.columns)
-        .agg(F.expr("min(_batch) = max(_batch) AS _is_new"))
-        .where("_is_new")
-        .drop("_is_new")
-    )
+
+    def merge(batches):
+        recent = None
+        for batch in batches:
+            keys = batch[key].unique()
+            new = keys if recent is None else keys.filter(pc.invert(pc.is_in(keys, recent)))
+            yield batch.take(pc.index_in(new, batch[key]))
+            recent = keys
+
+    return stream.mapInArrow(merge, stream.schema)
+
+
+def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
+    """The first row of each key, however late its repeats come. State holds only the keys."""
+    return merge_nearby_repeats(stream, key).dropDuplicates([key])

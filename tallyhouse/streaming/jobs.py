@@ -5,7 +5,10 @@ Each call handles the files that have arrived since the last call with the same
 ``poll_seconds`` it keeps looking for new files until the stream is stopped.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.plans.staff import database
 from tallyhouse.plans.staff.database import RETIREMENT_AGE, WORKING_TABLE, purge_retirees
@@ -25,7 +28,7 @@ def hr_new_hire_stream(
 ) -> DataFrame:
     """Add an employee to demographics whenever payroll gains a row for an unknown id."""
     run = StreamRun(spark, source, output_folder(spark, output), files_per_batch, poll_seconds)
-    return staff.add_new_hires(run).read()
+    return staff.append_new_hires(run)
 
 
 def hr_hire_and_purge(
@@ -71,6 +74,43 @@ def hr_database_lifecycle(
     return hr_database_purge(spark, folder, namespace=namespace, retirement_age=retirement_age)
 
 
+def hr_growing_payroll(
+    spark: SparkSession,
+    source: str,
+    *,
+    output: str | None = None,
+    phases: Sequence[str] = ("dept_id = 1", "dept_id BETWEEN 2 AND 6"),
+    retirement_age: int = RETIREMENT_AGE,
+) -> DataFrame:
+    """Move the salaries into a growing payroll table in phases, hiring and purging after each.
+
+    A row goes with the first of the SQL conditions in ``phases`` that it meets, or else in one last
+    delivery. A rerun finishes what a stopped run has left. ``hr_payroll_delivery`` adds more rows.
+    """
+    run = StreamRun(spark, source, output_folder(spark, output))
+    payroll, last = staff.GrowingPayroll(run, retirement_age), len(phases) + 1
+    choices = (F.when(F.expr(phase), number) for number, phase in enumerate(phases, start=1))
+    delivery = F.coalesce(*choices, F.lit(last))
+    for number in range(1, last + 1):
+        payroll.receive(run.static("employee_salary").where(delivery == number), number)
+    return payroll.staff()
+
+
+def hr_payroll_delivery(
+    spark: SparkSession,
+    source: str,
+    *,
+    delivery: int,
+    output: str | None = None,
+    retirement_age: int = RETIREMENT_AGE,
+) -> DataFrame:
+    """Append the source's salaries to the growing payroll, once per number; then hire and purge."""
+    run = StreamRun(spark, source, output_folder(spark, output))
+    payroll = staff.GrowingPayroll(run, retirement_age)
+    payroll.receive(run.static("employee_salary"), delivery)
+    return payroll.staff()
+
+
 def stream_layoffs_monthly(
     spark: SparkSession,
     source: str,
@@ -98,6 +138,19 @@ def stream_meal_ingest(
     return stored.select("meal_log_id", "user_id", "meal_date", "status", "calories")
 
 
+def stream_meals_to_dashboard(
+    spark: SparkSession,
+    source: str,
+    *,
+    output: str | None = None,
+    files_per_batch: int | None = None,
+    poll_seconds: int | None = None,
+) -> DataFrame:
+    """Take in meal logs, and follow the accepted ones to keep each user's headline current."""
+    run = StreamRun(spark, source, output_folder(spark, output), files_per_batch, poll_seconds)
+    return meals.ingest_to_dashboard(run)
+
+
 def stream_daily_macros(
     spark: SparkSession,
     source: str,

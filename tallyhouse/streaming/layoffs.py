@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import parse_month_day_year, year_month
 from tallyhouse.operators.cleaning import loose_keys
 from tallyhouse.plans.layoffs.cleaning import NO_MEASURES
-from tallyhouse.sources.stored import Layout
+from tallyhouse.sources.stored import Batch
 from tallyhouse.streaming.deduplication import first_arrivals
 from tallyhouse.streaming.runner import StreamRun
 
@@ -25,16 +25,13 @@ def monthly_totals(run: StreamRun) -> DataFrame:
     )
     table = run.table(_TABLE)
 
-    def add_to_stored_months(new_reports: DataFrame) -> DataFrame:
-        parts = new_reports.selectExpr("*", "1L AS reports", "true AS is_changed").drop("digest")
+    def add_to_stored_months(new_reports: DataFrame, batch: Batch | None) -> None:
+        parts = new_reports.selectExpr("layoff_month", "1L AS reports", "total_laid_off")
         if table.exists():
-            parts = parts.unionByName(table.read(), allowMissingColumns=True)
-        months = parts.groupBy("layoff_month").agg(
-            F.expr("sum(reports) AS reports"),
-            F.expr("sum(total_laid_off) AS total_laid_off"),
-            F.expr("any(is_changed) AS is_changed"),
-        )
-        return months.where("is_changed").drop("is_changed")
+            parts = parts.unionByName(table.read())
+        sums = (F.sum(name).alias(name) for name in ("reports", "total_laid_off"))
+        table.replace(parts.groupBy("layoff_month").agg(*sums), batch=batch)
 
-    new_reports = first_arrivals(reports.where("layoff_month IS NOT NULL"))
-    return run.upsert(new_reports, _TABLE, Layout(key=("layoff_month",)), add_to_stored_months)
+    dated = reports.where("layoff_month IS NOT NULL")
+    run.drain(first_arrivals(dated, "digest"), _TABLE, add_to_stored_months)
+    return table.read()

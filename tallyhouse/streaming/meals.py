@@ -6,12 +6,13 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import year_month
 from tallyhouse.operators.joins import lookup
 from tallyhouse.plans.nutrition.intake import CALORIES, exact_amounts, with_densities
-from tallyhouse.plans.star.model import BY_MONTH, keyed_by_month
-from tallyhouse.sources.scratch import cached
-from tallyhouse.sources.stored import Batch
+from tallyhouse.plans.star.model import BY_MONTH
 from tallyhouse.streaming.deduplication import first_arrivals
+from tallyhouse.streaming.nutrition import live_headlines
 from tallyhouse.streaming.runner import StreamRun
 
+# One sink takes both outcomes, so they share their state and a batch is stored as a whole.
+_CHECKED = "checked_meals", ("outcome", "year_month")
 _STATUS = """CASE
     WHEN meal_date IS NULL THEN 'no_date'
     WHEN is_known_user IS NULL THEN 'unknown_user'
@@ -33,20 +34,22 @@ def validate_meals(meals: DataFrame, users: DataFrame, foods: DataFrame) -> Data
     )
 
 
+def _checked_meals(run: StreamRun) -> DataFrame:
+    new = first_arrivals(run.stream("fact_meal_logs"), "meal_log_id")
+    checked = validate_meals(new, run.static("dim_users"), run.static("dim_foods"))
+    outcome = F.expr("if(status = 'accepted', status, 'quarantined')")
+    return checked.withColumns({"outcome": outcome, "year_month": year_month("meal_date")})
+
+
 def ingest(run: StreamRun) -> DataFrame:
-    """Store each meal log once, in ``accepted_meals`` or ``quarantined_meals``; return them all."""
-    users, foods = run.static("dim_users"), run.static("dim_foods")
-    accepted, quarantined = run.table("accepted_meals"), run.table("quarantined_meals")
+    """Append each meal log once to ``checked_meals``, divided by outcome and month."""
+    return run.append(_checked_meals(run), *_CHECKED)
 
-    def store(new_meals: DataFrame, batch: Batch | None) -> None:
-        with cached(new_meals), cached(validate_meals(new_meals, users, foods)) as checked:
-            dated = checked.withColumn("year_month", year_month("meal_date"))
-            accepted.add(dated.where("status = 'accepted'"), BY_MONTH, batch)
-            quarantined.add(checked.where("status != 'accepted'"), batch=batch)
 
-    # A re-sent log equals the original in every column.
-    run.drain(first_arrivals(run.stream("fact_meal_logs")), "quarantined_meals", store)
-    return accepted.read().drop("year_month").unionByName(quarantined.read())
+def ingest_to_dashboard(run: StreamRun) -> DataFrame:
+    """``ingest``, with a second stream that follows the accepted rows into ``live_headlines``."""
+    with run.appending(_checked_meals(run), *_CHECKED) as stored:
+        return live_headlines(run, stored.follow().where("outcome = 'accepted'"))
 
 
 def daily_totals(run: StreamRun) -> DataFrame:
@@ -55,4 +58,4 @@ def daily_totals(run: StreamRun) -> DataFrame:
     day = ["user_id", "meal_date"]
     totals = with_densities(meals, run.static("dim_foods")).groupBy(day).agg(*exact_amounts())
     totals = totals.withColumn("year_month", year_month("meal_date"))
-    return run.upsert(totals, "daily_nutrients", keyed_by_month(*day)).drop("year_month")
+    return run.upsert(totals, "daily_nutrients", day, BY_MONTH).drop("year_month")

@@ -1,15 +1,23 @@
-"""Running a stream into stored tables, exactly once."""
+"""Running streams into stored tables, exactly once.
+
+Rows that never change are appended by Spark's file sink. Tables whose rows do change are written
+from ``foreachBatch`` and remember their last batch.
+"""
 
 import json
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallyhouse.session import default_settings, is_local
 from tallyhouse.sources.folders import Folder
+from tallyhouse.sources.growing import GrowingTable
 from tallyhouse.sources.stored import Batch, Layout, StoredTable
 from tallyhouse.sources.tables import read_stream, read_table, stream_input
+from tallyhouse.streaming.upserts import upsert
 
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -43,6 +51,7 @@ class StreamRun:
     poll_seconds: int | None = None
     progress: str = "_progress"
     _inputs: list[str] = field(default_factory=list, init=False)
+    _polling: list[StreamingQuery] = field(default_factory=list, init=False)
 
     def stream(self, name: str) -> DataFrame:
         """An input table as a stream."""
@@ -58,18 +67,36 @@ class StreamRun:
         """An output table."""
         return StoredTable(self.spark, self.folder, name)
 
+    @contextmanager
+    def appending(
+        self, rows: DataFrame, name: str, partition_by: Sequence[str] = ()
+    ) -> Iterator[GrowingTable]:
+        """Append a stream to a table, which the ``with`` block may follow with further streams.
+
+        A run that polls keeps all of them going side by side. Any other has caught up already when
+        the block begins.
+        """
+        table = GrowingTable(self.spark, self.folder, name, rows.schema)
+        with self._running(table.sink(rows, self._progress_of(name), partition_by)):
+            yield table
+
+    def append(self, rows: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Append a stream to a table, and return the table's rows."""
+        with self.appending(rows, name, partition_by) as table:
+            self._wait()
+        return table.read()
+
     def drain(
         self, changes: DataFrame, last_table: str, store: Callable[[DataFrame, Batch | None], None]
     ) -> None:
         """Pass the new or changed rows of each batch, and that batch, to ``store``.
 
-        ``store`` must add to its tables under that batch, ending with ``last_table``. If Spark
+        ``store`` must write its tables under that batch, ending with ``last_table``. If Spark
         repeats a batch after a failure, the tables that already have it ignore it. They refuse all
         batches if the progress has been lost. If no file has arrived yet, empty rows without a
         batch create the tables.
         """
-        progress = Folder(self.spark, f"{self.folder}/{self.progress}/{last_table}")
-        self._check_inputs(progress)
+        progress = self._progress_of(last_table)
 
         def store_once(rows: DataFrame, number: int) -> None:
             batch = Batch(json.loads(progress.read_text("metadata"))["id"], number)
@@ -79,22 +106,9 @@ class StreamRun:
             else:
                 store(rows, batch)
 
-        if self.poll_seconds is None:
-            trigger = {"availableNow": True}
-        else:
-            trigger = {"processingTime": f"{self.poll_seconds} seconds"}
-        with default_settings(self.spark, _state_settings(self.spark)):
-            query = (
-                changes.writeStream.outputMode("update")
-                .option("checkpointLocation", progress.path)
-                .trigger(**trigger)
-                .foreachBatch(store_once)
-                .start()
-            )
-        try:
-            query.awaitTermination()
-        finally:
-            query.stop()
+        writer = changes.writeStream.outputMode("update").foreachBatch(store_once)
+        with self._running(writer.option("checkpointLocation", progress.path)):
+            self._wait()
         if not self.table(last_table).exists():
             store(self.spark.createDataFrame([], changes.schema), None)
 
@@ -102,18 +116,50 @@ class StreamRun:
         self,
         changes: DataFrame,
         name: str,
-        layout: Layout,
+        key: Sequence[str],
+        layout: Layout = Layout(),
         finish: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ) -> DataFrame:
         """Upsert each batch, after ``finish``, into one table, and return the table's rows."""
         table = self.table(name)
-        self.drain(changes, name, lambda rows, batch: table.add(finish(rows), layout, batch))
+
+        def store(rows: DataFrame, batch: Batch | None) -> None:
+            upsert(table, finish(rows), key, batch, layout)
+
+        self.drain(changes, name, store)
         return table.read()
 
-    def _check_inputs(self, progress: Folder) -> None:
-        """A replaced input has new files, whose old rows the stream would take for new ones."""
+    @contextmanager
+    def _running(self, writer: DataStreamWriter) -> Iterator[None]:
+        if self.poll_seconds is None:
+            trigger = {"availableNow": True}
+        else:
+            trigger = {"processingTime": f"{self.poll_seconds} seconds"}
+        with default_settings(self.spark, _state_settings(self.spark)):
+            query = writer.trigger(**trigger).start()
+        try:
+            if self.poll_seconds is None:
+                query.awaitTermination()
+            else:
+                self._polling.append(query)
+            yield
+        finally:
+            query.stop()
+
+    def _wait(self) -> None:
+        """Return when any polling stream has been stopped, or raise when one has failed."""
+        while self._polling and not any(query.awaitTermination(1) for query in self._polling):
+            continue
+
+    def _progress_of(self, table: str) -> Folder:
+        """The checkpoint folder of a table's stream, provided that its inputs are still the same.
+
+        A replaced input has new files, whose old rows the stream would take for new ones.
+        """
+        progress = Folder(self.spark, f"{self.folder}/{self.progress}/{table}")
         inputs = ", ".join(sorted(set(self._inputs)))
         if not progress.has("inputs"):
             progress.add_text("inputs", inputs)
         elif (earlier := progress.read_text("inputs")) != inputs:
             raise ValueError(f"The input {earlier} was replaced; use a new output folder")
+        return progress

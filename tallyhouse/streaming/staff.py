@@ -1,39 +1,65 @@
-"""The stream of payroll inserts."""
+"""The stream of payroll inserts, which adds unknown employees to demographics."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructType
 
 from tallyhouse.operators.cleaning import keep_first
 from tallyhouse.plans.staff import database
 from tallyhouse.plans.staff.database import EMPLOYEES, HIRES, WORKING_TABLE, working_demographics
+from tallyhouse.sources.growing import DELIVERY, GrowingTable
+from tallyhouse.sources.schemas import SCHEMAS
 from tallyhouse.sources.stored import Batch, StoredTable
+from tallyhouse.streaming.deduplication import merge_nearby_repeats
 from tallyhouse.streaming.runner import StreamRun
 
-_NAMES = ["first_name", "last_name"]
+_PERSON = ("employee_id", "first_name", "last_name")
+_PAYROLL = StructType(list(SCHEMAS["employee_salary"])).add(DELIVERY, IntegerType())
+_PAYROLL_STAFF = "payroll_demographics"
 
 
-def new_hires(inserted_jobs: DataFrame, employees: DataFrame) -> DataFrame:
-    """Each inserted id that the employees lack, with the smallest of its full names."""
-    people = keep_first(inserted_jobs.select("employee_id", *_NAMES), ["employee_id"], _NAMES)
+def append_new_hires(run: StreamRun) -> DataFrame:
+    """Keep ``current_demographics``: the source's employees, and the first row of each unknown id.
+
+    The table only grows, so other streams can follow it. State holds the ids that it has.
+    """
+    inserted = merge_nearby_repeats(run.stream("employee_salary").select(*_PERSON), "employee_id")
+    unknown = inserted.join(run.static(EMPLOYEES), "employee_id", "left_anti")
+    starting = run.stream(EMPLOYEES).selectExpr("*", "false AS is_new")
+    staff = starting.unionByName(unknown.selectExpr("*", "true AS is_new"), allowMissingColumns=True)
+    return run.append(staff.dropDuplicates(["employee_id"]), "current_demographics")
+
+
+def new_hires(candidates: DataFrame, employees: DataFrame) -> DataFrame:
+    """The smallest row of each ``employee_id``, the first column, that the employees lack."""
+    people = keep_first(candidates, ["employee_id"], candidates.columns[1:])
     # Narrowing the employees first spares the whole table a shuffle when the batch is small.
     known = employees.join(people, "employee_id", "left_semi")
-    return people.join(known, "employee_id", "left_anti").selectExpr("*", "true AS is_new")
+    return people.join(known, "employee_id", "left_anti")
 
 
-def add_new_hires(run: StreamRun) -> StoredTable:
-    """Add the unknown employees of new salary rows to the working demographics table.
+def _hire(run: StreamRun, candidates: DataFrame, name: str) -> StoredTable:
+    """Add a stream's unknown employees to a table from which others may delete.
 
-    The table itself says who is known, so the stream keeps no state, and someone who was purged is
-    hired again by a new salary row but never by an old one.
+    The table itself says who is known, so the stream keeps no state and a repeated batch adds
+    nothing. Someone who was purged is hired again by a new salary row but never by an old one.
     """
-    table = working_demographics(run.spark, run.source, run.folder)
+    table = run.table(name)
 
-    def store(inserted_jobs: DataFrame, batch: Batch | None) -> None:
-        table.add(new_hires(inserted_jobs, table.read()), batch=batch)
+    def store(rows: DataFrame, batch: Batch | None) -> None:
+        table.append(new_hires(rows, table.read()), batch)
 
-    run.drain(run.stream("employee_salary"), WORKING_TABLE, store)
+    run.drain(candidates, name, store)
     return table
 
 
+def add_new_hires(run: StreamRun) -> StoredTable:
+    """Add the unknown employees of new salary rows to the working demographics table."""
+    working_demographics(run.spark, run.source, run.folder)
+    inserted = run.stream("employee_salary").selectExpr(*_PERSON, "true AS is_new")
+    return _hire(run, inserted, WORKING_TABLE)
+
+
 def hire_into_database(spark: SparkSession, folder: str, namespace: str) -> None:
     """Add the unknown employees of new salary rows to a loaded database's own demographics.
 
@@ -43,10 +69,33 @@ def hire_into_database(spark: SparkSession, folder: str, namespace: str) -> None
     run = StreamRun(spark, folder, folder, progress=f"_progress/load-{load}")
     employees = run.table(EMPLOYEES)
 
-    def store(inserted_jobs: DataFrame, batch: Batch | None) -> None:
-        hired = new_hires(inserted_jobs, employees.read())
-        run.table(HIRES).add(hired.select("employee_id"), batch=batch)
-        employees.add(hired.drop("is_new"), batch=batch)
+    def store(inserted: DataFrame, batch: Batch | None) -> None:
+        hired = new_hires(inserted, employees.read())
+        run.table(HIRES).append(hired.select("employee_id"))
+        employees.append(hired, batch)
 
-    run.drain(run.stream("employee_salary"), EMPLOYEES, store)
+    run.drain(run.stream("employee_salary").select(*_PERSON), EMPLOYEES, store)
     database.show_changes(spark, folder, namespace)
+
+
+class GrowingPayroll:
+    """The table ``payroll``, which starts empty, and the demographics that follow its inserts."""
+
+    def __init__(self, run: StreamRun, retirement_age: int):
+        self._run, self._retirement_age = run, retirement_age
+        self._payroll = GrowingTable(run.spark, run.folder, "payroll", _PAYROLL)
+        self._staff = run.table(_PAYROLL_STAFF)
+        if not self._staff.exists():
+            self._staff.replace(run.static(EMPLOYEES).selectExpr("*", "0 AS added_in"))
+
+    def receive(self, salaries: DataFrame, delivery: int) -> None:
+        """Append salary rows, unless that delivery is there already; then hire, then purge."""
+        self._payroll.deliver(salaries, delivery)
+        inserted = self._payroll.follow()
+        candidates = inserted.selectExpr(_PERSON[0], f"{DELIVERY} AS added_in", *_PERSON[1:])
+        database.purge_retirees(_hire(self._run, candidates, _PAYROLL_STAFF), self._retirement_age)
+
+    def staff(self) -> DataFrame:
+        """The employees, with the delivery that added each, else 0, and their number of jobs."""
+        jobs = self._payroll.read().groupBy("employee_id").agg(F.expr("count(*) AS jobs"))
+        return self._staff.read().join(jobs, "employee_id", "left").fillna({"jobs": 0})

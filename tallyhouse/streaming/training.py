@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import week_start, year_month
-from tallyhouse.plans.star.model import keyed_by_month
+from tallyhouse.plans.star.model import BY_MONTH
 from tallyhouse.sources.scratch import cached
 from tallyhouse.sources.stored import Batch, StoredTable
 from tallyhouse.streaming.runner import StreamRun
+from tallyhouse.streaming.upserts import touched_partitions, upsert
 
 _WEEK = ("user_id", "week_start")
 
@@ -35,15 +36,10 @@ def _session_progress(sessions: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def _totals_of_changed_weeks(ledger: StoredTable, changed: DataFrame) -> DataFrame:
-    """Add up again the weeks with a changed session, merging only their rows of the ledger."""
-    months = changed.selectExpr("collect_set(year_month)").first()[0]
-
-    def in_changed_weeks(entries: DataFrame) -> DataFrame:
-        weeks = changed.select(*_WEEK).distinct()
-        return entries.where(F.col("year_month").isin(months)).join(weeks, list(_WEEK), "left_semi")
-
+    """Add up again the weeks with a changed session."""
     return (
-        ledger.read(in_changed_weeks)
+        touched_partitions(ledger, changed)
+        .join(changed.select(*_WEEK).distinct(), list(_WEEK), "left_semi")
         .groupBy("year_month", *_WEEK)
         .agg(
             F.expr("count(*) AS sessions"),
@@ -59,8 +55,8 @@ def weekly_totals(run: StreamRun) -> DataFrame:
 
     def store(changed: DataFrame, batch: Batch | None) -> None:
         with cached(changed):
-            ledger.add(changed, keyed_by_month(*_WEEK, "session_id"), batch)
-            weeks.add(_totals_of_changed_weeks(ledger, changed), keyed_by_month(*_WEEK), batch)
+            upsert(ledger, changed, ["session_id"], batch, BY_MONTH)
+            upsert(weeks, _totals_of_changed_weeks(ledger, changed), _WEEK, batch, BY_MONTH)
 
     sessions, sets = run.stream("fact_workout_sessions"), run.stream("fact_workout_sets")
     run.drain(_session_progress(sessions, sets), "weekly_training", store)

@@ -8,12 +8,16 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyhouse.session import session_settings
 from tallyhouse.sources import scratch
 from tallyhouse.sources.formats import CSV
+from tallyhouse.sources.growing import GrowingTable
+from tallyhouse.sources.namespaces import declare_like, recreate_namespace
 from tallyhouse.sources.stored import Batch, Layout, StoredTable, publish
 from tallyhouse.sources.tables import CSV_LINE_BREAKS_SETTING, read_table
+from tallyhouse.streaming.upserts import upsert
 from tests.support import day, deliver, frame, tuples, write_source
 
 HEADER = "meal_log_id,user_id,meal_date,meal_name,food_id,grams"
@@ -122,50 +126,56 @@ def test_a_failed_write_leaves_the_previous_version_whole(spark, output):
 
 
 def test_upserts_apply_in_order_and_a_batch_only_once(spark, output):
-    table, layout = StoredTable(spark, output, "pairs"), Layout(key=("key",))
-    table.add(_pairs(spark, (1, "a"), (2, "b")), layout, Batch("s", 0))
-    table.add(_pairs(spark, (2, None), (3, "c")), layout, Batch("s", 1))
-    table.add(_pairs(spark), layout, Batch("s", 2))
-    expected = [(1, "a"), (2, None), (3, "c")]
-    assert tuples(table.read()) == expected
-    with pytest.raises(ValueError, match="compact"):
-        table.location()
-    table.compact()
-    table.add(_pairs(spark, (2, "repeated")), layout, Batch("s", 2))
+    def apply(batch, *rows):
+        upsert(table, _pairs(spark, *rows), ["key"], batch)
+
+    table = StoredTable(spark, output, "pairs")
+    apply(Batch("s", 0), (1, "a"), (2, "b"))
+    apply(Batch("s", 1))
+    apply(Batch("s", 2), (2, None), (3, "c"))
+    apply(Batch("s", 2), (2, "repeated"))
     for stray in (Batch("s", 1), Batch("other", 2), Batch("other", 3)):
         with pytest.raises(ValueError, match="progress"):
-            table.add(_pairs(spark, (2, "stray")), layout, stray)
+            apply(stray, (2, "stray"))
+    expected = [(1, "a"), (2, None), (3, "c")]
     assert tuples(table.read()) == tuples(spark.read.parquet(table.location())) == expected
 
 
 def test_appended_rows_go_by_name_and_may_leave_columns_out(spark, output):
     table = StoredTable(spark, output, "pairs")
     table.replace(spark.sql("SELECT 1 AS key, 'a' AS value"))
-    table.add(spark.sql("SELECT 'b' AS value, 2 AS key"))
-    table.add(spark.sql("SELECT 3 AS key"))
+    table.append(spark.sql("SELECT 'b' AS value, 2 AS key"))
+    table.append(spark.sql("SELECT 3 AS key"))
     with pytest.raises(ValueError, match="other columns"):
-        table.add(spark.sql("SELECT 4 AS key, 'd' AS surprise"))
+        table.append(spark.sql("SELECT 4 AS key, 'd' AS surprise"))
     assert tuples(table.read()) == [(1, "a"), (2, "b"), (3, None)]
 
 
-def test_many_upserts_are_compacted_by_themselves(spark, output, monkeypatch):
-    monkeypatch.setattr("tallyhouse.sources.stored.MAX_CHANGES_BEFORE_FOLDING", 2)
-    table = StoredTable(spark, output, "pairs")
-    for value in "abc":
-        table.add(_pairs(spark, (1, value)), Layout(key=("key",)))
-    assert tuples(spark.read.parquet(table.location())) == [(1, "c")]
-    assert len(table.obsolete_folders()) == 3
-
-
-def test_appends_are_folded_without_rewriting_what_came_before(spark, output, monkeypatch):
-    monkeypatch.setattr("tallyhouse.sources.stored.MAX_CHANGES_BEFORE_FOLDING", 1)
-    start = set(publish(_pairs(spark, (0, "x")), output, "pairs").inputFiles())
-    table = StoredTable(spark, output, "pairs")
-    for key in range(1, 6):
-        table.add(_pairs(spark, (key, "x")))
-    files = set(table.read().inputFiles())
-    assert start < files and len({Path(name).parent for name in files}) == 3
-    assert tuples(table.read()) == [(key, "x") for key in range(6)]
+def test_a_delivery_arrives_whole_and_only_once(spark, output):
+    schema = StructType.fromDDL("key int, value string, delivery int")
+    table = GrowingTable(spark, output, "pairs", schema)
+    table.deliver(spark.sql("SELECT 1 AS key"), 1)
+    with pytest.raises(Exception, match="stopped"):
+        table.deliver(spark.range(9).selectExpr("if(id < 8, 2, raise_error('stopped')) AS key"), 2)
+    assert tuples(table.read()) == [(1, None, 1)]
+    for value in "ab":
+        table.deliver(spark.sql(f"SELECT '{value}' AS value, 2 AS key"), 2)
+    assert tuples(table.read()) == [(1, None, 1), (2, "a", 2)]
+
+
+def test_a_table_made_like_another_takes_inserts_by_position(spark, tmp_path):
+    source = write_source(tmp_path, layoffs=[{"company": "Acme"}] * 2)
+    raw, before = read_table(spark, source, "layoffs"), Path(source, "layoffs.parquet").read_bytes()
+    recreate_namespace(spark, "work", f"{source}/work.db")
+    copy = declare_like(raw, "work", "copy", f"{source}/copy")
+    assert spark.table(copy).schema == raw.schema and spark.table(copy).isEmpty()
+    raw.write.insertInto(copy)
+    wider = declare_like(spark.table(copy), "work", "wider", f"{source}/wider", "row_num INT")
+    numbering = "row_number() OVER (PARTITION BY company ORDER BY company) AS num_row"
+    spark.table(copy).selectExpr("*", numbering).write.insertInto(wider)
+    assert tuples(spark.table(wider), "company", "row_num") == [("Acme", 1), ("Acme", 2)]
+    assert tuples(spark.table(copy)) == tuples(raw)
+    assert Path(source, "layoffs.parquet").read_bytes() == before
 
 
 def test_storing_a_table_never_touches_an_input_of_the_same_name(spark, tmp_path):

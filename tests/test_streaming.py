@@ -5,6 +5,7 @@ import shutil
 import time
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -12,12 +13,14 @@ from pyspark.errors import StreamingQueryException
 from tallyhouse.plans.staff.jobs import hr_database_load, hr_database_purge
 from tallyhouse.sources.stored import StoredTable
 from tallyhouse.streaming import jobs
+from tallyhouse.streaming.deduplication import merge_nearby_repeats
 from tests.awkward import awkward_tables
-from tests.support import assert_matches_statement, day, deliver, records, stored, tuples
+from tests.support import assert_matches_statement, day, deliver, frame, records, stored, tuples
 
 STREAMED_TABLES = {
     jobs.stream_layoffs_monthly: ["layoffs"],
     jobs.stream_meal_ingest: ["fact_meal_logs"],
+    jobs.stream_meals_to_dashboard: ["fact_meal_logs"],
     jobs.stream_daily_macros: ["fact_meal_logs"],
     jobs.stream_latest_body_metrics: ["fact_body_metrics"],
     jobs.stream_weekly_training: ["fact_workout_sessions", "fact_workout_sets"],
@@ -25,22 +28,21 @@ STREAMED_TABLES = {
 
 
 def _fail_after_each_write(monkeypatch, run) -> None:
-    """Call ``run`` until it succeeds, making it crash right after every write that it completes."""
-    add = StoredTable.add
+    """Call ``run`` until it succeeds, making it crash right after every table that it marks."""
+    mark = StoredTable._mark
 
-    def add_and_crash(table, rows, *arguments, **options):
-        before = table.exists() and table.read().inputFiles()
-        add(table, rows, *arguments, **options)
-        if before is False or set(before) != set(table.read().inputFiles()):
+    def mark_and_crash(table, marker):
+        mark(table, marker)
+        if marker.batch:
             raise OSError("power cut")
 
     crashes = 0
     with monkeypatch.context() as patch:
-        patch.setattr(StoredTable, "add", add_and_crash)
+        patch.setattr(StoredTable, "_mark", mark_and_crash)
         while True:
             try:
                 run()
-            except StreamingQueryException as error:
+            except (StreamingQueryException, OSError) as error:
                 crashes += 1
                 assert "power cut" in str(error) and crashes < 5
             else:
@@ -48,6 +50,14 @@ def _fail_after_each_write(monkeypatch, run) -> None:
     assert crashes
 
 
+def _lose_last_commit(output: str, table: str) -> None:
+    """Leave things as a crash does after a sink has stored a batch, before its stream notes that."""
+    commits = Path(output, "_progress", table, "commits")
+    last = max(path.name for path in commits.glob("[0-9]"))
+    for name in (last, f".{last}.crc"):
+        (commits / name).unlink()
+
+
 @pytest.mark.parametrize("job", STREAMED_TABLES, ids=lambda job: job.__name__)
 def test_shuffled_arrivals_restarts_and_crashes_change_nothing(
     spark, tmp_path, output, monkeypatch, job
@@ -69,27 +79,16 @@ def test_shuffled_arrivals_restarts_and_crashes_change_nothing(
     deliver_quarter(1)
     assert_matches_statement(run(), job.__name__, source)
     deliver_quarter(2)
-    _fail_after_each_write(monkeypatch, run)
+    if job is jobs.stream_meal_ingest:
+        _lose_last_commit(output, "checked_meals")
+    else:
+        _fail_after_each_write(monkeypatch, run)
     deliver_quarter(3)
     assert_matches_statement(run(), job.__name__, source)
     assert_matches_statement(run(), job.__name__, source)
 
 
-def test_a_late_meal_rewrites_only_its_own_day(spark, tmp_path, output):
-    def meal(number, offset):
-        return {"meal_log_id": number, "user_id": 1, "meal_date": day(offset)}
-
-    deliver(tmp_path, "dim_foods", [])
-    deliver(tmp_path, "fact_meal_logs", [meal(1, -900), meal(2, 0)])
-    before = jobs.stream_daily_macros(spark, str(tmp_path), output=output).inputFiles()
-    deliver(tmp_path, "fact_meal_logs", [meal(3, -900)])
-    totals = jobs.stream_daily_macros(spark, str(tmp_path), output=output)
-    assert tuples(totals, "meal_date", "meal_rows") == [(day(-900), 2), (day(0), 1)]
-    written = spark.read.parquet(*set(totals.inputFiles()) - set(before))
-    assert tuples(written, "meal_date") == [(day(-900),)]
-
-
-def test_folding_late_rows_leaves_other_months_alone(spark, tmp_path, output, monkeypatch):
+def test_a_late_meal_rewrites_only_its_own_month(spark, tmp_path, output):
     def run(*offsets):
         meals = records("user_id meal_date", *((1, day(offset)) for offset in offsets))
         deliver(tmp_path, "fact_meal_logs", meals)
@@ -98,23 +97,25 @@ def test_folding_late_rows_leaves_other_months_alone(spark, tmp_path, output, mo
     def folders(totals, month):
         return {name.rpartition("/")[0] for name in totals.inputFiles() if f"={month}/" in name}
 
-    monkeypatch.setattr("tallyhouse.sources.stored.MAX_CHANGES_BEFORE_FOLDING", 2)
     deliver(tmp_path, "dim_foods", [])
-    first, second, third = run(-1, 0), run(-1), run(-1)
-    assert [len(folders(totals, "2024-12")) for totals in (first, second, third)] == [1, 2, 1]
-    assert folders(third, "2025-01") == folders(first, "2025-01") != set()
-    assert tuples(third, "meal_date", "meal_rows") == [(day(-1), 3), (day(0), 1)]
+    first, second = run(-2, -1, 0), run(-1)
+    assert len(folders(second, "2024-12")) == 1
+    assert folders(second, "2025-01") == folders(first, "2025-01") != set()
+    assert tuples(second, "meal_date", "meal_rows") == [(day(-2), 1), (day(-1), 2), (day(0), 1)]
 
 
-@pytest.mark.parametrize("job", [jobs.stream_meal_ingest, jobs.stream_daily_macros])
-def test_tables_refuse_a_stream_that_has_lost_its_progress(spark, tmp_path, output, job):
+@pytest.mark.parametrize(
+    ("job", "error"),
+    [(jobs.stream_meal_ingest, ValueError), (jobs.stream_daily_macros, StreamingQueryException)],
+)
+def test_tables_refuse_a_stream_that_has_lost_its_progress(spark, tmp_path, output, job, error):
     deliver(tmp_path, "dim_users", [])
     deliver(tmp_path, "dim_foods", [])
     deliver(tmp_path, "fact_meal_logs", records("meal_log_id meal_date", (1, day(0))))
     job(spark, str(tmp_path), output=output)
     copy = shutil.copytree(output, tmp_path / "copy", ignore=shutil.ignore_patterns("_progress"))
     deliver(tmp_path, "fact_meal_logs", records("meal_log_id meal_date", (2, day(0))))
-    with pytest.raises(StreamingQueryException, match="use a new output folder"):
+    with pytest.raises(error, match="use a new output folder"):
         job(spark, str(tmp_path), output=str(copy))
 
 
@@ -134,33 +135,91 @@ def test_a_polling_stream_picks_up_files_until_it_is_stopped(spark, tmp_path, ou
     assert tuples(polling.result(), "user_id", "latest_date") == [(1, day(0))]
 
 
-def test_accepted_and_quarantined_meals_are_stored_apart(spark, data_folder, output):
-    jobs.stream_meal_ingest(spark, str(data_folder / "sf0.001"), output=output)
-    accepted = stored(spark, output, "accepted_meals")
-    assert set(tuples(accepted, "status")) == {("accepted",)}
-    assert all("/year_month=20" in name for name in accepted.inputFiles())
-    assert ("accepted",) not in tuples(stored(spark, output, "quarantined_meals"), "status")
+def test_two_polling_streams_run_side_by_side_and_stop_together(spark, tmp_path, output):
+    def log(*meals):
+        columns = "meal_log_id meal_date grams user_id food_id"
+        deliver(tmp_path, "fact_meal_logs", records(columns, *((*meal, 1, 1) for meal in meals)))
+        for query in queries * 2:
+            query.processAllAvailable()
+
+    deliver(tmp_path, "dim_users", [{"user_id": 1}])
+    deliver(tmp_path, "dim_foods", records("food_id calories_per_100g", (1, 100.0)))
+    (tmp_path / "fact_meal_logs.parquet").mkdir()
+    run = partial(jobs.stream_meals_to_dashboard, spark, str(tmp_path), output=output)
+    with ThreadPoolExecutor(1) as pool:
+        polling = pool.submit(run, poll_seconds=1)
+        while len(queries := spark.streams.active) < 2 and not polling.done():
+            time.sleep(0.1)
+        log((1, day(0), 500.0), (2, day(1), 100.0))
+        # A newer day moves the window, while a repeat and a rejected row change nothing.
+        log((3, day(31), 300.0), (2, day(1), 100.0), (4, day(99), 0.0), (5, day(1), 100.0))
+        queries[0].stop()
+    assert tuples(polling.result()) == [(1, 4, day(31), 2, 250.0, None, None, -2000.0)]
+    assert not spark.streams.active and stored(spark, output, "recent_intake").count() == 3
+
+
+def test_meals_are_stored_by_outcome_and_remembered_by_id_alone(spark, data_folder, output):
+    meals = jobs.stream_meal_ingest(spark, str(data_folder / "sf0.001"), output=output)
+    places = meals.selectExpr("status = 'accepted'", "input_file_name()").distinct().collect()
+    for is_accepted, name in places:
+        assert ("=accepted/year_month=20" if is_accepted else "/outcome=quarantined/") in name
+    state = spark.read.format("statestore").load(f"{output}/_progress/checked_meals")
+    assert state.select("key.*").columns == ["meal_log_id"]
+    assert {kind for _, kind in state.select("value.*").dtypes} <= {"void"}
+
+
+def test_a_hot_row_leaves_each_task_once(spark):
+    rows = spark.range(0, 90_000, 1, 2).selectExpr("if(id % 3 = 0, -1, id) AS id")
+    merged = merge_nearby_repeats(rows, "id")
+    assert tuples(merged.selectExpr("count_if(id = -1)", "count(*)")) == [(2, 60_002)]
 
 
 def _pay(folder, *people):
     deliver(folder, "employee_salary", records("employee_id first_name last_name", *people))
 
 
-def test_a_returning_id_is_hired_once_under_one_whole_name(spark, tmp_path, output, monkeypatch):
+@pytest.mark.parametrize("job", [jobs.hr_new_hire_stream, jobs.hr_hire_and_purge])
+def test_a_returning_id_is_hired_once_under_one_whole_name(
+    spark, tmp_path, output, monkeypatch, job
+):
     def run():
-        return jobs.hr_new_hire_stream(spark, str(tmp_path), output=output)
+        return job(spark, str(tmp_path), output=output)
 
     deliver(tmp_path, "employee_demographics", [{"employee_id": 1}])
     _pay(tmp_path, (1, "Ada", "Dorn"), (2, "Bo", "Zell"), (2, "Cy", "Ames"))
-    _fail_after_each_write(monkeypatch, run)
+    if job is jobs.hr_new_hire_stream:
+        assert tuples(run(), "employee_id", "is_new") == [(1, False), (2, True)]
+        _lose_last_commit(output, "current_demographics")
+    else:
+        _fail_after_each_write(monkeypatch, run)
     _pay(tmp_path, (2, "Al", "Ames"), (3, "Di", "Orr"))
-    assert tuples(run(), "employee_id", "first_name", "last_name", "is_new") == [
-        (1, None, None, False),
-        (2, "Bo", "Zell", True),
-        (3, "Di", "Orr", True),
+    assert tuples(run(), "employee_id", "first_name", "last_name") == [
+        (1, None, None),
+        (2, "Bo", "Zell"),
+        (3, "Di", "Orr"),
     ]
 
 
+def test_a_growing_payroll_hires_retirees_again_however_often_it_is_stopped(
+    spark, tmp_path, output, monkeypatch
+):
+    def figures(staff):
+        return tuples(staff, "employee_id", "age", "added_in", "jobs")
+
+    people = records("employee_id age", (1, 60), (2, 61), (3, 59))
+    deliver(tmp_path, "employee_demographics", people)
+    paid = (1, 1), (2, 1), (2, None), (4, 6), (4, 6), (4, 9)
+    deliver(tmp_path, "employee_salary", records("employee_id dept_id", *paid))
+    run = partial(jobs.hr_growing_payroll, spark, str(tmp_path), output=output)
+    _fail_after_each_write(monkeypatch, run)
+    loaded = [(2, None, 3, 2), (3, 59, 0, 0), (4, None, 2, 3)]
+    assert figures(run()) == loaded
+    _pay(tmp_path / "later", (1, "Ada", "Dorn"))
+    for _ in range(2):
+        staff = jobs.hr_payroll_delivery(spark, f"{tmp_path}/later", delivery=4, output=output)
+    assert figures(staff) == [(1, None, 4, 2), *loaded]
+
+
 def test_only_a_new_salary_row_brings_a_retiree_back(spark, tmp_path, output):
     def run():
         staff = jobs.hr_hire_and_purge(spark, str(tmp_path), output=output)
@@ -173,7 +232,7 @@ def test_only_a_new_salary_row_brings_a_retiree_back(spark, tmp_path, output):
     assert run() == [(1, None), (2, 59), (3, None)]
 
 
-def test_a_stream_reads_a_stored_table_until_that_is_replaced(spark, tmp_path, output):
+def test_a_stream_follows_a_stored_table_until_that_is_replaced(spark, tmp_path, output):
     def load_and_hire():
         hr_database_load(spark, str(tmp_path), output=output, namespace="streamed")
         return jobs.hr_new_hire_stream(spark, output, output=output)
@@ -181,6 +240,10 @@ def test_a_stream_reads_a_stored_table_until_that_is_replaced(spark, tmp_path, o
     deliver(tmp_path, "employee_demographics", [])
     _pay(tmp_path, (1, "Ada", "Dorn"))
     assert tuples(load_and_hire(), "employee_id") == [(1,)]
+    payroll = StoredTable(spark, output, "employee_salary")
+    payroll.append(frame(spark, "employee_salary", [{"employee_id": 2}]))
+    staff = jobs.hr_new_hire_stream(spark, output, output=output)
+    assert tuples(staff, "employee_id") == [(1,), (2,)]
     with pytest.raises(ValueError, match="was replaced"):
         load_and_hire()
 
