@@ -1,142 +1,134 @@
-"""Removing repeated runs of lines by overlapping chunks, in Spark expressions alone.
+"""Removing repeated runs of lines by content-defined chunks, in Spark expressions alone.
 
-A chunk of ``window`` lines starts at every line, and a rolling hash over the hashes of the lines is
-its fingerprint. A repeated run of at least that many lines is thus covered by repeated chunks from
-its first line to its last, whatever stands around it.
+A rolling hash over the hashes of a text's last few lines decides whether a line is a boundary, so a
+passage is cut alike wherever it stands. A chunk runs from one boundary through the next. Chunks
+with equal fingerprints are compared byte by byte, and all copies but the first are removed.
 
-The repeated chunks grow with the corpus, so they are never broadcast and every size has one plan.
-"""
+The chunks at either end of a repeated passage also hold other lines, and a short passage may have
+no chunk of its own. Only in the chunks that remain is the search therefore carried on line by line.
 
-from functools import reduce
+Blank lines are never boundaries and never count as lines of a run, though they must match inside
+one. Repeats grow with the corpus, so they are never broadcast and every size has one plan.
+"""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.corpus import keyed_rows, keyed_texts
 from tallyhouse.llm.tasks import stage
 from tallyhouse.operators.joins import count_keys, hot_keys, lookup
 
-_PLACE = ("key", "first_line")
+_PLACE = ["key", "first_line"]
+_ROLLING_LINES = 2
 
 
-def _rolling_hashes(hashes: Column, window: int) -> Column:
-    """For each line a buzhash: its own and the preceding lines' hashes, rotated by their age."""
+def _rolling_hash(place: str) -> str:
+    """SQL for a buzhash at a place among the ``filled`` lines: their hashes, rotated by age."""
 
-    def rotated(line: Column, age: int) -> Column:
-        earlier = F.coalesce(F.get(hashes, line - age), F.lit(0))
-        return F.shiftleft(earlier, age).bitwiseOR(F.shiftrightunsigned(earlier, 64 - age))
+    def rotated(age: int) -> str:
+        earlier = f"coalesce(get(hashes, get(filled, {place} - {age})), 0L)"
+        return f"(shiftleft({earlier}, {age}) | shiftrightunsigned({earlier}, {64 - age}))"
+
+    return " ^ ".join(map(rotated, range(_ROLLING_LINES)))
 
-    return F.transform(
-        hashes,
-        lambda own, line: reduce(
-            lambda mixed, age: mixed.bitwiseXOR(rotated(line, age)), range(1, window), own
-        ),
-    )
 
+def _span(first: str, last: str) -> str:
+    """SQL for the fields of the lines from one place among the ``filled`` through another."""
+    hashes = f"transform(sequence(filled[{first}], filled[{last}]), line -> hashes[line])"
+    return f"""filled[{first}] AS first_line, filled[{last}] AS last_line,
+        xxhash64({hashes}) AS fingerprint"""
 
-def line_chunks(documents: DataFrame, window: int = 2) -> DataFrame:
-    """Every run of ``window`` lines, as ``key``, ``first_line`` and ``fingerprint``.
 
-    Lines end at a line feed and are numbered from 0.
+def line_chunks(documents: DataFrame, mean_lines: int = 4) -> DataFrame:
+    """Every chunk as ``key``, ``first_line``, ``last_line`` and ``fingerprint``.
+
+    ``steps`` has the last three for each two neighbouring lines in it. Lines end at a line feed and
+    are numbered from 0. One in ``mean_lines`` is a boundary, as are a text's first and last.
     """
-    if not 1 <= window <= 64:
-        raise ValueError("The window must be from 1 to 64 lines")
-    whole = F.slice(_rolling_hashes(F.col("hashes"), window), window, F.size("hashes"))
+    if mean_lines < 1:
+        raise ValueError("Boundaries must lie at least one line apart")
+    filled = r"filter(sequence(0, size(parts) - 1), line -> parts[line] RLIKE r'\S')"
+    cuts = f"""filter(transform(filled, (line, place) -> place), place ->
+        place IN (0, size(filled) - 1) OR pmod({_rolling_hash("place")}, {mean_lines:d}) = 0)"""
+    steps = f"transform(sequence(cut, cuts[i + 1] - 1), at -> struct({_span('at', 'at + 1')}))"
+    chunks = f"""inline(transform(slice(cuts, 1, greatest(size(cuts) - 1, 0)),
+        (cut, i) -> struct({_span("cut", "cuts[i + 1]")}, {steps} AS steps)))"""
     return (
         keyed_texts(documents)
-        .withColumn("hashes", F.transform(F.split("text", "\n"), lambda line: F.xxhash64(line)))
-        .select("key", F.posexplode(whole).alias("first_line", "fingerprint"))
+        .withColumn("parts", F.split("text", "\n"))
+        .withColumn("hashes", F.transform("parts", lambda line: F.xxhash64(line)))
+        .withColumn("filled", F.expr(filled))
+        .withColumn("cuts", F.expr(cuts))
+        .select("key", F.expr(chunks))
     )
 
 
-def with_bytes(places: DataFrame, documents: DataFrame, window: int = 2) -> DataFrame:
-    """Add ``chunk`` to rows of ``line_chunks``. A text is shuffled once, not once per chunk."""
-    wanted = places.groupBy("key").agg(
-        F.expr("collect_set(struct(first_line, fingerprint)) AS wanted")
+def with_bytes(spans: DataFrame, documents: DataFrame) -> DataFrame:
+    """Add ``content`` to chunks or steps. A text is shuffled once, not once per span."""
+    wanted = spans.groupBy("key").agg(
+        F.expr("collect_set(struct(first_line, last_line, fingerprint)) AS wanted")
     )
-    chunks = f"""inline(transform(wanted, place -> named_struct(
-        'first_line', place.first_line,
-        'fingerprint', place.fingerprint,
-        'chunk', array_join(slice(parts, place.first_line + 1, {window}), '\n'))))"""
+    lines = "transform(sequence(span.first_line, span.last_line), line -> parts[line])"
+    filled = f"""inline(transform(wanted, span -> struct(span.first_line,
+        span.last_line, span.fingerprint, array_join({lines}, '\n') AS content)))"""
     return (
         keyed_texts(documents)
         .join(wanted.hint("merge"), "key")
         .withColumn("parts", F.split("text", "\n"))
-        .select("key", F.expr(chunks))
+        .select("key", F.expr(filled))
     )
 
 
-def repeated_chunks(documents: DataFrame, window: int = 2) -> DataFrame:
-    """The chunks that equal an earlier one: ``key``, ``first_line``, ``lines``, ``chunk``.
+def later_copies(spans: DataFrame, documents: DataFrame) -> DataFrame:
+    """The stored spans that equal an earlier one: ``key``, ``first_line`` and the lines ``gone``.
 
-    Fingerprints only nominate chunks; their bytes decide. Where a chunk overlaps its own first
-    copy, ``first_line`` and ``lines`` give the part beyond that copy.
+    Fingerprints only nominate spans; their bytes decide. Of three equal lines in a row, the first
+    two are a first copy and stay.
     """
-    places = line_chunks(documents, window)
-    counts = stage(count_keys(places, ["fingerprint"]).where("rows > 1"))
+    counts = stage(count_keys(spans, ["fingerprint"]).where("rows > 1"))
     balance = {"row_id": _PLACE, "hot": hot_keys(counts, ["fingerprint"]), "may_broadcast": False}
-    shared = lookup(places, counts, ["fingerprint"], "left_semi", **balance)
-    nominated = stage(with_bytes(shared, documents, window))
-    firsts = nominated.groupBy("fingerprint", F.col("chunk").alias("original")).agg(
+    shared = lookup(spans, counts, ["fingerprint"], "left_semi", **balance)
+    nominated = stage(with_bytes(shared, documents))
+    firsts = nominated.groupBy("fingerprint", F.col("content").alias("original")).agg(
         F.min(F.struct(*_PLACE)).alias("first_place")
     )
-    distance = "if(key = first_place.key, first_line - first_place.first_line, NULL)"
-    return (
+    overlap = "int(key = first_place.key AND first_line = first_place.first_line + 1)"
+    return stage(
         lookup(nominated, firsts, ["fingerprint"], "inner", **balance)
-        .where((F.col("chunk") == F.col("original")) & (F.struct(*_PLACE) > F.col("first_place")))
-        .withColumn("lines", F.expr(f"least({distance}, {window})"))
-        .selectExpr("key", f"first_line + {window} - lines AS first_line", "lines", "chunk")
-    )
-
-
-def _repeated_runs(documents: DataFrame, window: int) -> DataFrame:
-    """``key`` and, as ``gone``, the runs of overlapping repeated chunks that are not all blank."""
-    chunk = F.struct(
-        F.col("first_line").alias("low"),
-        F.expr("first_line + lines AS high"),
-        F.col("chunk").rlike(r"\S").alias("has_text"),
-    )
-    edges = """filter(sequence(0, size(chunks)), i -> i = 0 OR i = size(chunks)
-        OR get(chunks, i).low >= get(chunks, i - 1).high)"""
-    runs = """transform(slice(edges, 1, size(edges) - 1),
-        (edge, i) -> slice(chunks, edge + 1, edges[i + 1] - edge))"""
-    gone = f"""transform(filter({runs}, run -> array_contains(run.has_text, true)),
-        run -> named_struct('low', run[0].low, 'high', array_max(run.high)))"""
-    return (
-        repeated_chunks(documents, window)
-        .select("key", chunk.alias("chunk"))
-        .groupBy("key")
-        .agg(F.expr("sort_array(collect_set(chunk)) AS chunks"))
-        .withColumn("edges", F.expr(edges))
-        .select("key", F.expr(gone).alias("gone"))
+        .where((F.col("content") == F.col("original")) & (F.struct(*_PLACE) > F.col("first_place")))
+        .selectExpr(*_PLACE, f"sequence(first_line + {overlap}, last_line) AS gone")
     )
 
 
-def remove_repeated_lines(documents: DataFrame, window: int = 2) -> DataFrame:
-    """Remove every run of ``window`` or more lines that occurs earlier, by id and then by position.
+def remove_repeated_lines(
+    documents: DataFrame, mean_lines: int = 4, *, whole_chunks_only: bool = False
+) -> DataFrame:
+    """Remove every run of two or more non-blank lines that occurs earlier, by id and then position.
 
-    Runs of nothing but white space stay.
+    With ``whole_chunks_only`` the search ends after the chunks, which saves a shuffle of the texts
+    and leaves the ends of passages standing. A single repeated line always stays.
 
     Returns every row with all its columns, ``text`` shortened, and ``removed_lines`` added or
-    replaced. A null text stays null, and one of fewer lines stays whole. A later copy of any other
-    whole text becomes empty. Of repeated rows none is the later one, and all get the same result.
-    No rows give no rows.
+    replaced. A null text stays null, and a text of any length is searched whole. A later copy of a
+    whole text keeps only the blank lines around it. Of repeated rows none is the later one, and all
+    get the same result. No rows give no rows.
     """
-    removals = stage(_repeated_runs(documents, window)).where("size(gone) > 0")
-    # The lines that stay lie between the end of one removed run and the start of the next.
-    remainder = """array_join(flatten(zip_with(
-        concat(array(0), gone.high),
-        concat(gone.low, array(size(parts))),
-        (low, high) -> slice(parts, low + 1, high - low))), '\n')"""
-    removed = "coalesce(aggregate(gone, 0L, (total, run) -> total + run.high - run.low), 0L)"
+    chunks = stage(line_chunks(documents, mean_lines))
+    copies = later_copies(chunks.drop("steps"), documents)
+    if not whole_chunks_only:
+        remaining = chunks.join(copies.hint("merge"), _PLACE, "left_anti")
+        steps = stage(remaining.select("key", F.inline("steps")))
+        copies = copies.union(later_copies(steps, documents))
+    all_gone = F.array_distinct(F.flatten(F.collect_set("gone"))).alias("gone")
+    kept = "transform(array_except(sequence(0, size(parts) - 1), gone), line -> parts[line])"
     row = (
         F.col("row")
-        .withField("text", F.expr(f"if(gone IS NULL, row.text, {remainder})"))
-        .withField("removed_lines", F.expr(removed))
+        .withField("text", F.expr(f"if(gone IS NULL, row.text, array_join({kept}, '\n'))"))
+        .withField("removed_lines", F.expr("bigint(coalesce(array_size(gone), 0))"))
     )
     return (
         keyed_rows(documents)
-        .join(removals.hint("merge"), "key", "left")
+        .join(copies.groupBy("key").agg(all_gone).hint("merge"), "key", "left")
         .withColumn("parts", F.when(F.col("gone").isNotNull(), F.split("row.text", "\n")))
         .select(row.alias("row"))
         .select("row.*")

@@ -1,4 +1,4 @@
-"""Overlapping line chunks, and the removal of repeated ones."""
+"""Content-defined line chunks, and the removal of repeated ones."""
 
 import re
 from collections import defaultdict
@@ -18,34 +18,37 @@ def _lines(first: int, count: int) -> str:
 def _chunks(rows) -> dict[int, list[str]]:
     chunks = defaultdict(list)
     found = line_chunks.with_bytes(line_chunks.line_chunks(rows), rows)
-    for doc_id, _, chunk in tuples(found, "key.id", "first_line", "chunk"):
+    for doc_id, _, chunk in tuples(found, "key.id", "first_line", "content"):
         chunks[doc_id].append(chunk)
     return chunks
 
 
 def _keeping_first_copies(texts) -> dict[int, tuple[str]]:
+    """By brute force: every run of two non-blank lines goes that has been seen before."""
     first_places, kept = {}, {}
     for doc_id, text in sorted(texts):
-        lines, runs = text.split("\n"), []
-        for place, pair in enumerate(pairwise(lines)):
-            first = first_places.setdefault(pair, (doc_id, place))
-            if first == (doc_id, place):
-                continue
-            covered = {place + 1} if first == (doc_id, place - 1) else {place, place + 1}
-            runs.append(runs.pop() | covered if runs and runs[-1] & covered else covered)
-        gone = set().union(*(run for run in runs if any(lines[place].strip() for place in run)))
+        lines, gone = text.split("\n"), set()
+        for start, end in pairwise(place for place, line in enumerate(lines) if line.strip()):
+            first = first_places.setdefault(tuple(lines[start : end + 1]), (doc_id, start))
+            if first != (doc_id, start):
+                gone.update(range(start + (first == (doc_id, start - 1)), end + 1))
         kept[doc_id] = ("\n".join(line for place, line in enumerate(lines) if place not in gone),)
     return kept
 
 
-def test_chunks_cover_the_text_and_resist_shifts(spark):
+def test_chunks_of_varying_length_cover_the_text_and_resist_shifts(spark):
     passage = _lines(0, 300)
-    texts = [passage, *(f"{_lines(1000, shift)}\n{passage}" for shift in (1, 2, 3))]
-    chunks = _chunks(documents(spark, enumerate(texts)))
+    texts = [passage, *(f"{_lines(1000 * shift, shift)}\n{passage}" for shift in (1, 2, 3))]
+    given = documents(spark, enumerate(texts))
+    chunks = _chunks(given)
+    assert len(chunks[0]) > 60 and len({chunk.count("\n") for chunk in chunks[0]}) > 6
     for doc_id, text in enumerate(texts):
-        assert chunks[doc_id] == ["\n".join(pair) for pair in pairwise(text.split("\n"))]
-        assert all("\n" in chunk for chunk in chunks[doc_id])
-        assert len(chunks[0]) > 60 and set(chunks[0]) <= set(chunks[doc_id])
+        first, *others = chunks[doc_id]
+        assert "\n".join([first, *(chunk.partition("\n")[2] for chunk in others)]) == text
+        assert set(chunks[0][1:]) <= set(chunks[doc_id])
+    by_chunks = line_chunks.remove_repeated_lines(given, whole_chunks_only=True)
+    original, *shifted = tuples(by_chunks, "doc_id", "removed_lines")
+    assert original == (0, 0) and all(280 < removed <= 300 for _, removed in shifted)
 
 
 def test_short_passages_go_whole_between_any_neighbours(spark):
@@ -70,6 +73,8 @@ def test_blank_lines_and_copies_that_overlap(spark):
         ("p\nq\np\nq\np\nq", "p\nq", 4),
         ("p\nq\nown\nx\nx", "own", 4),
         ("e\np\nf", "e\np\nf", 0),
+        *((f"{name}() {{\n}}\n\n{name}",) * 2 + (0,) for name in "gh"),
+        *((f"{tale}\n\nSummary\n\n{tale}!",) * 2 + (0,) for tale in ("One tale", "Another")),
     ]
     given = documents(spark, enumerate(case[0] for case in cases))
     result = by_id(line_chunks.remove_repeated_lines(given), "text", "removed_lines")
