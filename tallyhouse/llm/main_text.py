@@ -3,9 +3,10 @@
 Every word of a page scores above zero and every tag below, by weights learned from labelled pages.
 The run of tokens with the highest sum is the article.
 
-A weight depends on the token and on its zone: whether it lies in the page's densest element. Pages
-that mark their story with ``article`` or ``main`` elements serve as the labelled ones. All pages
-are scored by the same learned odds, which a mark shifts by a bounded amount.
+A weight depends on the token and on its zone, such as the page's densest element. The same pages
+teach which names of elements mark furniture, which enters the scan as a single tag. A page is
+labelled by its known text or, lacking that, by its own ``article`` or ``main`` element. All pages
+are scored by the same learned odds, which such a mark shifts by a bounded amount.
 """
 
 import math
@@ -13,12 +14,13 @@ from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
 from functools import cache, partial
+from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm import markup
+from tallyhouse.llm import furniture, markup
 from tallyhouse.llm.corpus import whole_text
 from tallyhouse.llm.tasks import Columns, bounded_sample, map_batches, map_partitions
 
@@ -38,14 +40,16 @@ _MARK_BONUS, _MARK_PENALTY = 5.0, -2.0
 
 def _features(page: markup.Page) -> Iterator[Feature]:
     for place, (name, _, _) in enumerate(page.tokens):
-        yield name if name in _KNOWN else _LAYOUT, "core" if place in page.core else "rim"
+        zone = "sibling" if place in page.siblings else "core" if place in page.core else "rim"
+        yield name if name in _KNOWN else _LAYOUT, zone
 
 
 def _shifts(page: markup.Page) -> list[float]:
     places = range(len(page.tokens))
     if page.article is None:
         return [0.0] * len(places)
-    return [_MARK_BONUS if place in page.article else _MARK_PENALTY for place in places]
+    shifts = dict.fromkeys(page.siblings, 0.0) | dict.fromkeys(page.article, _MARK_BONUS)
+    return [shifts.get(place, _MARK_PENALTY) for place in places]
 
 
 def _expected_share(name: str, zone: str) -> float:
@@ -54,6 +58,8 @@ def _expected_share(name: str, zone: str) -> float:
         return 0.001
     if zone == "core":
         return 0.95
+    if zone == "sibling":
+        return 0.58
     if name in _LIST_TAGS or name == "a":
         return 0.1
     return {markup.HEADLINE_WORD: 0.95, markup.WORD: 0.55, _LAYOUT: 0.002}.get(name, 0.45)
@@ -64,6 +70,7 @@ class TokenWeights:
     """For each feature, how many of its tokens in labelled pages were content, and of how many."""
 
     tallies: Mapping[Feature, tuple[int, int]] = field(default_factory=dict)
+    clues: furniture.ClueWeights = field(default_factory=furniture.ClueWeights)
 
     def weight(self, feature: Feature, shift: float = 0.0) -> float:
         """The log odds of being content plus ``shift``: above zero for a word, below for a tag."""
@@ -79,28 +86,60 @@ class TokenWeights:
         return min(max(log_odds + shift, low), high)
 
 
+def _places_of(text: str, tokens: list[markup.Token]) -> set[int]:
+    """The places of the blocks that are lines of the text, and of the tags between those."""
+    lines, places, tags = set(text.split("\n")), set(), []
+    breaks = [-1, *(at for at, token in enumerate(tokens) if token.text == "\n"), len(tokens)]
+    for before, end in pairwise(breaks):
+        block = markup.render(tokens, slice(before + 1, end))
+        tags += range(before, end)
+        if block:
+            places.update(tags if block in lines else ())
+            tags = []
+    return places
+
+
 def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     seen, content = Counter(), Counter()
     for batch in batches:
-        for page in map(markup.read_page, batch["html"].to_pylist()):
-            if page.article is not None:
-                for place, feature in enumerate(_features(page)):
-                    name, count, _ = page.tokens[place]
-                    is_content = place in page.article and name != markup.LINKED_WORD
+        for html, text in zip(batch["html"].to_pylist(), batch["known"].to_pylist()):
+            page = markup.read_page(html)
+            places = page.article if text is None else _places_of(text, page.tokens)
+            if places is None:
+                continue
+            undecided = page.siblings if text is None else ()
+            for place, feature in enumerate(_features(page)):
+                name, count, _ = page.tokens[place]
+                if place not in undecided:
                     seen[feature] += count
-                    content[feature] += count * is_content
+                    content[feature] += count * (place in places and name != markup.LINKED_WORD)
+            marked = {page.tokens[place].text for place in [*places, *undecided] if place >= 0}
+            for clues, longest in page.named:
+                is_content = longest in marked or " ".join(longest.split()) in (text or "")
+                seen.update(clues)
+                content.update(clues if is_content else ())
     if seen:
-        yield *zip(*seen), list(content.values()), list(seen.values())
+        yield *zip(*seen), [content[feature] for feature in seen], list(seen.values())
 
 
-def train_token_weights(pages: DataFrame, max_pages: int = 5000) -> TokenWeights:
-    """Learn weights from the labelled ones among up to ``max_pages`` pages, chosen by id."""
+def train_token_weights(
+    pages: DataFrame, max_pages: int = 5000, *, known_text: str | None = None
+) -> TokenWeights:
+    """Learn weights from the labelled ones among up to ``max_pages`` pages, chosen by id.
+
+    ``known_text`` names a column with the true main text, a line per block, or null where it is not
+    known. Other pages are labelled by their marks. A page with neither, or with a null id, teaches
+    nothing; null html is empty; repeated rows count each time. No rows give the starting weights.
+    """
     chosen = bounded_sample(pages.select("page_id"), max_pages, "page_id")
-    sample = pages.select("page_id", whole_text("html").alias("html"))
+    known = (F.col(known_text) if known_text else F.lit(None)).cast("string").alias("known")
+    sample = pages.select("page_id", whole_text("html").alias("html"), known)
     sample = sample.join(F.broadcast(chosen), "page_id", "left_semi")
     counts = map_partitions(sample, _tally, "name string, zone string, content long, seen long")
-    tallies = counts.groupBy("name", "zone").sum("content", "seen").collect()
-    return TokenWeights({row[:2]: row[2:] for row in tallies})
+    totals = counts.groupBy("name", "zone").agg(F.sum("content"), F.sum("seen").alias("seen"))
+    tallies = {row[:2]: row[2:] for row in totals.where("seen > 1").collect()}
+    clues = {clue: tallies.pop(clue) for clue in list(tallies) if clue[1] in furniture.PARTS}
+    return TokenWeights(tallies, furniture.ClueWeights(clues))
 
 
 def best_region(scores: Iterable[float]) -> slice:
@@ -119,7 +158,8 @@ def best_region(scores: Iterable[float]) -> slice:
 def _extract(weights: TokenWeights, pages: pa.RecordBatch) -> Columns:
     weight = cache(weights.weight)
     texts = []
-    for page in map(markup.read_page, pages["html"].to_pylist()):
+    for html in pages["html"].to_pylist():
+        page = markup.read_page(html, weights.clues)
         scored = zip(page.tokens, map(weight, _features(page), _shifts(page)))
         region = best_region(token.count * each for token, each in scored)
         texts.append(markup.render(page.tokens, region))

@@ -6,6 +6,9 @@ from dataclasses import dataclass
 from html.parser import HTMLParser
 from typing import NamedTuple
 
+from tallyhouse.llm import furniture
+from tallyhouse.llm.furniture import Clue, ClueWeights
+
 # A linked word lies in a link outside any paragraph, as those of menus do.
 WORD, LINKED_WORD, HEADLINE_WORD = WORDS = "#word", "#linked", "#headline"
 FURNITURE = "#furniture"
@@ -31,22 +34,10 @@ _ENDED_BY_SIBLING = {
     "tr": {"td", "th", "tr"},
 }
 
-# Elements, roles, classes and ids by which pages mark what surrounds their article.
-_FURNITURE_TAGS = frozenset("aside button dialog footer form menu nav select textarea".split())
-_FURNITURE_NAMES = frozenset(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs byline comment comments "
-    "complementary consent contentinfo cookie cookies dialog footer masthead menu modal nav navbar "
-    "navigation newsletter notice pagination popup promo related share sidebar social sponsor "
-    "sponsored subscribe widget".split()
-)
-# The words in a name. One like has-sidebar says what an element has, not what it is.
-_NAME_PART = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S+|[A-Za-z][a-z]*")
 _MARKUP_START = re.compile(r"<[A-Za-z!/?]")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # No code point, and possibly more digits than Python will convert.
 _HUGE_REFERENCE = re.compile(r"&#[0-9]{100,};?")
-# Whatever it is called, an element with a headline and this many words holds an article.
-_ARTICLE_WORDS = 50
 
 
 class Token(NamedTuple):
@@ -58,16 +49,27 @@ class Token(NamedTuple):
 
 
 class Page(NamedTuple):
-    """A page's tokens, and the places of two groups of them.
+    """A page's tokens, the places of three groups of them, and its named elements.
 
-    ``article`` is what ``article`` or ``main`` elements mark as the story, if they hold a headline
-    or a fair share of the words. ``core`` is the inside of the element whose own paragraphs have
-    the most words, without the articles in it.
+    ``article`` is what an ``article`` or ``main`` element marks as the story, if it holds a
+    headline or a fair share of the words, and ``siblings`` are the articles that may continue it.
+    ``core`` is the inside of the element whose own paragraphs have the most words, without the
+    articles in it. ``named`` has the clues and the longest text of each element that has both.
     """
 
     tokens: list[Token]
     article: set[int] | None
+    siblings: set[int]
     core: set[int]
+    named: list[tuple[frozenset[Clue], str]]
+
+
+class _Wrapped(NamedTuple):
+    """Words that were taken for furniture, and the clues of the elements that hid them."""
+
+    words: int = 0
+    is_marked: bool = False
+    wrappers: frozenset[frozenset[Clue]] = frozenset()
 
 
 @dataclass(slots=True)
@@ -79,36 +81,26 @@ class _Element:
 
     name: str
     start: int
-    is_furniture: bool = False
+    clues: frozenset[Clue] = frozenset()
+    is_hidden: bool = False
     is_main: bool = False
     end: int = 0
     words: int = 0
     own_words: int = 0
     loose_words: int = 0
+    longest_text: str = ""
+    wrapped: _Wrapped = _Wrapped()
     parent_start: int = -1
     has_blocks: bool = False
     has_headline: bool = False
     has_loose_headline: bool = False
-    has_content: bool = False
+    has_story: bool = False
 
     @property
     def inside(self) -> range:
         return range(self.start + 1, self.end)
 
 
-def _is_furniture(tag: str, attributes: dict[str, str | None]) -> bool:
-    if tag in _FURNITURE_TAGS:
-        return True
-    if not attributes or tag in ("html", "body"):
-        return False
-    names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role"))
-    return (
-        "hidden" in attributes
-        or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
-        or not _FURNITURE_NAMES.isdisjoint(map(str.lower, _NAME_PART.findall(names)))
-    )
-
-
 def _tag(name: str) -> Token:
     return Token(name, 1, "" if name in INLINE or name in _UNSEEN else "\n")
 
@@ -123,16 +115,13 @@ def _loose_places(element: _Element, containers: list[_Element]) -> set[int]:
 
 
 def _story_parts(siblings: list[_Element]) -> list[_Element]:
-    """Sibling articles from the first headline on, without the short teasers at either end."""
-    lead = max(siblings, key=lambda each: (each.has_headline, each.words))
-    least = min(lead.words / 4, _ARTICLE_WORDS)
-    long = [place for place, each in enumerate(siblings) if each.words >= least]
-    first = next((place for place in long if siblings[place].has_headline), long[0])
-    return siblings[first : long[-1] + 1]
+    """Sibling articles from the first headline on, the one that leads them first."""
+    first = next((place for place, each in enumerate(siblings) if each.has_headline), 0)
+    return sorted(siblings[first:], key=lambda each: (each.has_headline, each.words), reverse=True)
 
 
-def _marked_story(containers: list[_Element], page_words: int) -> set[int] | None:
-    """The places in the sibling articles or main element with a headline, else the most words."""
+def _marked_story(containers: list[_Element], page_words: int) -> tuple[set[int] | None, set[int]]:
+    """A page's ``article`` and ``siblings``. A headline decides, and then the number of words."""
     articles = [each for each in containers if each.name == "article"]
     siblings = defaultdict(list)
     for article in articles:
@@ -151,26 +140,29 @@ def _marked_story(containers: list[_Element], page_words: int) -> set[int] | Non
 
     story = max(filter(qualifies, stories), key=rank, default=None)
     if story is None:
-        return None
-    lead = story[0]
+        return None, set()
+    lead, *others = story
     inner = [each for each in articles if each.start in lead.inside]
     # Where a main element tells the story itself, the shorter articles in it are replies.
     if lead.name != "article" and all(each.words < lead.loose_words for each in inner):
-        return _loose_places(lead, containers)
-    return {place for part in story for place in part.inside}
+        return _loose_places(lead, containers), set()
+    return set(lead.inside), {place for part in others for place in part.inside}
 
 
 class _Reader(HTMLParser):
-    """Collects tokens. Each piece of furniture shrinks to one token when it closes."""
+    """Collects tokens. What is unseen or ruled out shrinks to one token when it closes."""
 
-    def __init__(self):
+    def __init__(self, weights: ClueWeights, wrappers: frozenset[frozenset[Clue]] = frozenset()):
         super().__init__()
+        self._weights, self._wrappers = weights, wrappers
         self._tokens: list[Token] = []
         self._stack = [_Element("", -1)]
         self._containers: list[_Element] = []
+        self._named: list[tuple[frozenset[Clue], str]] = []
         self._open = Counter()
 
-    def read(self, html: str) -> Page:
+    def read(self, html: str) -> tuple[Page, _Wrapped]:
+        """The page, and the longest text that it would gain if some furniture were a wrapper."""
         self.feed(_HUGE_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html))
         # A tag or comment that the page's end cuts off is no text, though closing would make it so.
         if not _MARKUP_START.match(self.rawdata):
@@ -179,9 +171,10 @@ class _Reader(HTMLParser):
             self._close_last()
         (whole,) = self._stack
         whole.end = len(self._tokens)
-        core = max([whole, *self._containers], key=lambda each: each.own_words)
-        article = _marked_story(self._containers, whole.words)
-        return Page(self._tokens, article, _loose_places(core, self._containers))
+        densest = max([whole, *self._containers], key=lambda each: each.own_words)
+        core = _loose_places(densest, self._containers)
+        marked = _marked_story(self._containers, whole.words)
+        return Page(self._tokens, *marked, core, self._named), whole.wrapped
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         token = _tag(tag)
@@ -191,15 +184,25 @@ class _Reader(HTMLParser):
             self._close_last()
         self._stack[-1].has_blocks |= bool(token.text)
         if tag not in _VOID:
-            attributes = dict(attrs)
-            is_main = tag == "main" or attributes.get("role") == "main"
-            is_masthead = tag == "header" and not (self._open["article"] or self._open["main"])
-            is_reply = tag == "article" and self._open["article"] > 0
-            is_furniture = is_masthead or is_reply or _is_furniture(tag, attributes)
-            self._stack.append(_Element(tag, len(self._tokens), is_furniture, is_main))
+            self._stack.append(self._element(tag, defaultdict(str, attrs)))
             self._open[tag] += 1
         self._tokens.append(token)
 
+    def _element(self, tag: str, given: defaultdict[str, str | None]) -> _Element:
+        is_styled_away = bool(_HIDING_STYLE.search(given["style"] or ""))
+        is_hidden = tag in _UNSEEN or "hidden" in given or is_styled_away
+        labels = f"{given['class'] or ''} {given['role'] or ''}"
+        clues = furniture.clues(tag, labels, given["id"] or "")
+        if tag == "header" and not self._is_marked():
+            clues |= {(furniture.MASTHEAD, furniture.BESIDE)}
+        if tag == "article" and self._open["article"]:
+            clues |= {(furniture.REPLY, furniture.BESIDE)}
+        is_main = "main" in (tag, given["role"])
+        return _Element(tag, len(self._tokens), clues, is_hidden, is_main)
+
+    def _is_marked(self) -> bool:
+        return bool(self._open["article"] or self._open["main"])
+
     def handle_endtag(self, tag: str) -> None:
         if self._open[tag]:
             while self._stack[-1].name != tag:
@@ -214,6 +217,8 @@ class _Reader(HTMLParser):
         is_linked = self._open["a"] and not self._open["p"]
         name = HEADLINE_WORD if self._open["h1"] else LINKED_WORD if is_linked else WORD
         self._tokens.append(Token(name, count, data.replace("\n", " ")))
+        if count and len(data) > len(self._stack[-1].longest_text):
+            self._stack[-1].longest_text = data
         if name != LINKED_WORD:
             self._stack[-1].words += count
             self._stack[-1].own_words += count
@@ -231,22 +236,40 @@ class _Reader(HTMLParser):
         while len(self._stack) > depth and self._stack[depth].name == "p":
             self._close_last()
 
+    def _is_furniture(self, element: _Element, parent: _Element) -> bool:
+        """Weigh a closed element's clues, and note what it hides if it may yet be a wrapper."""
+        part = furniture.FRAME if element.has_story or element.has_headline else furniture.WRAPPER
+        widest = furniture.playing(part, element.clues)
+        clues = widest if element.has_story or element.clues in self._wrappers else element.clues
+        if element.longest_text:
+            self._named.append((clues, element.longest_text))
+        if element.has_story or not self._weights.rule_out(clues):
+            return False
+        if not self._weights.rule_out(widest):
+            hidden = max(_Wrapped(element.words, self._is_marked()), element.wrapped)
+            hidden = hidden._replace(wrappers=hidden.wrappers | {element.clues})
+            parent.wrapped = max(parent.wrapped, hidden)
+        return True
+
     def _close_last(self) -> None:
         element = self._stack.pop()
         name, parent = element.name, self._stack[-1]
         self._open[name] -= 1
         element.end = len(self._tokens)
-        is_long = name != "header" and element.words > _ARTICLE_WORDS
-        is_story = element.has_headline and (name == "article" or is_long)
-        element.has_content |= element.is_main or is_story
-        if name in _UNSEEN or (element.is_furniture and not element.has_content):
+        element.has_story |= element.is_main or (name == "article" and element.has_headline)
+        # Some pages hide everything until a script has run.
+        may_hide = name in _UNSEEN or not (element.has_story or name in ("html", "body"))
+        is_unseen = element.is_hidden and may_hide
+        if is_unseen or (element.clues and self._is_furniture(element, parent)):
             self._tokens[element.start :] = [_tag(name)._replace(name=FURNITURE)]
             while self._containers and self._containers[-1].start > element.start:
                 self._containers.pop()
             return
+        parent.wrapped = max(parent.wrapped, element.wrapped)
+        parent.longest_text = max(parent.longest_text, element.longest_text, key=len)
         parent.words += element.words
         parent.has_headline |= element.has_headline or name == "h1"
-        parent.has_content |= element.has_content
+        parent.has_story |= element.has_story
         element.parent_start = parent.start
         if name != "article":
             parent.loose_words += element.loose_words
@@ -257,13 +280,20 @@ class _Reader(HTMLParser):
             parent.own_words += element.own_words
 
 
-def read_page(html: str) -> Page:
+def read_page(html: str, weights: ClueWeights = ClueWeights()) -> Page:
     """A page's tokens in order, with character references decoded.
 
-    Scripts, styles and elements that declare themselves menus, adverts, comments and the like are
-    one ``FURNITURE`` token each.
+    Scripts, styles, hidden elements and those that the ``weights`` rule out are one ``FURNITURE``
+    token each. Furniture that holds two thirds of the running text is weighed again as a wrapper,
+    unless the page marks other text as its story.
     """
-    return _Reader().read(html)
+    page, wrapped = _Reader(weights).read(html)
+    if wrapped.words:
+        running = {at: each.count for at, each in enumerate(page.tokens) if each.name == WORD}
+        is_outside = not wrapped.is_marked and any(map(running.get, page.article or ()))
+        if wrapped.words > 2 * sum(running.values()) and not is_outside:
+            page, _ = _Reader(weights, wrapped.wrappers).read(html)
+    return page
 
 
 def render(tokens: list[Token], region: slice) -> str:

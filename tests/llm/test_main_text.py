@@ -80,6 +80,39 @@ def test_layouts_that_training_never_saw(spark, weights, is_trained):
     assert dict(tuples(texts, "url", "text")) == dict.fromkeys(LAYOUTS, ARTICLE)
 
 
+@pytest.mark.parametrize("words", [15, 100])
+def test_a_story_of_any_length_outweighs_the_names_around_it(spark, weights, words):
+    layouts = [
+        "<article><h1>{}</h1><div class='entry-content share-enabled'><p>{}<p>{}</div></article>",
+        "<h1>{}</h1><div class='content sidebar-right'><p>{}<p>{}</div><p class=sidebar>A b</p>",
+        "<div class='widget Blog'><article><h3>{}</h3><p>{}<p>{}</article></div>",
+        "<form><div class=widget><h2>{}</h2><p>{}<p>{}</div><button>Send</button></form>",
+        "<article><h1>{}</h1><p>{}<section id=related-work><p>{}</section></article>",
+        "<article><h2 id=social-impact>{}</h2><p>{}<div class=share>Share it</div><p>{}</article>",
+        "<div class='page comments-open'><h1>{}</h1><p>{}<p>{}</div>",
+    ]
+    blocks = TITLE, prose(1, words), prose(2, words)
+    site = f"<nav>{MENU}</nav>{{}}<footer>Small print</footer>"
+    pages = _pages(spark, [(0, each, site.format(each.format(*blocks))) for each in layouts])
+    texts = main_text.extract_main_text(pages, weights)
+    assert dict(tuples(texts, "url", "text")) == dict.fromkeys(layouts, "\n".join(blocks))
+
+
+def test_known_texts_teach_a_sites_own_names(spark):
+    # On this site a notice is part of the story, and what is called 'reklame' is not.
+    def page(seed):
+        story = [prose(10 * seed + part, 20) for part in range(3)]
+        inset = f"<p class=notice>{story[1]}<p class=reklame>{prose(-seed, 25)}"
+        return seed, None, f"<article><p>{story[0]}{inset}<p>{story[2]}</article>", "\n".join(story)
+
+    schema = "page_id bigint, url string, html string, truth string"
+    labelled = table(spark, schema, map(page, range(1, 60)))
+    taught = main_text.train_token_weights(labelled, known_text="truth")
+    for learned, is_right in ((taught, True), (main_text.TokenWeights(), False)):
+        texts = main_text.extract_main_text(table(spark, schema, [page(99)]), learned)
+        assert (texts.first().text == page(99)[-1]) == is_right
+
+
 def test_learned_weights_have_a_say_on_marked_pages(spark):
     pages = _pages(spark, [(0, "u", LAYOUTS["only the headline marked"])])
     for content, expected in ((1000, ARTICLE), (0, TITLE)):
