@@ -48,6 +48,7 @@ _WEIGHT_RATE, _VECTOR_RATE, _VECTOR_DAMPING = 0.5, 0.2, 10
 _WEIGHT_PENALTY, _VECTOR_PENALTY = 0.1, 10.0
 _LEAST_LASSO, _WEIGHT_LASSO, _VECTOR_LASSO = 0.25, 0.4, 0.1
 _BYTES_AT_ONCE = 1 << 21
+_POOR_FIT, _SIGNIFICANCE, _SCREENED_TERMS = 0.2, 6.0, 1024
 
 
 def _terms(texts: pa.Array) -> tuple[Words, np.ndarray]:
@@ -63,19 +64,16 @@ def _terms(texts: pa.Array) -> tuple[Words, np.ndarray]:
 
 
 class _Rows(NamedTuple):
-    """Sparse rows: for each text its distinct ``terms``, and their ``counts`` up to 255."""
+    """Sparse rows: for each text its distinct ``terms``, and as ``inputs`` log(1 + their count)."""
 
     terms: np.ndarray
-    counts: np.ndarray
+    inputs: np.ndarray
     offsets: np.ndarray
 
     def take(self, rows: np.ndarray) -> "_Rows":
         lengths = self.offsets[rows + 1] - self.offsets[rows]
         cells = ranges(self.offsets[rows], lengths)
-        return _Rows(self.terms[cells], self.counts[cells], offsets_of(lengths))
-
-    def inputs(self) -> np.ndarray:
-        return np.log1p(np.arange(256, dtype=np.float32))[self.counts]
+        return _Rows(self.terms[cells], self.inputs[cells].astype(np.float32), offsets_of(lengths))
 
 
 def _rows(words: Words, columns: np.ndarray) -> _Rows:
@@ -84,9 +82,9 @@ def _rows(words: Words, columns: np.ndarray) -> _Rows:
     columns = columns[words.codes[is_known]]
     cells = np.sort((owners(words.lengths)[is_known, None] << 32 | columns)[columns >= 0])
     runs = run_offsets(cells)
-    cells, counts = cells[runs[:-1]], np.minimum(np.diff(runs), 255).astype(np.uint8)
+    cells, inputs = cells[runs[:-1]], np.log1p(np.diff(runs), dtype=np.float32)
     offsets = np.searchsorted(cells >> 32, np.arange(len(words.offsets)))
-    return _Rows((cells & 0xFFFFFFFF).astype(np.int32), counts, offsets)
+    return _Rows((cells & 0xFFFFFFFF).astype(np.int32), inputs, offsets)
 
 
 def _portions(texts: pa.Array) -> Iterator[tuple[Words, np.ndarray]]:
@@ -96,7 +94,7 @@ def _portions(texts: pa.Array) -> Iterator[tuple[Words, np.ndarray]]:
 
 def _forward(bias: float, weights: np.ndarray, rows: _Rows) -> tuple[np.ndarray, np.ndarray]:
     """The rows' probabilities, and for each column of ``weights`` the rows' sums."""
-    inputs = rows.inputs()
+    inputs = rows.inputs
     sums = np.array([list_sums(inputs * each[rows.terms], rows.offsets) for each in weights.T])
     squares = (weights[:, 1:] ** 2).sum(axis=1)
     with_itself = list_sums(inputs**2 * squares[rows.terms], rows.offsets)
@@ -129,13 +127,18 @@ def _read_examples(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, _Rows
         toxic += batch["toxic"].to_pylist()
         for words, terms in _portions(batch["text"]):
             hashes, columns = np.unique(terms, return_inverse=True)
-            parts.append((hashes, _rows(words, np.where(terms == _NO_TERM, -1, columns))))
+            rows = _rows(words, np.where(terms == _NO_TERM, -1, columns))
+            parts.append((hashes, rows._replace(inputs=rows.inputs.astype(np.float16))))
     vocabulary = np.sort(pc.unique(pa.chunked_array([hashes for hashes, _ in parts])))
-    for hashes, rows in parts:
-        rows.terms[:] = vocabulary.searchsorted(hashes)[rows.terms]
-    terms, counts, offsets = zip(*(rows for _, rows in parts))
-    lengths = np.concatenate([*map(np.diff, offsets)])
-    examples = _Rows(np.concatenate(terms), np.concatenate(counts), offsets_of(lengths))
+    offsets = offsets_of(np.concatenate([np.diff(rows.offsets) for _, rows in parts]))
+    end = offsets[-1]
+    examples = _Rows(np.empty(end, np.int32), np.empty(end, np.float16), offsets)
+    # Each part is freed as it is copied, so that the rows are never held twice.
+    while parts:
+        hashes, rows = parts.pop()
+        cells = slice(end - len(rows.terms), end)
+        examples.terms[cells] = vocabulary.searchsorted(hashes)[rows.terms]
+        examples.inputs[cells], end = rows.inputs, cells.start
     return vocabulary, examples, np.array(toxic)
 
 
@@ -144,7 +147,7 @@ def _gradient(
 ) -> tuple[float, np.ndarray]:
     """The slopes of the rows' summed log loss by the bias and by the weights."""
     probabilities, sums = _forward(bias, weights, rows)
-    errors, inputs, lengths = probabilities - toxic, rows.inputs(), np.diff(rows.offsets)
+    errors, inputs, lengths = probabilities - toxic, rows.inputs, np.diff(rows.offsets)
 
     def by_term(row_values: np.ndarray, cell_values: np.ndarray) -> np.ndarray:
         return np.bincount(rows.terms, np.repeat(row_values, lengths) * cell_values, len(weights))
@@ -163,13 +166,39 @@ def _lasso(terms: int, examples: _Rows, toxic: np.ndarray, factors: int) -> np.n
     alone, paired = np.zeros((2, terms))
     for part in np.array_split(np.arange(len(toxic)), math.ceil(len(toxic) / _STEP_ROWS)):
         rows = examples.take(part)
-        squares, row = rows.inputs() ** 2, owners(np.diff(rows.offsets))
+        squares, row = rows.inputs ** 2, owners(np.diff(rows.offsets))
         np.add.at(alone, rows.terms, squares * (1.0 - toxic[part])[row])
         np.add.at(paired, rows.terms, squares * list_sums(squares, rows.offsets)[row])
     growths = [_WEIGHT_LASSO * np.sqrt(alone), *[_VECTOR_LASSO * np.sqrt(paired)] * factors]
     return _LEAST_LASSO + np.stack(growths, axis=1, dtype=np.float32)
 
 
+def _terms_of_telling_pairs(
+    bias: float, own: np.ndarray, examples: _Rows, toxic: np.ndarray
+) -> np.ndarray:
+    """The terms of pairs that go with the errors of the terms' ``own`` weights beyond all chance.
+
+    Two vectors that both start near zero feel no pull towards each other. This score test looks for
+    such pairs among the commonest terms of poorly fitted texts. It only gives them a head start.
+    """
+    parts = np.array_split(np.arange(len(toxic)), math.ceil(len(toxic) / _SCREENED_TERMS))
+    errors, uses = np.zeros(len(toxic), np.float32), np.zeros(len(own))
+    for part in parts:
+        errors[part] = toxic[part] - _forward(bias, own, examples.take(part))[0]
+        np.add.at(uses, examples.take(part[np.abs(errors[part]) > _POOR_FIT]).terms, 1)
+    terms = np.argsort(-uses)[: min(_SCREENED_TERMS, np.count_nonzero(uses > _SIGNIFICANCE**2))]
+    columns = np.full(len(own), len(terms))
+    columns[terms] = np.arange(len(terms))
+    slopes, variances = np.zeros((2, len(terms), len(terms)))
+    for part in parts:
+        rows, present = examples.take(part), np.zeros((len(part), len(terms) + 1), np.float32)
+        present[owners(np.diff(rows.offsets)), columns[rows.terms]] = 1
+        weighted = present[:, :-1] * errors[part, None]
+        slopes += weighted.T @ present[:, :-1]
+        variances += weighted.T @ weighted
+    return terms[(np.abs(slopes) > _SIGNIFICANCE * np.sqrt(variances + 1)).any(axis=1)]
+
+
 def _steps(rows: int, generator: np.random.Generator) -> list[np.ndarray]:
     """The rows of each step, in whole shuffled passes so that every row counts equally."""
     per_pass = math.ceil(rows / _STEP_ROWS)
@@ -230,9 +259,10 @@ def _fit(
     bias, own = _descend(examples, toxic, bias, own, lasso[:, :1].copy(), seed)
     start = np.random.default_rng(seed).standard_normal(lasso.shape, np.float32)
     # A term that leans toxic gets its vector cheaply, so that a neutral partner can join it.
-    leans_toxic = own[:, 0] > 0
-    lasso[leans_toxic, 1:] = _LEAST_LASSO
-    start *= np.where(leans_toxic, 0.1, 0.01)[:, None]
+    is_promising = own[:, 0] > 0
+    is_promising[_terms_of_telling_pairs(bias, own, examples, toxic)] = True
+    lasso[is_promising, 1:] = _LEAST_LASSO
+    start *= np.where(is_promising, 0.1, 0.01)[:, None]
     start[:, :1] = own
     bias, weights = _descend(examples, toxic, bias, start, lasso, seed)
     matters = weights.any(axis=1)
@@ -250,7 +280,7 @@ def train_toxicity_model(
     """Learn from the ``labels`` (``doc_id``, ``toxic`` 0 or 1) of the given documents.
 
     At most ``max_examples`` labelled documents, chosen by a hash of their id, are used, each with
-    its whole text. One task fits them, and holds five bytes for each distinct term of each text.
+    its whole text. One task fits them, and holds six bytes for each distinct term of each text.
     With no ``factors`` the model is a logistic regression.
 
     Null labels and ids are ignored. Of several labels for one id or text, toxic wins; copies of a
@@ -299,5 +329,5 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
-    """The rows, with all their columns, that score below ``threshold``."""
+    """The rows, with all their columns, that score below ``threshold``; a tie is dropped."""
     return documents.where(_toxicity(documents, model) < threshold)

@@ -1,7 +1,11 @@
 """The factorization machine, by held-out accuracy. The insults and groups here are made up."""
 
+import math
 import zlib
+from collections import Counter
+from itertools import combinations
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -35,6 +39,48 @@ def test_pairs_are_learned_that_no_sum_of_weights_can_express(spark, factors, is
     assert (predicted.tolist() == list(verdicts.values())) == is_learned
 
 
+def test_pure_pairs_are_learned_among_sixty_other_words(spark):
+    verdicts = {"vile zorbs": 1, "foul quins": 1, "vile quins": 0, "foul zorbs": 0}
+    cases = [(f"{prose(n, 60)} {each}", verdicts[each]) for n, each in enumerate([*verdicts] * 300)]
+    unseen, truth = zip(*cases[1000:])
+    assert np.mean((_train(spark, cases[:1000]).score(pa.array(unseen)) >= 0.5) == truth) >= 0.9
+
+
+def test_a_score_is_the_explicit_sum_over_terms_and_pairs_however_often_they_occur():
+    # Words this short have no stems, so each is one term.
+    words = ["a", "bo", "cy", "di"]
+    weights = np.random.default_rng(0).normal(0, 0.2, (len(words), 4))
+    machine = toxicity.ToxicityModel(toxicity._terms(pa.array(words))[1][:, 0], -0.3, weights)
+    texts = ["", "a zz", "a bo cy di", "bo " + "cy " * 256, "bo " + "cy " * 1000]
+    for text, score in zip(texts, machine.score(pa.array(texts)), strict=True):
+        counts = Counter(text.split())
+        parts = [math.log1p(counts[word]) * own for word, own in zip(words, weights)]
+        logit = -0.3 + sum(part[0] for part in parts)
+        logit += sum(left[1:] @ right[1:] for left, right in combinations(parts, 2))
+        assert score == pytest.approx(1 / (1 + math.exp(-logit)), rel=1e-5)
+
+
+def test_the_gradient_matches_finite_differences():
+    generator, toxic = np.random.default_rng(0), np.array([1, 0, 0])
+    rows = toxicity._Rows(np.array([0, 1, 2, 1, 3]), generator.random(5), np.array([0, 3, 3, 5]))
+    weights = generator.normal(size=(4, 3))
+
+    def loss(nudge):
+        chances = toxicity._forward(0.2, weights + nudge, rows)[0]
+        return -np.log(np.where(toxic, chances, 1 - chances)).sum()
+
+    slopes = [(loss(step.reshape(4, 3)) - loss(0)) / 1e-7 for step in 1e-7 * np.eye(12)]
+    gradient = toxicity._gradient(0.2, weights, rows, toxic)[1]
+    np.testing.assert_allclose(gradient.ravel(), slopes, atol=1e-5)
+
+
+def test_a_score_of_exactly_one_half_is_toxic(spark):
+    given = documents(spark, [(1, "a")])
+    undecided = toxicity.ToxicityModel(np.empty(0, np.int64), 0.0, np.empty((0, 5)))
+    assert tuples(toxicity.score_toxicity(given, undecided), "score") == [(0.5,)]
+    assert toxicity.drop_toxic(given, undecided).isEmpty()
+
+
 def test_a_pair_is_learned_although_one_term_is_neutral_alone(spark):
     # A quarter of the texts are toxic, both with the group's name and without it.
     verdicts = {"vile zorbs": 1, "vile": 0, "zorbs": 0, "grobwit": 1, "": 0}
