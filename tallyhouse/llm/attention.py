@@ -27,7 +27,8 @@ class Shape:
 
     A window has ``window`` subwords. It scores its last ``stride`` ones, and the rest overlap the
     window before as context. The ``embedded`` most frequent subwords have an embedding of ``width``
-    numbers; the others share one. Both levels of the softmax have ``branches`` outcomes.
+    numbers. Each of the others has the sum of its own pair of rows from two tables of ``shared``
+    rows (Shi et al., 2020). Both levels of the softmax have ``branches`` outcomes.
     """
 
     width: int = 8
@@ -35,6 +36,7 @@ class Shape:
     stride: int = 12
     embedded: int = 1024
     branches: int = 16
+    shared: int = 256
 
     def __post_init__(self):
         if not 0 < self.stride <= self.window or not 1 < self.branches < 256:
@@ -44,7 +46,7 @@ class Shape:
     def layout(self) -> dict[str, tuple[int, ...]]:
         """The dimensions of each group of weights. Output 0 is the softmax's first level."""
         return {
-            "embedding": (self.embedded + 1, self.width),
+            "embedding": (self.embedded + 2 * self.shared, self.width),
             "query": (self.width, self.width),
             "value": (self.width, self.width),
             "distance": (self.window,),
@@ -64,9 +66,14 @@ class Shape:
 
 
 class SubwordTable:
-    """Each subword's embedding row, its leaf, and its log2 share of that leaf, from its count."""
+    """Each subword's embedding rows, its leaf, and its log2 share of that leaf, from its count.
+
+    ``second_row`` is 0 for a frequent subword, which needs none.
+    """
 
     def __init__(self, counts: np.ndarray, shape: Shape):
+        if len(counts) > shape.embedded + shape.shared**2:
+            raise ValueError(f"{shape} has too few shared rows for {len(counts)} subwords")
         order = np.argsort(-counts, kind="stable")
         mass = counts[order] + 1 / 64
         rank = np.empty_like(order)
@@ -80,7 +87,10 @@ class SubwordTable:
             reached = max(edges[-1] + 1, int(np.searchsorted(before, goal)))
             edges.append(min(reached, len(order) - remaining + 1))
         leaf = np.searchsorted(edges, rank, "right") - 1
-        self.row = np.minimum(rank, shape.embedded)
+        is_rare = rank >= shape.embedded
+        second, first = divmod(rank - shape.embedded, shape.shared)
+        self.row = np.where(is_rare, shape.embedded + first, rank)
+        self.second_row = np.where(is_rare, shape.embedded + shape.shared + second, 0)
         self.branch, self.twig = (part.astype(np.uint8) for part in divmod(leaf, shape.branches))
         self.log2_share = np.log2(mass[rank] / np.add.reduceat(mass, edges)[leaf])
 
@@ -132,8 +142,10 @@ class Network:
         """
         self.weights[:] *= 1 - decay
         embedding, query, _, distance, _ = self.shape.split(self.weights)
+        tables = [0, self.shape.embedded, self.shape.embedded + self.shape.shared]
         squares = (np.einsum("ij,ij->i", rows, rows) for rows in (embedding, embedding @ query))
-        reach = math.sqrt(math.prod(each.max() for each in squares))
+        longest = (np.sqrt(np.maximum.reduceat(each, tables)) for each in squares)
+        reach = math.prod(max(own, first + second) for own, first, second in longest)
         query /= max(1, reach / (_GREATEST_LOGIT - _GREATEST_BIAS))
         distance.clip(-_GREATEST_BIAS, _GREATEST_BIAS, out=distance)
 
@@ -147,6 +159,8 @@ class Pass:
         self._distances = np.arange(-shape.stride, 0)[:, None] - np.arange(-shape.window, 0)
         embedding, self._query, self._value, distance, self._output = shape.split(network.weights)
         self._rows = subwords.row.take(windows[:, :-1])
+        self._rare = np.flatnonzero(self._rows >= shape.embedded)
+        self._second_rows = subwords.second_row[windows[divmod(self._rare, shape.window)]]
         hidden = self._attend(embedding, distance)
         self._predict(hidden, windows[:, -shape.stride :].ravel())
 
@@ -154,8 +168,9 @@ class Pass:
         """The scored positions' embeddings plus what they see of themselves and earlier ones."""
         _, stride, width = self._by_window
         self._inputs = inputs = embedding.take(self._rows, axis=0)
+        inputs.reshape(-1, width)[self._rare] += embedding[self._second_rows]
         self._own = inputs[:, -stride:].reshape(-1, width)
-        self._queries = (embedding @ self._query).take(self._rows[:, -stride:], axis=0)
+        self._queries = (self._own @ self._query).reshape(self._by_window)
         # The softmax is divided by its sum only after weighting, when there are fewer numbers.
         self._attention = self._queries @ inputs.swapaxes(1, 2)
         self._attention += np.where(self._distances < 0, -np.inf, distance[self._distances])
@@ -232,3 +247,4 @@ class Pass:
         d_inputs[:, -stride:] += (d_own + d_queries @ self._query.T).reshape(self._by_window)
         for column, d_column in zip(d_inputs.reshape(-1, width).T, d_embedding.T):
             d_column[:] = np.bincount(self._rows.ravel(), column, len(d_column))
+        np.add.at(d_embedding, self._second_rows, d_inputs.reshape(-1, width)[self._rare])

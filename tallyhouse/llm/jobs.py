@@ -26,6 +26,7 @@ from tallyhouse.llm import (
     repeats,
     toxicity,
 )
+from tallyhouse.llm.attention import Shape
 from tallyhouse.llm.corpus import in_fold, read_corpus_table
 from tallyhouse.llm.minhash import Similarity
 from tallyhouse.llm.personal_patterns import BASE_KINDS
@@ -38,13 +39,26 @@ def _sha256(value: Column | str) -> Column:
 
 
 def language_model_scores(
-    spark: SparkSession, source: str, *, tokenizer: str | None = None
+    spark: SparkSession,
+    source: str,
+    *,
+    tokenizer: str | None = None,
+    width: int = Shape.width,
+    window: int = Shape.window,
+    stride: int = Shape.stride,
+    embedded: int = Shape.embedded,
+    branches: int = Shape.branches,
+    shared: int = Shape.shared,
 ) -> DataFrame:
-    """Each document's log10 probability under a model trained on six sevenths of the corpus."""
+    """Each document's log10 probability under a model trained on six sevenths of the corpus.
+
+    The sizes are those of ``attention.Shape``.
+    """
     documents = read_corpus_table(spark, source, "documents")
     held_out = in_fold(2, 7)
     training = documents.where(~held_out)
-    model = language_model.train_language_model(training, Vocabulary.read(tokenizer))
+    shape = Shape(width, window, stride, embedded, branches, shared)
+    model = language_model.train_language_model(training, Vocabulary.read(tokenizer), shape)
     scores = language_model.score_documents(documents, model)
     return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
 

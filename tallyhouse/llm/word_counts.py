@@ -1,7 +1,7 @@
 """Exact word counts of a corpus, and the add-one unigram baseline that they give.
 
 Frequent words are looked up inside the scoring task and only rare ones are joined, so the join
-sees a small part of all words and none of the hot ones.
+sees a small part of all words. It salts the hot ones that are too long to count as frequent.
 """
 
 from dataclasses import dataclass
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.arrays import list_array, list_sums, owners, run_offsets
 from tallyhouse.llm.tasks import Columns, map_batches, stage
 from tallyhouse.llm.words import WHITE_SPACE, Words, split_words
+from tallyhouse.operators.joins import hot_keys, lookup
 
 PARTIAL_BASELINE = """n_tokens bigint, n_known bigint, log_counts double,
     rare array<struct<word: string, uses: int>>"""
@@ -22,7 +23,7 @@ PARTIAL_BASELINE = """n_tokens bigint, n_known bigint, log_counts double,
 # The token that ends every text. No word is empty.
 END = ""
 # A word is frequent if it is short and has a share of the tokens that only so many can have.
-_MAX_FREQUENT_WORDS, _MAX_FREQUENT_BYTES = 1 << 23, 24
+_MAX_FREQUENT_WORDS, _MAX_FREQUENT_BYTES = 1 << 20, 24
 
 
 @dataclass(frozen=True)
@@ -81,9 +82,11 @@ def with_baseline(partial: DataFrame, counts: WordCounts) -> DataFrame:
 
     Gives ``n_tokens``, ``n_known``, ``train_tokens`` and the log10 probability ``base_score``.
     """
+    long_words = counts.table.where(F.octet_length("word") > _MAX_FREQUENT_BYTES)
+    hot = hot_keys(long_words, ["word"], "count")
+    uses = partial.select("row", F.inline("rare"))
     rare = (
-        partial.select("row", F.inline("rare"))
-        .join(counts.table.hint("shuffle_hash"), "word")
+        lookup(uses, counts.table, ["word"], "inner", row_id=["row"], hot=hot, may_broadcast=False)
         .groupBy("row")
         .agg(F.expr("sum(uses) AS rare_known"), F.expr("sum(uses * log10(count + 1)) AS rare_logs"))
     )
