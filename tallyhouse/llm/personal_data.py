@@ -156,17 +156,15 @@ def train_tagger(
     *,
     annotations: str | None = None,
     max_documents: int = 600,
-    max_chars: int = 4000,
     passes: int = 4,
 ) -> SkipChain:
-    """Fit the field on up to ``max_documents`` whole texts of up to ``max_chars`` characters.
+    """Fit the field on up to ``max_documents`` whole texts, chosen by a hash.
 
     ``annotations`` names a column of spans (``start``, ``end``, ``kind``). Without it the labels
     are the patterns' matches and their other mentions. No rows give ``prior_model()``.
     """
     marked = [F.col(annotations).alias("spans")] if annotations else []
     texts = documents.select(whole_text().alias("text"), "doc_id", *marked)
-    texts = texts.where(F.length("text") <= max_chars)
     sample = bounded_sample(texts, max_documents, "doc_id", "text").toArrow()
     examples = []
     for part in portions([len(text) for text in sample["text"].to_pylist()], _TRAINING_BYTES):

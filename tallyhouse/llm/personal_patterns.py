@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 # Kinds that are recognized by their form alone, and all kinds, in the order that breaks ties.
@@ -20,6 +21,7 @@ _NAME_CUES = "Mr|Mrs|Ms|Mx|Dr|Prof|Herr|Frau|Mme|Mlle|Sr|Sra|[Mm]y name is"
 _SECRET_CUES = "token|secret|password|passwd|api[_-]?key"
 _NAME = "[A-ZÀ-ÖØ-Þ][a-zß-öø-ÿ]+"
 _PERSON = re.compile(rf"(?<!\w)(?:{_NAME_CUES})\.? ({_NAME}(?:[ -]{_NAME}){{0,2}})(?!\w)")
+_FULL_NAME = re.compile(rf"(?<!\w)({_NAME}) (?=({_NAME})(?!\w))")
 _SECRET = re.compile(rf"""(?i)(?:{_SECRET_CUES})["']? ?[=:] ?["']?([a-z0-9][\w+/-]{{7,}})""")
 
 # A line without any of these holds no match, which spares most lines the patterns.
@@ -64,6 +66,16 @@ def _hinted_lines(text: str) -> Iterator[tuple[int, int]]:
         yield text.rfind("\n", 0, hint.start()) + 1, end
 
 
+def _owners_of_addresses(text: str, spans: list[Span]) -> Iterator[Span]:
+    """The two-word names that an e-mail address in the same text spells, in either order."""
+    mailboxes = (text[start:end].partition("@")[0] for start, end, kind in spans if kind == "email")
+    parts = (re.findall("[a-z]+", mailbox.lower()) for mailbox in mailboxes)
+    spelt = {frozenset(pair) for words in parts for pair in pairwise(words)}
+    for match in _FULL_NAME.finditer(text) if spelt else ():
+        if frozenset(map(str.lower, match.groups())) in spelt:
+            yield Span(match.start(), match.end(2), "person")
+
+
 def pattern_spans(text: str) -> list[Span]:
     """The leftmost, non-overlapping matches of each pattern. Those of two kinds may overlap.
 
@@ -80,4 +92,4 @@ def pattern_spans(text: str) -> list[Span]:
             ]
         for kind, pattern in (("person", _PERSON), ("secret", _SECRET)):
             spans += [Span(*match.span(1), kind) for match in pattern.finditer(text, *line)]
-    return spans
+    return list(dict.fromkeys([*spans, *_owners_of_addresses(text, spans)]))
