@@ -1,8 +1,9 @@
 """How the operators see a table of documents.
 
 They need the columns ``doc_id`` and ``text``; other columns may have any name. A null text is an
-empty one. Results find their way back to a row by its ``key``, the id together with a hash of the
-content, so ids may be null or repeated. Keys order rows by id, nulls first.
+empty one. Results find their way back to a row by its ``key``, the id together with a 64-bit hash
+of the content, so ids may be null or repeated: two keys collide only once one id has billions of
+different texts. Keys order rows by id, nulls first.
 """
 
 import numpy as np
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.sources.folders import escape_glob
 
-KEY_TYPE = "struct<id: bigint, version: int>"
+KEY_TYPE = "struct<id: bigint, version: bigint>"
 
 
 def read_corpus_table(spark: SparkSession, source: str, name: str) -> DataFrame:
@@ -25,14 +26,15 @@ def row_key(row_id: str, *content: Column | str) -> Column:
 
     It has the very type of a stored key, so that a join with one can reuse a shuffle.
     """
-    return F.struct(row_id, F.hash(*content)).cast(KEY_TYPE)
+    return F.struct(row_id, F.xxhash64(*content)).cast(KEY_TYPE)
 
 
 def key_numbers(keys: pa.Array) -> np.ndarray:
     """Integers that are equal exactly where the keys in a batch are."""
-    ids, versions = keys.flatten()
-    id_numbers = ids.dictionary_encode(null_encoding="encode").indices.to_numpy()
-    return (id_numbers.astype(np.int64) << 32) + versions.to_numpy()
+    ids, versions = (
+        part.dictionary_encode(null_encoding="encode").indices.to_numpy() for part in keys.flatten()
+    )
+    return ids.astype(np.int64) << 32 | versions
 
 
 def whole_text(column: str = "text") -> Column:

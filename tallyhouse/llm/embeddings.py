@@ -143,7 +143,7 @@ def near_duplicate_vectors(
     ``cells`` is given, there are enough for about 256 members each. Every vector joins its
     ``probes`` nearest cells, and a cell of any size is compared in full, in blocks of about
     ``block_rows``. Cosines are exact in double precision, so no link is false; one is missed only
-    if its vectors share no cell.
+    if its vectors share no cell, which ``cells=1`` rules out.
 
     A row links with nothing if its label is null, or its vector is null, empty, zero or has a null
     or non-finite component. Vectors of different lengths never link. Repeated rows link with each

@@ -53,6 +53,11 @@ def test_odd_rows(spark):
     ]
 
 
+def test_a_cosine_equal_to_the_threshold_links(spark):
+    given = _embeddings(spark, [(1, [1.0, 0.0, 0.0, 0.0], 0), (2, [1.0] * 4, 0)])
+    assert tuples(near_duplicate_vectors(given, 0.5)) == [(1, 1, 1, True), (2, 1, 1, False)]
+
+
 def test_no_vectors_give_no_rows(spark):
     assert near_duplicate_vectors(_embeddings(spark, [])).count() == 0
 

@@ -1,6 +1,7 @@
 """The whole pipeline on a made-up corpus in which every stage has something to remove."""
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tallyhouse.llm.__main__ import main
@@ -35,9 +36,7 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path, outp
 
     texts = {row.doc_id: row.text for row in result}
     assert len(texts) == len(result)
-    shortened = texts.pop(600)
-    assert shortened.startswith("own\nlines") and len(shortened) < len(FOOTER) / 3
-    assert texts == clean | odd | {400: ""}
+    assert texts == clean | odd | {400: "", 600: "own\nlines"}
     for row in result:
         assert row.ids == tokenizer.encode(row.text).ids and row.n_tokens == len(row.ids)
 
@@ -49,6 +48,20 @@ def test_a_stage_returns_the_columns_of_documents_even_for_none(spark, tmp_path,
     assert kept.dtypes == nothing.dtypes[:5] and kept.collect() == []
 
 
+def test_an_empty_corpus_runs_end_to_end(spark, tmp_path):
+    tokens = corpus_pipeline.run(spark, _source(spark, tmp_path, [], []))
+    assert tokens.columns == ["doc_id", "ids", "n_tokens", "text"] and tokens.collect() == []
+
+
+def test_texts_without_ids_stay_apart_although_32_bit_hashes_collide(spark, tmp_path):
+    texts = spark.range(300_000).selectExpr("md5(string(id)) AS text")
+    by_hash = texts.groupBy(F.hash("text")).agg(F.collect_list("text").alias("alike"))
+    alike = sorted(by_hash.where("size(alike) > 1").first().alike)
+    given = table(spark, DOCUMENTS, [(None, text, None, None, 32) for text in alike])
+    kept = corpus_pipeline.remove_near_duplicates(spark, given, str(tmp_path))
+    assert tuples(kept, "text") == [(text,) for text in alike]
+
+
 def test_a_job_runs_from_the_command_line(spark, tmp_path, output):
     source = _source(spark, tmp_path, [(1, "a b"), (2, "a b")], [])
     main(["repeated_substrings", source, "--length", "2", "--keep-first", "--output", output])
