@@ -22,19 +22,25 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model trained on the labelled ones finds toxic."""
+    """Drop the documents that a model trained on the labelled ones scores at 0.5 or more.
+
+    Repeated rows stay or go together.
+    """
     docs = docs.select(COLUMNS)
     model = toxicity.train_toxicity_model(docs, read_corpus_table(spark, sf_dir, "labels"))
     return toxicity.drop_toxic(docs, model)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the runs of lines that occur earlier, and drop the documents that this leaves empty."""
+    """Cut the runs of lines that occur earlier, and drop the documents that this leaves blank.
+
+    The smaller id is the earlier. Of repeated rows none is, so they are treated alike.
+    """
     was_cut = F.col("removed_lines") > 0
     return (
         line_chunks.remove_repeated_lines(docs.select(COLUMNS))
         .withColumn("n_chars", F.when(was_cut, F.length("text")).otherwise(F.col("n_chars")))
-        .where(~was_cut | (F.col("n_chars") > 0))
+        .where(~was_cut | F.col("text").rlike(r"\S"))
         .select(COLUMNS)
     )
 
@@ -45,13 +51,19 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that share ten consecutive words with a benchmark item."""
+    """Drop the documents that share ten consecutive words with a benchmark item.
+
+    Repeated rows stay or go together.
+    """
     benchmark = read_corpus_table(spark, sf_dir, "benchmark")
     return decontamination.drop_contaminated(docs.select(COLUMNS), benchmark)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's ``doc_id``, token ``ids``, ``n_tokens`` and the ``text`` they decode to."""
+    """Each document's ``doc_id``, token ``ids``, ``n_tokens`` and the ``text`` they decode to.
+
+    Repeated rows are each returned.
+    """
     vocabulary = Vocabulary.read()
     encoded = bpe.encode_documents(docs, vocabulary)
     counted = encoded.withColumn("n_tokens", F.size("ids").cast("bigint"))
