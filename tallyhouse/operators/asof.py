@@ -51,7 +51,7 @@ def join_as_of(
     partition and by ``row_id``. The sort runs when this is called.
     """
     if same_time_is not in _DIRECTIONS or set(_DIRECTIONS) & set(rows.columns):
-        raise ValueError(f"{list(_DIRECTIONS)} are the only sides, and no row may have such columns")
+        raise ValueError(f"{list(_DIRECTIONS)} are the only sides, and must not be columns yet")
 
     def on_timeline(side: DataFrame, when: str, turn: int, spread: Sequence[str], payload: Column):
         return side.select(

@@ -38,7 +38,7 @@ def _with_gender(jobs: DataFrame, employees: DataFrame, how: str = "inner") -> D
     genders = employees.select(
         "employee_id", "gender", fold("gender").alias("gender_key"), F.expr("true AS is_known")
     )
-    return lookup(jobs, genders, ["employee_id"], how)
+    return lookup(jobs, genders, ["employee_id"], how, row_id=["salary"])
 
 
 def raises_and_bonuses(jobs: DataFrame) -> DataFrame:
@@ -73,7 +73,7 @@ def young_high_earners(jobs: DataFrame, employees: DataFrame) -> DataFrame:
     younger = employees.where(f"birth_date > DATE '{YOUNGER_BORN_AFTER}'")
     person = ["employee_id", "gender", "birth_date"]
     well_paid = jobs.where(f"salary > {LARGE_SALARY}")
-    found = lookup(well_paid, younger.select(person), ["employee_id"], "inner")
+    found = lookup(well_paid, younger.select(person), ["employee_id"], "inner", row_id=["salary"])
     return found.select(*person, "salary")
 
 
@@ -105,7 +105,7 @@ def salary_against_averages(jobs: DataFrame, employees: DataFrame) -> DataFrame:
     group = ["is_known", "gender_key"]
     means = salaries.where("is_known").groupBy(group).agg(F.expr("avg(salary) AS gender_avg"))
     overall = jobs.agg(F.avg("salary")).scalar().alias("overall_avg")
-    return lookup(salaries, measured(means), group, match_nulls=True).select(
+    return lookup(salaries, measured(means), group, match_nulls=True, row_id=["salary"]).select(
         "employee_id", "first_name", "salary", "gender", overall, "gender_avg"
     )
 
@@ -128,6 +128,6 @@ def running_payroll(jobs: DataFrame, employees: DataFrame) -> DataFrame:
         {"running_total": "pay"},
         ["gender_key"],
     ).select("employee_id", "gender", "running_total")
-    return lookup(jobs, totals, ["employee_id"], "inner").select(
+    return lookup(jobs, totals, ["employee_id"], "inner", row_id=["salary"]).select(
         "employee_id", "gender", "salary", "running_total"
     )

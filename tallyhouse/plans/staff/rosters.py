@@ -100,7 +100,8 @@ def job_roster(jobs: DataFrame, employees: DataFrame) -> DataFrame:
         "gender",
         "birth_date",
     )
-    return lookup(jobs, details, ["employee_id"]).fillna({"has_demographics": False})
+    roster = lookup(jobs, details, ["employee_id"], row_id=jobs.columns)
+    return roster.fillna({"has_demographics": False})
 
 
 def directory(jobs: DataFrame, employees: DataFrame) -> DataFrame:
@@ -108,7 +109,8 @@ def directory(jobs: DataFrame, employees: DataFrame) -> DataFrame:
     person = ["employee_id", "first_name", "last_name", "age"]
     post = ["occupation", "salary", "department_name"]
     posts = in_listed_departments(jobs).select("employee_id", *post)
-    return lookup(posts, employees.select(person), ["employee_id"], "inner").select(*person, *post)
+    held = lookup(posts, employees.select(person), ["employee_id"], "inner", row_id=post)
+    return held.select(*person, *post)
 
 
 def department_members(employees: DataFrame, jobs: DataFrame, dept_id: int) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 
 
 def merge_nearby_repeats(stream: DataFrame, key: str) -> DataFrame:
-    """Drop, without a shuffle, the rows whose key their task has met in the last Arrow batch or two.
+    """Drop, without a shuffle, the rows whose key their task met in the last Arrow batch or two.
 
     A hot key is in every such batch, so it leaves each task once. Spark's own map-side merging
     belongs to aggregations, which an appending stream cannot have without a watermark.

@@ -1,6 +1,7 @@
 -- All retirees go after the first delivery, so any later one brings them back.
 WITH payroll AS (
-    SELECT *, CASE WHEN dept_id = 1 THEN 1 WHEN dept_id BETWEEN 2 AND 6 THEN 2 ELSE 3 END AS delivery
+    SELECT *,
+           CASE WHEN dept_id = 1 THEN 1 WHEN dept_id BETWEEN 2 AND 6 THEN 2 ELSE 3 END AS delivery
     FROM employee_salary
 ),
 staff AS (

@@ -1,5 +1,6 @@
 WITH accepted AS (
-    SELECT DISTINCT * FROM fact_meal_logs JOIN dim_users USING (user_id) JOIN dim_foods USING (food_id)
+    SELECT DISTINCT *
+    FROM fact_meal_logs JOIN dim_users USING (user_id) JOIN dim_foods USING (food_id)
     WHERE meal_date IS NOT NULL AND grams > 0
 ),
 days AS (

@@ -26,7 +26,8 @@ def append_new_hires(run: StreamRun) -> DataFrame:
     inserted = merge_nearby_repeats(run.stream("employee_salary").select(*_PERSON), "employee_id")
     unknown = inserted.join(run.static(EMPLOYEES), "employee_id", "left_anti")
     starting = run.stream(EMPLOYEES).selectExpr("*", "false AS is_new")
-    staff = starting.unionByName(unknown.selectExpr("*", "true AS is_new"), allowMissingColumns=True)
+    hired = unknown.selectExpr("*", "true AS is_new")
+    staff = starting.unionByName(hired, allowMissingColumns=True)
     return run.append(staff.dropDuplicates(["employee_id"]), "current_demographics")
 
 

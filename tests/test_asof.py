@@ -18,7 +18,8 @@ def _nearest(row, facts, same_time_is):
         return None, None
     own = [(when, value) for *other, when, value in facts if other == key and when is not None]
     limit = time + (same_time_is == asof.PREVIOUS)
-    before, after = [each for each in own if each[0] < limit], [e for e in own if e[0] >= limit]
+    before = [each for each in own if each[0] < limit]
+    after = [each for each in own if each[0] >= limit]
     return max(before, default=None), min(after, default=None)
 
 
@@ -29,14 +30,14 @@ def test_a_hot_key_is_split_and_still_finds_its_neighbours(
     draw = random.Random(0)
 
     def place():
-        return draw.choice([None, 1, 1, 1, 2, 3]), draw.choice("ab"), draw.choice([None, *range(40)])
+        return tuple(map(draw.choice, ([None, 1, 1, 1, 2, 3], "ab", [None, *range(40)])))
 
     # Most rows share one key and time, so that whole ranges hold no fact.
     places = [place() for _ in range(500)] + [(1, "a", 20)] * 1500 + [(4, "a", 0)]
     rows = [(number, *each) for number, each in enumerate(places)]
     facts = [(*place(), draw.randrange(9)) for _ in range(120)]
     sorts, sort = [], asof.sorted_ranges
-    monkeypatch.setattr(asof, "sorted_ranges", lambda *given: sorts.append(sort(*given)) or sorts[0])
+    monkeypatch.setattr(asof, "sorted_ranges", lambda *args: sorts.append(sort(*args)) or sorts[0])
     with session_settings(spark, {"spark.sql.shuffle.partitions": "12"}):
         joined = asof.join_as_of(
             spark.createDataFrame(rows, "id int, who int, part string, time int"),
@@ -60,9 +61,9 @@ def test_any_dates_can_take_the_place_of_the_sessions(spark, tmp_path):
     source = write_source(tmp_path, fact_body_metrics=numbered("metric_id", metrics))
     visits = [(1, day(0)), (1, day(9)), (1, day(9)), (1, day(10)), (1, None), (3, day(5))]
     dates = spark.createDataFrame(visits, "user_id bigint, visit date")
-    found = session_body_asof(spark, source, dates, "visit").drop("previous_bodyfat", "next_bodyfat")
+    found = session_body_asof(spark, source, dates, "visit")
     nothing = (None,) * 3
-    assert tuples(found) == in_order(
+    assert tuples(found.drop("previous_bodyfat", "next_bodyfat")) == in_order(
         [
             (1, day(0), *nothing, day(0), 80.0, 90.0),
             *[(1, day(9), day(0), 82.0, 90.0, day(9), 78.0, None)] * 2,

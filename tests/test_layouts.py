@@ -66,7 +66,8 @@ def plain(spark, data_folder, tmp_path_factory) -> str:
     spark.sql("CREATE NAMESPACE bucketed")
     spark.sql("CREATE VIEW bucketed.dim_users AS SELECT 'of an earlier load' AS leftover")
     # Parquet writes a Bloom filter only where a column has outgrown its dictionary.
-    with session_settings(spark, {HOT_KEY_ROWS_SETTING: "30", "parquet.enable.dictionary": "false"}):
+    settings = {HOT_KEY_ROWS_SETTING: "30", "parquet.enable.dictionary": "false"}
+    with session_settings(spark, settings):
         star_bucketed_load(spark, source, output=folder, namespace="bucketed", buckets=3)
     return source
 
@@ -82,7 +83,8 @@ def _buckets(spark, *names):
 
 def test_hot_keys_stay_out_of_the_buckets(spark, plain):
     (sets,) = _buckets(spark, "fact_workout_sets")
-    assert len(sets.inputFiles()) == 3 and not spark.table("bucketed.fact_workout_sets_hot").isEmpty()
+    assert len(sets.inputFiles()) == 3
+    assert not spark.table("bucketed.fact_workout_sets_hot").isEmpty()
     assert max(tuples(sets.groupBy("session_id").count(), "count")) <= (30,)
     columns = duckdb.sql(f"FROM parquet_metadata('{urlparse(sets.inputFiles()[0]).path}')")
     filtered = columns.filter("bloom_filter_offset > 0").select("path_in_schema")

@@ -51,7 +51,7 @@ def _fail_after_each_write(monkeypatch, run) -> None:
 
 
 def _lose_last_commit(output: str, table: str) -> None:
-    """Leave things as a crash does after a sink has stored a batch, before its stream notes that."""
+    """Leave things as a crash does after a sink has stored a batch, before its stream notes it."""
     commits = Path(output, "_progress", table, "commits")
     last = max(path.name for path in commits.glob("[0-9]"))
     for name in (last, f".{last}.crc"):
