@@ -121,11 +121,11 @@ def salary_ranks(jobs: DataFrame, employees: DataFrame) -> DataFrame:
 
 def running_payroll(jobs: DataFrame, employees: DataFrame) -> DataFrame:
     """Payroll accumulated within each gender by employee id. An employee's jobs share a total."""
-    per_employee = jobs.groupBy("employee_id").agg(F.expr("sum(salary) AS pay"))
+    per_employee = jobs.groupBy("employee_id").agg(F.expr("sum(salary) AS salary"))
     totals = running_totals(
         _with_gender(per_employee, employees),
         ["employee_id"],
-        {"running_total": "pay"},
+        {"running_total": "salary"},
         ["gender_key"],
     ).select("employee_id", "gender", "running_total")
     return lookup(jobs, totals, ["employee_id"], "inner", row_id=["salary"]).select(
