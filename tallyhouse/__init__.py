@@ -1,3 +1,3 @@
 """Cleaning, reporting and planning jobs for layoff, staff and fitness-coaching data on Spark."""
 
-__version__ = "0.2.0"
+__version__ = "0.3.0"

@@ -93,13 +93,15 @@ class StreamRun:
 
         ``store`` must write its tables under that batch, ending with ``last_table``. If Spark
         repeats a batch after a failure, the tables that already have it ignore it. They refuse all
-        batches if the progress has been lost. If no file has arrived yet, empty rows without a
-        batch create the tables.
+        batches if the progress has been lost, and a lost table stops the stream too. If no file has
+        arrived yet, empty rows without a batch create the tables.
         """
         progress = self._progress_of(last_table)
 
         def store_once(rows: DataFrame, number: int) -> None:
             batch = Batch(json.loads(progress.read_text("metadata"))["id"], number)
+            if number and not self.table(last_table).exists():
+                raise ValueError(f"{last_table} has lost earlier batches; use a new output folder")
             if self.table(last_table).has_batch(batch):
                 # The rows are stored already, but state advances only when a batch is computed.
                 rows.write.format("noop").mode("append").save()

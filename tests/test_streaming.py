@@ -108,15 +108,20 @@ def test_a_late_meal_rewrites_only_its_own_month(spark, tmp_path, output):
     ("job", "error"),
     [(jobs.stream_meal_ingest, ValueError), (jobs.stream_daily_macros, StreamingQueryException)],
 )
-def test_tables_refuse_a_stream_that_has_lost_its_progress(spark, tmp_path, output, job, error):
+def test_a_stream_stops_if_its_progress_or_its_table_is_lost(spark, tmp_path, output, job, error):
     deliver(tmp_path, "dim_users", [])
     deliver(tmp_path, "dim_foods", [])
     deliver(tmp_path, "fact_meal_logs", records("meal_log_id meal_date", (1, day(0))))
     job(spark, str(tmp_path), output=output)
-    copy = shutil.copytree(output, tmp_path / "copy", ignore=shutil.ignore_patterns("_progress"))
     deliver(tmp_path, "fact_meal_logs", records("meal_log_id meal_date", (2, day(0))))
-    with pytest.raises(error, match="use a new output folder"):
-        job(spark, str(tmp_path), output=str(copy))
+    for lost in (["_progress"], ["checked_meals", "daily_nutrients"]):
+
+        def left_out(folder, _):
+            return lost if folder == output else []
+
+        copy = shutil.copytree(output, f"{output}-without-{lost[0]}", ignore=left_out)
+        with pytest.raises(error, match="use a new output folder"):
+            job(spark, str(tmp_path), output=copy)
 
 
 def test_a_polling_stream_picks_up_files_until_it_is_stopped(spark, tmp_path, output):
