@@ -46,6 +46,9 @@ _NOT_ALPHANUMERIC = bytes(code for code in range(256) if not _CLASSES[code] & _A
 _SHAPES = 2 * _STARTS_UPPER
 _FEATURE_BITS = 17
 
+# Names that, with a capital, are more often a date or the first word of a sentence.
+_EVERYDAY_NAMES = "March April May June August Will Can Do He So Long Best Good Young Mark Page"
+
 
 class _Tokens:
     """The tokens of several texts: letters and digits, with single joining signs between them."""
@@ -89,7 +92,8 @@ class _Tokens:
                 labels[first : np.searchsorted(self.starts, origin + end)] = _LABELS.index(kind)
         return labels
 
-    def _features(self) -> np.ndarray:
+    def features(self) -> np.ndarray:
+        """A row of weight numbers per template, of which the last is the spelling."""
         shape = self.shapes.astype(np.uint64)
         form = shape << 8 | np.minimum(self.sizes, 24).astype(np.uint64)
         previous, following = np.zeros((2, len(shape)), np.uint64)
@@ -115,7 +119,7 @@ class _Tokens:
         notable, offsets = notable[order], run_offsets(thing[order])
         hubs = np.repeat(notable[offsets[:-1]], np.diff(offsets))
         is_edge = notable != hubs
-        return Graph(self._features(), self.chained, notable[is_edge], hubs[is_edge], observed)
+        return Graph(self.features(), self.chained, notable[is_edge], hubs[is_edge], observed)
 
     def spans(self, labels: np.ndarray) -> list[list[Span]]:
         """For each text, its runs of close neighbours that have the same kind."""
@@ -131,9 +135,14 @@ class _Tokens:
 
 
 def prior_model() -> SkipChain:
-    """The field before training: personal data is rare, and its mentions agree."""
+    """The field before training: personal data is rare, and its mentions agree.
+
+    For an everyday word, another mention as a name only makes the chances even.
+    """
     unary = np.zeros((_SHAPES + (1 << _FEATURE_BITS), len(_LABELS)), np.float32)
     unary[:_SHAPES, 1:] = -8
+    *_, spellings = _Tokens(pa.array([_EVERYDAY_NAMES])).features()
+    unary[spellings, _LABELS.index("person")] = -10
     differ = 1 - np.eye(len(_LABELS), dtype=np.float32)
     return SkipChain(unary, -0.5 * differ, -18 * differ)
 
