@@ -1,4 +1,4 @@
-"""Narrowing the star's tables to some users, for a report on them alone."""
+"""Joining the star's facts to their users, and narrowing its tables to some of them."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -6,9 +6,25 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.operators.joins import keep_members
+from tallyhouse.operators.joins import keep_members, lookup
 from tallyhouse.operators.pruning import IdFilter
-from tallyhouse.sources.tables import read_table
+from tallyhouse.sources.buckets import by_halves, is_bucketed
+from tallyhouse.sources.tables import read_table, read_tables
+
+
+def facts_and_users(spark: SparkSession, source: str, name: str, how: str) -> list[DataFrame]:
+    """A fact table and the users, or from a bucketed source just their join, made in place."""
+    names, key = (name, "dim_users"), ["user_id"]
+    if not is_bucketed(spark, source, name):
+        return read_tables(spark, source, *names)
+
+    def in_place(facts: DataFrame, users: DataFrame) -> DataFrame:
+        return facts.join(users.hint("merge"), key, how)
+
+    def balanced(facts: DataFrame, users: DataFrame) -> DataFrame:
+        return lookup(facts, users, key, how, row_id=facts.columns[:1])
+
+    return [by_halves(spark, source, names, in_place, balanced)]
 
 
 @dataclass(frozen=True)

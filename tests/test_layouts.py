@@ -10,10 +10,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from tallyhouse.operators.joins import HOT_KEY_ROWS_SETTING
-from tallyhouse.plans.nutrition import intake
+from tallyhouse.operators.pruning import IdFilter
+from tallyhouse.plans.body.jobs import body_extract
 from tallyhouse.plans.nutrition.jobs import nutrition_extract
 from tallyhouse.plans.star.jobs import star_bucketed_load
-from tallyhouse.plans.star.users import Star
+from tallyhouse.plans.star.users import Star, facts_and_users
 from tallyhouse.plans.training import workouts
 from tallyhouse.plans.training.jobs import training_extract
 from tallyhouse.session import session_settings
@@ -31,13 +32,20 @@ from tests.support import (
 )
 
 BUCKETED = "catalog:bucketed"
-TASKS, MONTHS = 12, 6
+TASKS, MONTHS = 12, 2
+
+
+def _scanned_rows(rows) -> int:
+    """How many rows the Parquet reader hands on while a plan without a shuffle runs."""
+    rows.collect()
+    scan = rows._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numOutputRows").value()
 
 
 @pytest.mark.parametrize("broadcast_bytes", ["10m", "-1"])
 def test_an_extract_is_written_in_sorted_ranges(spark, tmp_path, output, broadcast_bytes):
     # User 0 has a third of the meals, and every input file has every month.
-    meals = [(number % 3 and number % 200, day(number % 181)) for number in range(9000)]
+    meals = [(number % 3 and number % 200, day(number % 59)) for number in range(9000)]
     meals = numbered("meal_log_id", records("user_id meal_date", *meals))
     source = write_source(tmp_path, fact_meal_logs=meals, dim_users=[{"user_id": 0}])
     settings = {
@@ -48,7 +56,8 @@ def test_an_extract_is_written_in_sorted_ranges(spark, tmp_path, output, broadca
     with session_settings(spark, settings):
         nutrition_extract(spark, source, output=output)
 
-    files = sorted(Path(StoredTable(spark, output, "nutrition_extract").location()).glob("*/p*"))
+    extract = StoredTable(spark, output, "nutrition_extract")
+    files = sorted(Path(extract.location()).glob("*/part-*"))
     assert len({file.name.split("-")[1] for file in files}) == TASKS
     assert len(files) < TASKS + MONTHS
     keys = []
@@ -57,6 +66,8 @@ def test_an_extract_is_written_in_sorted_ranges(spark, tmp_path, output, broadca
         assert len(rows) < 2 * len(meals) / TASKS
         keys += [(file.parent.name, *row.values()) for row in rows]
     assert len(keys) == len(meals) and all(left < right for left, right in pairwise(keys))
+    one_user = Star(spark, source, user_ids=[199]).narrow(extract.read())
+    assert _scanned_rows(one_user) < len(meals) / 2
 
 
 @pytest.fixture(scope="module")
@@ -72,7 +83,7 @@ def plain(spark, data_folder, tmp_path_factory) -> str:
     return source
 
 
-@pytest.mark.parametrize("job", [nutrition_extract, training_extract])
+@pytest.mark.parametrize("job", [nutrition_extract, body_extract, training_extract])
 def test_a_bucketed_source_gives_the_same_extract(spark, plain, job):
     assert_matches_statement(job(spark, BUCKETED), job.__name__, plain)
 
@@ -104,7 +115,7 @@ def test_bucketed_sessions_sets_and_feedback_are_joined_unshuffled(spark, plain)
 
 
 def test_bucketed_meals_meet_their_users_unshuffled(spark, plain, as_if_large):
-    tree = physical_plan(intake.bucketed_meals_with_users(spark, BUCKETED))
+    tree = physical_plan(*facts_and_users(spark, BUCKETED, "fact_meal_logs", "left"))
     in_place = tree[: tree.index("dim_users_bucketed")]
     assert "fact_meal_logs_bucketed" in in_place and "SortMergeJoin" in in_place
     assert "Exchange" not in in_place
@@ -115,13 +126,6 @@ def test_one_user_is_read_from_one_bucket(spark, plain):
     assert "SelectedBucketsCount: 1 out of 3" in plan
 
 
-def _scanned_rows(rows) -> int:
-    """How many rows the Parquet reader hands on while a plan without a shuffle runs."""
-    rows.collect()
-    scan = rows._jdf.queryExecution().executedPlan().collectLeaves().head()
-    return scan.metrics().apply("numOutputRows").value()
-
-
 @pytest.fixture
 def regulars(tmp_path) -> str:
     """A source in which each of 500 users has 20 sessions, spread over 200 row groups of sets."""
@@ -139,6 +143,14 @@ def test_a_report_on_one_user_skips_most_row_groups_of_the_sets(spark, regulars)
     assert sets.count() == 80
 
 
+def test_bloom_filters_rule_out_what_statistics_cannot(spark, plain):
+    (sets,) = _buckets(spark, "fact_workout_sets")
+    elsewhere = IdFilter(spark.table("bucketed.fact_workout_sessions_hot").limit(12), "session_id")
+    with session_settings(spark, {"parquet.filter.bloom.enabled": "false"}):
+        assert _scanned_rows(elsewhere.narrow(sets)) > 0
+    assert _scanned_rows(elsewhere.narrow(sets)) == 0
+
+
 def test_ids_too_many_to_list_select_the_same_rows(spark, regulars, monkeypatch):
     def chosen():
         return tuples(Star(spark, regulars, user_ids=[7, 8]).table("fact_workout_sets"))
