@@ -31,11 +31,11 @@ class Shape:
     rows (Shi et al., 2020). Both levels of the softmax have ``branches`` outcomes.
     """
 
-    width: int = 8
+    width: int = 12
     window: int = 16
     stride: int = 12
     embedded: int = 1024
-    branches: int = 16
+    branches: int = 28
     shared: int = 256
 
     def __post_init__(self):
