@@ -6,7 +6,7 @@ content. The lists here only say where that chance starts before any page has be
 """
 
 import re
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 from functools import lru_cache
 
@@ -67,7 +67,7 @@ class ClueWeights:
         content, seen = self.tallies.get(clue, (0, 0))
         return (content + _PRIOR_ELEMENTS * _starting_chance(*clue)) / (seen + _PRIOR_ELEMENTS)
 
-    def rule_out(self, found: frozenset[Clue]) -> bool:
+    def rule_out(self, found: Iterable[Clue]) -> bool:
         """Whether any of an element's clues makes it furniture."""
         return any(self.chance(clue) < _LEAST_CHANCE for clue in found)
 

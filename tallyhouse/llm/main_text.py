@@ -11,7 +11,7 @@ are scored by the same learned odds, which such a mark shifts by a bounded amoun
 
 import math
 from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
 from functools import cache, partial
 from itertools import pairwise
@@ -86,40 +86,70 @@ class TokenWeights:
         return min(max(log_odds + shift, low), high)
 
 
+def best_region(scores: Iterable[float]) -> slice:
+    """The run with the highest sum, the first of several; an empty one if no score is positive."""
+    best, best_sum = slice(0, 0), 0.0
+    start, running = 0, 0.0
+    for place, score in enumerate(scores):
+        if running <= 0:
+            start, running = place, 0.0
+        running += score
+        if running > best_sum:
+            best, best_sum = slice(start, place + 1), running
+    return best
+
+
+def _article_region(page: markup.Page, weight: Callable[[Feature, float], float]) -> slice:
+    scored = zip(page.tokens, map(weight, _features(page), _shifts(page)))
+    return best_region(token.count * each for token, each in scored)
+
+
 def _places_of(text: str, tokens: list[markup.Token]) -> set[int]:
     """The places of the blocks that are lines of the text, and of the tags between those."""
     lines, places, tags = set(text.split("\n")), set(), []
     breaks = [-1, *(at for at, token in enumerate(tokens) if token.text == "\n"), len(tokens)]
     for before, end in pairwise(breaks):
         block = markup.render(tokens, slice(before + 1, end))
-        tags += range(before, end)
+        tags += range(max(before, 0), end)
         if block:
             places.update(tags if block in lines else ())
             tags = []
     return places
 
 
+def _lessons(html: str, text: str | None) -> Iterator[tuple[Feature | furniture.Clue, int, bool]]:
+    """A labelled page's features and clues, each with a count and whether it was content.
+
+    A name is blamed only for an element that the scan would wrongly take. Otherwise a common one
+    such as ``row``, which mostly lies outside the article, would be ruled out inside it too.
+    """
+    page, untaught = markup.read_page(html), TokenWeights()
+    places = page.article if text is None else _places_of(text, page.tokens)
+    if places is None:
+        return
+    undecided = page.siblings if text is None else set()
+    for place, (token, feature) in enumerate(zip(page.tokens, _features(page))):
+        if place not in undecided:
+            yield feature, token.count, place in places and token.name != markup.LINKED_WORD
+
+    wanted = {page.tokens[place].text for place in places | undecided}
+    taken = {token.text for token in page.tokens[_article_region(page, cache(untaught.weight))]}
+    for clues, longest in page.named:
+        is_content = longest in wanted or " ".join(longest.split()) in (text or "")
+        for clue in clues:
+            if is_content or longest in taken or untaught.clues.rule_out({clue}):
+                yield clue, 1, is_content
+
+
 def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     seen, content = Counter(), Counter()
     for batch in batches:
         for html, text in zip(batch["html"].to_pylist(), batch["known"].to_pylist()):
-            page = markup.read_page(html)
-            places = page.article if text is None else _places_of(text, page.tokens)
-            if places is None:
-                continue
-            undecided = page.siblings if text is None else ()
-            for place, feature in enumerate(_features(page)):
-                name, count, _ = page.tokens[place]
-                if place not in undecided:
-                    seen[feature] += count
-                    content[feature] += count * (place in places and name != markup.LINKED_WORD)
-            marked = {page.tokens[place].text for place in [*places, *undecided] if place >= 0}
-            for clues, longest in page.named:
-                is_content = longest in marked or " ".join(longest.split()) in (text or "")
-                seen.update(clues)
-                content.update(clues if is_content else ())
+            for feature, count, is_content in _lessons(html, text):
+                seen[feature] += count
+                content[feature] += count * is_content
     if seen:
-        yield *zip(*seen), [content[feature] for feature in seen], list(seen.values())
+        yield *zip(*seen), list(content.values()), list(seen.values())
 
 
 def train_token_weights(
@@ -142,27 +172,12 @@ def train_token_weights(
     return TokenWeights(tallies, furniture.ClueWeights(clues))
 
 
-def best_region(scores: Iterable[float]) -> slice:
-    """The run with the highest sum, the first of several; an empty one if no score is positive."""
-    best, best_sum = slice(0, 0), 0.0
-    start, running = 0, 0.0
-    for place, score in enumerate(scores):
-        if running <= 0:
-            start, running = place, 0.0
-        running += score
-        if running > best_sum:
-            best, best_sum = slice(start, place + 1), running
-    return best
-
-
 def _extract(weights: TokenWeights, pages: pa.RecordBatch) -> Columns:
     weight = cache(weights.weight)
     texts = []
     for html in pages["html"].to_pylist():
         page = markup.read_page(html, weights.clues)
-        scored = zip(page.tokens, map(weight, _features(page), _shifts(page)))
-        region = best_region(token.count * each for token, each in scored)
-        texts.append(markup.render(page.tokens, region))
+        texts.append(markup.render(page.tokens, _article_region(page, weight)))
     return pages["page_id"], pages["url"], texts
 
 

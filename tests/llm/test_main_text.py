@@ -99,11 +99,14 @@ def test_a_story_of_any_length_outweighs_the_names_around_it(spark, weights, wor
 
 
 def test_known_texts_teach_a_sites_own_names(spark):
-    # On this site a notice is part of the story, and what is called 'reklame' is not.
+    # Here a notice is part of the story and a 'reklame' is not. Most rows are not, but one is.
+    rows = "<div class=row>Small print</div>" * 30
+
     def page(seed):
         story = [prose(10 * seed + part, 20) for part in range(3)]
         inset = f"<p class=notice>{story[1]}<p class=reklame>{prose(-seed, 25)}"
-        return seed, None, f"<article><p>{story[0]}{inset}<p>{story[2]}</article>", "\n".join(story)
+        whole = f"<article><p>{story[0]}{inset}<p class=row>{story[2]}</article>{rows}"
+        return seed, None, whole, "\n".join(story)
 
     schema = "page_id bigint, url string, html string, truth string"
     labelled = table(spark, schema, map(page, range(1, 60)))
