@@ -1,9 +1,9 @@
 """How the operators see a table of documents.
 
 They need the columns ``doc_id`` and ``text``; other columns may have any name. A null text is an
-empty one. Results find their way back to a row by its ``key``, the id together with a 64-bit hash
-of the content, so ids may be null or repeated: two keys collide only once one id has billions of
-different texts. Keys order rows by id, nulls first.
+empty one. Results find their way back to a row by its ``key``, the id together with a 128-bit hash
+of the content, so ids may be null or repeated, even in all rows of a corpus. Keys order rows by id,
+nulls first.
 """
 
 import numpy as np
@@ -11,9 +11,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.arrays import binary_rows
 from tallyhouse.sources.folders import escape_glob
 
-KEY_TYPE = "struct<id: bigint, version: bigint>"
+KEY_TYPE = "struct<id: bigint, high: bigint, low: bigint>"
 
 
 def read_corpus_table(spark: SparkSession, source: str, name: str) -> DataFrame:
@@ -26,15 +27,18 @@ def row_key(row_id: str, *content: Column | str) -> Column:
 
     It has the very type of a stored key, so that a join with one can reuse a shuffle.
     """
-    return F.struct(row_id, F.xxhash64(*content)).cast(KEY_TYPE)
+    # A leading value seeds the hash of those after it.
+    halves = F.xxhash64(*content), F.xxhash64(F.lit(1), *content)
+    return F.struct(row_id, *halves).cast(KEY_TYPE)
 
 
 def key_numbers(keys: pa.Array) -> np.ndarray:
     """Integers that are equal exactly where the keys in a batch are."""
-    ids, versions = (
+    parts = [
         part.dictionary_encode(null_encoding="encode").indices.to_numpy() for part in keys.flatten()
-    )
-    return ids.astype(np.int64) << 32 | versions
+    ]
+    numbered = binary_rows(np.column_stack(parts)).dictionary_encode()
+    return numbered.indices.to_numpy().astype(np.int64)
 
 
 def whole_text(column: str = "text") -> Column:

@@ -91,7 +91,7 @@ def test_the_job_keeps_the_first_copy_of_every_chunk_without_python(spark, sampl
 
 def test_bytes_decide_where_fingerprints_collide(spark, as_if_large, monkeypatch):
     exact = F.xxhash64
-    monkeypatch.setattr(F, "xxhash64", lambda value: exact(value) % 3)
+    monkeypatch.setattr(F, "xxhash64", lambda *values: exact(*values) % 3)
     texts = [(doc_id, _lines(3 * doc_id % 20, 12)) for doc_id in range(30)]
     given = documents(spark, texts)
     expected = _keeping_first_copies(texts)

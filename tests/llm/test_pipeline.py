@@ -62,6 +62,15 @@ def test_texts_without_ids_stay_apart_although_32_bit_hashes_collide(spark, tmp_
     assert tuples(kept, "text") == [(text,) for text in alike]
 
 
+def test_texts_without_ids_stay_apart_although_64_bit_hashes_collide(spark, tmp_path):
+    # The second text is made up for this test, to have the hash of the first.
+    alike = ["an everyday text", "mpepddueOXP53w8F"]
+    given = table(spark, DOCUMENTS, [(None, text, None, None, 16) for text in alike])
+    assert given.select(F.xxhash64("text")).distinct().count() == 1
+    kept = corpus_pipeline.remove_near_duplicates(spark, given, str(tmp_path))
+    assert tuples(kept, "text") == [(text,) for text in alike]
+
+
 def test_a_job_runs_from_the_command_line(spark, tmp_path, output):
     source = _source(spark, tmp_path, [(1, "a b"), (2, "a b")], [])
     main(["repeated_substrings", source, "--length", "2", "--keep-first", "--output", output])
