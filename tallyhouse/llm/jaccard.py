@@ -3,7 +3,7 @@
 Banded MinHash signatures form buckets of candidates. A first pass over the buckets sees signatures
 only and prunes pairs by their posterior probability. Texts then travel only to the buckets in which
 they still have a partner, where the remaining pairs are verified exactly. A pair belongs to the
-first band that it shares, so it is verified and counted once.
+first band that it shares, so it is pruned, verified and counted there alone.
 """
 
 import hashlib
@@ -62,6 +62,7 @@ def _plausible_pairs(
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The pairs of rows that belong to their tile and survive pruning, ordered by left row."""
     signatures = flat_bytes(members["signature"])[0].reshape(len(members), -1)
+    codes = similarity.band_codes(signatures)
     band, block, low, high = (members[name].to_numpy() for name in ("band", "block", *linking.TILE))
     rows = np.arange(len(members))
     later_rows = np.repeat(offsets[1:], np.diff(offsets)) - rows - 1
@@ -69,9 +70,9 @@ def _plausible_pairs(
         left = np.repeat(rows[part], later_rows[part])
         right = ranges(rows[part] + 1, later_rows[part])
         in_tile = (low[left] == high[left]) | (block[left] != block[right])
-        left, right = similarity.prune(signatures, left[in_tile], right[in_tile])
-        in_band = similarity.first_shared_band(signatures[left], signatures[right]) == band[left]
-        yield left[in_band], right[in_band]
+        left, right = left[in_tile], right[in_tile]
+        in_band = (codes.take(left, 0) == codes.take(right, 0)).argmax(axis=1) == band[left]
+        yield similarity.prune(signatures, left[in_band], right[in_band])
 
 
 def _members_with_partners(

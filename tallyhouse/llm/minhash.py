@@ -9,7 +9,7 @@ from functools import cached_property
 
 import numpy as np
 
-from tallyhouse.llm.arrays import flat_bytes, offsets_of, portions, ranges
+from tallyhouse.llm.arrays import binary_rows, flat_bytes, offsets_of, portions, ranges
 from tallyhouse.llm.words import SpanHasher, Words, mix
 
 _CHANCE_MATCH = 1 / 256
@@ -104,7 +104,7 @@ class Similarity:
             left, right, matches = left[plausible], right[plausible], matches[plausible]
         return left, right
 
-    def first_shared_band(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """For pairs of signatures that share a band, the number of the first."""
-        equal = (left == right).reshape(len(left), self.bands, self.band_values)
-        return equal.all(axis=2).argmax(axis=1)
+    def band_codes(self, signatures: np.ndarray) -> np.ndarray:
+        """A number for each band of each signature, equal exactly where the bands are."""
+        bands = binary_rows(signatures.reshape(-1, self.band_values)).dictionary_encode()
+        return bands.indices.to_numpy().reshape(-1, self.bands)
