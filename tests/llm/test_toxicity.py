@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 
 from tallyhouse.llm import jobs, toxicity
+from tallyhouse.session import session_settings
 from tests.llm.support import by_id, documents, prose, table
 from tests.support import source_rows, tuples
 
@@ -24,9 +25,28 @@ def _train(spark, examples, **options):
     return toxicity.train_toxicity_model(*tables, **options)
 
 
+def _train_on_one_insult(spark):
+    return _train(spark, [(prose(n, 30) + " Grobwit" * (n < 40), int(n < 40)) for n in range(200)])
+
+
 @pytest.fixture(scope="module")
 def model(spark):
-    return _train(spark, [(prose(n, 30) + " Grobwit" * (n < 40), int(n < 40)) for n in range(200)])
+    return _train_on_one_insult(spark)
+
+
+@pytest.mark.parametrize("tasks", [1, 9])
+def test_the_model_is_the_same_however_the_examples_are_partitioned(spark, model, tasks):
+    with session_settings(spark, {"spark.sql.shuffle.partitions": str(tasks)}):
+        again = _train_on_one_insult(spark)
+    assert again.bias == model.bias
+    np.testing.assert_array_equal(again.vocabulary, model.vocabulary)
+    np.testing.assert_array_equal(again.weights, model.weights)
+
+
+def test_labelled_texts_without_terms_are_trained_on(spark):
+    trained = _train(spark, [(None, 0), ("?!", 1), (" ", 0)])
+    empty, other = trained.score(pa.array(["", "fine"]))
+    assert empty == other < 0.5
 
 
 @pytest.mark.parametrize(("factors", "is_learned"), [(4, True), (0, False)])
