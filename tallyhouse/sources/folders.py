@@ -5,7 +5,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def escape_glob(path: str) -> str:
@@ -13,6 +13,17 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def scanned_files(scan: DataFrame) -> DataFrame:
+    """The ``uri`` of every file of a scan, including the empty ones, which yield no rows.
+
+    The names pass from the scan's own listing into the table without leaving the JVM.
+    """
+    spark = scan.sparkSession
+    names = getattr(spark._jvm, "scala.Predef").genericWrapArray(scan._jdf.inputFiles()).toSeq()
+    strings = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+    return DataFrame(spark._jsparkSession.createDataset(names, strings).toDF(), spark).toDF("uri")
+
+
 class Folder:
     """Lists a folder, and reads and adds small files."""
 

@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.session import session_settings
 from tallyhouse.sources import scratch
+from tallyhouse.sources.folders import scanned_files
 from tallyhouse.sources.formats import CSV
 from tallyhouse.sources.growing import GrowingTable
 from tallyhouse.sources.namespaces import declare_like, recreate_namespace
@@ -213,3 +214,12 @@ def test_a_cluster_must_name_a_shared_folder():
     cluster.sparkContext.master = "yarn"
     with pytest.raises(RuntimeError, match=scratch.SHARED_FOLDER_SETTING):
         scratch.shared_folder(cluster)
+
+
+@pytest.mark.parametrize("contents", [{}, {"a.csv": "x", "é +%.csv": "y", "empty.csv": ""}])
+def test_a_scan_lists_all_its_files_even_the_empty_ones(spark, tmp_path, contents):
+    for name, content in contents.items():
+        (tmp_path / name).write_text(content)
+    scan = spark.read.text(str(tmp_path))
+    listed = [uri for (uri,) in tuples(scanned_files(scan), "uri")]
+    assert listed == sorted(scan.inputFiles()) and len(listed) == len(contents)
