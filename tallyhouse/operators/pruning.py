@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.bloom import BloomFilter
+from tallyhouse.operators.joins import fits_broadcast, lookup
 from tallyhouse.sources.scratch import stage
 
 MAX_LISTED_IDS = 10_000
@@ -15,7 +16,8 @@ class IdFilter:
     Up to ``MAX_LISTED_IDS`` ids go into the plan as a list. A scan then leaves out the buckets that
     hold none of them, and the row groups whose statistics, dictionary or Bloom filter rules them
     all out. More ids than that would hit nearly everything, so they are joined, and only their
-    range reaches the scan. The result is the same either way.
+    range reaches the scan. If they are too many to broadcast, a Bloom filter of them thins the rows
+    before the shuffle. The result is always the same.
     """
 
     def __init__(self, chosen: DataFrame, column: str):
@@ -34,5 +36,7 @@ class IdFilter:
         scanned = rows.where(self._condition)
         if self._is_listed:
             return scanned
+        if not fits_broadcast(self._ids):
+            scanned = BloomFilter(self._ids, [self._column]).passed(scanned)
         chosen = lookup(scanned, self._ids, [self._column], "left_semi", row_id=rows.columns[:1])
         return chosen.select(rows.columns)

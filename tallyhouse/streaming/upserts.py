@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.bloom import join_sparse
 from tallyhouse.sources.scratch import cached
 from tallyhouse.sources.stored import Batch, Layout, StoredTable
 
@@ -25,13 +26,14 @@ def upsert(
 ) -> None:
     """Replace the rows of each changed key, by publishing the touched partitions anew.
 
-    A key must stay in one partition, and neither may be null. A batch is applied only once.
+    A key must stay in one partition, and neither may be null. A batch is applied only once. The
+    rows that it leaves alone are copied without a shuffle, even if it is too large to broadcast.
     """
     if not table.exists():
         table.replace(changes, layout, batch)
     elif not table.has_batch(batch):
         with cached(changes):
             if changes.count():
-                unchanged = touched_partitions(table, changes).join(changes, list(key), "left_anti")
-                merged = changes.unionByName(unchanged)
+                touched, changed = touched_partitions(table, changes), changes.select(*key)
+                merged = changes.unionByName(join_sparse(touched, changed, key, "left_anti"))
                 table.replace(merged, layout, batch, keep_other_partitions=True)
