@@ -1,13 +1,15 @@
 """How far the sources of a language differ in their use of terms, and which terms set each apart.
 
 Identical texts of a language collapse into one row that knows how often each source holds them.
-That text is split once and counted with those weights.
+That text is split once and counted with those weights. A text without copies is such a row already,
+and is split by the task that reads it.
 
 A source gives every term that it lacks the same small share. The distance of two sources is thus a
 closed form, corrected for the terms that one of them has and again for those that both have, so no
 row ever stands for a term that a source lacks. Shares are whole billionths and all sums are exact.
 """
 
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -29,6 +31,7 @@ from tallyhouse.llm.arrays import (
 from tallyhouse.llm.corpus import whole_text
 from tallyhouse.llm.tasks import Columns, map_partitions, stage
 from tallyhouse.llm.words import split_words
+from tallyhouse.operators.bloom import BloomFilter
 from tallyhouse.operators.joins import hot_keys, join_many_to_many, lookup
 
 _GROUP, _TERM, _TEXT = ["lang", "source"], ["lang", "term"], ["lang", "digest"]
@@ -36,7 +39,7 @@ _NON_LETTERS = bytes(code for code in range(128) if not chr(code).isalpha())
 _PARTIAL_COUNTS = """lang string, term string, documents bigint,
     sources array<string>, uses array<bigint>"""
 _WHOLE = 1_000_000_000
-_SPLITTING_BYTES = 8 << 20
+_SPLITTING_BYTES, _WAITING_BYTES = 8 << 20, 32 << 20
 _CELLS_AT_ONCE = 1 << 21
 
 
@@ -80,12 +83,43 @@ def _weighted_counts(texts: pa.RecordBatch) -> Iterator[Columns]:
         )
 
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+def _by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows in batches of one language each, as large as a bounded buffer allows."""
+    waiting, sizes = defaultdict(list), Counter()
     for batch in batches:
-        for lang in batch["lang"].unique():
-            texts = batch.filter(pc.equal(batch["lang"], lang))
-            for part in portions(pc.binary_length(texts["text"]).to_numpy(), _SPLITTING_BYTES):
-                yield from _weighted_counts(texts[part])
+        for lang in batch["lang"].unique().to_pylist():
+            waiting[lang].append(batch.filter(pc.equal(batch["lang"], lang)))
+            sizes[lang] += waiting[lang][-1].nbytes
+        while sizes.total() > _WAITING_BYTES:
+            largest = max(sizes, key=sizes.get)
+            del sizes[largest]
+            yield pa.concat_batches(waiting.pop(largest))
+    yield from map(pa.concat_batches, waiting.values())
+
+
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    for texts in _by_language(batches):
+        for part in portions(pc.binary_length(texts["text"]).to_numpy(), _SPLITTING_BYTES):
+            yield from _weighted_counts(texts[part])
+
+
+def _distinct_texts(rows: DataFrame, holdings: DataFrame) -> DataFrame:
+    """Each ``text`` of each ``lang`` once, with its ``copies`` in every source that holds it."""
+    repeated = stage(
+        holdings.groupBy(_TEXT)
+        .agg(F.expr("collect_list((source, count)) AS copies"), F.expr("sum(count) AS rows"))
+        .where("rows > 1")
+    )
+    bloom = BloomFilter(repeated, _TEXT)
+    # Copies merge before their shuffle, so a text may be repeated any number of times.
+    firsts = (F.first(name).alias(name) for name in ("source", "text"))
+    merged = bloom.passed(rows).groupBy(_TEXT).agg(*firsts)
+    alone = "array(named_struct('source', source, 'count', 1L))"
+    return (
+        merged.join(repeated.hint("merge"), _TEXT, "left")
+        .unionByName(bloom.ruled_out(rows), allowMissingColumns=True)
+        .selectExpr("lang", "text", f"coalesce(copies, {alone}) AS copies")
+    )
 
 
 def count_terms(documents: DataFrame, min_documents: int = 3) -> TermCounts:
@@ -98,11 +132,8 @@ def count_terms(documents: DataFrame, min_documents: int = 3) -> TermCounts:
     labels = (F.make_valid_utf8(whole_text(name)).alias(name) for name in _GROUP)
     rows = documents.select(*labels, whole_text().alias("text"))
     rows = rows.withColumn("digest", F.unhex(F.sha2("text", 256)))
-    # Both sides merge copies before their shuffle, so a text may be repeated any number of times.
     holdings = stage(rows.groupBy(*_TEXT, "source").count())
-    copies = holdings.groupBy(_TEXT).agg(F.expr("collect_list((source, count)) AS copies"))
-    texts = rows.groupBy(_TEXT).agg(F.first("text").alias("text")).join(copies.hint("merge"), _TEXT)
-    partial_counts = map_partitions(texts.drop("digest"), _count, _PARTIAL_COUNTS)
+    partial_counts = map_partitions(_distinct_texts(rows, holdings), _count, _PARTIAL_COUNTS)
     # A term comes once per batch with all its sources, and its window has one row per source.
     whole_language = Window.partitionBy(_TERM)
     counts = (

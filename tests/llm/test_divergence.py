@@ -1,10 +1,13 @@
 """The source audit against its dense SQL statement and against unbounded integers."""
 
 import duckdb
+import pyarrow as pa
 import pytest
 
 from tallyhouse.llm import divergence, jobs
+from tallyhouse.operators.bloom import FILTER_BYTES_SETTING
 from tallyhouse.plain_sql import statement
+from tallyhouse.session import session_settings
 from tests.llm.support import prose, table
 from tests.support import assert_same_table, tuples
 
@@ -46,6 +49,25 @@ def test_copies_are_split_once_and_counted_every_time(spark, monkeypatch):
     assert [texts.count() for texts in split] == [3]
 
 
+def test_single_texts_that_are_mistaken_for_copies_count_once(spark):
+    texts = "if(id < 30000, 'twice ' || (id div 2), 'once ' || id) AS text"
+    given = spark.range(32_000).selectExpr("'en' AS lang", "string(id % 2) AS source", texts)
+    with session_settings(spark, {FILTER_BYTES_SETTING: "4096"}):
+        counts = divergence.count_terms(given).counts
+    assert tuples(counts, "term", "source", "uses", "lang_documents") == [
+        (term, source, uses, 2 * uses)
+        for term, uses in (("once", 1000), ("twice", 15_000))
+        for source in "01"
+    ]
+
+
+def test_languages_are_gathered_across_batches_within_a_bound(monkeypatch):
+    batch = pa.record_batch({"lang": ["en", "de", "en"], "text": ["x" * 100] * 3})
+    monkeypatch.setattr(divergence, "_WAITING_BYTES", 3.5 * batch.nbytes)
+    gathered = [each["lang"].to_pylist() for each in divergence._by_language(iter([batch] * 5))]
+    assert gathered == [["en"] * 8, ["de"] * 5, ["en"] * 2]
+
+
 def test_odd_rows(spark, as_if_large):
     rows = [(None, None, "Éa éa ÉA 😀 ａ z"), ("", "", "Éa éa 😀 ａ z"), (None, "x", "Éa éa 😀 ａ z")]
     rows += [("", "y", "tied even")] * 3 + [("", "silent", None), ("", "digits", "12 34")]
