@@ -17,7 +17,8 @@ from pyspark.sql.types import IntegralType
 from tallyhouse.operators.joins import fits_broadcast
 
 FILTER_BYTES_SETTING = "spark.tallyhouse.bloomFilterBytes"
-_DEFAULT_FILTER_BYTES = 8 << 20
+# A broadcast's memory grows by doubling. With its row headers, this much stays within 8 MB.
+_DEFAULT_FILTER_BYTES = 7 << 20
 _BLOCK_WORDS = 512
 
 # Separate parts of a key's hash choose its word, its bits and its block.
