@@ -36,6 +36,7 @@ from tallyhouse.llm.corpus import KEY_TYPE, key_numbers, keyed_texts
 from tallyhouse.llm.suffixes import longest_previous_factors
 from tallyhouse.llm.tasks import Columns, map_groups, map_partitions, map_texts, stage
 from tallyhouse.llm.words import SpanHasher
+from tallyhouse.operators.bloom import join_sparse
 from tallyhouse.operators.joins import count_keys, hot_keys, lookup
 
 # What a part finds out about a window. Only a window of a split anchor stays undecided.
@@ -154,7 +155,8 @@ def _candidate_runs(texts: DataFrame, length: int, part_runs: int) -> DataFrame:
     repeated = _with_repeated_anchors(runs.select("key", F.inline("runs")), part_runs)
     run = F.struct("anchor", "start", "end", "parts")
     wanted = stage(repeated.groupBy("key").agg(F.collect_set(run).alias("runs")))
-    return map_texts(texts.join(wanted, "key"), _fill_runs, _FILLED_RUNS, _CUTTING_BYTES)
+    with_runs = join_sparse(texts, wanted, ["key"], may_broadcast=False)
+    return map_texts(with_runs, _fill_runs, _FILLED_RUNS, _CUTTING_BYTES)
 
 
 def _findings(texts: DataFrame, length: int, part_runs: int) -> DataFrame:
@@ -207,10 +209,11 @@ def remove_repeats(
         raise ValueError("The length must be at least 1, and a part must hold at least 2 runs")
     texts = keyed_texts(documents).withColumn("text", F.col("text").cast("binary"))
     unwanted = [_LATER_COPY] if keep_first else [_LATER_COPY, _FIRST_COPY]
-    spans = (
+    spans = stage(
         _findings(texts, length, part_runs)
         .where(F.col("finding").isin(unwanted))
         .groupBy("key")
         .agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     )
-    return map_texts(texts.join(spans, "key", "left"), _cut, _CLEANED, _CUTTING_BYTES)
+    with_spans = join_sparse(texts, spans, ["key"], "left", may_broadcast=False)
+    return map_texts(with_spans, _cut, _CLEANED, _CUTTING_BYTES)
