@@ -31,6 +31,7 @@ from tallyhouse.llm.corpus import KEY_TYPE, keyed_rows, keyed_texts
 from tallyhouse.llm.minhash import Similarity
 from tallyhouse.llm.tasks import Columns, map_groups, map_texts, stage
 from tallyhouse.llm.words import WHITE_SPACE, split_words
+from tallyhouse.operators.bloom import BloomFilter
 
 _BUCKET = ("band", "bucket")
 _SIGNED = f"key {KEY_TYPE}, digest binary, shingles bigint, signature binary"
@@ -155,7 +156,8 @@ def _classes(documents: DataFrame, similarity: Similarity, block_rows: int) -> D
     members = _bucket_members(items, similarity, block_rows)
     member_schema = ", ".join(f"{name} {kind}" for name, kind in _MEMBER.items())
     candidates = stage(in_tiles(members, _members_with_partners, member_schema))
-    with_texts = candidates.join(texts.dropDuplicates(["key"]), "key")
+    needed = BloomFilter(candidates, ["key"]).passed(texts).dropDuplicates(["key"])
+    with_texts = candidates.join(needed.hint("merge"), "key")
     return linking.link_classes(signed, items, in_tiles(with_texts, _verify, linking.LINK_SUMMARY))
 
 
