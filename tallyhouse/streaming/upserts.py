@@ -26,8 +26,8 @@ def upsert(
 ) -> None:
     """Replace the rows of each changed key, by publishing the touched partitions anew.
 
-    A key must stay in one partition, and neither may be null. A batch is applied only once. The
-    rows that it leaves alone are copied without a shuffle, even if it is too large to broadcast.
+    A key must stay in one partition, and neither may be null. A batch is applied only once. If it
+    is too large to broadcast, a Bloom filter keeps rows that it leaves alone out of the shuffle.
     """
     if not table.exists():
         table.replace(changes, layout, batch)
