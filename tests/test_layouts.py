@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tallyhouse.operators.joins import HOT_KEY_ROWS_SETTING
+from tallyhouse.operators.partitioning import ROWS_PER_TASK_SETTING
 from tallyhouse.operators.pruning import IdFilter
 from tallyhouse.plans.body.jobs import body_extract
 from tallyhouse.plans.nutrition.jobs import nutrition_extract
@@ -70,6 +71,48 @@ def test_an_extract_is_written_in_sorted_ranges(spark, tmp_path, output, broadca
     assert _scanned_rows(one_user) < len(meals) / 2
 
 
+@pytest.fixture
+def busy_month(tmp_path) -> str:
+    """A source with 2,000 meals, measurements and sets each, all in one month."""
+    days = [(number % 40, day(number % 28)) for number in range(2000)]
+    meals = records("user_id meal_date food_id", *((*each, 1) for each in days))
+    sets = records("session_id exercise_id", *((1 + number % 200, 1) for number in range(2000)))
+    return write_source(
+        tmp_path,
+        dim_users=[{"user_id": number} for number in range(40)],
+        dim_foods=[{"food_id": 1}],
+        dim_exercises=[{"exercise_id": 1}],
+        fact_meal_logs=numbered("meal_log_id", meals),
+        fact_body_metrics=numbered("metric_id", records("user_id metric_date", *days)),
+        fact_workout_sessions=numbered("session_id", records("user_id session_date", *days[:200])),
+        fact_workout_sets=numbered("set_id", sets),
+    )
+
+
+@pytest.mark.parametrize("broadcast_bytes", ["10m", "-1"])
+@pytest.mark.parametrize("job", [nutrition_extract, body_extract, training_extract])
+def test_an_extract_takes_more_tasks_for_more_rows(spark, busy_month, job, broadcast_bytes):
+    settings = {
+        ROWS_PER_TASK_SETTING: "200",
+        "spark.sql.autoBroadcastJoinThreshold": broadcast_bytes,
+    }
+    with session_settings(spark, settings):
+        extract = job(spark, busy_month)
+    sizes = [pq.read_metadata(urlparse(file).path).num_rows for file in extract.inputFiles()]
+    assert len(sizes) == 10 and max(sizes) < 300
+    assert_matches_statement(extract, job.__name__, busy_month)
+
+
+def test_meals_are_sorted_once_and_before_they_are_widened(spark, busy_month):
+    history = spark._jsparkSession.sharedState().statusStore()
+    nutrition_extract(spark, busy_month)
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    plan = history.executionsList().last().physicalPlanDescription()
+    sorts = re.findall(r"\) Sort.*\nInput .*", plan)
+    assert "WriteFiles" in plan and sorts
+    assert not re.search("food_name|user_name", "".join(sorts))
+
+
 @pytest.fixture(scope="module")
 def plain(spark, data_folder, tmp_path_factory) -> str:
     """A source that is also loaded into buckets, with its busiest users and sessions apart."""
