@@ -7,6 +7,7 @@ import pytest
 
 from tallyhouse.operators import timeseries
 from tallyhouse.operators.timeseries import Walk
+from tallyhouse.session import session_settings
 from tests.support import day, tuples
 
 
@@ -20,6 +21,19 @@ def test_a_window_includes_both_ends_and_follows_each_key(spark, keep):
         keep(rows, "key", "date", -1)
 
 
+@pytest.mark.parametrize(("broadcast_bytes", "spare_days"), [("10m", 0), ("-1", 6)])
+@pytest.mark.parametrize("days", [0, 30, 2**40])
+def test_dropping_old_rows_keeps_every_window_whole(spark, broadcast_bytes, spare_days, days):
+    latest = {1: 0, 2: -500, 3: -20_080, None: 3}
+    dates = [(key, day(last - age)) for key, last in latest.items() for age in [0, *range(100)]]
+    rows = spark.createDataFrame([*dates, (1, None), (4, None)], "key int, date date")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes}):
+        thinned = timeseries.without_old_rows(rows, "key", "date", days)
+    expected = tuples(timeseries.trailing_days(rows, "key", "date", days))
+    assert tuples(timeseries.trailing_days(thinned, "key", "date", days)) == expected
+    assert thinned.count() <= len(expected) + spare_days * len(latest)
+
+
 def test_trend_lines_equal_a_polynomial_fit(spark):
     offsets, values = [5, 6, 9, 20], [80.0, 79.5, 79.9, 78.0]
     points = [(1, day(offset), value) for offset, value in zip(offsets, values)]
